@@ -1,0 +1,44 @@
+"""Headed CSV files: the hand-kept lists coming in, and exports going out."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.sources.tables import SCHEMAS
+from skyledger.sources.warehouse import FileFormat
+
+_RFC_4180 = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+_STRICT_READING = {
+    **_RFC_4180,
+    "multiLine": "true",
+    "mode": "FAILFAST",
+    "enforceSchema": "false",
+    # With a marker that no text equals, only an unquoted empty field is null and "" stays empty.
+    "nullValue": uuid4().hex,
+}
+# A fixed line separator stops the reader from rewriting carriage returns inside a text.
+_LINE_FEED = {"lineSep": "\n"}
+
+LOSSLESS_CSV = FileFormat("csv", _RFC_4180 | _LINE_FEED, _STRICT_READING | _LINE_FEED)
+
+
+def read_headed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read CSV with the declared types of an input table. A wrong header or field is an error."""
+    return spark.read.schema(SCHEMAS[table]).options(**_STRICT_READING).csv(str(path))
+
+
+def read_lists(spark: SparkSession, lists_dir: str | None) -> dict[str, DataFrame]:
+    """``target_stations.csv`` and ``element_config.csv`` of a folder by name; none without one."""
+    names = ("target_stations", "element_config") if lists_dir else ()
+    return {name: read_headed_csv(spark, f"{lists_dir}/{name}.csv", name) for name in names}
