@@ -1,5 +1,7 @@
 """Daily weather-station readings on Spark: from raw files to checked tables and narratives."""
 
+from skyledger.sources.inputs import Inputs
+from skyledger.sources.warehouse import Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
-__all__ = ["DEFAULT_WINDOW", "DateWindow"]
+__all__ = ["DEFAULT_WINDOW", "DateWindow", "Inputs", "Warehouse"]

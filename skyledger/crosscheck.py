@@ -13,6 +13,11 @@ from pathlib import Path
 _FOLDERS = [Path(__file__).parent / package / "sql" for package in ("plans", "streaming")]
 
 
+def statement_names() -> set[str]:
+    """The names of all statements. Those that state a job's result have that job's name."""
+    return {path.stem for folder in _FOLDERS for path in folder.glob("*.sql")}
+
+
 def crosscheck_sql(name: str, *more_folders: Path) -> str:
     """The named statement, preceded by those it selects from as common table expressions."""
     files = {path.stem: path for folder in (*_FOLDERS, *more_folders) for path in folder.glob("*.sql")}

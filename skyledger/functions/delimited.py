@@ -1,7 +1,7 @@
-"""Splitting and joining single CSV lines.
+"""Splitting and joining CSV lines that are rows of a table.
 
-Spark's CSV reader pads or cuts a line with the wrong number of fields and cannot say how many it
-had. Splitting here keeps that number, on which the refusal of a damaged file rests.
+``from_csv`` pads or cuts a line with the wrong number of fields and cannot say how many it had.
+Splitting here keeps that number.
 """
 
 from __future__ import annotations
@@ -16,22 +16,27 @@ _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as an array. Quotes count only where they enclose a whole field."""
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(tokens, _unquote)).otherwise(F.split(line, ","))
+    """An array of the line's fields as written. Quotes count only around a whole field."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def join_fields(fields: Sequence[Column]) -> Column:
-    """One CSV line. Null is written as nothing, and empty text as a pair of quotes."""
-    return F.concat_ws(",", *(_quote(field) for field in fields))
+def unquote(field: Column) -> Column:
+    """The text that one of :func:`split_fields` stands for."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
+
 
+def join_fields(fields: Sequence[Column]) -> Column:
+    """One CSV line, in which null and empty text are both an empty field.
 
-def _unquote(token: Column) -> Column:
-    inner = token.substr(F.lit(2), F.length(token) - 2)
-    plain = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(token.rlike(rf"^{_QUOTED}\z"), plain).otherwise(token)
+    Nearly no line needs quotes, and one pattern over the whole line shows that.
+    """
+    texts = [F.coalesce(field, F.lit("")) for field in fields]
+    plain = F.concat_ws(",", *texts)
+    needs_no_quotes = plain.rlike("^" + ",".join([r'[^",\r\n]*+'] * len(texts)) + r"\z")
+    return F.when(needs_no_quotes, plain).otherwise(F.concat_ws(",", *map(_quote, texts)))
 
 
-def _quote(field: Column) -> Column:
-    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(field.rlike(r'^[^",\r\n]++\z'), field).otherwise(quoted), F.lit(""))
+def _quote(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

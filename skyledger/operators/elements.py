@@ -52,6 +52,11 @@ def collect_elements(element_list: DataFrame) -> list[Element]:
     return sorted(elements)
 
 
+def column_names(elements: Sequence[Element]) -> list[str]:
+    """The daily table's columns for these elements, in order."""
+    return [name for element in elements for name in (element.column, element.trace_column)]
+
+
 def is_listed(elements: Sequence[Element]) -> Column:
     """Whether a row's ``element`` is exactly one of these; as a filter it reaches the scan."""
     return F.col("element").isin([element.name for element in elements])

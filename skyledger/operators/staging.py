@@ -18,7 +18,7 @@ TRACE_FLAG = "T"
 def type_observations(raw: DataFrame, *carried: Column | str) -> DataFrame:
     """Type every raw reading; ``obs_date`` is null where unreadable.
 
-    ``carried`` are further columns of the raw rows to keep, such as ``landed_at``.
+    ``landed_at`` is kept if the raw rows have it, and so are the ``carried`` columns.
     """
     qflag = blank_to_null(F.col("q_flag"))
     dated = raw.withColumn("obs_date", computed_once(parse_date(F.col("observation_date"))))
@@ -31,6 +31,7 @@ def type_observations(raw: DataFrame, *carried: Column | str) -> DataFrame:
         qflag.alias("qflag"),
         blank_to_null(F.col("s_flag")).alias("sflag"),
         qflag.isNull().alias("passed_qa"),
+        *({"landed_at"} & set(raw.columns)),
         *carried,
     )
 

@@ -1,4 +1,4 @@
-"""Batch jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
+"""Batch jobs. Each takes a session and its inputs, most simply a folder, and returns a DataFrame.
 
 Jobs that store tables also take ``warehouse_dir``. Pass the same folder again to continue from
 what is stored there; leave it out for a trial run in a new folder under ``spark.checkpoint.dir``.

@@ -6,29 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import responses
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 
 
-def classify_response_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_response_items(spark: SparkSession, data: Data) -> DataFrame:
     """Parse the logged answers and say for every item that it is accepted, or why it is not."""
-    return responses.classify_items(responses.response_items(Layers(spark, data_dir).calls))
+    return responses.classify_items(responses.response_items(Layers(spark, data).calls))
 
 
-def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Account for every request: records sent, items received and discarded, narratives added."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data)
     return responses.batch_metrics(layers.calls, layers.narratives)
 
 
-def stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stalled_runs(spark: SparkSession, data: Data) -> DataFrame:
     """Audit runs for the stop rule: three answered batches in a row without a usable item."""
-    return responses.stalled_runs(Layers(spark, data_dir).calls)
+    return responses.stalled_runs(Layers(spark, data).calls)
 
 
-def unanswered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unanswered_keys(spark: SparkSession, data: Data) -> DataFrame:
     """List the station-days that were sent but never came back usable, with their attempts."""
-    return responses.unanswered_keys(Layers(spark, data_dir).calls)
+    return responses.unanswered_keys(Layers(spark, data).calls)
 
 
-def model_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_daily_usage(spark: SparkSession, data: Data) -> DataFrame:
     """Track requests per text model and day, and when each day's quota ran out."""
-    return responses.daily_usage(Layers(spark, data_dir).calls)
+    return responses.daily_usage(Layers(spark, data).calls)

@@ -7,70 +7,71 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import coverage, neighbours
 from skyledger.operators.daily import convert_units
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
-def coverage_by_city(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def coverage_by_city(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Show each city's number of published days and its first and last day."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return coverage.coverage_by_city(layers.day_keys.join(layers.targets, "station_id"))
 
 
-def coverage_by_country(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def coverage_by_country(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Compare catalogued and reporting stations per country, exposing those the catalogue lacks."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return coverage.coverage_by_country(layers.staged, layers.stations, layers.countries)
 
 
-def missing_days(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def missing_days(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Compare the daily table with the calendar and trace each missing station-day to its cause."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return coverage.missing_days(layers.staged, layers.targets, layers.elements, window)
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Turn missing station-days into outages with a start, an end and a length."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return coverage.reporting_gaps(layers.day_keys, layers.targets, window)
 
 
-def element_completeness(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def element_completeness(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Measure month by month how completely each station delivers each expected element."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return coverage.element_completeness(layers.staged, layers.expected, window)
 
 
-def stopped_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stopped_stations(spark: SparkSession, data: Data) -> DataFrame:
     """Find targets that stopped reporting, who stopped with them, and what the inventory says."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data)
     return coverage.stopped_stations(layers.history, layers.target_list, layers.inventory)
 
 
-def rank_coverage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_coverage_windows(spark: SparkSession, data: Data) -> DataFrame:
     """Rank two-year windows by how many targets nearly fill them, to choose the one to publish."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data)
     return coverage.rank_windows(convert_units(layers.history, layers.elements), layers.target_list)
 
 
-def inventory_mismatches(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def inventory_mismatches(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find elements that the inventory promises but nobody sent, and the reverse."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return coverage.inventory_mismatches(layers.staged, layers.expected, layers.target_list, layers.elements)
 
 
-def element_removal_impact(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def element_removal_impact(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Tell how many readings, days and stations would vanish if an element left the list."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return coverage.removal_impact(layers.usable, layers.target_list, layers.elements)
 
 
-def replacement_stations(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def replacement_stations(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find for each target the three nearest stations within 50 km that could stand in for it."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     places = neighbours.station_points(layers.catalogue)
     return neighbours.replacement_stations(places, layers.inventory, layers.expected, layers.elements, window)
 
 
-def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def colocated_station_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Group stations joined by hops of up to 2 km, which are one site moved or renumbered."""
-    return neighbours.colocated_groups(neighbours.station_points(Layers(spark, data_dir).catalogue))
+    return neighbours.colocated_groups(neighbours.station_points(Layers(spark, data).catalogue))

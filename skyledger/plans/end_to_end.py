@@ -17,7 +17,7 @@ from skyledger.config import RunConfig
 from skyledger.operators import backlog, coverage
 from skyledger.plans import ingest, live, narration, publish, quality
 from skyledger.plans.layers import Layers
-from skyledger.sources.csv_tables import read_lists
+from skyledger.sources.inputs import Inputs
 from skyledger.sources.layouts import load_layouts
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import fresh_folder
@@ -50,7 +50,7 @@ class Run:
         self.config = config
         self.warehouse = Warehouse(spark, config.warehouse_dir)
         self._layouts = load_layouts(config.layouts_file)
-        self._archive = Layers(spark, config.data_dir, config.window, **read_lists(spark, config.lists_dir))
+        self._archive = Layers(spark, Inputs(config.data_dir, config.lists_dir), config.window)
 
     def execute(self, stages: Sequence[str] = STAGES) -> None:
         """Run the named stages, in their natural order."""

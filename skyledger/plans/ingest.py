@@ -12,10 +12,11 @@ from skyledger.functions.delimited import join_fields
 from skyledger.operators.audits import column_fill
 from skyledger.operators.joins import only_stations, union_all
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.sources import named_files, text_files
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.layouts import CsvLayout, FixedWidthLayout, Layout, load_layouts
-from skyledger.sources.tables import constant_table, read_table
+from skyledger.sources.tables import constant_table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import fresh_folder, materialize
 
@@ -24,9 +25,9 @@ log = logging.getLogger(__name__)
 Layouts = Mapping[str, Layout]
 
 
-def land_source_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+def land_source_files(spark: SparkSession, data: Data, landing_dir: str | None = None) -> DataFrame:
     """Land the metadata files and each target's readings, skipping files that are there already."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data)
     landing_dir = landing_dir or fresh_folder(spark, "landing")
     return land_files(layers, landing_dir, load_layouts(), layers.source("landed_files"))
 
@@ -87,40 +88,39 @@ def load_raw_tables(
     warehouse = Warehouse(spark, warehouse_dir)
     reports = []
     for name, layout in (layouts or load_layouts()).items():
-        lines = text_files.read_lines(spark, landing_dir, layout.files)
         if isinstance(layout, CsvLayout):
-            rows = accept_csv_lines(lines, layout, warehouse, name).drop("file_path")
+            records = text_files.read_csv_records(spark, landing_dir, layout)
+            rows = refuse_ragged_files(records, warehouse, name).drop("file_path")
         else:
-            rows = text_files.cut_fixed_width(lines, layout)
+            rows = text_files.read_fixed_width(spark, landing_dir, layout)
         reports.append(column_fill(warehouse.table(f"raw_{name}").replace(rows).read(), name))
     return union_all(reports)
 
 
 def load_observation_files(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, layout: CsvLayout | None = None
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, layouts: Layouts | None = None
 ) -> DataFrame:
     """Read landed gzip CSV files into raw text rows, refusing any file that has a ragged line."""
-    layout = layout or load_layouts()["observations"]
-    lines = text_files.read_lines(spark, landing_dir, layout.files)
-    return accept_csv_lines(lines, layout, Warehouse(spark, warehouse_dir), "observations")
+    records = text_files.read_csv_records(spark, landing_dir, (layouts or load_layouts())["observations"])
+    return refuse_ragged_files(records, Warehouse(spark, warehouse_dir), "observations")
 
 
-def accept_csv_lines(lines: DataFrame, layout: CsvLayout, warehouse: Warehouse, name: str) -> DataFrame:
-    """The fields of all sound files. The others are logged and listed in ``refused_<name>``."""
-    verdicts = text_files.judge_csv_files(lines, layout)
-    refused = warehouse.table(f"refused_{name}").replace(verdicts.where(F.col("status") == "refused")).read()
+def refuse_ragged_files(records: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """The CSV records of all sound files. The others are logged and listed in ``refused_<name>``."""
+    refused = warehouse.table(f"refused_{name}").replace(text_files.ragged_files(records)).read()
     if count := refused.count():
         log.warning("refused %d files with ragged lines; see refused_%s in %s", count, name, warehouse.path)
-    return text_files.cut_csv(lines, layout, refused)
+        records = records.join(refused, "file_path", "left_anti")
+    return records.drop("ragged")
 
 
-def validate_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_observation_files(spark: SparkSession, data: Data) -> DataFrame:
     """Tell for each delivered file whether it can be loaded, and where it first goes wrong."""
-    lines = read_table(spark, data_dir, "observation_lines")
-    return text_files.judge_csv_files(lines, load_layouts()["observations"])
+    lines = Layers(spark, data).source("observation_lines")
+    return text_files.judge_csv_lines(lines, load_layouts()["observations"])
 
 
-def load_station_file(spark: SparkSession, data_dir: str, layout: FixedWidthLayout | None = None) -> DataFrame:
+def load_station_file(spark: SparkSession, data: Data, layout: FixedWidthLayout | None = None) -> DataFrame:
     """Cut the station catalogue, or the fixed-width file of another layout, into raw text fields."""
     layout = layout or load_layouts()["stations"]
-    return text_files.cut_fixed_width(read_table(spark, data_dir, layout.lines_table), layout)
+    return text_files.cut_fixed_width(Layers(spark, data).source(layout.lines_table), layout)

@@ -2,53 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.keys import STATION_DAY
 from skyledger.operators import daily, staging, stations
-from skyledger.operators.elements import Element, collect_elements
+from skyledger.operators.elements import Element, collect_elements, column_names
 from skyledger.operators.joins import only_stations
+from skyledger.sources.inputs import HAND_KEPT_LISTS, Data, Inputs
 from skyledger.sources.layouts import load_layouts
-from skyledger.sources.tables import SCHEMAS, constant_table, read_table, table_exists
+from skyledger.sources.tables import SCHEMAS, constant_table, read_headed_csv, read_table, table_exists
 from skyledger.sources.text_files import cut_fixed_width
+from skyledger.sources.warehouse import Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
 class Layers:
-    """Lazy DataFrames over one folder of input tables and one window.
+    """Lazy DataFrames over one set of inputs and one window.
 
     A DataFrame passed by name, such as ``observations=...`` or ``element_config=...``, takes the
     place of that input. ``stations``, ``inventory`` and ``countries`` name the raw, all-text form
     of the fixed-width files. Only ``elements`` and ``columns`` run a Spark job when first used.
     """
 
-    def __init__(
-        self, spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, **inputs: DataFrame
-    ) -> None:
+    def __init__(self, spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, **given: DataFrame) -> None:
         self.spark = spark
-        self.data_dir = data_dir
         self.window = window
-        self._inputs = inputs
+        self.inputs = Inputs.of(data)
+        self._given = given
+        self._stored = {name: Warehouse(spark, self.inputs.warehouse_dir).table(name) for name in self.inputs.stored}
 
-    def using(self, **inputs: DataFrame) -> Layers:
-        """The same layers over some other inputs."""
-        other = Layers(self.spark, self.data_dir, self.window, **(self._inputs | inputs))
-        if set(inputs) == {"observations"}:
-            # Readings have no say in the columns, so these need not be worked out again.
-            other.elements, other.columns = self.elements, self.columns
-        return other
+    def using(self, **given: DataFrame) -> Layers:
+        """The same layers with some inputs replaced."""
+        return Layers(self.spark, self.inputs, self.window, **(self._given | given))
 
     def has(self, name: str) -> bool:
         """Whether an input table exists."""
-        return name in self._inputs or table_exists(self.spark, self.data_dir, name)
+        if name in self._given:
+            return True
+        if name in self._stored:
+            return self._stored[name].exists()
+        return table_exists(self.spark, self.inputs.data_dir, name)
 
     def source(self, name: str) -> DataFrame:
         """An input by name."""
-        if name in self._inputs:
-            return self._inputs[name]
+        if name in self._given:
+            return self._given[name]
+        if table := self._stored.get(name) or self._stored.get(f"raw_{name}"):
+            return table.read()
+        if name in HAND_KEPT_LISTS and self.inputs.lists_dir:
+            return read_headed_csv(self.spark, f"{self.inputs.lists_dir}/{name}.csv", name)
         if name in SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
+            return read_table(self.spark, self.inputs.data_dir, name)
         layout = load_layouts()[name]
         return cut_fixed_width(self.source(layout.lines_table), layout)
 
@@ -99,17 +106,22 @@ class Layers:
 
     @cached_property
     def history(self) -> DataFrame:
-        """Every reading, typed, whatever its date."""
+        """Every reading typed, whatever its date, with its ``landed_at`` where that is known."""
+        if table := self._stored.get("typed_observations"):
+            return table.read()
         return staging.type_observations(self.source("observations"))
 
+    @cached_property
+    def landings(self) -> DataFrame:
+        """The part of ``history`` that is dated within the window."""
+        if table := self._stored.get("typed_observations"):
+            return table.read_window(self.window)
+        return self.history.where(self.window.contains())
+
     @cached_property
     def staged(self) -> DataFrame:
         """The typed readings of the window."""
-        return self.staged_with()
-
-    def staged_with(self, *carried: Column | str) -> DataFrame:
-        """The typed readings of the window, with further columns of the raw rows."""
-        return staging.stage_observations(self.source("observations"), self.window, *carried)
+        return self.landings.drop("landed_at")
 
     @cached_property
     def usable(self) -> DataFrame:
@@ -124,29 +136,35 @@ class Layers:
     @cached_property
     def day_keys(self) -> DataFrame:
         """The published (station_id, obs_date) pairs. These don't depend on the inventory."""
-        return only_stations(daily.pivot_days(self.usable, []), self.target_list)
+        return self._days(self.elements, [])
 
     @cached_property
     def day_values(self) -> DataFrame:
         """The daily table without the columns that describe the station."""
-        return only_stations(daily.pivot_days(self.usable, self.columns), self.target_list)
+        return self._days(self.elements, self.columns)
 
     def day_values_of(self, *metrics: str) -> DataFrame:
-        """The named metrics on the days that have any of them, reading only their elements."""
+        """The named metrics, reading only their elements. Days with none of them may be absent."""
         wanted = [element for element in self.columns if element.column in metrics]
-        days = daily.pivot_days(daily.convert_units(self.staged, wanted), wanted)
-        return daily.with_metrics(only_stations(days, self.target_list), *metrics)
+        return daily.with_metrics(self._days(wanted, wanted), *metrics)
 
     @cached_property
     def daily(self) -> DataFrame:
         """The daily table."""
-        return daily.describe_days(self.day_values, self.targets, self.catalogue)
+        if table := self._stored.get("daily_weather"):
+            return table.read_window(self.window).select(*daily.DAY_HEADER, *column_names(self.columns))
+        return self.daily_of(self.staged)
+
+    def daily_of(self, staged: DataFrame) -> DataFrame:
+        """The daily rows that some staged readings give under these lists."""
+        days = self._pivot(staged, self.elements, self.columns)
+        return daily.describe_days(days, self.targets, self.catalogue)
 
     @cached_property
     def narratives(self) -> DataFrame:
         """The narratives written so far; none if there is no such table yet."""
         if self.has("narratives"):
-            return self.source("narratives")
+            return self.source("narratives").drop("call_id")
         return constant_table(self.spark, [], SCHEMAS["narratives"])
 
     @cached_property
@@ -165,3 +183,11 @@ class Layers:
         }
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
+
+    def _days(self, elements: Sequence[Element], columns: Sequence[Element]) -> DataFrame:
+        if "daily_weather" in self._stored:
+            return self.daily.select(*STATION_DAY, *column_names(columns))
+        return self._pivot(self.staged, elements, columns)
+
+    def _pivot(self, staged: DataFrame, elements: Sequence[Element], columns: Sequence[Element]) -> DataFrame:
+        return only_stations(daily.pivot_days(daily.convert_units(staged, elements), columns), self.target_list)

@@ -21,6 +21,7 @@ from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
 from skyledger.plans import narration
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.sources.tables import constant_table
 from skyledger.sources.text_model import CallPolicy, TextModel, send_requests
 from skyledger.sources.warehouse import StoredTable, Warehouse
@@ -52,7 +53,7 @@ class _Errand:
 
 def generate_narratives_live(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     model: TextModel,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
@@ -60,7 +61,7 @@ def generate_narratives_live(
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Have a text model write every pending narrative, and return the stored ``narratives``."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     days = materialize(layers.daily)
     return store_model_texts(layers, days, Warehouse(spark, warehouse_dir), model, policy, batch_size)
 
@@ -83,7 +84,7 @@ def store_model_texts(
 
 def judge_narratives(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     model: TextModel,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
@@ -95,7 +96,7 @@ def judge_narratives(
     Unlike the check of numbers, it can tell which metric a number is said of. A text is judged
     once; one without a daily row is not sent, and its judgement is 'no_source'.
     """
-    layers, warehouse = Layers(spark, data_dir, window), Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data, window), Warehouse(spark, warehouse_dir)
     texts = layers.narratives.select(*STATION_DAY, "narrative", F.sha2("narrative", 256).alias("text_digest"))
     cases = materialize(with_expected_elements(layers.daily.join(texts, STATION_DAY), layers.expected))
     table = warehouse.table("narrative_judgements")

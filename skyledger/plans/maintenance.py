@@ -12,9 +12,11 @@ from skyledger.keys import READING
 from skyledger.operators import merging, revisions
 from skyledger.operators.joins import only_stations
 from skyledger.operators.staging import stage_observations
-from skyledger.plans.ingest import accept_csv_lines
+from skyledger.plans.ingest import refuse_ragged_files
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.sources.layouts import load_layouts
+from skyledger.sources.text_files import cut_csv_records
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import materialize
 from skyledger.window import DEFAULT_WINDOW, DateWindow
@@ -24,7 +26,7 @@ log = logging.getLogger(__name__)
 
 def merge_loads(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     loads: Sequence[DataFrame],
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
@@ -36,33 +38,33 @@ def merge_loads(
     ``last_load`` that brought a reading for it. A merge records its number in the same step as its
     rows, so a stopped run goes on with the unfinished load.
     """
-    layers, table = Layers(spark, data_dir, window), Warehouse(spark, warehouse_dir).table("daily_weather")
+    layers, table = Layers(spark, data, window), Warehouse(spark, warehouse_dir).table("daily_weather")
     for number, readings in enumerate(loads, start=first_number):
         if number <= table.last_batch():
             log.warning("load %d is merged already; a new load needs a higher number", number)
             continue
-        days = layers.using(observations=readings).daily
+        days = layers.daily_of(stage_observations(readings, window))
         stamped = days.withColumns({"first_load": F.lit(number), "last_load": F.lit(number)})
         merging.merge_days(table, stamped, {"first_load": F.least}, batch=number)
     return table.read()
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, days: DateWindow, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str, days: DateWindow, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Rebuild some days of the stored ``daily_weather`` from the readings, and keep all others."""
-    table = Warehouse(spark, warehouse_dir).table("daily_weather")
-    return merging.replace_days(table, Layers(spark, data_dir, window).daily, days).read()
+    layers, table = Layers(spark, data, window), Warehouse(spark, warehouse_dir).table("daily_weather")
+    return merging.replace_days(table, layers.daily_of(layers.staged), days).read()
 
 
 def onboard_new_stations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Make a target of every catalogued station that reports, and add its days to ``daily_weather``.
 
     Returns the stored table, with ``is_new`` on the stations that the input list lacks.
     """
-    layers, warehouse = Layers(spark, data_dir, window), Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data, window), Warehouse(spark, warehouse_dir)
     if not warehouse.table("daily_weather").exists():
         warehouse.table("daily_weather").replace(layers.daily)
     reporting = layers.staged.select("station_id").distinct().join(layers.target_list, "station_id", "left_anti")
@@ -80,21 +82,21 @@ def add_targets(layers: Layers, warehouse: Warehouse, additions: DataFrame) -> D
     """
     longer_list = warehouse.table("target_stations").replace(layers.target_list.unionByName(additions)).read()
     longer, table = layers.using(target_stations=longer_list), warehouse.table("daily_weather")
-    stored = table.read()
-    if longer.daily.columns != stored.columns:
-        return table.replace(longer.daily).read()
+    stored, days = table.read(), longer.daily_of(longer.staged)
+    if days.columns != stored.columns:
+        return table.replace(days).read()
     added = longer_list.join(layers.target_list, "station_id", "left_anti")
     lacking = materialize(added.join(stored.select("station_id").distinct(), "station_id", "left_anti"))
-    return table.append(only_stations(longer.daily, lacking).select(*stored.columns)).read()
+    return table.append(only_stations(days, lacking).select(*stored.columns)).read()
 
 
-def latest_observations(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def latest_observations(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Reduce re-sent and corrected readings to the current one per station, day and element."""
-    return revisions.latest_readings(Layers(spark, data_dir, window).staged_with("landed_at"))
+    return revisions.latest_readings(Layers(spark, data, window).landings)
 
 
 def merge_observation_updates(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Upsert newly delivered files into ``current_observations``, and tell each key's outcome.
 
@@ -103,14 +105,14 @@ def merge_observation_updates(
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("current_observations")
     if not table.exists():
-        table.replace(latest_observations(spark, data_dir, window).drop("landed_at"))
-    lines = Layers(spark, data_dir).source("observation_lines")
-    delivered = accept_csv_lines(lines, load_layouts()["observations"], warehouse, "updates")
+        table.replace(latest_observations(spark, data, window).drop("landed_at"))
+    lines = Layers(spark, data).source("observation_lines")
+    delivered = refuse_ragged_files(cut_csv_records(lines, load_layouts()["observations"]), warehouse, "updates")
     newest = revisions.latest_readings(stage_observations(delivered, window, "file_path"), "file_path")
     before, updates = table.read(), materialize(newest.drop("file_path"))
     return revisions.with_outcome(before, merging.upsert(table, updates, READING).read(), updates)
 
 
-def observation_revisions(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def observation_revisions(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """List the versions of every reading that the source revised, with the period of each."""
-    return revisions.revision_history(Layers(spark, data_dir, window).staged_with("landed_at"))
+    return revisions.revision_history(Layers(spark, data, window).landings)

@@ -11,90 +11,90 @@ from skyledger.operators.backlog import BATCH_SIZE
 from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
 from skyledger.plans.layers import Layers
-from skyledger.sources.csv_tables import LOSSLESS_CSV
+from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import StoredTable, Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
-def pending_station_days(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def pending_station_days(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """List the published station-days that have no narrative yet."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return backlog.pending(layers.day_keys, layers.narratives).join(layers.targets, "station_id")
 
 
 def next_batch(
-    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, batch_size: int = BATCH_SIZE
+    spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Fetch the next pending station-days with all their daily values."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return backlog.first_batch(backlog.pending(layers.daily, layers.narratives), batch_size)
 
 
 def batch_plan(
-    spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW, batch_size: int = BATCH_SIZE
+    spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Split the whole backlog into consecutive batches, in the order in which it would be sent."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return backlog.with_batches(backlog.pending(layers.day_keys, layers.narratives), batch_size)
 
 
-def expected_element_sets(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def expected_element_sets(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Give each target the set of metrics that its narratives may mention."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     sets = with_expected_elements(layers.targets, layers.expected)
     return sets.select("station_id", "elements", F.size("elements").alias("element_count"))
 
 
-def absence_classes(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def absence_classes(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Tell for every published day and element: never reported, unavailable that day, or present."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return writing.absence_classes(with_expected_elements(layers.day_values, layers.expected), layers.columns)
 
 
-def pruned_records(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def pruned_records(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Turn each pending day into a JSON record without the metrics that its station never reports."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return writing.pruned_records(days_to_narrate(layers, layers.daily, layers.narratives), layers.columns)
 
 
 def prompt_batches(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Store one ready request per batch of the backlog in ``prompt_batches``, for any sender."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     requests = writing_requests(layers, days_to_narrate(layers, layers.daily, layers.narratives), batch_size)
     keys = F.transform("sent_keys", lambda key: prompts.key_text(key["station_id"], key["obs_date"]))
     table = Warehouse(spark, warehouse_dir).table("prompt_batches")
     return table.replace(requests.withColumn("sent_keys", keys)).read()
 
 
-def render_narratives(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def render_narratives(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Write a factual text for every published day from a template, needing no text model."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return writing.render_narratives(with_expected_elements(layers.day_values, layers.expected), layers.columns)
 
 
 def generate_narratives(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Add a narrative from the logged answers for each published day that lacks one.
 
     Returns the stored table, with ``is_new`` on the rows that the input narratives lack.
     """
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     stored = store_answers(layers, layers.day_keys, layers.calls, Warehouse(spark, warehouse_dir))
     given = layers.narratives.select(*STATION_DAY, F.lit(False).alias("is_new"))
     return stored.join(given, STATION_DAY, "left").fillna({"is_new": True}).drop("call_id")
 
 
-def export_narratives_csv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def export_narratives_csv(spark: SparkSession, data: Data, warehouse_dir: str | None = None) -> DataFrame:
     """Export the narratives to ``narratives_csv`` as headed CSV, and return what the files hold."""
-    export = Warehouse(spark, warehouse_dir).table("narratives_csv", LOSSLESS_CSV)
-    return export.replace(Layers(spark, data_dir).narratives).read()
+    export = Warehouse(spark, warehouse_dir).table("narratives_csv")
+    return export.replace(Layers(spark, data).narratives).read()
 
 
 def days_to_narrate(layers: Layers, days: DataFrame, narratives: DataFrame) -> DataFrame:

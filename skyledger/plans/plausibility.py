@@ -10,84 +10,85 @@ from pyspark.sql import functions as F
 from skyledger.operators import climates, distributions, faults, neighbours, plausibility, seasons
 from skyledger.operators.joins import only_stations
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.plans.quality import TMAX_RANGE
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import materialize
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
-def unit_profile(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def unit_profile(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Profile each station's values per element, to reveal wrong units and reporting floors."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return plausibility.unit_profile(layers.staged, layers.elements)
 
 
-def unit_scale_outliers(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def unit_scale_outliers(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Compare each station's typical wind, rain and snow with the others', to catch other units."""
-    return plausibility.unit_scale_outliers(Layers(spark, data_dir, window).staged)
+    return plausibility.unit_scale_outliers(Layers(spark, data, window).staged)
 
 
-def snow_ratio_check(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def snow_ratio_check(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Check unit conversion against physics: fresh snow is about ten times its melted depth."""
-    return plausibility.snow_ratios(Layers(spark, data_dir, window).day_values_of("prcp", "snow"))
+    return plausibility.snow_ratios(Layers(spark, data, window).day_values_of("prcp", "snow"))
 
 
-def flatline_runs(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def flatline_runs(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find stuck thermometers: the same temperature for a week or more."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return only_stations(plausibility.flatline_runs(layers.usable), layers.target_list)
 
 
-def neighbour_temperature_check(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def neighbour_temperature_check(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find maximum temperatures more than 8 degrees from the median of stations within 25 km."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return neighbours.neighbour_outliers(layers.day_values_of("tmax"), neighbours.station_points(layers.catalogue))
 
 
-def clipped_value_ranges(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def clipped_value_ranges(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Derive plausible temperatures per station and month, in place of one fixed range for all."""
-    return plausibility.clipped_ranges(Layers(spark, data_dir, window).staged)
+    return plausibility.clipped_ranges(Layers(spark, data, window).staged)
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Estimate the median and tails of each element per month, to set and review accepted ranges."""
-    return distributions.value_quantiles(Layers(spark, data_dir, window).converted)
+    return distributions.value_quantiles(Layers(spark, data, window).converted)
 
 
 def approx_coverage_counts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Estimate distinct stations and station-days per element and period from stored sketches."""
-    sketches = distributions.coverage_sketches(Layers(spark, data_dir, window).staged)
+    sketches = distributions.coverage_sketches(Layers(spark, data, window).staged)
     stored = Warehouse(spark, warehouse_dir).table("coverage_sketches").replace(sketches)
     return distributions.coverage_estimates(stored.read())
 
 
-def frequent_values(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def frequent_values(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find each element's commonest values, which expose floors and undocumented missing markers."""
-    return distributions.frequent_values(Layers(spark, data_dir, window).staged)
+    return distributions.frequent_values(Layers(spark, data, window).staged)
 
 
-def fit_seasonal_temperature(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def fit_seasonal_temperature(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Learn each station's yearly temperature curve and count the days that lie far from it."""
-    return seasons.fit_yearly_curves(_accepted_maxima(Layers(spark, data_dir, window)), window.start)
+    return seasons.fit_yearly_curves(_accepted_maxima(Layers(spark, data, window)), window.start)
 
 
-def cluster_station_climates(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def cluster_station_climates(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Group targets by their yearly temperature profile, to give each a set of peers."""
-    profiles = climates.monthly_profiles(_accepted_maxima(Layers(spark, data_dir, window)))
+    profiles = climates.monthly_profiles(_accepted_maxima(Layers(spark, data, window)))
     return climates.cluster_profiles(profiles)
 
 
 def predict_qa_failures(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
     score_from: date = date(2023, 10, 1),
 ) -> DataFrame:
     """Learn from the flags before ``score_from``, store ``fault_model``, and score later readings."""
-    examples = materialize(faults.fault_examples(Layers(spark, data_dir, window).staged))
+    examples = materialize(faults.fault_examples(Layers(spark, data, window).staged))
     later = F.col("obs_date") >= score_from
     model = Warehouse(spark, warehouse_dir).table("fault_model")
     model.replace(faults.train_fault_model(examples.where(~later)))

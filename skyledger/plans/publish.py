@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import daily
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
 def build_daily_weather(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Publish ``daily_weather``: one row per target and day, with checked values in real units."""
-    return publish_daily(Layers(spark, data_dir, window), Warehouse(spark, warehouse_dir))
+    return publish_daily(Layers(spark, data, window), Warehouse(spark, warehouse_dir))
 
 
 def publish_daily(layers: Layers, warehouse: Warehouse) -> DataFrame:
@@ -24,14 +25,14 @@ def publish_daily(layers: Layers, warehouse: Warehouse) -> DataFrame:
     The columns are worked out from the lists in the same call, so a changed list settles at once.
     """
     layers.register_views()
-    return warehouse.table("daily_weather").replace(layers.daily).read()
+    return warehouse.table("daily_weather").replace(layers.daily_of(layers.staged)).read()
 
 
 def build_quality_summary(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Publish ``quality_summary``, which accounts for every reading that the source flagged."""
-    summary = publish_quality(Layers(spark, data_dir, window), Warehouse(spark, warehouse_dir))
+    summary = publish_quality(Layers(spark, data, window), Warehouse(spark, warehouse_dir))
     return summary.orderBy(F.desc("flagged_rows"))
 
 
@@ -40,6 +41,6 @@ def publish_quality(layers: Layers, warehouse: Warehouse) -> DataFrame:
     return warehouse.table("quality_summary").replace(daily.quality_summary(layers.staged)).read()
 
 
-def monthly_weather(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def monthly_weather(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Summarise the daily table per station and month, with the days behind each figure."""
-    return daily.monthly_weather(Layers(spark, data_dir, window).day_values)
+    return daily.monthly_weather(Layers(spark, data, window).day_values)

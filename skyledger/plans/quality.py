@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from skyledger.keys import READING, STATION_DAY
 from skyledger.operators import assertions, audits
 from skyledger.operators.assertions import DataTest, at_least, in_range, not_null, unique
-from skyledger.operators.staging import MISSING_VALUE
+from skyledger.operators.staging import MISSING_VALUE, stage_observations, type_observations
 from skyledger.operators.stations import target_list_problems
 from skyledger.plans.layers import Layers
-from skyledger.sources.csv_tables import read_lists
+from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
@@ -52,13 +52,13 @@ class DataTestsFailed(Exception):
 
 def run_data_tests(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
     strict: bool = False,
 ) -> DataFrame:
     """Run every declared test on the staged and daily tables, and report each one's failures."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return record_data_tests(layers, layers.daily, Warehouse(spark, warehouse_dir), strict)
 
 
@@ -76,60 +76,58 @@ def record_data_tests(
     return report
 
 
-def failing_observation_rows(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def failing_observation_rows(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Return the staged readings that fail a declared test, once for each test."""
     tests = [test for test in DATA_TESTS if test.table == "observations"]
-    failing = assertions.failing_rows(Layers(spark, data_dir, window).staged, tests)
+    failing = assertions.failing_rows(Layers(spark, data, window).staged, tests)
     return failing.select("test_name", *READING, "value")
 
 
-def tmax_out_of_range(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def tmax_out_of_range(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Return the published days whose maximum temperature is outside the accepted range."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     failing = layers.day_values_of("tmax").where(TMAX_IN_RANGE.fails_when)
     return failing.join(layers.targets, "station_id").select(*STATION_DAY, "city", "tmax")
 
 
-def tmax_below_tmin(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def tmax_below_tmin(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Return the published days whose maximum temperature is below their minimum."""
-    days = Layers(spark, data_dir, window).day_values_of("tmax", "tmin")
+    days = Layers(spark, data, window).day_values_of("tmax", "tmin")
     return days.where(TMAX_AT_LEAST_TMIN.fails_when).select(*STATION_DAY, "tmax", "tmin")
 
 
-def check_target_list(
-    spark: SparkSession, data_dir: str, lists_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
-) -> DataFrame:
+def check_target_list(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find entries of the hand-kept lists that would repeat, lose or blank published rows.
 
-    With ``lists_dir``, the CSV lists in that folder are checked in place of the tables. A faulty
+    Give inputs with a ``lists_dir`` to check edited CSV lists before they are used. A faulty
     element list is refused outright.
     """
-    layers = Layers(spark, data_dir, window, **read_lists(spark, lists_dir))
+    layers = Layers(spark, data, window)
     return target_list_problems(layers.target_list, layers.stations, layers.expected)
 
 
-def duplicate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_stations(spark: SparkSession, data: Data) -> DataFrame:
     """Find ids that the catalogue holds more than once, and whether their lines disagree."""
-    return audits.duplicate_stations(Layers(spark, data_dir).stations)
+    return audits.duplicate_stations(Layers(spark, data).stations)
 
 
-def duplicate_observation_keys(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def duplicate_observation_keys(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find readings delivered more than once, which the daily table merges without a word."""
-    return audits.duplicate_readings(Layers(spark, data_dir, window).staged)
+    return audits.duplicate_readings(Layers(spark, data, window).staged)
 
 
-def missing_value_audit(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def missing_value_audit(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Show per element how raw values became null, and whether any missing marker survived."""
-    staged = Layers(spark, data_dir, window).staged_with(F.col("value").alias("raw_value"))
-    return audits.missing_value_audit(staged)
+    raw = Layers(spark, data).source("observations")
+    return audits.missing_value_audit(stage_observations(raw, window, F.col("value").alias("raw_value")))
 
 
-def reconcile_raw_rows(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def reconcile_raw_rows(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Account for every raw reading: it reaches the daily table, or a stated reason keeps it out."""
-    layers = Layers(spark, data_dir, window)
-    return audits.row_fates(layers.history, layers.targets, layers.elements, window)
+    layers = Layers(spark, data, window)
+    return audits.row_fates(type_observations(layers.source("observations")), layers.targets, layers.elements, window)
 
 
-def flag_rates(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def flag_rates(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Show how often readings are flagged or marked as trace, by element and feed."""
-    return audits.flag_rates(Layers(spark, data_dir, window).staged)
+    return audits.flag_rates(Layers(spark, data, window).staged)

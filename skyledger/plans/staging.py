@@ -8,63 +8,64 @@ from pyspark.sql import functions as F
 from skyledger.operators import audits, stations
 from skyledger.operators.staging import has_unreadable_date
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
-def stage_observations(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def stage_observations(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Type the window's readings, turn the missing marker into null and expose the quality verdict."""
-    return Layers(spark, data_dir, window).staged
+    return Layers(spark, data, window).staged
 
 
-def stage_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_stations(spark: SparkSession, data: Data) -> DataFrame:
     """Type the station catalogue and turn the unknown-elevation marker into null."""
-    return Layers(spark, data_dir).stations
+    return Layers(spark, data).stations
 
 
-def stage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_inventory(spark: SparkSession, data: Data) -> DataFrame:
     """Cut and type the inventory of the years in which each station reported each element."""
-    return Layers(spark, data_dir).inventory
+    return Layers(spark, data).inventory
 
 
-def stage_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_countries(spark: SparkSession, data: Data) -> DataFrame:
     """Cut the country file into codes and names."""
-    return Layers(spark, data_dir).countries
+    return Layers(spark, data).countries
 
 
-def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_directory(spark: SparkSession, data: Data) -> DataFrame:
     """Give every catalogued station one row with its name, position and country, safe to join to."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data)
     return stations.station_directory(layers.catalogue, layers.countries)
 
 
-def station_elements(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def station_elements(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """List the elements that each target is expected to report; these decide the daily columns."""
-    return Layers(spark, data_dir, window).expected
+    return Layers(spark, data, window).expected
 
 
-def convert_units(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def convert_units(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Keep the targets' passed readings of listed elements, each converted by its own divisor."""
-    return Layers(spark, data_dir, window).converted
+    return Layers(spark, data, window).converted
 
 
-def store_typed_observations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def store_typed_observations(spark: SparkSession, data: Data, warehouse_dir: str | None = None) -> DataFrame:
     """Store the whole history typed and by year, so that later windows skip parsing and other years.
 
     Rows whose date is unreadable are stored unchanged in ``undated_observations``. Returns control
     totals of ``typed_observations``.
     """
-    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data), Warehouse(spark, warehouse_dir)
     warehouse.table("undated_observations").replace(layers.source("observations").where(has_unreadable_date()))
     typed = warehouse.table("typed_observations").replace(layers.history.where(F.isnotnull("obs_date")))
     return audits.yearly_summary(typed.read())
 
 
 def quarantine_observations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Store flagged readings apart from passed ones, and show which have a passed substitute."""
-    staged, warehouse = Layers(spark, data_dir, window).staged, Warehouse(spark, warehouse_dir)
+    staged, warehouse = Layers(spark, data, window).staged, Warehouse(spark, warehouse_dir)
     passed = warehouse.table("passed_observations").replace(staged.where("passed_qa"))
     flagged = warehouse.table("quarantined_observations").replace(staged.where(~F.col("passed_qa")))
     return audits.with_substitutes(flagged.read().drop("passed_qa"), passed.read())

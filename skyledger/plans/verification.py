@@ -11,67 +11,68 @@ from skyledger.operators.joins import only_stations
 from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.plans.narration import narrative_table
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import materialize
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
-def verify_parity(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def verify_parity(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Check that there are as many narratives as published station-days."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return backlog.parity(layers.day_keys, layers.narratives if layers.has("narratives") else None)
 
 
-def reconcile_narrative_keys(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def reconcile_narrative_keys(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Compare narratives and days key by key, since equal counts can hide gaps and orphans."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     return backlog.reconcile_keys(layers.day_keys, layers.narratives)
 
 
-def validate_narrative_numbers(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def validate_narrative_numbers(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Compare the numbers with units in every narrative with its daily row, and flag divergence."""
-    return _checked(Layers(spark, data_dir, window)).select(*STATION_DAY, "mentions", "unmatched", "status")
+    return _checked(Layers(spark, data, window)).select(*STATION_DAY, "mentions", "unmatched", "status")
 
 
-def narrative_rule_audit(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def narrative_rule_audit(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find narratives that break the writing rules on values, traces, gaps and other days."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
     days = with_expected_elements(layers.day_values, layers.expected)
     return fact_checks.rule_violations(layers.narratives, days, layers.elements)
 
 
-def stale_narratives(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def stale_narratives(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find narratives whose day's values changed through readings that landed after the writing."""
-    return _stale(Layers(spark, data_dir, window))
+    return _stale(Layers(spark, data, window))
 
 
-def model_provenance(spark: SparkSession, data_dir: str, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def model_provenance(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Show which text model wrote how many narratives, when, and how often their numbers diverge."""
-    return fact_checks.model_provenance(_checked(Layers(spark, data_dir, window)))
+    return fact_checks.model_provenance(_checked(Layers(spark, data, window)))
 
 
-def sample_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_narratives(spark: SparkSession, data: Data) -> DataFrame:
     """Draw a repeatable sample of 25 narratives per text model, to be read by hand."""
-    return fact_checks.sample_per_model(Layers(spark, data_dir).narratives)
+    return fact_checks.sample_per_model(Layers(spark, data).narratives)
 
 
 def requeue_bad_narratives(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Move orphaned, stale and divergent narratives to ``withdrawn_narratives``, to be written anew.
 
     The audit table is written first. After a stop in between, a narrative is in both tables, and
     the next run finds it again and completes the move.
     """
-    layers, warehouse = Layers(spark, data_dir, window), Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data, window), Warehouse(spark, warehouse_dir)
     table, audit = narrative_table(layers, warehouse), warehouse.table("withdrawn_narratives")
     current = layers.using(narratives=table.read())
     bad = materialize(fact_checks.withdrawals(_checked(current), _stale(current)))
     append_absent(audit, bad, [*STATION_DAY, "generated_at"])
     if not bad.isEmpty():
-        table.replace(current.narratives.join(bad, STATION_DAY, "left_anti"))
-    return audit.read().drop("call_id")
+        table.replace(table.read().join(bad, STATION_DAY, "left_anti"))
+    return audit.read()
 
 
 def _checked(layers: Layers) -> DataFrame:
@@ -79,5 +80,5 @@ def _checked(layers: Layers) -> DataFrame:
 
 
 def _stale(layers: Layers) -> DataFrame:
-    landed = convert_units(layers.staged_with("landed_at"), layers.elements, "landed_at")
+    landed = convert_units(layers.landings, layers.elements, "landed_at")
     return fact_checks.stale_values(only_stations(layers.narratives, layers.target_list), landed)

@@ -27,6 +27,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     """A session on this machine, sized so that small inputs still use every core."""
     local = {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.ui.showConsoleProgress": "false",

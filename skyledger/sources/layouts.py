@@ -30,6 +30,7 @@ class CsvLayout:
 
     files: str
     fields: Sequence[str]
+    line_end: str = "\n"
 
 
 Layout = FixedWidthLayout | CsvLayout

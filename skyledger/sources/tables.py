@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skyledger.sources.filesystem import Folder
+from skyledger.sources.formats import STRICT_CSV_READING
 
 _LINES = "line_no bigint, line string"
 
@@ -52,6 +53,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_headed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read CSV with the declared types of an input table. A wrong header or field is an error."""
+    return spark.read.schema(SCHEMAS[name]).options(**STRICT_CSV_READING).csv(str(path))
+
+
 def constant_table(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A few rows, or none, held in the plan itself, so that reading them starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

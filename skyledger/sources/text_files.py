@@ -1,4 +1,8 @@
-"""From source files to all-text raw rows, by their declared layouts."""
+"""From source files, or tables of their lines, to all-text raw rows by declared layouts.
+
+CSV becomes *records*: ``file_path``, the layout's fields, and whether the line was ``ragged``,
+that is, had another number of fields. Empty lines give no record and empty fields are null.
+"""
 
 from __future__ import annotations
 
@@ -7,36 +11,25 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import computed_once
-from skyledger.functions.delimited import split_fields
+from skyledger.functions.delimited import split_fields, unquote
 from skyledger.functions.parsing import blank_to_null
 from skyledger.sources.filesystem import Folder
+from skyledger.sources.formats import CSV_QUOTING
 from skyledger.sources.layouts import CsvLayout, FixedWidthLayout
 from skyledger.sources.tables import constant_table
 
 _PADDING = " \t"
+# The CSV parser needs some limit. A line with more fields fails the load instead of being ragged.
+_MAX_FIELDS = 1_000_000
 
 
-def read_lines(spark: SparkSession, folder: str, files: str) -> DataFrame:
-    """The (file_path, line) rows of the plain or gzip files that match ``files``.
-
-    ``files`` is a subfolder and a name pattern, such as ``observations/*.csv.gz``. Folders below
-    that subfolder are searched too, and ``file_path`` is relative to it.
-    """
-    subfolder, pattern = posixpath.split(files)
-    root = Folder(spark, posixpath.join(str(folder), subfolder))
-    if not root.exists("."):
-        return constant_table(spark, [], "file_path string, line string")
-    text = spark.read.text(root.uri, pathGlobFilter=pattern, recursiveFileLookup=True)
-    # Spark reports a URI, in which '+' stands for itself and not for a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.substr(path, F.lit(len(root.uri) + 2)).alias("file_path"), F.col("value").alias("line")
-    )
+def read_fixed_width(spark: SparkSession, folder: str, layout: FixedWidthLayout) -> DataFrame:
+    """The raw rows of the layout's files under a landing folder."""
+    return cut_fixed_width(spark.read.text(f"{folder}/{layout.files}").toDF("line"), layout)
 
 
 def cut_fixed_width(lines: DataFrame, layout: FixedWidthLayout) -> DataFrame:
-    """One row of text fields for each line that isn't blank. Short lines end in nulls."""
+    """One row of text fields for each ``line`` that isn't blank. Short lines end in nulls."""
     fields = []
     for name, (first, last) in layout.fields.items():
         text = blank_to_null(F.substring("line", first, last - first + 1), _PADDING)
@@ -46,30 +39,64 @@ def cut_fixed_width(lines: DataFrame, layout: FixedWidthLayout) -> DataFrame:
     return lines.where(F.col("line").rlike(f"[^{_PADDING}]")).select(*fields)
 
 
-def judge_csv_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row per file: its non-empty lines, how many are ragged, and whether it is refused.
+def read_csv_records(spark: SparkSession, folder: str, layout: CsvLayout) -> DataFrame:
+    """The records of the layout's plain or gzip files under a landing folder.
 
-    Where the lines have a ``line_no``, the first ragged line and its field count are named too.
+    For ``observations/*.csv.gz``, folders below ``observations`` are searched too, and
+    ``file_path`` is relative to it.
     """
-    counted = lines.withColumn("fields", F.when(F.col("line") != "", F.size(split_fields(F.col("line")))))
-    ragged = F.col("fields") != len(layout.fields)
-    findings = [F.count("fields").alias("line_count"), F.count_if(ragged).alias("ragged_lines")]
-    if "line_no" in lines.columns:
-        ragged_line = F.when(ragged, F.col("line_no"))
-        findings += [
-            F.min(ragged_line).alias("first_ragged_line"),
-            F.min_by("fields", ragged_line).alias("first_ragged_fields"),
-        ]
-    status = F.when(F.col("ragged_lines") > 0, "refused").otherwise("accepted")
-    return counted.groupBy("file_path").agg(*findings).withColumn("status", status)
+    subfolder, pattern = posixpath.split(layout.files)
+    root = Folder(spark, f"{folder}/{subfolder}")
+    fields = ", ".join(f"`{name}` string" for name in layout.fields)
+    if not root.exists("."):
+        return constant_table(spark, [], f"file_path string, {fields}, ragged boolean")
+    rows = spark.read.options(**CSV_QUOTING).csv(
+        root.uri,
+        f"{fields}, ragged string",
+        columnNameOfCorruptRecord="ragged",
+        multiLine=True,
+        lineSep=layout.line_end,
+        maxColumns=_MAX_FIELDS,
+        pathGlobFilter=pattern,
+        recursiveFileLookup=True,
+    )
+    # Spark reports a URI, in which '+' stands for itself and not for a space.
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return rows.select(
+        F.substr(path, F.lit(len(root.uri) + 2)).alias("file_path"),
+        *layout.fields,
+        F.isnotnull("ragged").alias("ragged"),
+    )
 
 
-def cut_csv(lines: DataFrame, layout: CsvLayout, refused: DataFrame) -> DataFrame:
-    """``file_path`` and the text fields of every non-empty line outside the ``refused`` files."""
-    sound = lines.where(F.col("line") != "").join(refused, "file_path", "left_anti")
-    split = sound.select("file_path", computed_once(split_fields(F.col("line"))).alias("fields"))
+def cut_csv_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The records of (file_path, line) rows."""
+    split = lines.where(F.col("line") != "").select("file_path", split_fields(F.col("line")).alias("fields"))
     fields = (
-        F.nullif(F.get("fields", index), F.lit("")).alias(name)
-        for index, name in enumerate(layout.fields)
+        F.nullif(unquote(F.get("fields", index)), F.lit("")).alias(name) for index, name in enumerate(layout.fields)
+    )
+    return split.select("file_path", *fields, (F.size("fields") != len(layout.fields)).alias("ragged"))
+
+
+def ragged_files(records: DataFrame) -> DataFrame:
+    """The files that have ragged lines: how many, and the first field of one to help find it."""
+    findings = F.count("*").alias("ragged_lines"), F.min(records.columns[1]).alias("first_field")
+    return records.where("ragged").groupBy("file_path").agg(*findings)
+
+
+def judge_csv_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Per file of (file_path, line_no, line) rows: its ragged lines, the first of them, and a verdict."""
+    line, ragged = F.col("line"), F.col("fields") != len(layout.fields)
+    ragged_line = F.when(ragged, F.col("line_no"))
+    files = (
+        lines.withColumn("fields", F.when(line != "", F.size(split_fields(line))))
+        .groupBy("file_path")
+        .agg(
+            F.count("fields").alias("line_count"),
+            F.count_if(ragged).alias("ragged_lines"),
+            F.min(ragged_line).alias("first_ragged_line"),
+            F.min_by("fields", ragged_line).alias("first_ragged_fields"),
+        )
     )
-    return split.select("file_path", *fields)
+    return files.withColumn("status", F.when(F.col("ragged_lines") > 0, "refused").otherwise("accepted"))

@@ -10,8 +10,8 @@ Nothing is ever deleted, and each table is assumed to have one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.sources.filesystem import Folder
+from skyledger.sources.formats import LOSSLESS_CSV, PARQUET, FileFormat
 from skyledger.sources.tables import constant_table
 from skyledger.sources.workspace import fresh_folder
 from skyledger.window import DateWindow
@@ -45,18 +46,6 @@ BY_YEAR = Partitioning("obs_year", lambda year, month: year)
 BY_MONTH = Partitioning("obs_month", lambda year, month: year * 100 + month)
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark data source, with the options that make reading undo writing."""
-
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
-
-
-PARQUET = FileFormat("parquet")
-
-
 class StoredTable:
     """A table whose every change takes effect wholly or not at all."""
 
@@ -185,6 +174,13 @@ class Warehouse:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else fresh_folder(spark, "warehouse")
 
-    def table(self, name: str, file_format: FileFormat = PARQUET) -> StoredTable:
-        """The named table, which need not exist yet."""
+    def table(self, name: str) -> StoredTable:
+        """The named table, which need not exist yet. A name that ends in ``_csv`` is an export."""
+        file_format = LOSSLESS_CSV if name.endswith("_csv") else PARQUET
         return StoredTable(self.spark, f"{self.path}/{name}", _PARTITIONING.get(name), file_format)
+
+    def register_views(self) -> None:
+        """Make every stored table, as it is now, available to ``spark.sql`` by its name."""
+        for name in Folder(self.spark, self.path).names("."):
+            if self.table(name).exists():
+                self.table(name).read().createOrReplaceTempView(name)

@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.plans.narration import store_answers
 from skyledger.sources.warehouse import StoredTable, Warehouse
 from skyledger.streaming.files import Pace, stream_into, watch_table
 
 
 def stream_ingest_responses(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append the first usable answer for each station-day to ``narratives`` as calls are logged.
 
     Within a micro-batch the earliest call wins, and across them what is stored already. Discarded
     items go to ``rejected_items``.
     """
-    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data), Warehouse(spark, warehouse_dir)
 
     def store(_table: StoredTable, calls: DataFrame, _number: int) -> None:
         store_answers(layers, None, calls, warehouse)
 
-    calls = watch_table(spark, data_dir, "narrative_calls", pace)
+    calls = watch_table(spark, data, "narrative_calls", pace)
     return stream_into(warehouse, "narratives", calls, store, pace).drop("generated_at")

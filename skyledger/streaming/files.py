@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.inputs import Data, Inputs
 from skyledger.sources.tables import SCHEMAS, constant_table, table_path
 from skyledger.sources.warehouse import StoredTable, Warehouse
 
@@ -23,13 +24,13 @@ class Pace:
     interval: str | None = None
 
 
-def watch_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
+def watch_table(spark: SparkSession, data: Data, name: str, pace: Pace) -> DataFrame:
     """The rows of the table's Parquet files as they arrive. Unfinished ``.tmp`` files are ignored."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "*.parquet")
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     # Given as a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(Inputs.of(data).data_dir, f"{{{name}}}"))
 
 
 def stream_into(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import filled
 from skyledger.operators import audits, daily, merging, silences, staging
 from skyledger.plans.layers import Layers
+from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import StoredTable, Warehouse
 from skyledger.streaming.files import Pace, stream_into, watch_table
 from skyledger.window import DEFAULT_WINDOW, DateWindow
@@ -15,7 +16,7 @@ from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 def stream_land_observations(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
     pace: Pace = Pace(),
@@ -31,33 +32,33 @@ def stream_land_observations(
     def store(table: StoredTable, batch: DataFrame, number: int) -> None:
         if number > unkeyed.last_batch():
             unkeyed.append(batch.where(~named | staging.has_unreadable_date()), number)
-        staged = staging.stage_observations(batch.where(named), window).distinct()
+        staged = staging.stage_observations(batch.where(named), window).drop("landed_at").distinct()
         merging.append_absent(table, staged, staged.columns)
 
-    readings = watch_table(spark, data_dir, "observations", pace)
+    readings = watch_table(spark, data, "observations", pace)
     return stream_into(warehouse, "distinct_observations", readings, store, pace)
 
 
 def stream_daily_weather(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep ``daily_weather`` current, rewriting only the months that a micro-batch touches."""
-    layers = Layers(spark, data_dir, window)
+    layers = Layers(spark, data, window)
 
     def store(table: StoredTable, batch: DataFrame, _: int) -> None:
-        merging.merge_days(table, layers.using(observations=batch).daily)
+        merging.merge_days(table, layers.daily_of(staging.stage_observations(batch, window)))
 
-    readings = watch_table(spark, data_dir, "observations", pace)
+    readings = watch_table(spark, data, "observations", pace)
     return stream_into(Warehouse(spark, warehouse_dir), "daily_weather", readings, store, pace)
 
 
 def stream_quality_summary(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
     pace: Pace = Pace(),
@@ -70,28 +71,26 @@ def stream_quality_summary(
     def store(table: StoredTable, changed: DataFrame, _: int) -> None:
         merging.upsert(table, changed, daily.QUALITY_KEY)
 
-    staged = staging.stage_observations(watch_table(spark, data_dir, "observations", pace), window, "landed_at")
+    staged = staging.stage_observations(watch_table(spark, data, "observations", pace), window)
     summary = daily.quality_summary(staged, F.max("landed_at").alias("last_landed_at"))
     return stream_into(Warehouse(spark, warehouse_dir), "quality_summary", summary, store, pace, "update")
 
 
 def stream_load_report(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data: Data, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``load_report``: the rows landed each day, and those unreadable, flagged or late."""
 
     def store(table: StoredTable, whole: DataFrame, _: int) -> None:
         table.replace(whole)
 
-    report = audits.landing_report(
-        staging.type_observations(watch_table(spark, data_dir, "observations", pace), "landed_at")
-    )
+    report = audits.landing_report(staging.type_observations(watch_table(spark, data, "observations", pace)))
     return stream_into(Warehouse(spark, warehouse_dir), "load_report", report, store, pace, "complete")
 
 
 def stream_station_silences(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     warehouse_dir: str | None = None,
     pace: Pace = Pace(),
     quiet_days: int = 35,
@@ -101,7 +100,7 @@ def stream_station_silences(
     All that is remembered is ``active_periods``, a few rows per station, so a file that arrives
     out of order still shortens or removes the silence that it falls into.
     """
-    layers, warehouse = Layers(spark, data_dir), Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data), Warehouse(spark, warehouse_dir)
     periods = warehouse.table("active_periods")
 
     def store(table: StoredTable, batch: DataFrame, _: int) -> None:
@@ -111,5 +110,5 @@ def stream_station_silences(
         periods.replace(silences.merge_spans(spans, quiet_days))
         table.replace(silences.silences(periods.read(), layers.target_list, quiet_days))
 
-    landings = watch_table(spark, data_dir, "observations", pace).select("station_id", "landed_at")
+    landings = watch_table(spark, data, "observations", pace).select("station_id", "landed_at")
     return stream_into(warehouse, "station_silences", landings, store, pace)

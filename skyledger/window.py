@@ -20,6 +20,12 @@ class DateWindow:
         if self.end < self.start:
             raise ValueError(f"the window ends on {self.end}, before its start on {self.start}")
 
+    @classmethod
+    def parse(cls, text: str) -> DateWindow:
+        """Read ``YYYY-MM-DD..YYYY-MM-DD``."""
+        start, _, end = text.partition("..")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     def contains(self, day: str = "obs_date") -> Column:
         """Whether the named date column lies in the window."""
         return F.col(day).between(self.start, self.end)
