@@ -16,6 +16,7 @@ from skyledger.plans import (
     coverage,
     end_to_end,
     ingest,
+    landing,
     live,
     maintenance,
     narration,
@@ -40,11 +41,13 @@ log = logging.getLogger(__name__)
 Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
-    *(ingest, staging, publish, quality, coverage, plausibility, maintenance),
+    *(landing, ingest, staging, publish, quality, coverage, plausibility, maintenance),
     *(narration, live, calls, verification, readings, answers),
 )
 # Job parameters that are one option of the same name.
 _PLAIN_OPTIONS = {
+    "archive_url": {"help": "address under which the source files lie"},
+    "connections": {"type": int, "help": "downloads at once"},
     "landing_dir": {"help": "folder of landed source files"},
     "layouts": {"type": load_layouts, "metavar": "TOML", "help": "file layouts in place of the packaged ones"},
     "window": {"type": DateWindow.parse, "metavar": "FIRST..LAST", "help": "the days to publish"},
@@ -52,12 +55,14 @@ _PLAIN_OPTIONS = {
     "batch_size": {"type": int, "help": "records in one request"},
     "first_number": {"type": int, "help": "number of the first of the loads"},
     "score_from": {"type": date.fromisoformat, "metavar": "DAY", "help": "first day to score; earlier ones train"},
+    "quiet_days": {"type": int, "help": "the longest pause that is not yet a silence"},
+    "table_name": {"help": "name of a stored table"},
     "strict": {"action": "store_true", "help": "exit with 1 if a test fails"},
 }
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if tests failed, a model gave up or parity is off."""
+    """Run one command. The exit code is 1 if downloads or tests failed, a model gave up or parity is off."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
@@ -66,6 +71,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except quality.DataTestsFailed as failure:
         failure.report.show(len(quality.DATA_TESTS), truncate=False)
         log.error("%s", failure)
+    except landing.DownloadsFailed as failure:
+        failure.failures.show(truncate=False)
+        log.error("%s", failure)
     except live.ModelGaveUp as failure:
         log.error("%s", failure)
     return 1

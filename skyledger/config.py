@@ -13,26 +13,32 @@ from skyledger.window import DEFAULT_WINDOW, DateWindow
 _SECTIONS = {"window": DateWindow, "text_model": ChatEndpoint, "call_policy": CallPolicy}
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class RunConfig:
     """Where a run reads and writes, what it publishes and who writes its narratives.
 
-    ``lists_dir`` holds the station and element lists as CSV, in place of the input tables.
+    Source files come from ``archive_url``, and the station and element lists from the CSV files
+    in ``lists_dir``. The input tables in ``data_dir`` stand in for whichever is not given.
     ``layouts_file`` replaces the packaged file layouts. Without a ``text_model``, narratives come
     from the template.
     """
 
-    data_dir: str
     landing_dir: str
     warehouse_dir: str
-    window: DateWindow = DEFAULT_WINDOW
+    data_dir: str | None = None
+    archive_url: str | None = None
     lists_dir: str | None = None
+    window: DateWindow = DEFAULT_WINDOW
     layouts_file: str | None = None
     stop_on_failed_tests: bool = False
     text_model: TextModel | None = None
     call_policy: CallPolicy = CallPolicy()
     batch_size: int = BATCH_SIZE
 
+    def __post_init__(self) -> None:
+        if not self.data_dir and not (self.archive_url and self.lists_dir):
+            raise ValueError("a run needs data_dir, or else both archive_url and lists_dir")
+
 
 def load_config(path: str) -> RunConfig:
     """Read a run's settings. An unknown key is an error, so that a misspelt one isn't ignored."""

@@ -1,4 +1,4 @@
-"""Months, and sets of a month's days held as the bits of one integer.
+"""Months, adjacent days, and sets of a month's days held as the bits of one integer.
 
 ``bit_or`` over :func:`day_bit` gathers distinct days in a plain aggregate, so repeated readings
 collapse before the shuffle and no separate ``distinct`` is needed.
@@ -6,7 +6,7 @@ collapse before the shuffle and no separate ``distinct`` is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,15 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def on_adjacent_day(value: Column | str, step: int, series: WindowSpec) -> Column:
+    """The value a day later (``step`` 1) or earlier (-1); null if the series lacks that very day.
+
+    ``series`` is ordered by ``obs_date`` and has one row per day.
+    """
+    adjacent = F.lead("obs_date", step).over(series) == F.date_add("obs_date", step)
+    return F.when(adjacent, F.lead(value, step).over(series))
+
+
 def day_bit(day: Column | str) -> Column:
     """The bit of the date within its month; the first of the month is the lowest."""
     return _power_of_two(F.dayofmonth(day) - 1)

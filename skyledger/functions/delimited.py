@@ -16,13 +16,12 @@ _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 
 def split_fields(line: Column) -> Column:
-    """An array of the line's fields as written. Quotes count only around a whole field."""
+    """An array of the line's fields, unquoted. Quotes count only around a whole field."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text that one of :func:`split_fields` stands for."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field)
 

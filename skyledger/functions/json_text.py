@@ -37,6 +37,12 @@ def json_members(*columns: Column | str) -> Column:
     return F.regexp_extract(whole, r"(?s)^\{(.*)\}\z", 1)
 
 
+def plain_json_members(*names: str) -> Column:
+    """As :func:`json_members` for booleans and finite numbers, whose text is JSON as it stands."""
+    members = (f"""'"{name}":' || coalesce(string(`{name}`), 'null')""" for name in names)
+    return F.concat_ws(",", *map(F.expr, members))
+
+
 def json_object(members: Sequence[Column]) -> Column:
     """An object of the given :func:`json_members`; those that are null are left out."""
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 _MINUS_SIGN = "−"
 # A search never starts again inside a run of digits that has failed, which keeps it linear.
-_NUMBER = rf"(?:[-{_MINUS_SIGN}]|(?=[0-9])(?:\G|(?<![0-9])))[0-9]++(?:\.[0-9]++)?"
+_NUMBER = rf"(?=[-0-9{_MINUS_SIGN}])(?:[-{_MINUS_SIGN}]|\G|(?<![0-9]))[0-9]++(?:\.[0-9]++)?"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import filled
 from skyledger.functions.parsing import blank_to_null, parse_int
-from skyledger.keys import READING
+from skyledger.keys import READING, STATION_ELEMENT
 from skyledger.operators.assertions import repeated_keys
 from skyledger.operators.elements import Element, is_listed
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, only_stations
 from skyledger.operators.staging import MISSING_VALUE, TRACE_FLAG
 from skyledger.window import DateWindow
 
@@ -80,6 +80,26 @@ def row_fates(
     return marked.groupBy("station_id", fate.alias("fate")).agg(F.sum("count").alias("row_count"))
 
 
+def misspelt_keys(staged: DataFrame, targets: DataFrame, elements: Sequence[Element]) -> DataFrame:
+    """Passed readings that would be published if their keys were trimmed and in upper case."""
+    spellings = (
+        staged.where(F.col("passed_qa") & filled(*STATION_ELEMENT))
+        .groupBy(F.col("station_id").alias("sent_station_id"), F.col("element").alias("sent_element"))
+        .agg(F.count("*").alias("lost_rows"), F.min("obs_date").alias("first_day"), F.max("obs_date").alias("last_day"))
+    )
+    # An id that is a target as it was sent stands for itself, however odd it looks.
+    as_sent = targets.select("station_id", F.col("station_id").alias("sent_station_id"))
+    meant = spellings.join(as_sent, "sent_station_id", "left").withColumns(
+        {
+            "station_id": F.coalesce("station_id", F.upper(F.trim("sent_station_id"))),
+            "element": F.upper(F.trim("sent_element")),
+        }
+    )
+    altered = (F.col("station_id") != F.col("sent_station_id")) | (F.col("element") != F.col("sent_element"))
+    lost = only_stations(meant.where(altered & is_listed(elements)), targets)
+    return lost.select(*STATION_ELEMENT, *spellings.columns)
+
+
 def flag_rates(staged: DataFrame) -> DataFrame:
     """Flagged and trace readings by element and feed, with subtotals and a total.
 

@@ -85,5 +85,7 @@ def _nearest(centres: Centres) -> Column:
 
 
 def _squared_distances(centres: Centres) -> Column:
-    constant = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-    return F.transform(constant, lambda centre: array_sum(F.zip_with(centre, "profile", lambda a, b: (a - b) * (a - b))))
+    def from_profile(centre: Column) -> Column:
+        return array_sum(F.zip_with(centre, "profile", lambda a, b: (a - b) * (a - b)))
+
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), from_profile)

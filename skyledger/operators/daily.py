@@ -44,7 +44,7 @@ def pivot_days(converted: DataFrame, columns: Sequence[Element]) -> DataFrame:
     collapse before it. Readings of other elements fill no column but still create their day.
     """
     cells = [
-        F.max(F.when(F.col("element") == element.name, F.col(source))).alias(name)
+        F.expr(f"max({source}) FILTER (WHERE element = '{element.name}') AS `{name}`")
         for element in columns
         for source, name in (("value_converted", element.column), ("is_trace", element.trace_column))
     ]
@@ -76,25 +76,3 @@ def quality_summary(staged: DataFrame, *measures: Column) -> DataFrame:
     """Count flagged readings by station, element, month and flag. Takes a stream as well."""
     flagged = staged.where(~F.col("passed_qa")).withColumn("observation_month", month_of("obs_date"))
     return flagged.groupBy(*QUALITY_KEY).agg(F.count("*").alias("flagged_rows"), *measures)
-
-
-def monthly_weather(days: DataFrame) -> DataFrame:
-    """Means, totals and day counts per station and month. Nothing is filled in."""
-    counted = {"days": "*", "tmax_days": "tmax", "tmin_days": "tmin", "prcp_days": "prcp"}
-    conditions = {
-        "wet_days": F.col("prcp") > 0,
-        "trace_days": F.col("prcp_is_trace"),
-        "frost_days": F.col("tmin") < 0,
-    }
-    return (
-        with_metrics(days, "tmax", "tmin", "prcp", "snow")
-        .groupBy("station_id", month_of("obs_date").alias("observation_month"))
-        .agg(
-            *(F.count(column).cast("int").alias(name) for name, column in counted.items()),
-            F.avg("tmax").alias("mean_tmax"),
-            F.avg("tmin").alias("mean_tmin"),
-            F.sum("prcp").alias("total_prcp"),
-            F.sum("snow").alias("total_snow"),
-            *(F.count_if(holds).cast("int").alias(name) for name, holds in conditions.items()),
-        )
-    )

@@ -21,7 +21,7 @@ def append_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str], batc
     """Add those rows, which must be distinct in ``keys``, whose key isn't stored. None changes."""
     if not table.exists():
         return table.append(rows, batch)
-    rows, touched = _locate(table, rows) if table.partitioning else (rows, None)
+    rows, touched = locate(table, rows) if table.partitioning else (rows, None)
     return table.append(absent_from(rows, table.read(touched), keys), batch)
 
 
@@ -29,7 +29,7 @@ def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> StoredTa
     """Add the rows, which must be distinct in ``keys``, in place of stored ones with their key."""
     if not table.exists():
         return table.replace(rows)
-    rows, touched = _locate(table, rows)
+    rows, touched = locate(table, rows)
     return table.replace(absent_from(table.read(touched), rows, keys).unionByName(rows), touched)
 
 
@@ -43,7 +43,7 @@ def merge_days(
     """
     if not table.exists():
         return table.replace(days, batch=batch)
-    days, touched = _locate(table, days)
+    days, touched = locate(table, days)
     stored = table.read(touched)
     if stored.columns != days.columns:
         raise ValueError("the stored daily table has other columns; rebuild it as a whole")
@@ -65,7 +65,7 @@ def replace_days(table: StoredTable, rows: DataFrame, days: DateWindow) -> Store
     return table.replace(outside.unionByName(rows.where(days.contains())), partitions)
 
 
-def _locate(table: StoredTable, rows: DataFrame) -> tuple[DataFrame, set[int] | None]:
+def locate(table: StoredTable, rows: DataFrame) -> tuple[DataFrame, set[int] | None]:
     """The partitions that the rows fall in, and the rows in a form that is cheap to read again."""
     rows = materialize(rows)
     return rows, table.partitions_of(rows)

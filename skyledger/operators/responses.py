@@ -77,9 +77,7 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
         {"sent": F.size("sent_keys"), "received": F.size("items"), "discarded": F.size(defective)}
     )
     outcome = F.when(filled("error_text"), "failed").when(F.col("received") == F.col("discarded"), "stalled")
-    return counted.select(
-        "call_id", "run_id", "called_at", "sent", "received", "discarded", outcome.otherwise("ok").alias("outcome")
-    )
+    return counted.withColumn("outcome", outcome.otherwise("ok")).drop("sent_keys", "response_text", "items")
 
 
 def batch_metrics(calls: DataFrame, narratives: DataFrame) -> DataFrame:
@@ -96,8 +94,8 @@ def batch_metrics(calls: DataFrame, narratives: DataFrame) -> DataFrame:
     )
     duplicates = F.col("received") - F.col("discarded") - F.col("already_stored") - F.col("inserted")
     accounts = call_outcomes(calls).join(wins, "call_id", "left").fillna(0)
-    return accounts.select(
-        "call_id", "sent", "received", "discarded", duplicates.alias("duplicates"), "already_stored", "inserted", "outcome"
+    return accounts.withColumn("duplicates", duplicates).select(
+        "call_id", "sent", "received", "discarded", "duplicates", "already_stored", "inserted", "outcome"
     )
 
 
@@ -150,7 +148,7 @@ def unanswered_keys(calls: DataFrame) -> DataFrame:
 
 def daily_usage(calls: DataFrame) -> DataFrame:
     """Calls, keys and errors per text model and day, and when the day's quota first ran out."""
-    out_of_quota = F.col("error_text").startswith(QUOTA_ERROR_PREFIX)
+    out_of_quota = _out_of_quota()
     return calls.groupBy("model_name", F.to_date("called_at").alias("call_date")).agg(
         F.count("*").alias("calls"),
         F.count_distinct("run_id").alias("runs"),
@@ -159,3 +157,32 @@ def daily_usage(calls: DataFrame) -> DataFrame:
         F.count_if(out_of_quota).alias("quota_errors"),
         F.min(F.when(out_of_quota, F.col("called_at"))).alias("first_quota_error_at"),
     )
+
+
+def backlog_forecast(calls: DataFrame, pending: DataFrame) -> DataFrame:
+    """Per text model, the requests and days that it would need for all of ``pending``.
+
+    Requests follow from the usable items that its answered calls have yielded. Its quota is the
+    most calls that it answered on a day when it ran out, and is null if it never did.
+    """
+    days = call_outcomes(calls).groupBy("model_name", F.to_date("called_at"))
+    usage = days.agg(
+        F.count_if(F.isnull("error_text")).alias("answered"),
+        F.sum(F.col("received") - F.col("discarded")).alias("usable"),
+        F.bool_or(_out_of_quota()).alias("ran_out"),
+    )
+    models = usage.groupBy("model_name").agg(
+        F.sum("answered").alias("answered_calls"),
+        F.sum("usable").alias("usable_items"),
+        F.max(F.when(F.col("ran_out"), F.col("answered"))).alias("daily_quota"),
+    )
+    calls_for_backlog = F.try_divide(F.col("pending_days").cast("double") * F.col("answered_calls"), "usable_items")
+    return (
+        models.withColumn("pending_days", pending.agg(F.count("*")).scalar())
+        .withColumn("requests_needed", F.ceil(calls_for_backlog))
+        .withColumn("days_needed", F.ceil(F.try_divide("requests_needed", "daily_quota")))
+    )
+
+
+def _out_of_quota() -> Column:
+    return F.col("error_text").startswith(QUOTA_ERROR_PREFIX)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import filled
-from skyledger.keys import READING
+from skyledger.functions.columns import all_of, filled
+from skyledger.keys import READING, STATION_DAY
 from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordering import first_per_group
 
@@ -24,18 +24,79 @@ def latest_readings(staged: DataFrame, arrival: str = "landed_at") -> DataFrame:
     return first_per_group(keyed, READING, [F.desc(arrival), *_tie_order()])
 
 
-def with_outcome(before: DataFrame, after: DataFrame, updates: DataFrame) -> DataFrame:
-    """The rows after a merge of ``updates``, each with what the merge did to its key."""
-    meaning = F.struct("value", "mflag", "qflag")
-    earlier = before.select(*READING, meaning.alias("earlier"))
-    touched = updates.select(*READING, F.lit(True).alias("touched")).join(earlier, READING, "left")
-    outcome = (
-        F.when(F.isnull("touched"), "untouched")
-        .when(F.isnull("earlier"), "inserted")
-        .when(F.col("earlier") == meaning, "confirmed")
-        .otherwise("updated")
+def unmerged(readings: DataFrame) -> DataFrame:
+    """One row per key as the start of a table that :func:`apply_updates` keeps current."""
+    return readings.select(*READING, *CONTENT, F.lit("untouched").alias("outcome"), F.lit(-1).alias("merge_no"))
+
+
+def apply_updates(stored: DataFrame, updates: DataFrame, merge_no: int) -> DataFrame:
+    """The stored readings with ``updates``, one per key, added or put in their place.
+
+    Each row records the last merge that reached it and the ``outcome`` of that, so telling what
+    a merge did takes no second comparison of the tables.
+    """
+    kept = [*CONTENT, "outcome", "merge_no"]
+    old, new = F.col("old"), F.col("new")
+    same = all_of(old[name].eqNullSafe(new[name]) for name in ("value", "mflag", "qflag"))
+    outcome = F.when(old.isNull(), "inserted").when(same, "confirmed").otherwise("updated")
+    merged = F.coalesce(new.withField("outcome", outcome).withField("merge_no", F.lit(merge_no)), old)
+    return (
+        stored.select(*READING, F.struct(*kept).alias("old"))
+        .join(updates.select(*READING, F.struct(*CONTENT).alias("new")), READING, "full")
+        .select(*READING, merged.alias("merged"))
+        .select(*READING, "merged.*")
+    )
+
+
+def outcomes_of(stored: DataFrame, merge_no: int) -> DataFrame:
+    """Every stored reading with what the latest merge, which has that number, did to it."""
+    outcome = F.when(F.col("merge_no") == merge_no, F.col("outcome")).otherwise("untouched")
+    return stored.select(*READING, *CONTENT, outcome.alias("outcome"))
+
+
+def overruled_corrections(staged: DataFrame) -> DataFrame:
+    """The readings whose largest passed value is not what the source sent last.
+
+    The source has since 'flagged' the reading, 'withdrawn' its value or 'lowered' it. The last
+    row is chosen as in :func:`latest_readings`.
+    """
+    last = F.max(F.struct("landed_at", "value", "passed_qa"))
+    shown = F.max(F.when(F.col("passed_qa"), F.col("value")))
+    readings = staged.groupBy(*READING).agg(shown.alias("published_value"), last.alias("last"))
+    correction = (
+        F.when(~F.col("last.passed_qa"), "flagged")
+        .when(F.isnull("last.value"), "withdrawn")
+        .when(F.col("last.value") < F.col("published_value"), "lowered")
+    )
+    return readings.select(
+        *READING,
+        "published_value",
+        F.col("last.value").alias("latest_value"),
+        F.col("last.landed_at").alias("corrected_at"),
+        correction.alias("correction"),
+    ).where(filled("published_value", "correction"))
+
+
+def settling_times(converted: DataFrame) -> DataFrame:
+    """Per station, how many days it took until a day's values were what they are now.
+
+    ``converted`` carries ``landed_at``. A value is settled by the first landing of its maximum,
+    and a day by the last of its values.
+    """
+    first_landing_of_maximum = F.min(F.struct(-F.col("value_converted"), "landed_at"))["landed_at"]
+    days = (
+        converted.where(filled("value_converted"))
+        .groupBy(*READING)
+        .agg(first_landing_of_maximum.alias("settled_at"))
+        .repartition("station_id")
+        .groupBy(*STATION_DAY)
+        .agg(F.datediff(F.max("settled_at"), "obs_date").alias("wait"))
+    )
+    waits = (
+        F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY wait)").cast("int").alias(name)
+        for name, share in (("median_wait_days", 0.5), ("p95_wait_days", 0.95))
     )
-    return after.join(touched, READING, "left").select(*READING, *CONTENT, outcome.alias("outcome"))
+    return days.groupBy("station_id").agg(F.count("*").alias("days"), *waits, F.max("wait").alias("longest_wait_days"))
 
 
 def revision_history(staged: DataFrame) -> DataFrame:

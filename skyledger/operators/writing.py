@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import typed_array
-from skyledger.functions.json_text import json_members, json_object
+from skyledger.functions.json_text import json_members, json_object, plain_json_members
 from skyledger.keys import STATION_DAY
 from skyledger.operators.daily import DAY_HEADER
 from skyledger.operators.elements import Element
@@ -47,7 +47,7 @@ def absence_classes(days: DataFrame, columns: Sequence[Element]) -> DataFrame:
 
 def record(columns: Sequence[Element], *further: str) -> Column:
     """The day as a JSON object: its header, the expected metrics, then any ``further`` columns."""
-    metrics = [F.when(is_expected(each), json_members(each.column, each.trace_column)) for each in columns]
+    metrics = [F.when(is_expected(each), plain_json_members(each.column, each.trace_column)) for each in columns]
     return json_object([json_members(*DAY_HEADER), *metrics, *map(json_members, further)])
 
 

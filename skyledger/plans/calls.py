@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import responses
+from skyledger.operators import backlog, responses
 from skyledger.plans.layers import Layers
 from skyledger.sources.inputs import Data
+from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
 def classify_response_items(spark: SparkSession, data: Data) -> DataFrame:
@@ -33,3 +34,9 @@ def unanswered_keys(spark: SparkSession, data: Data) -> DataFrame:
 def model_daily_usage(spark: SparkSession, data: Data) -> DataFrame:
     """Track requests per text model and day, and when each day's quota ran out."""
     return responses.daily_usage(Layers(spark, data).calls)
+
+
+def backlog_forecast(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Estimate for each text model the requests, and the days of its quota, that the backlog needs."""
+    layers = Layers(spark, data, window)
+    return responses.backlog_forecast(layers.calls, backlog.pending(layers.day_keys, layers.narratives))

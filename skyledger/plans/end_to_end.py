@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.config import RunConfig
 from skyledger.operators import backlog, coverage
-from skyledger.plans import ingest, live, narration, publish, quality
+from skyledger.plans import ingest, landing, live, narration, publish, quality
 from skyledger.plans.layers import Layers
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.layouts import load_layouts
@@ -37,7 +37,8 @@ def run_end_to_end(
 ) -> DataFrame:
     """Land, load, build, test and narrate, and return what is then stored for each target."""
     landing_dir = landing_dir or fresh_folder(spark, "landing")
-    run = Run(spark, RunConfig(data_dir, landing_dir, Warehouse(spark, warehouse_dir).path, window))
+    warehouse_dir = Warehouse(spark, warehouse_dir).path
+    run = Run(spark, RunConfig(data_dir=data_dir, landing_dir=landing_dir, warehouse_dir=warehouse_dir, window=window))
     run.execute()
     return run.summary()
 
@@ -50,7 +51,7 @@ class Run:
         self.config = config
         self.warehouse = Warehouse(spark, config.warehouse_dir)
         self._layouts = load_layouts(config.layouts_file)
-        self._archive = Layers(spark, Inputs(config.data_dir, config.lists_dir), config.window)
+        self._archive = Layers(spark, Inputs(config.data_dir or config.lists_dir, config.lists_dir), config.window)
 
     def execute(self, stages: Sequence[str] = STAGES) -> None:
         """Run the named stages, in their natural order."""
@@ -61,8 +62,12 @@ class Run:
             getattr(self, stage)()
 
     def land(self) -> None:
-        """Write the source files that the landing folder lacks."""
-        ingest.land_files(self._archive, self.config.landing_dir, self._layouts)
+        """Fetch the source files that the landing folder lacks."""
+        url, folder = self.config.archive_url, self.config.landing_dir
+        if url:
+            landing.download_source_files(self.spark, self._archive.inputs, url, folder, self._layouts)
+        else:
+            landing.land_files(self._archive, folder, self._layouts)
 
     def load(self) -> None:
         """Replace the raw tables with the content of the landed files."""

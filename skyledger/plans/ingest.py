@@ -1,85 +1,22 @@
-"""Getting source files into a landing folder, and from there into all-text raw tables."""
+"""Loading landed source files into all-text raw tables."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.delimited import join_fields
 from skyledger.operators.audits import column_fill
-from skyledger.operators.joins import only_stations, union_all
+from skyledger.operators.joins import union_all
 from skyledger.plans.layers import Layers
+from skyledger.sources import text_files
 from skyledger.sources.inputs import Data
-from skyledger.sources import named_files, text_files
-from skyledger.sources.filesystem import Folder
-from skyledger.sources.layouts import CsvLayout, FixedWidthLayout, Layout, load_layouts
-from skyledger.sources.tables import constant_table
+from skyledger.sources.layouts import CsvLayout, FixedWidthLayout, Layouts, load_layouts
 from skyledger.sources.warehouse import Warehouse
-from skyledger.sources.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
-Layouts = Mapping[str, Layout]
-
-
-def land_source_files(spark: SparkSession, data: Data, landing_dir: str | None = None) -> DataFrame:
-    """Land the metadata files and each target's readings, skipping files that are there already."""
-    layers = Layers(spark, data)
-    landing_dir = landing_dir or fresh_folder(spark, "landing")
-    return land_files(layers, landing_dir, load_layouts(), layers.source("landed_files"))
-
-
-def land_files(archive: Layers, landing_dir: str, layouts: Layouts, listed: DataFrame | None = None) -> DataFrame:
-    """Write every wanted file that is neither in the folder nor among the ``listed`` paths.
-
-    Returns each wanted file with its action, 'fetch' or 'skip', and the rows written to it.
-    """
-    folder = Folder(archive.spark, landing_dir).uri
-    readings = layouts["observations"]
-    metadata = [layout for layout in layouts.values() if isinstance(layout, FixedWidthLayout) and layout.lines_table]
-    wanted = archive.targets.select(
-        "station_id",
-        _station_file(readings, F.col("station_id")).alias("name"),
-        _station_file(readings, _as_file_name("station_id")).alias("file_path"),
-    )
-    fixed = [(None, layout.files, layout.files) for layout in metadata]
-    wanted = wanted.union(constant_table(archive.spark, fixed, wanted.schema.toNullable()))
-
-    unlisted = wanted
-    if listed is not None:
-        unlisted = wanted.join(listed.select(F.col("file_path").alias("name")), "name", "left_anti")
-    missing = materialize(named_files.with_presence(unlisted, folder).where(~F.col("present")))
-
-    metadata_lines = union_all(
-        archive.source(layout.lines_table).withColumn("file_path", F.lit(layout.files)) for layout in metadata
-    )
-    reading_lines = only_stations(archive.source("observations"), missing).select(
-        _station_file(readings, _as_file_name("station_id")).alias("file_path"),
-        join_fields([F.col(name) for name in readings.fields]).alias("line"),
-    )
-    pieces = named_files.ordered_pieces(metadata_lines.join(missing, "file_path", "left_semi"))
-    pieces = pieces.union(named_files.unordered_pieces(reading_lines))
-    written = materialize(named_files.write_files(missing, pieces, folder))
-    return wanted.join(written, "file_path", "left").select(
-        F.col("name").alias("file_path"),
-        F.when(F.isnull("record_count"), "skip").otherwise("fetch").alias("action"),
-        "record_count",
-    )
-
-
-def _station_file(layout: CsvLayout, station: Column) -> Column:
-    return F.replace(F.lit(layout.files), F.lit("*"), station)
-
-
-def _as_file_name(column: str) -> Column:
-    """Escape an id that as a file name would leave its folder, be hidden or be refused."""
-    text = F.col(column)
-    escaped = F.concat(F.lit("%"), F.hex(text))
-    return F.when(text.rlike(r"^[A-Za-z0-9 ][A-Za-z0-9 ._-]*+\z"), text).otherwise(escaped)
-
 
 def load_raw_tables(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, layouts: Layouts | None = None
@@ -89,8 +26,7 @@ def load_raw_tables(
     reports = []
     for name, layout in (layouts or load_layouts()).items():
         if isinstance(layout, CsvLayout):
-            records = text_files.read_csv_records(spark, landing_dir, layout)
-            rows = refuse_ragged_files(records, warehouse, name).drop("file_path")
+            rows = _read_sound_files(landing_dir, layout, warehouse, name).drop("file_path")
         else:
             rows = text_files.read_fixed_width(spark, landing_dir, layout)
         reports.append(column_fill(warehouse.table(f"raw_{name}").replace(rows).read(), name))
@@ -101,8 +37,20 @@ def load_observation_files(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, layouts: Layouts | None = None
 ) -> DataFrame:
     """Read landed gzip CSV files into raw text rows, refusing any file that has a ragged line."""
-    records = text_files.read_csv_records(spark, landing_dir, (layouts or load_layouts())["observations"])
-    return refuse_ragged_files(records, Warehouse(spark, warehouse_dir), "observations")
+    layout = (layouts or load_layouts())["observations"]
+    return _read_sound_files(landing_dir, layout, Warehouse(spark, warehouse_dir), "observations")
+
+
+def _read_sound_files(landing_dir: str, layout: CsvLayout, warehouse: Warehouse, name: str) -> DataFrame:
+    """If a line has more fields than the parser has room for, start again with enough room."""
+    spark = warehouse.spark
+    try:
+        return refuse_ragged_files(text_files.read_csv_records(spark, landing_dir, layout), warehouse, name)
+    except Py4JJavaError:
+        needed = text_files.most_fields(spark, landing_dir, layout)
+        if needed <= text_files.USUAL_FIELDS:
+            raise
+    return refuse_ragged_files(text_files.read_csv_records(spark, landing_dir, layout, needed), warehouse, name)
 
 
 def refuse_ragged_files(records: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

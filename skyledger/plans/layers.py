@@ -27,7 +27,9 @@ class Layers:
     of the fixed-width files. Only ``elements`` and ``columns`` run a Spark job when first used.
     """
 
-    def __init__(self, spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, **given: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, **given: DataFrame
+    ) -> None:
         self.spark = spark
         self.window = window
         self.inputs = Inputs.of(data)

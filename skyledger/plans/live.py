@@ -124,7 +124,7 @@ def _ask(model: TextModel, policy: CallPolicy, errand: _Errand) -> None:
     _store_logged_answers(errand)
     open_before, idle_passes = None, 0
     while True:
-        requests = materialize(errand.open_requests())
+        requests = materialize(errand.open_requests().drop("legend", "records"))
         batches, open_now = requests.agg(F.count("*"), total("record_count")).first()
         if batches == 0:
             return

@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.keys import READING
 from skyledger.operators import merging, revisions
+from skyledger.operators.daily import convert_units
+from skyledger.operators.elements import is_listed
 from skyledger.operators.joins import only_stations
 from skyledger.operators.staging import stage_observations
 from skyledger.plans.ingest import refuse_ragged_files
 from skyledger.plans.layers import Layers
 from skyledger.sources.inputs import Data
 from skyledger.sources.layouts import load_layouts
+from skyledger.sources.tables import constant_table
 from skyledger.sources.text_files import cut_csv_records
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import materialize
@@ -105,14 +107,44 @@ def merge_observation_updates(
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("current_observations")
     if not table.exists():
-        table.replace(latest_observations(spark, data, window).drop("landed_at"))
+        table.replace(revisions.unmerged(latest_observations(spark, data, window)))
     lines = Layers(spark, data).source("observation_lines")
     delivered = refuse_ragged_files(cut_csv_records(lines, load_layouts()["observations"]), warehouse, "updates")
     newest = revisions.latest_readings(stage_observations(delivered, window, "file_path"), "file_path")
-    before, updates = table.read(), materialize(newest.drop("file_path"))
-    return revisions.with_outcome(before, merging.upsert(table, updates, READING).read(), updates)
+    updates, touched = merging.locate(table, newest.drop("file_path"))
+    merge_no = table.last_batch() + 1
+    table.replace(revisions.apply_updates(table.read(touched), updates, merge_no), touched, merge_no)
+    return revisions.outcomes_of(table.read(), merge_no)
 
 
 def observation_revisions(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """List the versions of every reading that the source revised, with the period of each."""
     return revisions.revision_history(Layers(spark, data, window).landings)
+
+
+def overruled_corrections(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Find published values that the source has since lowered, withdrawn or flagged.
+
+    The daily table keeps a reading's largest passed value, so these corrections never reach it.
+    Values are in the source's units.
+    """
+    layers = Layers(spark, data, window)
+    found = revisions.overruled_corrections(layers.landings.where(is_listed(layers.elements)))
+    return only_stations(found, layers.target_list)
+
+
+def settling_times(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Tell how long each target's days keep changing, and so how long to wait before narrating them."""
+    layers = Layers(spark, data, window)
+    waits = revisions.settling_times(convert_units(layers.landings, layers.elements, "landed_at"))
+    return only_stations(waits, layers.target_list)
+
+
+def compact_table(spark: SparkSession, warehouse_dir: str, table_name: str) -> DataFrame:
+    """Rewrite a table that many appends have split up, and list the folders that it no longer needs.
+
+    Nothing is deleted here. The listed folders may be removed once no running job reads them.
+    """
+    table = Warehouse(spark, warehouse_dir).table(table_name)
+    table.replace(table.read() if table.partitioning else table.read().hint("rebalance"))
+    return constant_table(spark, [(folder,) for folder in table.unused_folders()], "unused_folder string")

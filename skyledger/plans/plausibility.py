@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import climates, distributions, faults, neighbours, plausibility, seasons
+from skyledger.operators import climates, consistency, distributions, faults, neighbours, plausibility, seasons
 from skyledger.operators.joins import only_stations
 from skyledger.plans.layers import Layers
-from skyledger.sources.inputs import Data
 from skyledger.plans.quality import TMAX_RANGE
+from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import materialize
 from skyledger.window import DEFAULT_WINDOW, DateWindow
@@ -39,6 +39,18 @@ def flatline_runs(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_
     return only_stations(plausibility.flatline_runs(layers.usable), layers.target_list)
 
 
+def temperature_spikes(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Find temperatures 25 degrees or more above, or below, both the day before and the day after."""
+    metrics = ("tmax", "tmin")
+    return consistency.temperature_spikes(Layers(spark, data, window).day_values_of(*metrics), metrics)
+
+
+def contradictory_days(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Find days whose metrics contradict each other, such as snow without any precipitation."""
+    days = Layers(spark, data, window).day_values_of("tmax", "tmin", "tavg", "prcp", "snow", "snwd")
+    return consistency.contradictions(days)
+
+
 def neighbour_temperature_check(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find maximum temperatures more than 8 degrees from the median of stations within 25 km."""
     layers = Layers(spark, data, window)

@@ -1,11 +1,11 @@
-"""Building the published tables from scratch."""
+"""Building the published tables from scratch, and summaries of the daily one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import daily
+from skyledger.operators import daily, summaries
 from skyledger.plans.layers import Layers
 from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import Warehouse
@@ -43,4 +43,15 @@ def publish_quality(layers: Layers, warehouse: Warehouse) -> DataFrame:
 
 def monthly_weather(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Summarise the daily table per station and month, with the days behind each figure."""
-    return daily.monthly_weather(Layers(spark, data, window).day_values)
+    return summaries.monthly_weather(Layers(spark, data, window).day_values)
+
+
+def yearly_indices(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Give each station and year its frost and summer days, degree days and longest spells."""
+    return summaries.yearly_indices(Layers(spark, data, window).day_values_of("tmax", "tmin", "prcp"))
+
+
+def city_weather(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Average each day over a city's stations, showing how many stand behind each figure."""
+    layers = Layers(spark, data, window)
+    return summaries.city_weather(layers.day_values.join(layers.targets, "station_id"), layers.columns)

@@ -128,6 +128,12 @@ def reconcile_raw_rows(spark: SparkSession, data: Data, window: DateWindow = DEF
     return audits.row_fates(type_observations(layers.source("observations")), layers.targets, layers.elements, window)
 
 
+def misspelt_keys(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Find readings that are lost only because their station or element is padded or in lower case."""
+    layers = Layers(spark, data, window)
+    return audits.misspelt_keys(layers.staged, layers.targets, layers.elements)
+
+
 def flag_rates(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Show how often readings are flagged or marked as trace, by element and feed."""
     return audits.flag_rates(Layers(spark, data, window).staged)

@@ -17,6 +17,7 @@ class FixedWidthLayout:
     fields: Mapping[str, Sequence[int]]
     lines_table: str | None = None
     null_tokens: Sequence[str] = ()
+    remote: str | None = None
 
     def __post_init__(self) -> None:
         for name, (first, last) in self.fields.items():
@@ -31,9 +32,11 @@ class CsvLayout:
     files: str
     fields: Sequence[str]
     line_end: str = "\n"
+    remote: str | None = None
 
 
 Layout = FixedWidthLayout | CsvLayout
+Layouts = Mapping[str, Layout]
 
 _FORMATS = {"fixed_width": FixedWidthLayout, "csv": CsvLayout}
 

@@ -1,4 +1,4 @@
-"""Writing text files under exact names, which Spark's own writers cannot do.
+"""Writing and downloading files under exact names, which Spark's own writers cannot do.
 
 Lines are encoded and compressed in pieces, spread over all tasks however large one file is. A
 gzip file may consist of any number of compressed pieces, so the last step only copies bytes, one
@@ -9,8 +9,12 @@ from __future__ import annotations
 
 import gzip
 import posixpath
+import shutil
 import sys
+import urllib.request
 from collections.abc import Iterator
+from contextlib import contextmanager
+from http.client import HTTPException
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -27,6 +31,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LINES_PER_BLOCK = 100_000
+_TIMEOUT_SECONDS = 120
 _PIECES = "file_path string, position bigint, record_count bigint, content binary"
 
 
@@ -77,6 +82,23 @@ def write_files(files: DataFrame, pieces: DataFrame, folder_uri: str) -> DataFra
     return in_order.mapInArrow(assemble, "file_path string, record_count bigint")
 
 
+def download_files(files: DataFrame, folder_uri: str, connections: int) -> DataFrame:
+    """(file_path, size_bytes, error_text) of each (file_path, url); computing these rows downloads.
+
+    One that fails leaves no file under its name and doesn't stop the others.
+    """
+
+    def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = _open(folder_uri)
+        schema = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "error_text": pa.string()})
+        for batch in batches:
+            outcomes = [row | _download(store, row["url"], f"{root}/{row['file_path']}") for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(outcomes, schema)
+
+    dealt = files.select("file_path", "url").repartition(connections, "file_path")
+    return dealt.mapInArrow(download, "file_path string, size_bytes bigint, error_text string")
+
+
 def _open(folder_uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, location = folder_uri.partition(":")
     if scheme == "file":
@@ -105,11 +127,31 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _publish(store: pyarrow.fs.FileSystem, path: str, pieces: Iterator[dict]) -> int:
     if store.get_file_info(path).is_file:
         return sum(piece["record_count"] for piece in pieces)
-    store.create_dir(posixpath.dirname(path))
-    draft, count = f"{path}.{uuid4().hex}.tmp", 0
-    with store.open_output_stream(draft, compression=None) as stream:
+    count = 0
+    with _drafting(store, path) as stream:
         for piece in pieces:
             stream.write(piece["content"])
             count += piece["record_count"]
-    store.move(draft, path)
     return count
+
+
+def _download(store: pyarrow.fs.FileSystem, url: str, path: str) -> dict:
+    try:
+        if not store.get_file_info(path).is_file:
+            with urllib.request.urlopen(url, timeout=_TIMEOUT_SECONDS) as response, _drafting(store, path) as stream:
+                shutil.copyfileobj(response, stream)
+                if stream.tell() != int(response.headers.get("Content-Length", stream.tell())):
+                    raise OSError(f"the transfer broke off after {stream.tell()} bytes")
+    except (OSError, HTTPException) as error:
+        return {"error_text": str(error)}
+    return {"size_bytes": store.get_file_info(path).size}
+
+
+@contextmanager
+def _drafting(store: pyarrow.fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream into a draft, which takes the file's name if the writing ends well."""
+    store.create_dir(posixpath.dirname(path))
+    draft = f"{path}.{uuid4().hex}.tmp"
+    with store.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    store.move(draft, path)

@@ -11,7 +11,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.delimited import split_fields, unquote
+from skyledger.functions.delimited import split_fields
 from skyledger.functions.parsing import blank_to_null
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.formats import CSV_QUOTING
@@ -19,8 +19,9 @@ from skyledger.sources.layouts import CsvLayout, FixedWidthLayout
 from skyledger.sources.tables import constant_table
 
 _PADDING = " \t"
-# The CSV parser needs some limit. A line with more fields fails the load instead of being ragged.
-_MAX_FIELDS = 1_000_000
+# The CSV parser allocates room for this much anew for every file, so both are kept modest.
+USUAL_FIELDS = 1 << 15
+_BUFFER_CHARACTERS = 1 << 15
 
 
 def read_fixed_width(spark: SparkSession, folder: str, layout: FixedWidthLayout) -> DataFrame:
@@ -39,27 +40,26 @@ def cut_fixed_width(lines: DataFrame, layout: FixedWidthLayout) -> DataFrame:
     return lines.where(F.col("line").rlike(f"[^{_PADDING}]")).select(*fields)
 
 
-def read_csv_records(spark: SparkSession, folder: str, layout: CsvLayout) -> DataFrame:
+def read_csv_records(spark: SparkSession, folder: str, layout: CsvLayout, max_fields: int = USUAL_FIELDS) -> DataFrame:
     """The records of the layout's plain or gzip files under a landing folder.
 
     For ``observations/*.csv.gz``, folders below ``observations`` are searched too, and
-    ``file_path`` is relative to it.
+    ``file_path`` is relative to it. Reading a line of more than ``max_fields`` fields is an error.
     """
-    subfolder, pattern = posixpath.split(layout.files)
-    root = Folder(spark, f"{folder}/{subfolder}")
+    root, search = _files_of(spark, folder, layout)
     fields = ", ".join(f"`{name}` string" for name in layout.fields)
     if not root.exists("."):
         return constant_table(spark, [], f"file_path string, {fields}, ragged boolean")
-    rows = spark.read.options(**CSV_QUOTING).csv(
-        root.uri,
-        f"{fields}, ragged string",
+    reader = spark.read.options(
+        **CSV_QUOTING,
+        **search,
         columnNameOfCorruptRecord="ragged",
         multiLine=True,
         lineSep=layout.line_end,
-        maxColumns=_MAX_FIELDS,
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
+        maxColumns=max_fields,
+        inputBufferSize=_BUFFER_CHARACTERS,
     )
+    rows = reader.csv(root.uri, f"{fields}, ragged string")
     # Spark reports a URI, in which '+' stands for itself and not for a space.
     uri = F.col("_metadata.file_path")
     path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
@@ -70,12 +70,22 @@ def read_csv_records(spark: SparkSession, folder: str, layout: CsvLayout) -> Dat
     )
 
 
+def most_fields(spark: SparkSession, folder: str, layout: CsvLayout) -> int:
+    """A number of fields that no line of the layout's files exceeds."""
+    root, search = _files_of(spark, folder, layout)
+    commas = F.regexp_count("value", F.lit(","))
+    return 1 + (spark.read.options(**search).text(root.uri).agg(F.max(commas)).first()[0] or 0)
+
+
+def _files_of(spark: SparkSession, folder: str, layout: CsvLayout) -> tuple[Folder, dict]:
+    subfolder, pattern = posixpath.split(layout.files)
+    return Folder(spark, f"{folder}/{subfolder}"), {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+
+
 def cut_csv_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """The records of (file_path, line) rows."""
     split = lines.where(F.col("line") != "").select("file_path", split_fields(F.col("line")).alias("fields"))
-    fields = (
-        F.nullif(unquote(F.get("fields", index)), F.lit("")).alias(name) for index, name in enumerate(layout.fields)
-    )
+    fields = (F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(layout.fields))
     return split.select("file_path", *fields, (F.size("fields") != len(layout.fields)).alias("ragged"))
 
 

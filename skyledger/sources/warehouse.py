@@ -10,6 +10,7 @@ Nothing is ever deleted, and each table is assumed to have one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from uuid import uuid4
@@ -63,7 +64,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._versions())
+        return self._folder.exists(_version_file(1))
 
     def last_batch(self) -> int:
         """The number of the latest load or micro-batch that a write named, else -1."""
@@ -125,7 +126,7 @@ class StoredTable:
             "folders": kept + self._write_files(rows),
             "schema": schema.jsonValue(),
         }
-        self._folder.create_text(f"versions/{version['number']:010d}.json", json.dumps(version))
+        self._folder.create_text(_version_file(version["number"]), json.dumps(version))
         return self
 
     def _write_files(self, rows: DataFrame) -> list[str]:
@@ -144,14 +145,23 @@ class StoredTable:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
-    def _versions(self) -> list[str]:
-        return [name for name in self._folder.names("versions") if name.endswith(".json")]
-
     def _current(self) -> dict:
-        versions = self._versions()
-        if not versions:
+        """Versions are numbered without gaps, so the last of a long stream's is found by halving."""
+
+        def absent(number: int) -> bool:
+            return not self._folder.exists(_version_file(number))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        if beyond == 1:
             return {"number": 0, "batch": -1, "folders": [], "schema": None}
-        return json.loads(self._folder.read_text(f"versions/{versions[-1]}"))
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+        return json.loads(self._folder.read_text(_version_file(last)))
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
 
 
 def _lies_in(folder: str, partitions: Collection[int] | None) -> bool:

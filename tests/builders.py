@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -74,7 +75,7 @@ def write_tables(folder: Path, **tables: Sequence | None) -> str:
         "element_config": ELEMENTS,
         "target_stations": [("Alderton", ALDER), ("Birchwood", BIRCH)],
         "station_lines": [station_line(ALDER, name="ALDER FIELD"), station_line(BIRCH, name="BIRCH HILL")],
-        "inventory_lines": [inventory_line(ALDER, "TMAX"), inventory_line(ALDER, "PRCP"), inventory_line(BIRCH, "TMAX")],
+        "inventory_lines": [inventory_line(*pair) for pair in ((ALDER, "TMAX"), (ALDER, "PRCP"), (BIRCH, "TMAX"))],
     }
     for name in SCHEMAS:
         rows = (defaults | tables).get(name, [])
@@ -87,3 +88,15 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+
+
+def files_in(folder: Path) -> dict[str, bytes]:
+    """The content of every file below a folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def put(path: Path, lines: list[str]) -> None:
+    """Write a text file, compressed if its name says so."""
+    text = "".join(f"{line}\n" for line in lines).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress(text) if path.suffix == ".gz" else text)

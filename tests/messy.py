@@ -14,7 +14,10 @@ TARGETS = STATIONS[:8]
 FIRST_DAY = date(2022, 2, 10)
 
 _ODD_DATES = [None, "", "2023", "2023-02", "20230230", "2023-1/5", "1.2.2023", "\t20230105", "20230105\n", "٢٠٢٣٠١٠٥"]
-_ODD_VALUES = [None, "", "  ", "-9999", "-9998.5", "-99999", "1e2", ".5", "5.", "-2.5", "+7", " 8 ", "9d", "NaN", "3e10"]
+_ODD_VALUES = [
+    *(None, "", "  ", "-9999", "-9998.5", "-99999"),
+    *("1e2", ".5", "5.", "-2.5", "+7", " 8 ", "9d", "NaN", "3e10"),
+]
 _ODD_FLAGS = ["", " ", " T", "t", "T", "\t", "I", "i", "X "]
 
 

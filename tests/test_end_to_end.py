@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from skyledger import cli
-from skyledger.config import load_config
+from skyledger.config import RunConfig, load_config
 from skyledger.crosscheck import crosscheck_sql
-from skyledger.plans.end_to_end import run_end_to_end
-from tests.builders import ALDER, BIRCH, Stopped, reading, rows_of, write_tables
+from skyledger.plans.end_to_end import Run, run_end_to_end
+from tests.builders import ALDER, BIRCH, Stopped, inventory_line, put, reading, rows_of, station_line, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 def test_a_run_stopped_in_several_stages_ends_like_an_unbroken_one(spark, messy, tmp_path, warehouse, stop_at):
     def run():
@@ -51,9 +53,25 @@ def test_failed_tests_stop_a_strict_run_and_a_stage_can_be_run_alone(spark, data
     assert "High: 7.0 celsius." in command("sql", warehouse.path, "SELECT narrative FROM narratives")[1]
 
 
+def test_a_run_from_an_archive_and_the_example_lists_needs_no_input_table(spark, tmp_path, warehouse):
+    archive = tmp_path / "archive"
+    put(archive / "metadata/stations.txt", [station_line(ALDER, name="ALDER FIELD")])
+    put(archive / "metadata/inventory.txt", [inventory_line(ALDER, "SNOW"), inventory_line(ALDER, "PRCP")])
+    put(archive / "metadata/countries.txt", ["XA Andia"])
+    put(archive / f"observations/{ALDER}.csv.gz", [f"{ALDER},20230125,{name},218,,,C," for name in ("PRCP", "SNOW")])
+    put(archive / f"observations/{BIRCH}.csv.gz", [])
+    folders = {"landing_dir": str(tmp_path / "landing"), "warehouse_dir": warehouse.path}
+    run = Run(spark, RunConfig(archive_url=archive.as_uri(), lists_dir=str(EXAMPLES / "lists"), **folders))
+    run.execute()
+    daily = warehouse.table("daily_weather").read()
+    assert rows_of(daily, "station_name", "prcp", "snow") == [("ALDER FIELD", 21.8, 218.0)]
+    assert rows_of(run.parity()) == [(1, 1, "OK")]
+
+
 def test_a_single_job_takes_its_parameters_as_options(spark, data, tmp_path):
     output = str(tmp_path / "result")
-    assert cli.main(["batch_plan", data, "--window", "2020-01-01..2020-01-31", "--batch-size", "1", "--output", output], spark) == 0
+    options = ["--window", "2020-01-01..2020-01-31", "--batch-size", "1", "--output", output]
+    assert cli.main(["batch_plan", data, *options], spark) == 0
     day = date(2020, 1, 5)
     assert rows_of(spark.read.parquet(output)) == [(ALDER, day, 0, 1), (BIRCH, day, 1, 1)]
 
@@ -67,7 +85,7 @@ def test_every_job_has_help_and_is_in_the_readme(name, capsys):
 
 
 def test_the_example_configuration_loads_and_a_misspelt_key_does_not(tmp_path):
-    example = Path(__file__).parents[1] / "examples" / "run.toml"
+    example = EXAMPLES / "run.toml"
     assert load_config(str(example)).window.start == date(2022, 4, 1)
     (tmp_path / "typo.toml").write_text(f"batchsize = 5\n{example.read_text()}")
     with pytest.raises(TypeError, match="batchsize"):

@@ -2,14 +2,14 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.functions import prose
-from skyledger.functions.delimited import join_fields, split_fields, unquote
+from skyledger.functions.delimited import join_fields, split_fields
 from skyledger.functions.geo import distance_metres, to_point
 from skyledger.functions.json_text import parse_object_array
 from skyledger.functions.parsing import blank_to_null, parse_date, parse_double, parse_int, parse_iso_date
@@ -38,6 +38,12 @@ def test_dates(spark, either_mode):
     assert apply(spark, parse_date, expected) == expected
 
 
+def test_every_month_and_day_number_of_a_leap_year_and_a_common_one(spark):
+    days = [date(2023, 1, 1) + timedelta(offset) for offset in range(731)]
+    expected = dict.fromkeys(map(str, range(2023_0000, 2025_0000))) | {f"{day:%Y%m%d}": day for day in days}
+    assert apply(spark, parse_date, expected) == expected
+
+
 def test_key_dates_have_one_spelling(spark):
     expected = {"2022-04-01": date(2022, 4, 1)} | dict.fromkeys(["2022-4-1", "20220401", " 2022-04-01", "2022-02-30"])
     assert apply(spark, parse_iso_date, expected) == expected
@@ -70,9 +76,8 @@ def test_joined_fields_split_back_and_are_valid_csv(spark):
     rows = [tuple("".join(random.choices('a,"é \\', k=random.randrange(5))) for _ in range(3)) for _ in range(500)]
     rows.append(('"' * 20_000, "," * 20_000, ""))
     line = join_fields([F.col(name) for name in "abc"])
-    for *fields, text, split in constant_table(spark, rows, "a string, b string, c string").select(
-        "*", line, F.transform(split_fields(line), unquote)
-    ).collect():
+    table = constant_table(spark, rows, "a string, b string, c string")
+    for *fields, text, split in table.select("*", line, split_fields(line)).collect():
         assert split == fields == next(csv.reader([text]))
 
 

@@ -1,101 +1,16 @@
-"""Landing files and loading them."""
-
-import csv
-import gzip
-from datetime import date
-from pathlib import Path
+"""Loading landed files into raw tables."""
 
 import pytest
 
 from skyledger.crosscheck import crosscheck_sql
 from skyledger.plans import ingest
-from skyledger.sources import named_files
 from skyledger.sources.layouts import FixedWidthLayout, load_layouts
 from skyledger.sources.tables import constant_table
-from skyledger.sources.text_files import cut_fixed_width
-from tests.builders import ALDER, BIRCH, CEDAR, LANDED, reading, rows_of, station_line, write_tables
+from skyledger.sources.text_files import USUAL_FIELDS, cut_fixed_width
+from tests.builders import ALDER, put, rows_of, station_line
 from tests.comparison import assert_same_rows, run_sql
 from tests.messy import messy_tables
 
-DAY = date(2023, 1, 5)
-
-
-def files_in(folder: Path) -> dict[str, bytes]:
-    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
-def put(path: Path, lines: list[str]) -> None:
-    text = "".join(f"{line}\n" for line in lines).encode()
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(gzip.compress(text) if path.suffix == ".gz" else text)
-
-
-def test_landed_files_hold_the_archive(spark, tmp_path):
-    readings = [reading(ALDER, DAY, "TMAX", 'say "1,5"'), reading(ALDER, "junk", None, " 7")] * 2
-    data = write_tables(
-        tmp_path / "data",
-        observations=[*readings, reading(CEDAR, DAY, "TMAX", 1), reading(ALDER.lower(), DAY, "TMAX", 1)],
-        country_lines=[(900_000, "XC Last"), (5, ""), (-3, "XA Ñandia"), (100_001, "XB Middle")],
-    )
-    report = ingest.land_source_files(spark, data, str(tmp_path / "landing"))
-    files = files_in(tmp_path / "landing")
-
-    assert rows_of(report) == [
-        ("metadata/countries.txt", "fetch", 4),
-        ("metadata/inventory.txt", "fetch", 3),
-        ("metadata/stations.txt", "fetch", 2),
-        (f"observations/{ALDER}.csv.gz", "fetch", 4),
-        (f"observations/{BIRCH}.csv.gz", "fetch", 0),
-    ]
-    assert sorted(files) == [row[0] for row in rows_of(report)]
-    assert files["metadata/countries.txt"].decode() == "XA Ñandia\n\nXB Middle\nXC Last\n"
-    assert gzip.decompress(files[f"observations/{BIRCH}.csv.gz"]) == b""
-    lines = gzip.decompress(files[f"observations/{ALDER}.csv.gz"]).decode().splitlines()
-    assert sorted(csv.reader(lines)) == sorted([field or "" for field in row[:8]] for row in readings)
-
-
-def test_landing_writes_only_what_is_missing(spark, tmp_path):
-    listed = ["metadata/stations.txt", f"observations/{BIRCH}.csv.gz.tmp", f"observations/{BIRCH.lower()}.csv.gz"]
-    data = write_tables(tmp_path / "data", landed_files=[(path, 0, LANDED) for path in listed])
-    landing = tmp_path / "landing"
-    put(landing / f"observations/{ALDER}.csv.gz", ["from an earlier run"])
-    put(landing / f"observations/{BIRCH}.csv.gz.tmp", ["broken off"])
-    before = files_in(landing)
-
-    first = ingest.land_source_files(spark, data, str(landing))
-    after = files_in(landing)
-    second = ingest.land_source_files(spark, data, str(landing))
-
-    fetched = {"metadata/countries.txt", "metadata/inventory.txt", f"observations/{BIRCH}.csv.gz"}
-    assert {path for path, action, _ in first.collect() if action == "fetch"} == fetched == set(after) - set(before)
-    assert before.items() <= after.items()
-    assert set(rows_of(second, "action", "record_count")) == {("skip", None)}
-    assert files_in(landing) == after
-
-
-def test_any_station_id_lands_inside_the_folder_and_loads_again(spark, tmp_path, warehouse):
-    ids = ["../../escape", "a/b", "_hidden", ".hidden", "a:b", "a*[b]", "%41", "A", "padded ", "Ñu", "a+b"]
-    data = write_tables(
-        tmp_path / "data",
-        target_stations=[("Town", station) for station in ids],
-        observations=[reading(station, DAY, "TMAX", 1) for station in ids],
-    )
-    landing = tmp_path / "deep" / "landing zone"
-    ingest.land_source_files(spark, data, str(landing))
-    assert len(list((landing / "observations").glob("*.csv.gz"))) == len(ids) == len(files_in(tmp_path / "deep")) - 3
-    loaded = ingest.load_observation_files(spark, str(landing), warehouse.path)
-    assert rows_of(loaded, "station_id") == sorted((station,) for station in ids)
-
-
-def test_a_large_file_is_compressed_in_pieces_and_keeps_its_order(spark, tmp_path):
-    lines = spark.range(250_000, numPartitions=7).selectExpr("'big.gz' file_path", "id line_no", "string(id) line")
-    pieces = named_files.ordered_pieces(lines)
-    for _ in range(2):
-        written = named_files.write_files(lines.select("file_path").distinct(), pieces, f"file:{tmp_path}")
-        assert written.collect() == [("big.gz", 250_000)]
-    assert pieces.count() > 3
-    assert gzip.decompress(files_in(tmp_path).pop("big.gz")).split() == [b"%d" % n for n in range(250_000)]
-
 
 def test_delivered_files_load_like_their_lines(spark, messy, tmp_path, warehouse):
     files = {}
@@ -114,6 +29,14 @@ def test_delivered_files_load_like_their_lines(spark, messy, tmp_path, warehouse
     ]
 
 
+@pytest.mark.parametrize("fields", [USUAL_FIELDS, USUAL_FIELDS + 1, 1_100_000])
+def test_a_line_of_any_width_only_gets_its_own_file_refused(spark, tmp_path, warehouse, fields):
+    put(tmp_path / "observations/good.csv.gz", [f"{ALDER},20230105,TMAX,1,,,,"])
+    put(tmp_path / "observations/wide.csv.gz", [f"{ALDER},20230105,TMAX,2,,,,", "," * (fields - 1)])
+    assert rows_of(ingest.load_observation_files(spark, str(tmp_path), warehouse.path), "value") == [("1",)]
+    assert rows_of(warehouse.table("refused_observations").read(), "file_path") == [("wide.csv.gz",)]
+
+
 def test_loading_twice_replaces_the_raw_tables(spark, tmp_path, warehouse):
     put(tmp_path / "metadata/stations.txt", [station_line(ALDER, state="NA"), " \t", ALDER])
     put(tmp_path / "metadata/inventory.txt", [])

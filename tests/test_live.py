@@ -37,10 +37,9 @@ class Scripted:
         error = 5 if mood == "wrong" else 0
         items = [item(each["station_id"], each["obs_date"], f"{each['tmax'] + error} celsius") for each in records]
         if mood == "judge":
-            items = [
-                answer | {"judgement": "faithful" if answer["narrative"] in each["narrative"] else "unfaithful", "reason": "-"}
-                for answer, each in zip(items, records, strict=True)
-            ]
+            for answer, each in zip(items, records, strict=True):
+                faithful = answer["narrative"] in each["narrative"]
+                answer.update(judgement="faithful" if faithful else "unfaithful", reason="-")
         stray = [item(BIRCH, "2023-01-01")]
         return json.dumps({"stall": stray, "partial": items[:2] + stray}.get(mood, items))
 

@@ -73,7 +73,8 @@ def test_onboarding(spark, tmp_path, warehouse, stop_at, element):
         maintenance.onboard_new_stations(spark, data, warehouse.path)
     for _ in range(2):
         table = maintenance.onboard_new_stations(spark, data, warehouse.path)
-        assert rows_of(table, "city", element.lower(), "is_new") == [("Alderton", 0.0, False), ("CEDAR PARK", 0.0, True)]
+        cities = rows_of(table, "city", element.lower(), "is_new")
+        assert cities == [("Alderton", 0.0, False), ("CEDAR PARK", 0.0, True)]
     assert rows_of(warehouse.table("target_stations").read(), "station_id") == [(ALDER,), (BIRCH,), (CEDAR,)]
 
 
@@ -82,7 +83,9 @@ def test_updates_survive_a_stop_and_change_nothing_the_second_time(spark, messy,
     with pytest.raises(Stopped):
         maintenance.merge_observation_updates(spark, messy, warehouse.path)
     starting = run_sql(crosscheck_sql("latest_observations"), messy).drop_columns("landed_at")
-    assert_same_rows(warehouse.table("current_observations").read(), starting)
+    stored = warehouse.table("current_observations").read()
+    assert_same_rows(stored.drop("outcome", "merge_no"), starting)
+    assert set(rows_of(stored, "outcome", "merge_no")) == {("untouched", -1)}
 
     expected = run_sql(crosscheck_sql("merge_observation_updates"), messy)
     assert_same_rows(maintenance.merge_observation_updates(spark, messy, warehouse.path), expected)

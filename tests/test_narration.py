@@ -115,7 +115,8 @@ def test_the_backlog_shrinks_by_exactly_what_is_added(spark, messy, warehouse):
 
 def test_an_absent_narrative_table_is_reported_and_then_created(spark, tmp_path):
     answer = call(1, [(ALDER, str(DAY))], [item(ALDER, str(DAY))])
-    data = write_tables(tmp_path, narratives=None, observations=[reading(ALDER, DAY, "TMAX", 1)], narrative_calls=[answer])
+    readings = [reading(ALDER, DAY, "TMAX", 1)]
+    data = write_tables(tmp_path, narratives=None, observations=readings, narrative_calls=[answer])
     assert rows_of(verification.verify_parity(spark, data)) == [(1, None, "NOT_GENERATED")]
     assert rows_of(narration.generate_narratives(spark, data), "narrative", "is_new") == [("Fine.", True)]
 
@@ -161,8 +162,9 @@ def test_export_is_lossless_readable_by_others_and_replaces_the_last(spark, mess
     random = Random(4)
     pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "\x00", "#", "é😀", "null", "\\N", "﻿"]
     texts = ["", "x" * 200_000, *pieces, *("".join(random.choices(pieces, k=4)) for _ in range(400))]
+    stamps = [None, WRITTEN.replace(microsecond=7)]
     rows = [
-        (f"{text[:4]}{number}", DAY, text, random.choice([None, "", text]), random.choice([None, WRITTEN.replace(microsecond=7)]))
+        (f"{text[:4]}{number}", DAY, text, random.choice([None, "", text]), random.choice(stamps))
         for number, text in enumerate(texts)
     ]
     narration.export_narratives_csv(spark, messy, warehouse.path)

@@ -72,7 +72,8 @@ def test_surroundings_hold_each_point_in_range_once_in_far_fewer_rows(places, di
     inhabitants = members.join(places, "point").select("area", F.col("station_id").alias("other"))
     pairs = places.join(reach, "point").join(inhabitants, "area")
     found = dict(pairs.groupBy("station_id").agg(F.sort_array(F.collect_list("other"))).collect())
-    assert found == {name: sorted(other for far, other in around if far <= 25_000) for name, around in distances.items()}
+    expected = {name: sorted(other for far, other in around if far <= 25_000) for name, around in distances.items()}
+    assert found == expected
     assert reach.count() < sum(map(len, found.values())) / 10
 
 
@@ -97,7 +98,8 @@ def test_neighbour_outliers(spark, places, distances):
         others = [values[key] for key in keys if key in values]
         if len(others) >= 2 and abs(difference := round(own - median(others), 2)) > 8:
             expected.append((name, day, own, len(others), median(others), difference))
-    rows = constant_table(spark, [(*key, own) for key, own in values.items()], "station_id string, obs_date date, tmax double")
+    schema = "station_id string, obs_date date, tmax double"
+    rows = constant_table(spark, [(*key, own) for key, own in values.items()], schema)
     assert len(expected) > 100
     assert rows_of(neighbours.neighbour_outliers(rows, places)) == expected
 

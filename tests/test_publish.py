@@ -59,7 +59,8 @@ def test_a_changed_list_or_window_settles_in_one_run(spark, tmp_path, warehouse)
 
 def test_repeating_every_input_row_changes_no_day(spark, messy, tmp_path):
     tables = messy_tables()
-    repeated = {name: tables[name] * 2 for name in ("observations", "target_stations", "station_lines", "inventory_lines")}
+    names = ("observations", "target_stations", "station_lines", "inventory_lines")
+    repeated = {name: tables[name] * 2 for name in names}
     doubled = publish.build_daily_weather(spark, write_tables(tmp_path, **repeated))
     assert_same_rows(doubled, publish.build_daily_weather(spark, messy).toArrow())
 
@@ -104,7 +105,8 @@ def test_strict_data_tests_raise_but_still_deliver_the_report(spark, tmp_path, w
 
 
 def test_each_kind_of_declared_test(spark):
-    rows = constant_table(spark, [("a", 1, 1), ("a", 1, 2), ("a", 5, None), (None, 6, 0), (None, 0, 0)], "k string, x int, y int")
+    values = [("a", 1, 1), ("a", 1, 2), ("a", 5, None), (None, 6, 0), (None, 0, 0)]
+    rows = constant_table(spark, values, "k string, x int, y int")
     tests = [
         assertions.not_null("filled", "t", "k"),
         assertions.unique("key", "t", "k"),
@@ -157,7 +159,8 @@ def test_removal_impact_counts_what_rests_on_one_element_alone(spark, tmp_path):
         reading(ALDER, DAYS[1], "PRCP", None),
         reading(BIRCH, DAYS[0], "PRCP", 1),
     ]
-    impact = {row[0]: row[1:] for row in coverage.element_removal_impact(spark, write_tables(tmp_path, observations=readings)).collect()}
+    data = write_tables(tmp_path, observations=readings)
+    impact = {row[0]: row[1:] for row in coverage.element_removal_impact(spark, data).collect()}
     assert impact == {element[0]: (0, 0, 0, 0) for element in ELEMENTS} | {"TMAX": (3, 2, 1, 0), "PRCP": (2, 2, 1, 1)}
 
 

@@ -67,7 +67,8 @@ def test_distinct_counts_from_stored_sketches(spark, data, warehouse):
         group = groups.get_group((row.element, row.period))
         assert row.row_count == len(group)
         assert row.stations == pytest.approx(group.station_id.nunique(), rel=0.05, abs=2)
-        assert row.station_days == pytest.approx(len(group.drop_duplicates(["station_id", "obs_date"])), rel=0.05, abs=2)
+        station_days = len(group.drop_duplicates(["station_id", "obs_date"]))
+        assert row.station_days == pytest.approx(station_days, rel=0.05, abs=2)
     assert warehouse.table("coverage_sketches").read().agg(F.max(F.length("station_days"))).first()[0] < 17_000
 
 
@@ -96,7 +97,8 @@ def assert_good_clusters(result: pd.DataFrame, profiles: pd.DataFrame) -> None:
     np.testing.assert_allclose(result.distance, distances[np.arange(len(result)), result.cluster_id], atol=1e-8)
     assert (result.distance <= distances.min(axis=1) + 1e-8).mean() >= 0.99
     bands = (result.annual_mean.rank(method="first") - 1) * clusters // len(result)
-    assert (result.distance**2).sum() <= ((profiles - profiles.groupby(bands).transform("mean")) ** 2).sum().sum() + 1e-8
+    from_band_mean = profiles - profiles.groupby(bands).transform("mean")
+    assert (result.distance**2).sum() <= (from_band_mean**2).sum().sum() + 1e-8
 
 
 def test_climates_are_settled_repeatable_and_no_worse_than_bands(spark, data, settings):
@@ -108,7 +110,9 @@ def test_climates_are_settled_repeatable_and_no_worse_than_bands(spark, data, se
     assert rows_of(plausibility.cluster_station_climates(spark, data)) == rows_of(clusters)
 
 
-@pytest.mark.parametrize("levels", [[0] * 40 + [1, 2, 30, 31], [5] * 9, [1] * 7 + [2, 3]], ids=["crowd", "one", "three"])
+@pytest.mark.parametrize(
+    "levels", [[0] * 40 + [1, 2, 30, 31], [5] * 9, [1] * 7 + [2, 3]], ids=["crowd", "one", "three"]
+)
 def test_equal_profiles_leave_no_cluster_empty(spark, levels):
     profiles = pd.DataFrame({f"S{number:02d}": [float(level)] * 12 for number, level in enumerate(levels)}).T
     rows = [(name, list(profile), profile.mean()) for name, profile in profiles.iterrows()]
@@ -137,10 +141,12 @@ def test_fault_scores_ignore_later_flags_and_row_order(spark, tmp_path):
     rows = [row for row in messy_tables()["observations"] if (row[1] or "").isascii() and (row[1] or "").isdigit()]
     reflagged = [(*row[:5], "X", *row[6:]) if row[1] >= "20231001" else row for row in rows]
     Random(2).shuffle(reflagged)
-    one, other = (
-        rows_of(plausibility.predict_qa_failures(spark, write_tables(tmp_path / name, observations=readings)).drop("flagged"))
-        for name, readings in (("one", rows), ("other", reflagged))
-    )
+
+    def scores(name, readings):
+        data = write_tables(tmp_path / name, observations=readings)
+        return rows_of(plausibility.predict_qa_failures(spark, data).drop("flagged"))
+
+    one, other = scores("one", rows), scores("other", reflagged)
     assert one and one == other
 
 

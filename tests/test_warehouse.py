@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger import DateWindow
 from skyledger.operators import merging
+from skyledger.plans.maintenance import compact_table
 from skyledger.sources import workspace
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.tables import constant_table
@@ -82,7 +83,8 @@ def test_append_absent_never_changes_a_stored_row(table, days):
 
 def test_replacing_days_can_empty_a_month_and_split_another(table, days):
     table.replace(days(("a", JANUARY, 1), ("a", date(2023, 1, 16), 2), ("a", FEBRUARY, 3), ("a", MARCH, 4)))
-    merging.replace_days(table, days(("b", JANUARY, 8), ("b", date(2023, 1, 20), 9)), DateWindow.parse("2023-01-16..2023-02-28"))
+    rebuilt = days(("b", JANUARY, 8), ("b", date(2023, 1, 20), 9))
+    merging.replace_days(table, rebuilt, DateWindow.parse("2023-01-16..2023-02-28"))
     assert rows_of(table.read()) == [("a", JANUARY, 1), ("a", MARCH, 4), ("b", date(2023, 1, 20), 9)]
 
 
@@ -108,3 +110,13 @@ def test_only_a_local_session_may_fall_back_to_a_temporary_folder():
     assert Path(workspace.shared_folder(session_on("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_on("yarn", {}))
+
+
+def test_compaction_keeps_the_rows_and_the_batch_number_of_many_appends(spark, warehouse, days):
+    table = warehouse.table("notes")
+    for number in range(9):
+        assert table.append(days(("a", JANUARY, number)), number).last_batch() == number
+    before = table.folders()
+    assert rows_of(compact_table(spark, warehouse.path, "notes")) == [(folder,) for folder in sorted(before)]
+    assert (len(table.read().inputFiles()), table.last_batch()) == (1, 8)
+    assert rows_of(table.read(), "tmax") == [(number,) for number in range(9)]
