@@ -23,11 +23,18 @@ from skyledger.sources.workspace import materialize
 from skyledger.window import DateWindow
 
 
-def coverage_by_city(days: DataFrame) -> DataFrame:
-    """Each city's number of station-days, and its first and last day."""
-    cities = days.groupBy("city").agg(
+def station_spans(days: DataFrame, *details: str) -> DataFrame:
+    """Each station's number of days and its first and last one, with any of its ``details``."""
+    return days.groupBy("station_id", *details).agg(
         F.count("*").alias("days"), F.min("obs_date").alias("first_day"), F.max("obs_date").alias("last_day")
     )
+
+
+def coverage_by_city(spans: DataFrame) -> DataFrame:
+    """The :func:`station_spans` of each ``city`` taken together."""
+    cities = spans.groupBy("city").agg(
+        F.sum("days").alias("days"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    )
     return cities.orderBy(F.asc_nulls_last("city"))
 
 

@@ -24,7 +24,22 @@ def only_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     Apply it after aggregating by station. If the list is small enough to broadcast, Catalyst
     moves the join down to the scan; if not, only the aggregated rows are shuffled for it.
     """
-    return rows.join(stations.select("station_id"), "station_id", "left_semi")
+    return rows.join(station_ids(stations), "station_id", "left_semi")
+
+
+def readings_of(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """As :func:`only_stations` for rows that are not aggregated, of which one station may have most."""
+    return join_lookup(readings, station_ids(stations), ["station_id"], "left_semi")
+
+
+def other_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The ids in ``rows`` that are not in ``stations``, each once."""
+    return station_ids(rows).join(station_ids(stations), "station_id", "left_anti")
+
+
+def station_ids(rows: DataFrame) -> DataFrame:
+    """Each ``station_id`` once."""
+    return rows.select("station_id").distinct()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

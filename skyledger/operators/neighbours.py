@@ -114,7 +114,7 @@ def neighbour_outliers(
     """
     own = F.col("own")
     readings = materialize(days.where(filled(metric)).select(*STATION_DAY, F.col(metric).alias("own")))
-    places = materialize(only_stations(places, readings.select("station_id").distinct()))
+    places = materialize(only_stations(places, readings))
     reach, members = proximity.surroundings(places, radius_m)
     reach, members = (places.join(areas, "point").select("station_id", "area") for areas in (reach, members))
     area_day = ["area", "obs_date"]

@@ -29,6 +29,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     return placed.withColumn(name, rows_before + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
 
 
+def with_adjacent(placed: DataFrame, value: Column, step: int, name: str) -> DataFrame:
+    """Add the ``value`` of the row whose ``position`` is ``step`` further: ``lead``, as a join."""
+    other = placed.select((F.col("position") - step).alias("position"), value.alias(name))
+    return placed.join(other, "position", "left")
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, name: str = "rank"
 ) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import all_of, filled
 from skyledger.keys import READING, STATION_DAY
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.ordering import first_per_group
+from skyledger.operators.ordering import first_per_group, with_adjacent, with_position
 
 CONTENT = ["value", "mflag", "qflag", "sflag"]
 
@@ -103,8 +103,8 @@ def revision_history(staged: DataFrame) -> DataFrame:
     """The versions of each reading whose value or quality flag changed, and when each held.
 
     Most readings have one content only, and an aggregate rules these out before any sorting.
-    Of the others, plain re-sends are dropped within each hour of landing first, so a reading
-    that a relay repeats without end reaches the final sort as one row per hour.
+    A relay may repeat or alter one reading without end, so the others get no window per reading.
+    Their arrivals, and then their versions, are numbered across the whole table instead.
     """
     rows = staged.where(filled("station_id", "element")).select(*READING, "value", "qflag", "landed_at")
     one_value = (F.count("value") == 0) | ((F.count("value") == F.count("*")) & (F.min("value") == F.max("value")))
@@ -113,21 +113,17 @@ def revision_history(staged: DataFrame) -> DataFrame:
     suspects = join_lookup(rows, unsettled, READING, "left_semi")
     winners = first_per_group(suspects, [*READING, "landed_at"], _tie_order()[:2])
 
-    by_hour = Window.partitionBy(*READING, F.to_date("landed_at"), F.hour("landed_at")).orderBy("landed_at")
-    by_reading = Window.partitionBy(*READING).orderBy("landed_at")
-    versions = _changes(_changes(winners, by_hour), by_reading).select(
+    in_order, content = [*READING, "landed_at"], F.struct(*READING, "value", "qflag")
+    arrivals = with_adjacent(with_position(winners, in_order), content, -1, "before")
+    versions = with_position(arrivals.where(~content.eqNullSafe(F.col("before"))).select(*rows.columns), in_order)
+    position, first, last = map(F.col, ("position", "first", "last"))
+    spans = versions.groupBy(*READING).agg(F.min(position).alias("first"), F.max(position).alias("last"))
+    followed = with_adjacent(versions, F.col("landed_at"), 1, "next_landing")
+    return join_lookup(followed, spans.where(first < last), READING, "inner").select(
         *READING,
-        F.row_number().over(by_reading).alias("version_no"),
+        (position - first + 1).cast("int").alias("version_no"),
         "value",
         "qflag",
         F.col("landed_at").alias("valid_from"),
-        F.lead("landed_at").over(by_reading).alias("valid_to"),
+        F.when(position < last, F.col("next_landing")).alias("valid_to"),
     )
-    return versions.where((F.col("version_no") > 1) | filled("valid_to"))
-
-
-def _changes(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """The rows whose value or quality flag differs from the row before."""
-    content = F.struct("value", "qflag")
-    same = content.eqNullSafe(F.lag(content).over(in_order))
-    return rows.withColumn("same", same).where(~F.col("same")).drop("same")

@@ -14,7 +14,7 @@ from skyledger.window import DEFAULT_WINDOW, DateWindow
 def coverage_by_city(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Show each city's number of published days and its first and last day."""
     layers = Layers(spark, data, window)
-    return coverage.coverage_by_city(layers.day_keys.join(layers.targets, "station_id"))
+    return coverage.coverage_by_city(coverage.station_spans(layers.day_keys).join(layers.targets, "station_id"))
 
 
 def coverage_by_country(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -101,7 +101,7 @@ class Run:
 
     def coverage(self) -> DataFrame:
         """The stored days of each city."""
-        return coverage.coverage_by_city(self._stored("daily_weather"))
+        return coverage.coverage_by_city(coverage.station_spans(self._stored("daily_weather"), "city"))
 
     def summary(self) -> DataFrame:
         """For each target, how many rows each of the stored tables has of it."""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.delimited import join_fields
-from skyledger.operators.joins import only_stations, union_all
+from skyledger.operators.joins import readings_of, union_all
 from skyledger.plans.layers import Layers
 from skyledger.sources import named_files
 from skyledger.sources.filesystem import Folder
@@ -73,7 +73,7 @@ def land_files(archive: Layers, landing_dir: str, layouts: Layouts, listed: Data
         archive.source(layout.lines_table).withColumn("file_path", F.lit(layout.files)) for layout in _metadata(layouts)
     )
     readings = layouts["observations"]
-    reading_lines = only_stations(archive.source("observations"), missing).select(
+    reading_lines = readings_of(archive.source("observations"), missing).select(
         _station_file(readings.files, _as_file_name("station_id")).alias("file_path"),
         join_fields([F.col(name) for name in readings.fields]).alias("line"),
     )

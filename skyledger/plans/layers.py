@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.keys import STATION_DAY
 from skyledger.operators import daily, staging, stations
 from skyledger.operators.elements import Element, collect_elements, column_names
-from skyledger.operators.joins import only_stations
+from skyledger.operators.joins import only_stations, readings_of
 from skyledger.sources.inputs import HAND_KEPT_LISTS, Data, Inputs
 from skyledger.sources.layouts import load_layouts
 from skyledger.sources.tables import SCHEMAS, constant_table, read_headed_csv, read_table, table_exists
@@ -133,7 +133,7 @@ class Layers:
     @cached_property
     def converted(self) -> DataFrame:
         """The usable readings of the targets."""
-        return only_stations(self.usable, self.target_list)
+        return readings_of(self.usable, self.target_list)
 
     @cached_property
     def day_keys(self) -> DataFrame:

@@ -7,13 +7,13 @@ not lost to a stop. Keys that come back unusable are simply still open on the ne
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import total
 from skyledger.keys import STATION_DAY
 from skyledger.operators import backlog, prompts, responses, writing
 from skyledger.operators.backlog import BATCH_SIZE
@@ -21,11 +21,12 @@ from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
 from skyledger.plans import narration
 from skyledger.plans.layers import Layers
+from skyledger.sources.filesystem import Folder
 from skyledger.sources.inputs import Data
 from skyledger.sources.tables import constant_table
 from skyledger.sources.text_model import CallPolicy, TextModel, send_requests
 from skyledger.sources.warehouse import StoredTable, Warehouse
-from skyledger.sources.workspace import materialize
+from skyledger.sources.workspace import fresh_folder, materialize
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 JUDGEMENTS = ("faithful", "unfaithful")
@@ -42,9 +43,10 @@ class ModelGaveUp(Exception):
 
 @dataclass(frozen=True)
 class _Errand:
-    """What to ask: the requests still open, the fields of an item, and how to store answers."""
+    """What to ask: the rows still open, their requests, an item's fields, and how to store answers."""
 
-    open_requests: Callable[[], DataFrame]
+    open_rows: Callable[[], DataFrame]
+    requests_for: Callable[[DataFrame], DataFrame]
     content: tuple[str, ...]
     store: Callable[[DataFrame, int], object]
     results: StoredTable
@@ -71,14 +73,15 @@ def store_model_texts(
 ) -> DataFrame:
     """Add the model's text for each of ``days`` that is pending, and return the narrative table."""
     table = narration.narrative_table(layers, warehouse)
-
-    def open_requests() -> DataFrame:
-        return narration.writing_requests(layers, narration.days_to_narrate(layers, days, table.read()), batch_size)
-
-    def store(calls: DataFrame, last_run: int) -> None:
-        narration.store_answers(layers, days, calls, warehouse, last_run)
-
-    _ask(model, policy, _Errand(open_requests, responses.NARRATIVE, store, table, warehouse.table("narrative_calls")))
+    errand = _Errand(
+        open_rows=lambda: narration.days_to_narrate(layers, days, table.read()),
+        requests_for=lambda rows: narration.writing_requests(layers, rows, batch_size),
+        content=responses.NARRATIVE,
+        store=lambda calls, last_run: narration.store_answers(layers, days, calls, warehouse, last_run),
+        results=table,
+        call_log=warehouse.table("narrative_calls"),
+    )
+    _ask(model, policy, errand)
     return table.read()
 
 
@@ -103,9 +106,11 @@ def judge_narratives(
     if not table.exists():
         table.replace(constant_table(spark, [], _JUDGEMENT_SCHEMA))
 
-    def open_requests() -> DataFrame:
-        batched = backlog.with_batches(cases.join(table.read(), _JUDGED_TEXT, "left_anti"), batch_size)
-        record = writing.record(layers.columns, "narrative")
+    def open_rows() -> DataFrame:
+        return cases.join(table.read(), _JUDGED_TEXT, "left_anti")
+
+    def requests_for(rows: DataFrame) -> DataFrame:
+        batched, record = backlog.with_batches(rows, batch_size), writing.record(layers.columns, "narrative")
         return prompts.build_requests(batched, record, layers.elements, prompts.JUDGING_RULES)
 
     def store(calls: DataFrame, last_run: int) -> None:
@@ -114,7 +119,7 @@ def judge_narratives(
         rows = verdicts.select(*_JUDGED_TEXT, *_VERDICT, F.col("model_name").alias("judge_name"))
         append_absent(table, rows, _JUDGED_TEXT, last_run)
 
-    _ask(model, policy, _Errand(open_requests, _VERDICT, store, table, warehouse.table("judge_calls")))
+    _ask(model, policy, _Errand(open_rows, requests_for, _VERDICT, store, table, warehouse.table("judge_calls")))
     judged = texts.select(*_JUDGED_TEXT).join(table.read(), _JUDGED_TEXT, "left")
     return judged.fillna({"judgement": "no_source"}).drop("text_digest")
 
@@ -123,26 +128,21 @@ def _ask(model: TextModel, policy: CallPolicy, errand: _Errand) -> None:
     """Send what is open until nothing is, or until the model gives up or stops making progress."""
     _store_logged_answers(errand)
     open_before, idle_passes = None, 0
-    while True:
-        requests = materialize(errand.open_requests().drop("legend", "records"))
-        batches, open_now = requests.agg(F.count("*"), total("record_count")).first()
-        if batches == 0:
-            return
+    while open_now := errand.open_rows().count():
         idle_passes = idle_passes + 1 if open_now == open_before else 0
         if idle_passes >= policy.max_stalls:
             raise ModelGaveUp(f"{model.name} left {open_now} records unanswered {idle_passes} times")
         open_before = open_now
-        completed = _send_in_waves(requests, batches, model, policy, errand)
+        completed = _send_in_waves(errand.requests_for(errand.open_rows()), model, policy, errand)
         _store_logged_answers(errand)
         if not completed:
             raise ModelGaveUp(f"{model.name} keeps failing or stalling; see the log of its calls")
 
 
-def _send_in_waves(requests: DataFrame, batches: int, model: TextModel, policy: CallPolicy, errand: _Errand) -> bool:
+def _send_in_waves(requests: DataFrame, model: TextModel, policy: CallPolicy, errand: _Errand) -> bool:
     """Log each wave as one run. Returns whether all were sent."""
-    for first in range(0, batches, policy.wave_size):
+    for wave in _waves(requests, policy.wave_size):
         run_id = errand.call_log.last_batch() + 1
-        wave = requests.where(F.col("batch_id").between(first, first + policy.wave_size - 1))
         calls = materialize(send_requests(wave, model, policy, run_id, errand.content))
         errand.call_log.append(calls.drop("gave_up"), run_id)
         if not calls.where("gave_up").isEmpty():
@@ -150,6 +150,16 @@ def _send_in_waves(requests: DataFrame, batches: int, model: TextModel, policy:
     return True
 
 
+def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The requests in order, ``size`` at a time. Each wave has a folder, and reads only that."""
+    spark, folder = requests.sparkSession, fresh_folder(requests.sparkSession, "requests")
+    needed = requests.select("batch_id", "sent_keys", "prompt")
+    numbered = needed.withColumn("wave", F.floor(F.col("batch_id") / size))
+    numbered.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
+    written = takewhile(Folder(spark, folder).exists, (f"wave={number}" for number in count()))
+    return (spark.read.schema(needed.schema).parquet(f"{folder}/{name}") for name in written)
+
+
 def _store_logged_answers(errand: _Errand) -> None:
     """Store the answers of runs that the results don't record. A withdrawn one so stays out."""
     logged, stored = errand.call_log.last_batch(), errand.results.last_batch()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import merging, revisions
 from skyledger.operators.daily import convert_units
 from skyledger.operators.elements import is_listed
-from skyledger.operators.joins import only_stations
+from skyledger.operators.joins import only_stations, other_stations
 from skyledger.operators.staging import stage_observations
 from skyledger.plans.ingest import refuse_ragged_files
 from skyledger.plans.layers import Layers
@@ -69,7 +69,7 @@ def onboard_new_stations(
     layers, warehouse = Layers(spark, data, window), Warehouse(spark, warehouse_dir)
     if not warehouse.table("daily_weather").exists():
         warehouse.table("daily_weather").replace(layers.daily)
-    reporting = layers.staged.select("station_id").distinct().join(layers.target_list, "station_id", "left_anti")
+    reporting = other_stations(layers.staged, layers.target_list)
     additions = only_stations(layers.catalogue, reporting).select(F.col("station_name").alias("city"), "station_id")
     stored = add_targets(layers, warehouse, additions)
     earlier = layers.targets.select("station_id", F.lit(False).alias("is_new"))
@@ -87,8 +87,7 @@ def add_targets(layers: Layers, warehouse: Warehouse, additions: DataFrame) -> D
     stored, days = table.read(), longer.daily_of(longer.staged)
     if days.columns != stored.columns:
         return table.replace(days).read()
-    added = longer_list.join(layers.target_list, "station_id", "left_anti")
-    lacking = materialize(added.join(stored.select("station_id").distinct(), "station_id", "left_anti"))
+    lacking = materialize(other_stations(other_stations(longer_list, layers.target_list), stored))
     return table.append(only_stations(days, lacking).select(*stored.columns)).read()
 
 

@@ -1,9 +1,11 @@
-"""Comparing a job's rows with the same result computed by DuckDB."""
+"""Comparing a job's rows with the same result computed by DuckDB, and reading its plan."""
 
 from __future__ import annotations
 
+import io
 import math
 import os
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -40,6 +42,13 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert len(got) == len(wanted)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan in full; after ``collect`` it shows what adaptive execution made of it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
