@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,14 +25,14 @@ def filled(*names: str) -> Column:
     return all_of(F.isnotnull(name) for name in names)
 
 
-def computed_once(value: Column) -> Column:
-    """The value itself, for ``select`` or ``withColumn``, shielded from filter pushdown.
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """As ``withColumn``, with the value shielded from filter pushdown.
 
     A filter that moves below a projection takes a copy of each expression that it names, so a
     date would be parsed once for each end of a range and again for the output. Filters on a
     generated column stay above it, while those on other columns still reach the scan.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# YYYYMMDD with a day that every month has.
-_CERTAIN_DATE = r"^[1-9][0-9]{3}(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])\z"
 _COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
 _SEPARATED_DATE = r"^(?!0000)[0-9]{4}([-/])[0-9]{1,2}\1[0-9]{1,2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -27,11 +25,15 @@ def blank_to_null(text: Column, blanks: str = " ") -> Column:
 def parse_date(text: Column) -> Column:
     """Read YYYYMMDD, or year-month-day with '-' or '/' and an optional time of day.
 
-    Nine in ten dates are certain to exist, and are built from their number at half the cost.
+    Nine in ten dates are eight digits with a day that every month has. These are built from
+    their number, which is several times faster than matching and casting text.
     """
-    number = text.try_cast("int")
-    certain = F.make_date((number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100)
-    return F.when(text.rlike(_CERTAIN_DATE), certain).otherwise(_parse_any_date(text))
+    compact = (F.octet_length(text) == 8) & text.between("10000101", "99991231")
+    # Without the coalesce, Catalyst would move the arithmetic into the branch and repeat the cast.
+    number = F.coalesce(F.when(compact, text.try_cast("int")), F.lit(0))
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    certain = (year >= 1000) & month.between(1, 12) & day.between(1, 28)
+    return F.when(certain, F.make_date(year, month, day)).otherwise(_parse_any_date(text))
 
 
 def _parse_any_date(text: Column) -> Column:

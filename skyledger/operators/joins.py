@@ -1,10 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Most jobs avoid the problem: they aggregate first, which collapses a hot key before the shuffle,
-and join the small result. The joins here are for rows that must stay rows. They give no
-broadcast hint. Spark broadcasts a side that is below its size threshold; beyond that, adaptive
-execution cuts each oversized partition into pieces and joins every piece with the matching part
-of the other side.
+and join the small result. Where rows must stay rows, the other side is broadcast if it is found
+to be small. Beyond that, adaptive execution cuts each oversized partition into pieces and joins
+every piece with the matching part of the other side.
 """
 
 from __future__ import annotations
@@ -15,7 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import all_of
+from skyledger.functions.columns import all_of, total
+
+BROADCAST_BYTES = 256 << 20
+# What an entry of a broadcast hash table takes besides its text.
+_BYTES_PER_ENTRY = 96
 
 
 def only_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -27,9 +30,16 @@ def only_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.join(station_ids(stations), "station_id", "left_semi")
 
 
-def readings_of(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """As :func:`only_stations` for rows that are not aggregated, of which one station may have most."""
-    return join_lookup(readings, station_ids(stations), ["station_id"], "left_semi")
+def readings_of(readings: DataFrame, stations: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """As :func:`only_stations` for rows that are not aggregated, of which one station may have most.
+
+    Shuffling all readings is dear enough to measure the ids first, and to broadcast far more of
+    them than Spark would by itself.
+    """
+    ids = station_ids(stations)
+    if ids.agg(total(F.octet_length("station_id") + _BYTES_PER_ENTRY)).first()[0] <= broadcast_bytes:
+        return readings.join(F.broadcast(ids), "station_id", "left_semi")
+    return join_lookup(readings, ids, ["station_id"], "left_semi")
 
 
 def other_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import all_of, computed_once, filled
+from skyledger.functions.columns import all_of, filled, with_computed_once
 from skyledger.functions.json_text import parse_object_array
 from skyledger.functions.parsing import parse_iso_date
 from skyledger.keys import STATION_DAY
@@ -71,7 +71,7 @@ def classify_items(items: DataFrame) -> DataFrame:
 
 def call_outcomes(calls: DataFrame) -> DataFrame:
     """Each call with its items counted, and its outcome: 'failed', 'stalled' or 'ok'."""
-    parsed = calls.withColumn("items", computed_once(F.coalesce(_items(NARRATIVE), F.array())))
+    parsed = with_computed_once(calls, "items", F.coalesce(_items(NARRATIVE), F.array()))
     defective = F.filter("items", lambda item: _defect(item, NARRATIVE).isNotNull())
     counted = parsed.withColumns(
         {"sent": F.size("sent_keys"), "received": F.size("items"), "discarded": F.size(defective)}

@@ -111,10 +111,11 @@ def revision_history(staged: DataFrame) -> DataFrame:
     settled = (F.count("*") == 1) | (one_value & (F.count("qflag") == 0))
     unsettled = rows.groupBy(*READING).agg(settled.alias("settled")).where(~F.col("settled"))
     suspects = join_lookup(rows, unsettled, READING, "left_semi")
-    winners = first_per_group(suspects, [*READING, "landed_at"], _tie_order()[:2])
-
     in_order, content = [*READING, "landed_at"], F.struct(*READING, "value", "qflag")
-    arrivals = with_adjacent(with_position(winners, in_order), content, -1, "before")
+    # As one column the key gets a shuffle of its own. Else Spark would keep the join's, by reading.
+    winners = first_per_group(suspects.withColumn("moment", F.struct(*in_order)), ["moment"], _tie_order()[:2])
+
+    arrivals = with_adjacent(with_position(winners.drop("moment"), in_order), content, -1, "before")
     versions = with_position(arrivals.where(~content.eqNullSafe(F.col("before"))).select(*rows.columns), in_order)
     position, first, last = map(F.col, ("position", "first", "last"))
     spans = versions.groupBy(*READING).agg(F.min(position).alias("first"), F.max(position).alias("last"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import computed_once
+from skyledger.functions.columns import with_computed_once
 from skyledger.functions.parsing import blank_to_null, parse_date, parse_double, parse_int
 from skyledger.window import DateWindow
 
@@ -21,7 +21,7 @@ def type_observations(raw: DataFrame, *carried: Column | str) -> DataFrame:
     ``landed_at`` is kept if the raw rows have it, and so are the ``carried`` columns.
     """
     qflag = blank_to_null(F.col("q_flag"))
-    dated = raw.withColumn("obs_date", computed_once(parse_date(F.col("observation_date"))))
+    dated = with_computed_once(raw, "obs_date", parse_date(F.col("observation_date")))
     return dated.select(
         "station_id",
         "obs_date",

@@ -24,7 +24,7 @@ class Layers:
 
     A DataFrame passed by name, such as ``observations=...`` or ``element_config=...``, takes the
     place of that input. ``stations``, ``inventory`` and ``countries`` name the raw, all-text form
-    of the fixed-width files. Only ``elements`` and ``columns`` run a Spark job when first used.
+    of the fixed-width files. Only the lists and the inventory are read before an action asks.
     """
 
     def __init__(

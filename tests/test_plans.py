@@ -32,6 +32,11 @@ def test_readings_are_reduced_to_days_before_their_only_shuffle(spark, messy, se
     assert plan.index("partial_max") < plan.index("hashpartitioning")
 
 
+def test_readings_are_not_shuffled_for_a_target_list_that_was_measured_to_be_small(spark, messy, settings):
+    settings(NO_BROADCAST)
+    assert "BroadcastHashJoin LeftSemi" in plan_of(staging.convert_units(spark, messy))
+
+
 def test_a_date_is_parsed_once_however_often_it_is_filtered(spark, messy):
     assert plan_of(Layers(spark, messy).daily.where("obs_date > '2023-01-01'")).count("make_date") == 1
 
@@ -55,7 +60,10 @@ def test_the_first_rows_of_a_group_are_chosen_before_the_shuffle(spark, messy, j
 
 @pytest.mark.parametrize(
     "join",
-    [readings_of, lambda rows, stations: join_lookup(rows, stations.groupBy("station_id").count(), ["station_id"])],
+    [
+        lambda rows, stations: readings_of(rows, stations, broadcast_bytes=50_000),
+        lambda rows, stations: join_lookup(rows, stations.groupBy("station_id").count(), ["station_id"]),
+    ],
     ids=["filter", "lookup"],
 )
 def test_a_station_with_a_third_of_the_rows_is_joined_in_pieces(spark, settings, join):
