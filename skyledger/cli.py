@@ -108,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", nargs="+", choices=end_to_end.STAGES, default=end_to_end.STAGES)
     sql.add_argument("warehouse_dir")
     sql.add_argument("statement")
+    _add_output_options(verify)
     _add_output_options(sql)
     for name, job in jobs().items():
         _add_job_options(add(name, _job, job), job)
@@ -125,7 +126,7 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
     run = end_to_end.Run(spark, arguments.config)
     days, narratives, verdict = run.parity().first()
     print(f"days: {days}, narratives: {narratives}, parity: {verdict}")
-    run.coverage().show(truncate=False)
+    _deliver(run.coverage(), arguments)
     return int(verdict == "MISMATCH")
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.keys import STATION_DAY
@@ -14,7 +14,8 @@ from skyledger.sources.warehouse import StoredTable
 from skyledger.sources.workspace import materialize
 from skyledger.window import DateWindow
 
-Combine = Callable[[Column, Column], Column]
+# Only a daily table that was begun load by load has these.
+LOAD_COLUMNS = ("first_load", "last_load")
 
 
 def append_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str], batch: int = -1) -> StoredTable:
@@ -33,21 +34,18 @@ def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> StoredTa
     return table.replace(absent_from(table.read(touched), rows, keys).unionByName(rows), touched)
 
 
-def merge_days(
-    table: StoredTable, days: DataFrame, rules: Mapping[str, Combine] | None = None, batch: int = -1
-) -> StoredTable:
+def merge_days(table: StoredTable, days: DataFrame, batch: int = -1) -> StoredTable:
     """Merge the daily rows of some readings into those of the readings before them.
 
     Values and trace marks are maxima, so the larger of stored and new is what all readings
-    together would give. ``rules`` names other ways to combine particular columns.
+    together would give.
     """
     if not table.exists():
         return table.replace(days, batch=batch)
     days, touched = locate(table, days)
     stored = table.read(touched)
-    if stored.columns != days.columns:
-        raise ValueError("the stored daily table has other columns; rebuild it as a whole")
-    combine = {name: F.greatest for name in metric_columns(days)} | dict(rules or {})
+    days = shaped_like(stored, days)
+    combine = {name: F.greatest for name in metric_columns(days)} | {"first_load": F.least}
     columns = (
         name
         if name in STATION_DAY
@@ -62,7 +60,20 @@ def replace_days(table: StoredTable, rows: DataFrame, days: DateWindow) -> Store
     """Make the stored rows of some days equal ``rows``, and leave all other days as they are."""
     partitions = table.partitioning.covering(days) if table.partitioning else None
     outside = table.read(partitions).where(~days.contains())
-    return table.replace(outside.unionByName(rows.where(days.contains())), partitions)
+    return table.replace(outside.unionByName(shaped_like(outside, rows.where(days.contains()))), partitions)
+
+
+def same_metrics(stored: DataFrame, days: DataFrame) -> bool:
+    """Whether two sets of daily rows have the same columns, apart from load numbers."""
+    return set(stored.columns) ^ set(days.columns) <= set(LOAD_COLUMNS)
+
+
+def shaped_like(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """The days in the stored table's columns. Load numbers that it has and they lack are null."""
+    if not same_metrics(stored, days):
+        raise ValueError("the stored daily table has other columns; rebuild it as a whole")
+    unknown = {name: F.lit(None).cast("int") for name in LOAD_COLUMNS if name not in days.columns}
+    return days.withColumns(unknown).select(*stored.columns)
 
 
 def locate(table: StoredTable, rows: DataFrame) -> tuple[DataFrame, set[int] | None]:

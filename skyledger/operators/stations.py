@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import filled, labels_that_apply
+from skyledger.functions.prose import ascii_lower
 from skyledger.keys import STATION_ELEMENT
 from skyledger.operators.elements import Element, is_listed
 from skyledger.operators.joins import join_lookup, only_stations
@@ -58,7 +59,7 @@ def station_elements(
 
 def with_expected_elements(rows: DataFrame, expected: DataFrame) -> DataFrame:
     """Add ``elements``: the sorted lower-case names, at most the list's, that the station expects."""
-    names = F.sort_array(F.collect_set(F.lower("element")))
+    names = F.sort_array(F.collect_set(ascii_lower(F.col("element"))))
     sets = expected.groupBy("station_id").agg(names.alias("elements"))
     joined = rows.join(sets, "station_id", "left")
     return joined.withColumn("elements", F.coalesce("elements", F.array()))

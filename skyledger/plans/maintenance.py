@@ -36,9 +36,9 @@ def merge_loads(
 ) -> DataFrame:
     """Merge loads of raw readings into ``daily_weather`` in turn, late readings included.
 
-    The loads are numbered from ``first_number``, and each day records the ``first_load`` and the
-    ``last_load`` that brought a reading for it. A merge records its number in the same step as its
-    rows, so a stopped run goes on with the unfinished load.
+    The loads are numbered from ``first_number``. In a table begun here, each day records the
+    ``first_load`` and the ``last_load`` that brought a reading for it. A merge records its number
+    in the same step as its rows, so a stopped run goes on with the unfinished load.
     """
     layers, table = Layers(spark, data, window), Warehouse(spark, warehouse_dir).table("daily_weather")
     for number, readings in enumerate(loads, start=first_number):
@@ -47,7 +47,7 @@ def merge_loads(
             continue
         days = layers.daily_of(stage_observations(readings, window))
         stamped = days.withColumns({"first_load": F.lit(number), "last_load": F.lit(number)})
-        merging.merge_days(table, stamped, {"first_load": F.least}, batch=number)
+        merging.merge_days(table, stamped, batch=number)
     return table.read()
 
 
@@ -85,10 +85,10 @@ def add_targets(layers: Layers, warehouse: Warehouse, additions: DataFrame) -> D
     longer_list = warehouse.table("target_stations").replace(layers.target_list.unionByName(additions)).read()
     longer, table = layers.using(target_stations=longer_list), warehouse.table("daily_weather")
     stored, days = table.read(), longer.daily_of(longer.staged)
-    if days.columns != stored.columns:
+    if not merging.same_metrics(stored, days):
         return table.replace(days).read()
     lacking = materialize(other_stations(other_stations(longer_list, layers.target_list), stored))
-    return table.append(only_stations(days, lacking).select(*stored.columns)).read()
+    return table.append(merging.shaped_like(stored, only_stations(days, lacking))).read()
 
 
 def latest_observations(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -12,8 +12,8 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
 
@@ -46,15 +46,17 @@ class ChatEndpoint:
     """A model behind the widespread chat-completions HTTP interface.
 
     The key is read from the executors' environment, so it is in no plan, log or configuration.
+    ``request_options`` are sent with every request, such as a service's switch for JSON output.
     """
 
     name: str
     url: str
     key_variable: str = "TEXT_MODEL_API_KEY"
     timeout_seconds: float = 120
+    request_options: Mapping[str, object] = field(default_factory=dict)
 
     def __call__(self, prompt: str) -> str:
-        body = {"model": self.name, "messages": [{"role": "user", "content": prompt}]}
+        body = {**self.request_options, "model": self.name, "messages": [{"role": "user", "content": prompt}]}
         headers = {"Content-Type": "application/json"}
         if key := os.environ.get(self.key_variable):
             headers["Authorization"] = f"Bearer {key}"

@@ -66,10 +66,14 @@ def stream_quality_summary(
     """Keep the counts in ``quality_summary`` current, with the time each group last grew.
 
     The stream hands on running totals, not increments, so storing one twice does no harm.
+    A new stream counts from the first file, and so replaces a summary that a build has stored.
     """
 
-    def store(table: StoredTable, changed: DataFrame, _: int) -> None:
-        merging.upsert(table, changed, daily.QUALITY_KEY)
+    def store(table: StoredTable, changed: DataFrame, number: int) -> None:
+        if number == 0:
+            table.replace(changed)
+        else:
+            merging.upsert(table, changed, daily.QUALITY_KEY)
 
     staged = staging.stage_observations(watch_table(spark, data, "observations", pace), window)
     summary = daily.quality_summary(staged, F.max("landed_at").alias("last_landed_at"))

@@ -126,12 +126,13 @@ def test_a_text_is_judged_once_and_again_when_it_changes(spark, tmp_path, wareho
 def test_the_endpoint_posts_the_prompt_with_the_key_from_the_environment(monkeypatch):
     def answer(request, timeout):
         assert request.get_header("Authorization") == "Bearer not-a-real-key"
-        assert json.loads(request.data) == {"model": "small", "messages": [{"role": "user", "content": "Hello"}]}
+        messages = [{"role": "user", "content": "Hello"}]
+        assert json.loads(request.data) == {"model": "small", "messages": messages, "temperature": 0}
         return io.StringIO('{"choices": [{"message": {"content": "[]"}}]}')
 
     monkeypatch.setenv("TEXT_MODEL_API_KEY", "not-a-real-key")
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    assert ChatEndpoint("small", "https://model.example/chat")("Hello") == "[]"
+    assert ChatEndpoint("small", "https://model.example/chat", request_options={"temperature": 0})("Hello") == "[]"
 
 
 def test_an_endpoint_error_starts_with_its_status(monkeypatch):

@@ -49,6 +49,24 @@ def test_a_late_load_adds_fills_and_raises_but_never_lowers(spark, tmp_path, war
     ]
 
 
+def test_a_built_table_takes_loads_and_a_loaded_one_takes_a_backfill(spark, tmp_path):
+    data = write_tables(tmp_path / "data", observations=[reading(ALDER, JANUARY, "TMAX", 10)])
+    load = constant_table(spark, [reading(ALDER, MARCH, "TMAX", 30)], SCHEMAS["observations"])
+    built, loaded = str(tmp_path / "built"), str(tmp_path / "loaded")
+
+    publish.build_daily_weather(spark, data, built)
+    merged = maintenance.merge_loads(spark, data, [load], built)
+    assert rows_of(merged, "obs_date", "tmax") == [(JANUARY, 1.0), (MARCH, 3.0)]
+
+    maintenance.merge_loads(spark, data, [load], loaded)
+    filled = maintenance.backfill(spark, data, loaded, DateWindow(JANUARY, FEBRUARY))
+    assert rows_of(filled, "obs_date", "tmax", "last_load") == [(JANUARY, 1.0, None), (MARCH, 3.0, 1)]
+
+    fewer = write_tables(tmp_path / "fewer", inventory_lines=[inventory_line(ALDER, "TMAX")])
+    with pytest.raises(ValueError, match="other columns"):
+        maintenance.merge_loads(spark, fewer, [load], loaded, first_number=2)
+
+
 def test_backfill_changes_only_its_days(spark, tmp_path, warehouse):
     before = [reading(ALDER, day, "TMAX", 90) for day in (JANUARY, FEBRUARY, MARCH)]
     corrected = [reading(ALDER, day, "TMAX", 10) for day in (JANUARY, FEBRUARY)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.crosscheck import crosscheck_sql
+from skyledger.plans.publish import build_quality_summary
 from skyledger.streaming import answers, readings
 from skyledger.streaming.files import Pace
 from tests.builders import ALDER, BIRCH, CEDAR, reading, rows_of, write_rows, write_tables
@@ -82,6 +83,12 @@ def test_a_silence_opens_survives_a_restart_and_closes(spark, tmp_path, warehous
     assert after_landings("c", (ALDER, start + 2 * limit)) == [(ALDER, start, start + 2 * limit)]
 
 
+def test_a_stream_takes_over_a_summary_that_a_build_stored(spark, tmp_path, warehouse):
+    data = write_tables(tmp_path / "data", observations=[reading(ALDER, "20230105", "TMAX", 1, q_flag="X")] * 2)
+    build_quality_summary(spark, data, warehouse.path)
+    assert rows_of(readings.stream_quality_summary(spark, data, warehouse.path), "flagged_rows") == [(2,)]
+
+
 def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path):
     data = write_tables(tmp_path, observations=None)
     (tmp_path / "observations.parquet").mkdir()
