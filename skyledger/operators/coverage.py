@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import day_bit, first_days, month_of
@@ -18,6 +18,7 @@ from skyledger.functions.columns import filled, total, typed_array
 from skyledger.keys import STATION_DAY, STATION_ELEMENT
 from skyledger.operators.elements import Element, is_listed
 from skyledger.operators.joins import join_lookup, only_stations
+from skyledger.operators.ordering import with_position
 from skyledger.operators.stations import country_code, with_country_name
 from skyledger.sources.workspace import materialize
 from skyledger.window import DateWindow
@@ -159,8 +160,7 @@ def rank_windows(
 ) -> DataFrame:
     """Rank the spans that start on the first of a month by how many targets nearly fill them.
 
-    A station's month is one integer, which is handed only to the spans that it overlaps. The
-    final ranking has one row per calendar month.
+    A station's month is one integer, which is handed only to the spans that it overlaps.
     """
     day_sets = usable.where(filled("obs_date")).groupBy("station_id", month_of("obs_date").alias("month"))
     months = day_sets.agg(
@@ -170,7 +170,7 @@ def rank_windows(
     )
     months = materialize(only_stations(months, target_list))
 
-    def starts_between(first, last):
+    def starts_between(first: Column | str, last: Column | str) -> Column:
         return F.explode(F.sequence(month_of(first), month_of(last), F.expr("INTERVAL 1 MONTH")))
 
     end_date = F.date_add("start_date", span_days - 1)
@@ -193,9 +193,9 @@ def rank_windows(
         .where((F.col("start_date") >= F.col("first")) & (end_date <= F.col("last")))
         .select("start_date", end_date.alias("end_date"))
     )
-    best_first = Window.orderBy(*map(F.desc, ("covered_stations", "station_days", "start_date")))
-    scored = candidates.join(coverage, "start_date", "left").fillna(0)
-    return scored.withColumn("window_rank", F.row_number().over(best_first))
+    best_first = [F.desc(name) for name in ("covered_stations", "station_days", "start_date")]
+    ranked = with_position(candidates.join(coverage, "start_date", "left").fillna(0), best_first)
+    return ranked.withColumn("window_rank", (F.col("position") + 1).cast("int")).drop("position")
 
 
 def inventory_mismatches(
@@ -226,7 +226,7 @@ def removal_impact(usable: DataFrame, target_list: DataFrame, elements: Sequence
     names = typed_array((F.lit(element.name) for element in elements), "string")
     numbered = usable.withColumn("slot", F.array_position(names, F.col("element")) - 1)
 
-    def rests_on(slot: int):
+    def rests_on(slot: int) -> Column:
         return (F.col("first") == slot) & (F.col("last") == slot)
 
     days = numbered.groupBy(*STATION_DAY).agg(

@@ -2,7 +2,7 @@
 
 It is a logistic regression on five signs of a fault, all computed from values and none from
 flags. For training the signs are rounded and counted. That takes one pass over the readings and
-leaves a few thousand weighted rows at most, which are all that the solver iterates over.
+leaves under 12,000 weighted rows, which are all that the solver iterates over.
 """
 
 from __future__ import annotations

@@ -120,9 +120,8 @@ def neighbour_outliers(
     area_day = ["area", "obs_date"]
     values = readings.join(materialize(members), "station_id").select(*area_day, own.alias("value"))
 
-    def around(asking: DataFrame, summaries: DataFrame):
-        asked = asking.join(reach, "station_id")
-        return join_lookup(asked, summaries, area_day, "inner").groupBy(*STATION_DAY, "own")
+    def around(asking: DataFrame, summaries: DataFrame) -> DataFrame:
+        return join_lookup(asking.join(reach, "station_id"), summaries, area_day, "inner")
 
     moments = values.groupBy(*area_day).agg(
         F.count("*").alias("count"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
@@ -130,6 +129,7 @@ def neighbour_outliers(
     squares = F.sum(F.col("count") * (F.col("variance") + F.pow(F.col("mean") - own, 2)))
     doubtful = (
         around(readings, moments)
+        .groupBy(*STATION_DAY, "own")
         .agg((F.sum("count") - 1).alias("neighbours"), squares.alias("squares"))
         .where(F.col("neighbours") >= min_neighbours)
         .where(F.col("squares") >= 0.49 * tolerance**2 * F.col("neighbours"))
@@ -137,10 +137,10 @@ def neighbour_outliers(
     )
 
     histograms = values.groupBy(*area_day, "value").count()
-    asked = join_lookup(doubtful.join(reach, "station_id"), histograms, area_day, "inner")
     without_own = F.sum("count") - (F.col("value") == own).cast("bigint")
     judged = (
-        asked.groupBy(*STATION_DAY, "own", "value")
+        around(doubtful, histograms)
+        .groupBy(*STATION_DAY, "own", "value")
         .agg(without_own.alias("count"))
         .groupBy(*STATION_DAY, own.alias(metric))
         .agg(

@@ -6,28 +6,33 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A stream's counts grow with the stations, so they are kept on disk and not in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Jobs share their first stages, whose compiled code is then found again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# These yield to the cluster's configuration and to ``spark-submit --conf``.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream's counts grow with the stations, so they are kept on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` names."""
-    chosen = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("skyledger").config(map=chosen).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("skyledger").config(map=chosen).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:

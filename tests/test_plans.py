@@ -9,6 +9,7 @@ from skyledger.operators import revisions
 from skyledger.operators.joins import join_lookup, readings_of
 from skyledger.plans import maintenance, narration, quality, staging, verification
 from skyledger.plans.layers import Layers
+from skyledger.session import SQL_DEFAULTS, build_session
 from tests.builders import rows_of
 from tests.comparison import plan_of
 
@@ -89,3 +90,9 @@ def test_the_versions_of_one_restless_reading_are_numbered_across_tasks(spark, s
     seconds = [F.minute(end) * 60 + F.second(end) for end in ("valid_from", "valid_to")]
     versions = history.select("version_no", "value", *seconds).toDF("number", "value", "start", "end")
     assert rows_of(versions) == [(n + 1, n % 2 or None, 3 * n, 3 * n + 3 if n < 999 else None) for n in range(1000)]
+
+
+def test_session_defaults_fill_in_but_do_not_overrule(spark, settings):
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    in_force = {name: build_session().conf.get(name) for name in SQL_DEFAULTS}
+    assert in_force == SQL_DEFAULTS | {"spark.sql.session.timeZone": "Asia/Tokyo"}
