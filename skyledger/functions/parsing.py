@@ -6,6 +6,8 @@ so a pattern decides first whether a text is cast at all.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,17 @@ def _parse_any_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
+def may_be_dated(text: Column, first: date, last: date) -> Column:
+    """True for all text that :func:`parse_date` reads as a day from ``first`` to ``last``, and little else.
+
+    It only compares text, so it reaches the scan, and other days are skipped without being parsed.
+    Both separators sort before the digits, so a year's separated dates precede its compact ones.
+    """
+    low, high = (day.isoformat().replace("-", "") for day in (first, last))
+    separated_in_first_year = text.between(f"{low[:4]}-", f"{low[:4]}0")
+    return text.between(low, f"{high}~") | separated_in_first_year | text.startswith(" ")
+
+
 def parse_iso_date(text: Column) -> Column:
     """Read exactly YYYY-MM-DD, the one spelling in which keys are sent to a text model."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import with_computed_once
-from skyledger.functions.parsing import blank_to_null, parse_date, parse_double, parse_int
+from skyledger.functions.parsing import blank_to_null, may_be_dated, parse_date, parse_double, parse_int
 from skyledger.window import DateWindow
 
 # The source's markers for a missing reading, an unknown elevation and a trace amount.
@@ -38,7 +38,8 @@ def type_observations(raw: DataFrame, *carried: Column | str) -> DataFrame:
 
 def stage_observations(raw: DataFrame, window: DateWindow, *carried: Column | str) -> DataFrame:
     """The typed readings of the window's days."""
-    return type_observations(raw, *carried).where(window.contains())
+    candidates = raw.where(may_be_dated(F.col("observation_date"), window.start, window.end))
+    return type_observations(candidates, *carried).where(window.contains())
 
 
 def has_unreadable_date() -> Column:

@@ -17,6 +17,7 @@ from skyledger.config import RunConfig
 from skyledger.operators import backlog, coverage
 from skyledger.plans import ingest, landing, live, narration, publish, quality
 from skyledger.plans.layers import Layers
+from skyledger.session import side_by_side
 from skyledger.sources.inputs import Inputs
 from skyledger.sources.layouts import load_layouts
 from skyledger.sources.warehouse import Warehouse
@@ -76,8 +77,11 @@ class Run:
 
     def build(self) -> None:
         """Replace the daily table and the quality summary."""
-        publish.publish_daily(self._layers, self.warehouse)
-        publish.publish_quality(self._layers, self.warehouse)
+        side_by_side(
+            self.spark,
+            lambda: publish.publish_daily(self._layers, self.warehouse),
+            lambda: publish.publish_quality(self._layers, self.warehouse),
+        )
 
     def test(self) -> None:
         """Record the data tests, and raise on failures if the run is set to stop on them."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators.audits import column_fill
 from skyledger.operators.joins import union_all
 from skyledger.plans.layers import Layers
+from skyledger.session import side_by_side
 from skyledger.sources import text_files
 from skyledger.sources.inputs import Data
 from skyledger.sources.layouts import CsvLayout, FixedWidthLayout, Layouts, load_layouts
@@ -23,14 +25,16 @@ def load_raw_tables(
 ) -> DataFrame:
     """Load the landed files into one all-text table per layout, and report how full each column is."""
     warehouse = Warehouse(spark, warehouse_dir)
-    reports = []
-    for name, layout in (layouts or load_layouts()).items():
+
+    def load(name: str, layout: CsvLayout | FixedWidthLayout) -> DataFrame:
         if isinstance(layout, CsvLayout):
             rows = _read_sound_files(landing_dir, layout, warehouse, name).drop("file_path")
         else:
             rows = text_files.read_fixed_width(spark, landing_dir, layout)
-        reports.append(column_fill(warehouse.table(f"raw_{name}").replace(rows).read(), name))
-    return union_all(reports)
+        return column_fill(warehouse.table(f"raw_{name}").replace(rows).read(), name)
+
+    loads = (partial(load, name, layout) for name, layout in (layouts or load_layouts()).items())
+    return union_all(side_by_side(spark, *loads))
 
 
 def load_observation_files(

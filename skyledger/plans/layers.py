@@ -118,7 +118,7 @@ class Layers:
         """The part of ``history`` that is dated within the window."""
         if table := self._stored.get("typed_observations"):
             return table.read_window(self.window)
-        return self.history.where(self.window.contains())
+        return staging.stage_observations(self.source("observations"), self.window)
 
     @cached_property
     def staged(self) -> DataFrame:

@@ -56,7 +56,8 @@ def backfill(
 ) -> DataFrame:
     """Rebuild some days of the stored ``daily_weather`` from the readings, and keep all others."""
     layers, table = Layers(spark, data, window), Warehouse(spark, warehouse_dir).table("daily_weather")
-    return merging.replace_days(table, layers.daily_of(layers.staged), days).read()
+    readings = Layers(spark, data, days).staged.where(window.contains())
+    return merging.replace_days(table, layers.daily_of(readings), days).read()
 
 
 def onboard_new_stations(

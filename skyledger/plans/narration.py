@@ -11,6 +11,7 @@ from skyledger.operators.backlog import BATCH_SIZE
 from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
 from skyledger.plans.layers import Layers
+from skyledger.session import side_by_side
 from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import StoredTable, Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
@@ -133,11 +134,15 @@ def store_answers(
     Items that are incomplete or have an unknown key go to ``rejected_items``.
     """
     items = responses.response_items(calls)
-    append_absent(warehouse.table("rejected_items"), responses.rejected_items(items), responses.ITEM)
+    table, _ = side_by_side(
+        layers.spark,
+        lambda: narrative_table(layers, warehouse),
+        lambda: append_absent(warehouse.table("rejected_items"), responses.rejected_items(items), responses.ITEM),
+    )
     answers = responses.accepted_by_day(items)
     if days is not None:
         answers = answers.join(days, STATION_DAY, "left_semi")
-    return add_narratives(narrative_table(layers, warehouse), answers, batch)
+    return add_narratives(table, answers, batch)
 
 
 def store_templates(layers: Layers, days: DataFrame, warehouse: Warehouse) -> DataFrame:

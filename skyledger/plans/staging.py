@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import audits, stations
 from skyledger.operators.staging import has_unreadable_date
 from skyledger.plans.layers import Layers
+from skyledger.session import side_by_side
 from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
@@ -56,8 +57,12 @@ def store_typed_observations(spark: SparkSession, data: Data, warehouse_dir: str
     totals of ``typed_observations``.
     """
     layers, warehouse = Layers(spark, data), Warehouse(spark, warehouse_dir)
-    warehouse.table("undated_observations").replace(layers.source("observations").where(has_unreadable_date()))
-    typed = warehouse.table("typed_observations").replace(layers.history.where(F.isnotnull("obs_date")))
+    undated = layers.source("observations").where(has_unreadable_date())
+    typed, _ = side_by_side(
+        spark,
+        lambda: warehouse.table("typed_observations").replace(layers.history.where(F.isnotnull("obs_date"))),
+        lambda: warehouse.table("undated_observations").replace(undated),
+    )
     return audits.yearly_summary(typed.read())
 
 
@@ -66,6 +71,9 @@ def quarantine_observations(
 ) -> DataFrame:
     """Store flagged readings apart from passed ones, and show which have a passed substitute."""
     staged, warehouse = Layers(spark, data, window).staged, Warehouse(spark, warehouse_dir)
-    passed = warehouse.table("passed_observations").replace(staged.where("passed_qa"))
-    flagged = warehouse.table("quarantined_observations").replace(staged.where(~F.col("passed_qa")))
+    passed, flagged = side_by_side(
+        spark,
+        lambda: warehouse.table("passed_observations").replace(staged.where("passed_qa")),
+        lambda: warehouse.table("quarantined_observations").replace(staged.where(~F.col("passed_qa"))),
+    )
     return audits.with_substitutes(flagged.read().drop("passed_qa"), passed.read())

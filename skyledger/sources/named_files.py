@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LINES_PER_BLOCK = 100_000
+_GZIP_LEVEL = 3
 _TIMEOUT_SECONDS = 120
 _PIECES = "file_path string, position bigint, record_count bigint, content binary"
 
@@ -113,12 +114,13 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = 0
         for end in sorted(set().union(*changes)):
             name = batch["file_path"][start].as_py()
-            text = "\n".join([*batch["line"][start:end].to_pylist(), ""]).encode()
+            lines = pa.ListArray.from_arrays([start, end], batch["line"].cast(pa.binary()))
+            text = pc.binary_join(lines, b"\n")[0].as_py() + b"\n"
             piece = {
                 "file_path": [name],
                 "position": [batch["line_no"][start].as_py()],
                 "record_count": [end - start],
-                "content": [gzip.compress(text, 6, mtime=0) if name.endswith(".gz") else text],
+                "content": [gzip.compress(text, _GZIP_LEVEL, mtime=0) if name.endswith(".gz") else text],
             }
             yield pa.record_batch(piece)
             start = end

@@ -28,10 +28,16 @@ from skyledger.window import DateWindow
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A division of rows by ``obs_date`` into folders called ``<name>=<number>``."""
+    """A division of rows by ``obs_date`` into folders called ``<name>=<number>``.
+
+    If ``gathered``, rows are shuffled to their partitions, so that a small partition is one file
+    and a large one is split over tasks. Otherwise each task writes a file for each partition that
+    it meets, which suits a coarse division of very many rows.
+    """
 
     name: str
     number: Callable
+    gathered: bool = True
 
     def column(self) -> Column:
         """The number of each row's partition."""
@@ -43,7 +49,7 @@ class Partitioning:
         return range(first, last + 1)
 
 
-BY_YEAR = Partitioning("obs_year", lambda year, month: year)
+BY_YEAR = Partitioning("obs_year", lambda year, month: year, gathered=False)
 BY_MONTH = Partitioning("obs_month", lambda year, month: year * 100 + month)
 
 
@@ -133,9 +139,10 @@ class StoredTable:
         write = f"data/{uuid4().hex}"
         writer = rows.write
         if self.partitioning:
-            # Rebalancing gathers a small partition in one file and splits a large one over tasks.
             name = self.partitioning.name
-            divided = rows.withColumn(name, self.partitioning.column()).hint("rebalance", name)
+            divided = rows.withColumn(name, self.partitioning.column())
+            if self.partitioning.gathered:
+                divided = divided.hint("rebalance", name)
             writer = divided.write.partitionBy(name)
         writer.save(f"{self._folder.uri}/{write}", self._format.name, **self._format.write_options)
         return self._folders_of(write)

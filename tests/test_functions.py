@@ -12,7 +12,7 @@ from skyledger.functions import prose
 from skyledger.functions.delimited import join_fields, split_fields
 from skyledger.functions.geo import distance_metres, to_point
 from skyledger.functions.json_text import parse_object_array
-from skyledger.functions.parsing import blank_to_null, parse_date, parse_double, parse_int, parse_iso_date
+from skyledger.functions.parsing import blank_to_null, may_be_dated, parse_date, parse_double, parse_int, parse_iso_date
 from skyledger.sources.tables import constant_table
 
 
@@ -44,6 +44,28 @@ def test_every_month_and_day_number_of_a_leap_year_and_a_common_one(spark):
     assert apply(spark, parse_date, expected) == expected
 
 
+@pytest.mark.parametrize(
+    "first, last",
+    [
+        (date(2022, 4, 1), date(2024, 3, 31)),
+        (date(2023, 10, 9), date(2023, 10, 9)),
+        (date(2022, 12, 31), date(2023, 1, 1)),
+        (date(999, 12, 30), date(1000, 1, 2)),
+    ],
+)
+def test_the_filter_on_raw_dates_loses_no_spelling_of_a_wanted_day(spark, first, last):
+    days = [first + timedelta(offset) for offset in range(-400, (last - first).days + 400)]
+    compact = {day.isoformat().replace("-", ""): day for day in days}
+    others = {
+        spelling: day
+        for text, day in compact.items()
+        for spelling in (f" {text}", f"{text}  ", f"{day}", f"{text[:4]}/{day.month}/{day.day}", f"{day} 23:59:59")
+    }
+    kept = apply(spark, lambda text: may_be_dated(text, first, last), compact | others)
+    assert all(kept[text] == (first <= day <= last) for text, day in compact.items())
+    assert all(kept[text] for text, day in others.items() if first <= day <= last)
+
+
 def test_key_dates_have_one_spelling(spark):
     expected = {"2022-04-01": date(2022, 4, 1)} | dict.fromkeys(["2022-4-1", "20220401", " 2022-04-01", "2022-02-30"])
     assert apply(spark, parse_iso_date, expected) == expected

@@ -1,6 +1,7 @@
 """The shape of the plans that decide how the jobs behave on a large cluster."""
 
 import re
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from skyledger.operators import revisions
 from skyledger.operators.joins import join_lookup, readings_of
 from skyledger.plans import maintenance, narration, quality, staging, verification
 from skyledger.plans.layers import Layers
-from skyledger.session import SQL_DEFAULTS, build_session
+from skyledger.session import SQL_DEFAULTS, build_session, side_by_side
 from tests.builders import rows_of
 from tests.comparison import plan_of
 
@@ -24,6 +25,11 @@ def test_staging_needs_no_shuffle(spark, messy):
     assert "Exchange" not in plan_of(staging.stage_observations(spark, messy))
 
 
+def test_the_window_reaches_the_scan_of_raw_readings(spark, messy):
+    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(staging.stage_observations(spark, messy)))
+    assert "GreaterThanOrEqual(observation_date,20220401)" in pushed
+
+
 def test_readings_are_reduced_to_days_before_their_only_shuffle(spark, messy, settings):
     settings(NO_BROADCAST)
     plan = plan_of(Layers(spark, messy).daily)
@@ -96,3 +102,21 @@ def test_session_defaults_fill_in_but_do_not_overrule(spark, settings):
     settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
     in_force = {name: build_session().conf.get(name) for name in SQL_DEFAULTS}
     assert in_force == SQL_DEFAULTS | {"spark.sql.session.timeZone": "Asia/Tokyo"}
+
+
+def test_actions_side_by_side_overlap_and_inherit_the_callers_properties(spark):
+    both_running = Barrier(2, timeout=30)
+
+    def owner() -> str:
+        both_running.wait()
+        return spark.sparkContext.getLocalProperty("owner")
+
+    spark.sparkContext.setLocalProperty("owner", "nightly")
+    assert side_by_side(spark, owner, owner) == ["nightly", "nightly"]
+
+
+def test_a_failed_action_is_raised_once_the_others_have_ended(spark):
+    counted = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(3).count()))
+    assert counted == [3]
