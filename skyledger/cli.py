@@ -32,7 +32,7 @@ from skyledger.sources.layouts import load_layouts
 from skyledger.sources.tables import SCHEMAS
 from skyledger.sources.text_model import CallPolicy, ChatEndpoint
 from skyledger.sources.warehouse import Warehouse
-from skyledger.streaming import answers, readings
+from skyledger.streaming import answers, deliveries, readings
 from skyledger.streaming.files import Pace
 from skyledger.window import DateWindow
 
@@ -42,7 +42,7 @@ Job = Callable[..., DataFrame]
 
 _JOB_MODULES = (
     *(landing, ingest, staging, publish, quality, coverage, plausibility, maintenance),
-    *(narration, live, calls, verification, readings, answers),
+    *(narration, live, calls, verification, deliveries, readings, answers),
 )
 # Job parameters that are one option of the same name.
 _PLAIN_OPTIONS = {
@@ -50,6 +50,7 @@ _PLAIN_OPTIONS = {
     "connections": {"type": int, "help": "downloads at once"},
     "landing_dir": {"help": "folder of landed source files"},
     "layouts": {"type": load_layouts, "metavar": "TOML", "help": "file layouts in place of the packaged ones"},
+    "max_fields": {"type": int, "help": "the most fields of a line that the CSV parser has room for"},
     "window": {"type": DateWindow.parse, "metavar": "FIRST..LAST", "help": "the days to publish"},
     "days": {"type": DateWindow.parse, "metavar": "FIRST..LAST", "help": "the days to rebuild"},
     "batch_size": {"type": int, "help": "records in one request"},

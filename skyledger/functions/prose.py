@@ -25,9 +25,7 @@ def mentions(text: Column, units: Iterable[str]) -> Column:
 
     The unit may be glued on or follow one space, in any ASCII case; it is returned in lower case.
     """
-    longest_first = sorted(set(units), key=lambda unit: (-len(unit), unit))
-    any_unit = "|".join(map(re.escape, longest_first)) if longest_first else "(?!)"
-    pattern = F.lit(rf"(?i)({_NUMBER}) ?({any_unit})(?![a-z])")
+    pattern = _mention_pattern(units)
     return F.zip_with(
         F.regexp_extract_all(text, pattern, 1),
         F.regexp_extract_all(text, pattern, 2),
@@ -38,6 +36,21 @@ def mentions(text: Column, units: Iterable[str]) -> Column:
     )
 
 
+def wordings(text: Column, units: Iterable[str], words: int = 3) -> Column:
+    """The last few words, in lower case, before each of the :func:`mentions` and before the text's end."""
+
+    def last_words(stretch: Column) -> Column:
+        return F.lower(F.substring_index(F.trim(F.regexp_replace(stretch, r"\P{L}+", " ")), " ", -words))
+
+    return F.transform(F.split(text, _mention_pattern(units)), last_words)
+
+
+def _mention_pattern(units: Iterable[str]) -> Column:
+    longest_first = sorted(set(units), key=lambda unit: (-len(unit), unit))
+    any_unit = "|".join(map(re.escape, longest_first)) if longest_first else "(?!)"
+    return F.lit(rf"(?i)({_NUMBER}) ?({any_unit})(?![a-z])")
+
+
 def says(text: Column, word: str) -> Column:
     """Whether the letters of ``word`` occur anywhere in the text, in any ASCII case."""
     return text.rlike(f"(?i){re.escape(word)}")

@@ -11,6 +11,7 @@ from skyledger.functions import prose
 from skyledger.functions.columns import any_of, filled, labels_that_apply
 from skyledger.keys import READING, STATION_DAY
 from skyledger.operators.elements import Element
+from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordering import top_per_group
 from skyledger.operators.prompts import key_text
 from skyledger.operators.writing import is_expected
@@ -84,6 +85,44 @@ def rule_violations(
     return narrated.select(*STATION_DAY, F.explode(violations).alias("violation"))
 
 
+def matched_mentions(
+    narratives: DataFrame, days: DataFrame, elements: Sequence[Element], tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Each number that is a value of its day, with the ``wording`` before it and the elements it ``fits``."""
+    columns = [element for element in elements if element.column in days.columns]
+    narrated = _with_mentions(narratives.join(days, STATION_DAY), elements)
+    worded = narrated.withColumn("wording", prose.wordings(F.col("narrative"), (each.unit for each in elements)))
+    spread = worded.select(*days.columns, F.posexplode(F.arrays_zip("found", "wording")).alias("index", "mention"))
+    fits = labels_that_apply({each.name: _states(F.col("mention.found"), each, tolerance) for each in columns})
+    mentions = spread.select(
+        *STATION_DAY, (F.col("index") + 1).alias("mention_no"), "mention.wording", "mention.found.*", fits.alias("fits")
+    )
+    return mentions.where(F.size("fits") > 0)
+
+
+def wording_meanings(mentions: DataFrame, min_uses: int = 20, min_share: float = 0.9) -> DataFrame:
+    """The element that each wording and unit is ``said_of``, learned from :func:`matched_mentions`.
+
+    Only numbers that fit a single element are evidence. A wording has a meaning if it has
+    ``min_uses`` of those, and ``min_share`` of them fit the same element.
+    """
+    evidence = mentions.where(F.size("fits") == 1).groupBy("wording", "unit", F.col("fits")[0].alias("element")).count()
+    usual = F.max(F.struct("count", "element"))
+    wordings = evidence.groupBy("wording", "unit").agg(
+        usual["element"].alias("said_of"),
+        F.sum("count").alias("wording_uses"),
+        (usual["count"] / F.sum("count")).alias("confidence"),
+    )
+    return wordings.where((F.col("wording_uses") >= min_uses) & (F.col("confidence") >= min_share))
+
+
+def misattributed(mentions: DataFrame, meanings: DataFrame) -> DataFrame:
+    """The mentions whose wording means one element while their number fits only others."""
+    understood = join_lookup(mentions, meanings, ["wording", "unit"], "inner")
+    wrong = understood.where(~F.array_contains("fits", F.col("said_of")))
+    return wrong.select(*mentions.columns, "said_of", "wording_uses", "confidence")
+
+
 def stale_values(narratives: DataFrame, converted: DataFrame) -> DataFrame:
     """The values that rose or appeared after their day's narrative was written.
 

@@ -42,6 +42,17 @@ def narrative_rule_audit(spark: SparkSession, data: Data, window: DateWindow = D
     return fact_checks.rule_violations(layers.narratives, days, layers.elements)
 
 
+def misattributed_numbers(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Find numbers that are right for the day but said of the wrong metric, such as a low given as the high.
+
+    What a wording like 'topped out at' means is learned from all narratives, most of which are
+    right. So this needs neither a list of phrases nor a second text model.
+    """
+    layers = Layers(spark, data, window)
+    mentions = materialize(fact_checks.matched_mentions(layers.narratives, layers.day_values, layers.elements))
+    return fact_checks.misattributed(mentions, fact_checks.wording_meanings(mentions))
+
+
 def stale_narratives(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find narratives whose day's values changed through readings that landed after the writing."""
     return _stale(Layers(spark, data, window))

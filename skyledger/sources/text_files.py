@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.functions.delimited import split_fields
 from skyledger.functions.parsing import blank_to_null
@@ -47,29 +48,48 @@ def read_csv_records(spark: SparkSession, folder: str, layout: CsvLayout, max_fi
     ``file_path`` is relative to it. Reading a line of more than ``max_fields`` fields is an error.
     """
     root, search = _files_of(spark, folder, layout)
-    fields = ", ".join(f"`{name}` string" for name in layout.fields)
     if not root.exists("."):
-        return constant_table(spark, [], f"file_path string, {fields}, ragged boolean")
-    reader = spark.read.options(
+        return constant_table(spark, [], f"file_path string, {_text_columns(layout)}, ragged boolean")
+    return _parse_records(spark.read.options(**search), root, layout, max_fields)
+
+
+def watch_csv_records(
+    spark: SparkSession, folder: str, layout: CsvLayout, max_fields: int = USUAL_FIELDS, **options: str
+) -> DataFrame:
+    """As :func:`read_csv_records`, as a stream, with each file's time of change as ``landed_at``."""
+    root, search = _files_of(spark, folder, layout)
+    changed = F.unix_micros("_metadata.file_modification_time")
+    landed_at = F.timestamp_add("microsecond", changed, F.lit("1970-01-01").cast("timestamp_ntz"))
+    reader = spark.readStream.options(**search, **options)
+    return _parse_records(reader, root, layout, max_fields, landed_at.alias("landed_at"))
+
+
+def _parse_records(
+    reader: DataFrameReader | DataStreamReader, root: Folder, layout: CsvLayout, max_fields: int, *carried: Column
+) -> DataFrame:
+    rows = reader.options(
         **CSV_QUOTING,
-        **search,
         columnNameOfCorruptRecord="ragged",
         multiLine=True,
         lineSep=layout.line_end,
         maxColumns=max_fields,
         inputBufferSize=_BUFFER_CHARACTERS,
-    )
-    rows = reader.csv(root.uri, f"{fields}, ragged string")
+    ).csv(root.uri, f"{_text_columns(layout)}, ragged string")
     # Spark reports a URI, in which '+' stands for itself and not for a space.
     uri = F.col("_metadata.file_path")
     path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
     return rows.select(
         F.substr(path, F.lit(len(root.uri) + 2)).alias("file_path"),
         *layout.fields,
+        *carried,
         F.isnotnull("ragged").alias("ragged"),
     )
 
 
+def _text_columns(layout: CsvLayout) -> str:
+    return ", ".join(f"`{name}` string" for name in layout.fields)
+
+
 def most_fields(spark: SparkSession, folder: str, layout: CsvLayout) -> int:
     """A number of fields that no line of the layout's files exceeds."""
     root, search = _files_of(spark, folder, layout)

@@ -23,12 +23,16 @@ class Pace:
     max_files: int | None = None
     interval: str | None = None
 
+    def source_options(self) -> dict[str, str]:
+        """The options that make a file source keep this pace, and miss no file."""
+        limit = {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
+        # By default Spark ignores a file dated a week before the newest one, as a restored copy may be.
+        return {"maxFileAge": "36500d", **limit}
+
 
 def watch_table(spark: SparkSession, data: Data, name: str, pace: Pace) -> DataFrame:
     """The rows of the table's Parquet files as they arrive. Unfinished ``.tmp`` files are ignored."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "*.parquet")
-    if pace.max_files:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(pathGlobFilter="*.parquet", **pace.source_options())
     # Given as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(table_path(Inputs.of(data).data_dir, f"{{{name}}}"))
 
