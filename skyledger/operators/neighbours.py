@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import filled
-from skyledger.functions.geo import AXES, to_point
+from skyledger.functions.geo import AXES, distance_metres, to_point
 from skyledger.keys import STATION_DAY
 from skyledger.operators import proximity
 from skyledger.operators.components import connected_components
@@ -67,29 +67,25 @@ def replacement_stations(
     return others.where(F.col("candidate_rank") <= count)
 
 
-def colocated_groups(places: DataFrame, radius_m: int = 2000) -> DataFrame:
+def colocated_groups(places: DataFrame, radius_m: int = 2000, crowd: int = 32) -> DataFrame:
     """Group the stations that a chain of hops of at most ``radius_m`` joins.
 
     Space is cut into patches so small that all stations of one are linked without being
-    compared. What remains is whether any one hop leads from a patch to each patch around it.
+    compared. Patches of more than ``crowd`` stations that plainly touch share a label. What
+    remains is whether any one hop leads from a patch to each patch of another label around it.
     """
-    side_m = 0.99 * radius_m / sqrt(3)
-    patch = F.struct(*proximity.cube_at(F.col("point"), side_m))
+    patch = F.struct(*proximity.cube_at(F.col("point"), _patch_side(radius_m)))
     stations = materialize(places.withColumn("patch", patch))
-    labels = stations.groupBy("patch").agg(F.min("station_id").alias("label"))
+    labels = _patch_labels(stations, radius_m, crowd)
     stations = materialize(join_lookup(stations, labels, ["patch"]))
 
     sites = stations.select("patch", "label", "point").distinct()
-    # A pair of patches needs looking at from one side only.
-    around = proximity.with_cubes_in_reach(sites, "point", radius_m, side_m).where(F.struct(*AXES) > F.col("patch"))
-    seekers = join_lookup(
-        around.select(F.struct("label", "point").alias("seeker"), "point", F.struct(*AXES).alias("patch")),
-        labels.withColumnRenamed("label", "group"),
-        ["patch"],
-        "inner",
-    )
+    facing = join_lookup(_facing(sites, radius_m), labels.withColumnRenamed("label", "group"), ["patch"], "inner")
+    apart = facing.where(F.col("label") != F.col("group"))
+    seekers = materialize(apart.select(F.struct("label", "point").alias("seeker"), "point", "group").distinct())
     points = sites.select(F.col("label").alias("group"), F.col("label").alias("found"), "point")
-    hops = proximity.nearest(seekers, points, 1, radius_m).select("seeker.label", "found")
+    sought = join_lookup(points, seekers.select("group").distinct(), ["group"], "left_semi")
+    hops = proximity.nearest(seekers, sought, 1, radius_m).select("seeker.label", "found")
 
     roots = connected_components(hops).withColumnRenamed("node", "label")
     grouped = stations.join(roots, "label", "left").select("station_id", F.coalesce("root", "label").alias("group_id"))
@@ -97,6 +93,35 @@ def colocated_groups(places: DataFrame, radius_m: int = 2000) -> DataFrame:
     return join_lookup(grouped, sizes, ["group_id"]).select("station_id", "group_id", "group_size")
 
 
+def _patch_side(radius_m: int) -> float:
+    """The side of a cube whose diagonal is just within the radius."""
+    return 0.99 * radius_m / sqrt(3)
+
+
+def _facing(sites: DataFrame, radius_m: int) -> DataFrame:
+    """Each (label, point) with every other ``patch`` in reach. Two patches are paired from one side only."""
+    around = proximity.with_cubes_in_reach(sites, "point", radius_m, _patch_side(radius_m))
+    return around.where(F.struct(*AXES) > F.col("patch")).select("label", "point", F.struct(*AXES).alias("patch"))
+
+
+def _patch_labels(stations: DataFrame, radius_m: int, crowd: int) -> DataFrame:
+    """Each ``patch`` with a ``label``: the smallest id among stations known to be in its group.
+
+    Crowded patches are linked through their six outermost stations, which spares the inside of
+    a crowd any search. Links that this overlooks are found by the search afterwards.
+    """
+    outermost = [pick("point", F.col("point")[axis]) for axis in AXES for pick in (F.min_by, F.max_by)]
+    outposts = F.when(F.count("*") > crowd, F.array(*outermost))
+    patches = materialize(stations.groupBy("patch").agg(F.min("station_id").alias("label"), outposts.alias("outposts")))
+    sites = patches.select("patch", "label", F.explode("outposts").alias("point"))
+    if sites.isEmpty():
+        return patches.select("patch", "label")
+    pairs = _facing(sites, radius_m).join(sites.toDF("patch", "other_label", "other_point"), "patch")
+    hops = pairs.where(distance_metres(F.col("point"), F.col("other_point")) <= radius_m)
+    roots = connected_components(hops.select("label", "other_label")).withColumnRenamed("node", "label")
+    return patches.join(roots, "label", "left").select("patch", F.coalesce("root", "label").alias("label"))
+
+
 def neighbour_outliers(
     days: DataFrame,
     places: DataFrame,

@@ -77,7 +77,8 @@ def test_surroundings_hold_each_point_in_range_once_in_far_fewer_rows(places, di
     assert reach.count() < sum(map(len, found.values())) / 10
 
 
-def test_colocated_groups(places, distances):
+@pytest.mark.parametrize("options", [{}, {"crowd": 1}], ids=["default", "nearly all crowded"])
+def test_colocated_groups(places, distances, options):
     expected, open_names = [], set(distances)
     while open_names:
         group = [open_names.pop()]
@@ -86,7 +87,7 @@ def test_colocated_groups(places, distances):
             open_names -= linked
             group += linked
         expected += [(name, min(group), len(group)) for name in group]
-    assert rows_of(neighbours.colocated_groups(places)) == sorted(expected)
+    assert rows_of(neighbours.colocated_groups(places, **options)) == sorted(expected)
 
 
 def test_neighbour_outliers(spark, places, distances):
