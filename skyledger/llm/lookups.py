@@ -1,0 +1,38 @@
+"""Joining many rows to a table that is usually small, but need not be."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.functions.columns import total
+from skyledger.sources.workspace import materialize
+
+BROADCAST_SETTING = "spark.skyledger.llm.broadcastBytes"
+BROADCAST_BYTES = 64 << 20
+# What an entry of a broadcast hash table takes besides its values.
+_BYTES_PER_ENTRY = 48
+
+
+class Lookup:
+    """A table that is computed once, into the shared folder, and measured.
+
+    It is broadcast if it fits ``spark.skyledger.llm.broadcastBytes``. Otherwise both sides are shuffled,
+    and adaptive execution splits the partitions of hot keys. The joined rows are the same either way.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.rows = materialize(table)
+        entry_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ENTRY
+        self.count, size = self.rows.agg(F.count("*"), total(entry_bytes)).first()
+        self._small = size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+    def join(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """The rows, joined to this table on a column that both have."""
+        return rows.join(F.broadcast(self.rows) if self._small else self.rows.hint("merge"), key, how)
+
+
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in the one column of ``ids``. Unless those are very many, no row is shuffled."""
+    (key,) = ids.columns
+    return Lookup(ids).join(rows, key, "left_anti").select(rows["*"])
