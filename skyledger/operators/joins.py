@@ -8,17 +8,38 @@ every piece with the matching part of the other side.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import all_of, total
+from skyledger.sources.workspace import materialize
 
-BROADCAST_BYTES = 256 << 20
+BROADCAST_SETTING = "spark.skyledger.broadcastBytes"
+BROADCAST_BYTES = 128 << 20
 # What an entry of a broadcast hash table takes besides its text.
 _BYTES_PER_ENTRY = 96
+_PUSHED_STATIONS = 200
+
+
+class Lookup:
+    """A table that is usually small but need not be: computed once, into the shared folder, and measured.
+
+    It is broadcast if it fits ``spark.skyledger.broadcastBytes``. Otherwise both sides are shuffled,
+    and adaptive execution splits the partitions of hot keys. The joined rows are the same either way.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.rows = materialize(table)
+        entry_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ENTRY
+        self.count, size = self.rows.agg(F.count("*"), total(entry_bytes)).first()
+        self.hinted = F.broadcast(self.rows) if size <= _broadcast_limit(table) else self.rows.hint("merge")
+
+    def join(self, rows: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """The rows, joined to this table on a column that both have."""
+        return rows.join(self.hinted, key, how)
 
 
 def only_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -30,14 +51,14 @@ def only_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.join(station_ids(stations), "station_id", "left_semi")
 
 
-def readings_of(readings: DataFrame, stations: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def readings_of(readings: DataFrame, stations: DataFrame, broadcast_bytes: int | None = None) -> DataFrame:
     """As :func:`only_stations` for rows that are not aggregated, of which one station may have most.
 
     Shuffling all readings is dear enough to measure the ids first, and to broadcast far more of
     them than Spark would by itself.
     """
     ids = station_ids(stations)
-    if ids.agg(total(F.octet_length("station_id") + _BYTES_PER_ENTRY)).first()[0] <= broadcast_bytes:
+    if ids.agg(_key_bytes(ids.columns)).first()[0] <= (broadcast_bytes or _broadcast_limit(ids)):
         return readings.join(F.broadcast(ids), "station_id", "left_semi")
     return join_lookup(readings, ids, ["station_id"], "left_semi")
 
@@ -63,10 +84,40 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose ``keys`` no row of ``others`` has, with null equal to null."""
-    same = all_of(F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in keys)
-    return rows.alias("rows").join(others.alias("others"), same, "left_anti")
+    return _filter_by_keys(rows, others, keys, "left_anti")
+
+
+def narrowing_to(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that needs no shuffle and keeps at least those stored rows whose ``keys`` the batch has.
+
+    The ids of a few stations reach the scan, which skips the rest of files that are sorted by station.
+    Keys that are measured to be small enough are broadcast as well.
+    """
+    wanted = batch.select(*keys)
+    small = wanted.agg(_key_bytes(keys)).first()[0] <= _broadcast_limit(batch)
+    ids = [row[0] for row in station_ids(batch).take(_PUSHED_STATIONS + 1)] if "station_id" in keys else [None]
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        if len(ids) <= _PUSHED_STATIONS and None not in ids:
+            stored = stored.where(F.col("station_id").isin(ids))
+        return _filter_by_keys(stored, F.broadcast(wanted), keys, "left_semi") if small else stored
+
+    return narrow
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more DataFrames with the same column names."""
     return reduce(lambda one, other: one.unionByName(other), parts)
+
+
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same = all_of(F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in keys)
+    return rows.alias("rows").join(others.alias("others"), same, how)
+
+
+def _key_bytes(keys: Sequence[str]) -> Column:
+    return total(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

@@ -1,4 +1,8 @@
-"""Changes to stored tables by key. All are safe to repeat, and touch only the partitions needed."""
+"""Changes to stored tables by key. They are safe to stop and to repeat.
+
+The stored side is narrowed to a batch's months, stations and keys before anything is shuffled, and
+only rows that are new or different are written.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import with_computed_once
 from skyledger.keys import STATION_DAY
 from skyledger.operators.daily import metric_columns
-from skyledger.operators.joins import absent_from
+from skyledger.operators.joins import absent_from, narrowing_to
+from skyledger.session import side_by_side
 from skyledger.sources.warehouse import StoredTable
 from skyledger.sources.workspace import materialize
 from skyledger.window import DateWindow
@@ -22,38 +28,40 @@ def append_absent(table: StoredTable, rows: DataFrame, keys: Sequence[str], batc
     """Add those rows, which must be distinct in ``keys``, whose key isn't stored. None changes."""
     if not table.exists():
         return table.append(rows, batch)
-    rows, touched = locate(table, rows) if table.partitioning else (rows, None)
-    return table.append(absent_from(rows, table.read(touched), keys), batch)
+    rows, stored = with_stored(table, rows, keys)
+    return table.append(absent_from(rows, stored, keys), batch)
 
 
-def upsert(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> StoredTable:
-    """Add the rows, which must be distinct in ``keys``, in place of stored ones with their key."""
+def merge_days(table: StoredTable, days: DataFrame, **notes: object) -> StoredTable:
+    """Merge the daily rows of some readings into those of the readings before them."""
     if not table.exists():
-        return table.replace(rows)
-    rows, touched = locate(table, rows)
-    return table.replace(absent_from(table.read(touched), rows, keys).unionByName(rows), touched)
+        return table.replace(days, **notes)
+    return table.amend(changed_days(table, days).drop("before"), STATION_DAY, **notes)
 
 
-def merge_days(table: StoredTable, days: DataFrame, batch: int = -1) -> StoredTable:
-    """Merge the daily rows of some readings into those of the readings before them.
+def changed_days(table: StoredTable, days: DataFrame) -> DataFrame:
+    """The rows that a merge would add or alter, each with the stored row as ``before``, or null.
 
     Values and trace marks are maxima, so the larger of stored and new is what all readings
     together would give.
     """
-    if not table.exists():
-        return table.replace(days, batch=batch)
-    days, touched = locate(table, days)
-    stored = table.read(touched)
-    days = shaped_like(stored, days)
-    combine = {name: F.greatest for name in metric_columns(days)} | {"first_load": F.least}
-    columns = (
-        name
-        if name in STATION_DAY
-        else combine.get(name, F.coalesce)(F.col(f"new.{name}"), F.col(f"old.{name}")).alias(name)
-        for name in days.columns
-    )
-    merged = stored.alias("old").join(days.alias("new"), STATION_DAY, "full").select(*columns)
-    return table.replace(merged, touched, batch)
+    days, stored = with_stored(table, days, STATION_DAY)
+    combine = {name: F.greatest for name in metric_columns(stored)} | {"first_load": F.least}
+    merged = (combine.get(name, F.coalesce)(F.col(name), F.col("before")[name]).alias(name) for name in stored.columns)
+    earlier = stored.select(*STATION_DAY, F.struct(*stored.columns).alias("before"))
+    compared = shaped_like(stored, days).join(earlier, STATION_DAY, "left").select(*merged, "before")
+    # From a plain filter on so many computed columns, Catalyst would infer exponentially many constraints.
+    marked = with_computed_once(compared, "same", F.struct(*stored.columns).eqNullSafe(F.col("before")))
+    return marked.where(~F.col("same")).drop("same")
+
+
+def add_counts(table: StoredTable, counts: DataFrame, keys: Sequence[str], **notes: object) -> StoredTable:
+    """Add to the stored counts. This alone is not safe to repeat, so the ``notes`` should say that it was done."""
+    counts, stored = with_stored(table, counts, keys)
+    both = counts.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    totals = both.groupBy(*keys).agg(*sums, F.bool_or("is_new").alias("is_new"))
+    return table.amend(totals.where("is_new").select(*stored.columns), keys, **notes)
 
 
 def replace_days(table: StoredTable, rows: DataFrame, days: DateWindow) -> StoredTable:
@@ -76,7 +84,8 @@ def shaped_like(stored: DataFrame, days: DataFrame) -> DataFrame:
     return days.withColumns(unknown).select(*stored.columns)
 
 
-def locate(table: StoredTable, rows: DataFrame) -> tuple[DataFrame, set[int] | None]:
-    """The partitions that the rows fall in, and the rows in a form that is cheap to read again."""
+def with_stored(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows in a form that is cheap to read again, and a part of the table that has all their keys."""
     rows = materialize(rows)
-    return rows, table.partitions_of(rows)
+    touched, narrow = side_by_side(table.spark, lambda: table.partitions_of(rows), lambda: narrowing_to(rows, keys))
+    return rows, table.read(touched, narrow)

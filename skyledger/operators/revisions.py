@@ -30,22 +30,16 @@ def unmerged(readings: DataFrame) -> DataFrame:
 
 
 def apply_updates(stored: DataFrame, updates: DataFrame, merge_no: int) -> DataFrame:
-    """The stored readings with ``updates``, one per key, added or put in their place.
+    """The ``updates``, one per key, as rows to add to the stored readings or put in their place.
 
     Each row records the last merge that reached it and the ``outcome`` of that, so telling what
     a merge did takes no second comparison of the tables.
     """
-    kept = [*CONTENT, "outcome", "merge_no"]
-    old, new = F.col("old"), F.col("new")
-    same = all_of(old[name].eqNullSafe(new[name]) for name in ("value", "mflag", "qflag"))
+    old = F.col("old")
+    same = all_of(old[name].eqNullSafe(F.col(name)) for name in ("value", "mflag", "qflag"))
     outcome = F.when(old.isNull(), "inserted").when(same, "confirmed").otherwise("updated")
-    merged = F.coalesce(new.withField("outcome", outcome).withField("merge_no", F.lit(merge_no)), old)
-    return (
-        stored.select(*READING, F.struct(*kept).alias("old"))
-        .join(updates.select(*READING, F.struct(*CONTENT).alias("new")), READING, "full")
-        .select(*READING, merged.alias("merged"))
-        .select(*READING, "merged.*")
-    )
+    compared = updates.join(stored.select(*READING, F.struct(*CONTENT).alias("old")), READING, "left")
+    return compared.select(*READING, *CONTENT, outcome.alias("outcome"), F.lit(merge_no).alias("merge_no"))
 
 
 def outcomes_of(stored: DataFrame, merge_no: int) -> DataFrame:

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.calendar import month_of
+from skyledger.keys import READING
 from skyledger.operators import merging, revisions
 from skyledger.operators.daily import convert_units
 from skyledger.operators.elements import is_listed
-from skyledger.operators.joins import only_stations, other_stations
+from skyledger.operators.joins import only_stations, other_stations, union_all
 from skyledger.operators.staging import stage_observations
 from skyledger.plans.ingest import refuse_ragged_files
 from skyledger.plans.layers import Layers
+from skyledger.session import side_by_side
 from skyledger.sources.inputs import Data
 from skyledger.sources.layouts import load_layouts
 from skyledger.sources.tables import constant_table
@@ -29,25 +33,26 @@ log = logging.getLogger(__name__)
 def merge_loads(
     spark: SparkSession,
     data: Data,
-    loads: Sequence[DataFrame],
+    loads: Mapping[str, DataFrame],
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
-    first_number: int = 1,
 ) -> DataFrame:
     """Merge loads of raw readings into ``daily_weather`` in turn, late readings included.
 
-    The loads are numbered from ``first_number``. In a table begun here, each day records the
-    ``first_load`` and the ``last_load`` that brought a reading for it. A merge records its number
-    in the same step as its rows, so a stopped run goes on with the unfinished load.
+    A load is known by its name, such as its path, which is recorded in the same step as its rows.
+    So a stopped run goes on with the unfinished load, and a later call may bring old loads, new
+    ones or both. In a table begun here, each day has the numbers of the ``first_load`` and the
+    ``last_load`` that brought a reading for it, counted from 1 over all calls.
     """
     layers, table = Layers(spark, data, window), Warehouse(spark, warehouse_dir).table("daily_weather")
-    for number, readings in enumerate(loads, start=first_number):
-        if number <= table.last_batch():
-            log.warning("load %d is merged already; a new load needs a higher number", number)
+    for name, readings in loads.items():
+        merged = table.notes().get("loads", [])
+        if name in merged:
+            log.info("load %s is merged already", name)
             continue
-        days = layers.daily_of(stage_observations(readings, window))
-        stamped = days.withColumns({"first_load": F.lit(number), "last_load": F.lit(number)})
-        merging.merge_days(table, stamped, batch=number)
+        numbers = dict.fromkeys(merging.LOAD_COLUMNS, F.lit(len(merged) + 1))
+        days = layers.daily_of(stage_observations(readings, window)).withColumns(numbers)
+        merging.merge_days(table, days, loads=[*merged, name])
     return table.read()
 
 
@@ -111,9 +116,9 @@ def merge_observation_updates(
     lines = Layers(spark, data).source("observation_lines")
     delivered = refuse_ragged_files(cut_csv_records(lines, load_layouts()["observations"]), warehouse, "updates")
     newest = revisions.latest_readings(stage_observations(delivered, window, "file_path"), "file_path")
-    updates, touched = merging.locate(table, newest.drop("file_path"))
+    updates, stored = merging.with_stored(table, newest.drop("file_path"), READING)
     merge_no = table.last_batch() + 1
-    table.replace(revisions.apply_updates(table.read(touched), updates, merge_no), touched, merge_no)
+    table.amend(revisions.apply_updates(stored, updates, merge_no), READING, merge_no)
     return revisions.outcomes_of(table.read(), merge_no)
 
 
@@ -141,10 +146,40 @@ def settling_times(spark: SparkSession, data: Data, window: DateWindow = DEFAULT
 
 
 def compact_table(spark: SparkSession, warehouse_dir: str, table_name: str) -> DataFrame:
-    """Rewrite a table that many appends have split up, and list the folders that it no longer needs.
+    """Compact any stored table, and list the folders that it no longer needs.
 
     Nothing is deleted here. The listed folders may be removed once no running job reads them.
     """
-    table = Warehouse(spark, warehouse_dir).table(table_name)
-    table.replace(table.read() if table.partitioning else table.read().hint("rebalance"))
+    table = Warehouse(spark, warehouse_dir).table(table_name).compact()
     return constant_table(spark, [(folder,) for folder in table.unused_folders()], "unused_folder string")
+
+
+def compact_stored_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Compact ``daily_weather`` and ``narratives``, free the space of superseded rows, and report by month.
+
+    ``held_before`` and ``held_after`` count a month's rows in all files, superseded ones included.
+    Only folders that this process wrote are removed, so end a run of merges with this call.
+    Those of other runs are logged, and ``compact_table`` lists them.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    month = month_of("obs_date").alias("observation_month")
+
+    def compact(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        held, files_before = table.held()
+        before = materialize(held.groupBy(month).agg(F.count("*").alias("held_before")))
+        if left := table.compact().remove_superseded():
+            log.warning("%s has %d unused folders of other runs, which compact_table lists", name, len(left))
+        held, files_after = table.held()
+        after = held.groupBy(month).agg(F.count("*").alias("held_after"))
+        sizes = F.count("*").alias("row_count"), F.count_distinct("station_id").alias("stations")
+        months = table.read().groupBy(month).agg(*sizes).join(
+            before, "observation_month"
+        ).join(after, "observation_month")
+        files = {"files_before": F.lit(files_before).cast("long"), "files_after": F.lit(files_after).cast("long")}
+        return months.select(F.lit(name).alias("table_name"), "*").withColumns(files)
+
+    stored = [name for name in ("daily_weather", "narratives") if warehouse.table(name).exists()]
+    if not stored:
+        raise FileNotFoundError(f"{warehouse.path} has neither daily_weather nor narratives")
+    return union_all(side_by_side(spark, *(partial(compact, name) for name in stored)))

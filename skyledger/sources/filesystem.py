@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process named for its own writes. Nothing outside them is ever removed.
+_MADE_HERE: set[str] = set()
+
 
 class Folder:
     """A folder, reached with the session's Hadoop settings. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
+        self._path_type = self._hadoop.Path
         root = self._path_type(str(path))
         self._files = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(root).toString()
@@ -27,6 +33,10 @@ class Folder:
         entries = self._files.listStatus(self._path(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def part_sizes(self, subfolder: str) -> list[int]:
+        """The bytes of each data file that Spark wrote directly in a subfolder."""
+        return [entry.getLen() for entry in self._files.listStatus(self._path(subfolder), self._parts_only)]
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))
@@ -46,5 +56,27 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(f"{self.uri}/{name} was created by another writer")
 
+    def publish(self, draft: str, name: str) -> None:
+        """Make a finished draft the content of the named file, which may have had other content."""
+        renaming = self._hadoop.Options.Rename
+        options = self._gateway.new_array(renaming, 1)
+        options[0] = renaming.OVERWRITE
+        self._hadoop.FileUtil.rename(self._files, self._path(draft), self._path(name), options)
+
+    def new_subfolder(self, prefix: str) -> str:
+        """An unused name to write to, which :meth:`remove_own` accepts for as long as this process runs."""
+        name = f"{prefix}{uuid4().hex}"
+        _MADE_HERE.add(f"{self.uri}/{name}")
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a :meth:`new_subfolder` of this process, or a folder in one. Anything else stays, giving False."""
+        uri = f"{self.uri}/{name}"
+        return not _MADE_HERE.isdisjoint((uri, uri.rpartition("/")[0])) and self._files.delete(self._path(name), True)
+
+    @cached_property
+    def _parts_only(self):
+        return self._hadoop.GlobFilter("part-*")
+
     def _path(self, name: str):
         return self._path_type(f"{self.uri}/{name}")

@@ -6,15 +6,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 HAND_KEPT_LISTS = ("target_stations", "element_config")
+RAW_TABLES = ("raw_observations", "raw_stations", "raw_inventory", "raw_countries")
 # Stored tables that can stand in for an input, or for a layer that is otherwise computed anew.
 REUSABLE_TABLES = (
-    "raw_observations",
-    "raw_stations",
-    "raw_inventory",
-    "raw_countries",
+    *RAW_TABLES,
+    "delivered_observations",
     "typed_observations",
     "daily_weather",
-    "target_stations",
+    *HAND_KEPT_LISTS,
     "narratives",
     "narrative_calls",
 )

@@ -30,6 +30,7 @@ SCHEMAS = {
         "station_id string, obs_date date, narrative string, model_name string,"
         " generated_at timestamp_ntz"
     ),
+    "narrative_drafts": "station_id string, obs_date date, narrative string",
     "narrative_calls": (
         "call_id bigint, run_id bigint, model_name string, called_at timestamp_ntz,"
         " sent_keys array<struct<station_id: string, obs_date: string>>, error_text string,"

@@ -4,27 +4,43 @@ Overwriting a Parquet folder destroys the old rows before the new ones are safe,
 what it replaces. So every write here goes to a new folder, and then one small file records which
 folders now make up the table. A job that stops before that step has changed nothing.
 
-Nothing is ever deleted, and each table is assumed to have one writer at a time.
+Rows that change by key are written as *amendments*, which readers lay over the rest. A partition is
+rewritten only once its amendments are a good share of it, so upkeep costs about as much as the change.
+
+A process removes only folders that it wrote itself. Each table is assumed to have one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_left
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.functions.columns import lookup
+from skyledger.operators.joins import absent_from, union_all
+from skyledger.operators.ordering import first_per_group
 from skyledger.sources.filesystem import Folder
-from skyledger.sources.formats import LOSSLESS_CSV, PARQUET, FileFormat
 from skyledger.sources.tables import constant_table
 from skyledger.sources.workspace import fresh_folder
 from skyledger.window import DateWindow
 
+# A partition is rewritten when its amendments exceed this share of its bytes, or this number.
+AMENDED_SHARE = 0.25
+MOST_AMENDMENTS = 48
+# Compaction aims at files of the first size, and leaves alone folders whose files average the second.
+FILE_BYTES = 256 << 20
+SMALL_FILE_BYTES = 32 << 20
+_AMENDED_IN = "_amended_in_version"
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -54,18 +70,18 @@ BY_MONTH = Partitioning("obs_month", lambda year, month: year * 100 + month)
 
 
 class StoredTable:
-    """A table whose every change takes effect wholly or not at all."""
+    """A table whose every change takes effect wholly or not at all.
+
+    A write may carry the number of a ``batch`` and a few ``notes``. They are recorded in the same step
+    as its rows, which is how a job knows after a stop what it has done.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partitioning: Partitioning | None = None,
-        file_format: FileFormat = PARQUET,
+        self, spark: SparkSession, path: str, partitioning: Partitioning | None = None, by_station: bool = False
     ) -> None:
         self.spark = spark
         self.partitioning = partitioning
-        self._format = file_format
+        self._by_station = by_station
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
@@ -76,16 +92,18 @@ class StoredTable:
         """The number of the latest load or micro-batch that a write named, else -1."""
         return self._current()["batch"]
 
+    def notes(self) -> dict:
+        """The latest value of each note that a write carried."""
+        return self._current()["notes"]
+
     def folders(self) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
-        return [f"{self._folder.uri}/{name}" for name in self._current()["folders"]]
+        """The folders that the table needs. After :meth:`compact` they hold exactly its rows, for any reader."""
+        current = self._current()
+        return [f"{self._folder.uri}/{name}" for name in current["folders"] + current["amendments"]]
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which may go while no job is running."""
-        used = set(self._current()["folders"])
-        writes = (f"data/{name}" for name in self._folder.names("data"))
-        written = (name for write in writes for name in self._folders_of(write) or [write])
-        return [f"{self._folder.uri}/{name}" for name in written if name not in used]
+        return [f"{self._folder.uri}/{name}" for name in self._unused()]
 
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
         """The partitions, at most one per calendar month, that rows fall in; None if undivided."""
@@ -93,65 +111,154 @@ class StoredTable:
             return None
         return {row[0] for row in rows.select(self.partitioning.column()).distinct().collect()}
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows as of now, optionally of some partitions only. Later writes don't alter them."""
+    def read(self, partitions: Collection[int] | None = None, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The rows as of now, optionally of some partitions only, and after a filter on their keys."""
         current = self._current()
         if current["schema"] is None:
             raise FileNotFoundError(f"no table is stored at {self._folder.uri}")
-        schema = StructType.fromJson(current["schema"])
-        names = [name for name in current["folders"] if _lies_in(name, partitions)]
-        if not names:
-            return constant_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).options(**self._format.read_options)
-        return reader.load([f"{self._folder.uri}/{name}" for name in names], self._format.name)
+        return self._rows(_only(current, lambda name: _lies_in(name, partitions)), narrow)
 
     def read_window(self, window: DateWindow) -> DataFrame:
         """The rows of the window's days, from only the partitions that can hold them."""
         partitions = self.partitioning.covering(window) if self.partitioning else None
         return self.read(partitions).where(window.contains())
 
+    def held(self) -> tuple[DataFrame, int]:
+        """The rows of all data files at the table's location, superseded ones included, and the number of files."""
+        written = [name for write in self._writes() for name in self._folders_of(write)]
+        rows = self._load(written, StructType.fromJson(self._current()["schema"]))
+        return rows, sum(len(self._folder.part_sizes(name)) for name in written)
+
     def replace(
-        self, rows: DataFrame, partitions: Collection[int] | None = None, batch: int = -1
+        self, rows: DataFrame, partitions: Collection[int] | None = None, batch: int = -1, **notes: object
     ) -> StoredTable:
         """Create or replace the table, columns included, or replace only some partitions."""
-        return self._write(rows, lambda name: not _lies_in(name, partitions), batch)
-
-    def append(self, rows: DataFrame, batch: int = -1) -> StoredTable:
-        """Add rows, creating the table if it is absent."""
-        return self._write(rows, lambda name: True, batch)
+        kept = _only(self._current(), lambda name: not _lies_in(name, partitions))
+        return self._record(self._with_rows(kept, rows), batch, notes)
+
+    def append(self, rows: DataFrame, batch: int = -1, **notes: object) -> StoredTable:
+        """Add rows, creating the table if it is absent. None may have the key of an amended row."""
+        return self._record(self._with_rows(self._current(), rows), batch, notes)
+
+    def amend(self, rows: DataFrame, key: Collection[str], batch: int = -1, **notes: object) -> StoredTable:
+        """Add rows, which must be distinct in ``key``, in place of stored ones with their key. Null equals null."""
+        if not self.exists():
+            return self.append(rows, batch, **notes)
+        version = self._with_columns(self._current(), rows) | {"key": list(key)}
+        written = self._write_files(rows.withColumn(_AMENDED_IN, F.lit(version["number"] + 1)))
+        version["amendments"] = version["amendments"] + written
+        settled, amended = _by_partition(version["folders"]), _by_partition(version["amendments"])
+        due = {
+            partition
+            for partition in _by_partition(written)
+            if len(amended[partition]) > MOST_AMENDMENTS
+            or sum(self._sizes(amended[partition])) > AMENDED_SHARE * sum(self._sizes(settled[partition]))
+        }
+        if due:
+            folded = self._rows(_only(version, lambda name: _partition_of(name) in due))
+            version = self._with_rows(_only(version, lambda name: _partition_of(name) not in due), folded)
+        for name in set(written) - set(version["amendments"]):
+            self._folder.remove_own(name)
+        return self._record(version, batch, notes)
+
+    def compact(self) -> StoredTable:
+        """Work all amendments in and combine small files. Whatever is compact already is left untouched."""
+        current, chosen, files = self._current(), set(), {}
+        amended = _by_partition(current["amendments"])
+        for partition, names in _by_partition(current["folders"] + current["amendments"]).items():
+            loose = names if partition in amended else list(filter(self._has_small_files, names))
+            sizes = self._sizes(loose)
+            needed = max(1, math.ceil(sum(sizes) / FILE_BYTES))
+            if partition in amended or len(sizes) > needed:
+                chosen.update(loose)
+                files[partition] = min(needed, len(sizes))
+        if not chosen:
+            return self
+        rows = self._rows(_only(current, lambda name: name in chosen))
+        return self._record(self._with_rows(_only(current, lambda name: name not in chosen), rows, files), -1, {})
+
+    def remove_superseded(self) -> list[str]:
+        """Remove the unused folders that this process wrote, and list those that other runs have left.
+
+        DataFrames that were read from the table before its last change are no longer valid afterwards.
+        """
+        return [f"{self._folder.uri}/{name}" for name in self._unused() if not self._folder.remove_own(name)]
+
+    def _rows(self, version: dict, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        schema, amended = StructType.fromJson(version["schema"]), _by_partition(version["amendments"])
+        untouched = narrow(
+            self._load([name for name in version["folders"] if _partition_of(name) not in amended], schema)
+        )
+        if not amended:
+            return untouched
+        earlier = narrow(self._load([name for name in version["folders"] if _partition_of(name) in amended], schema))
+        later = narrow(self._load(version["amendments"], StructType(list(schema)).add(_AMENDED_IN, "integer")))
+        latest = first_per_group(later, version["key"], [F.desc(_AMENDED_IN)]).drop(_AMENDED_IN)
+        return union_all([untouched, absent_from(earlier, later, version["key"]), latest])
+
+    def _load(self, names: Collection[str], schema: StructType) -> DataFrame:
+        if not names:
+            return constant_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self._folder.uri}/{name}" for name in names))
 
-    def _write(self, rows: DataFrame, keeps: Callable[[str], bool], batch: int) -> StoredTable:
-        current = self._current()
-        kept = [name for name in current["folders"] if keeps(name)]
-        schema = rows.schema.toNullable()
-        if kept and schema.simpleString() != StructType.fromJson(current["schema"]).simpleString():
+    def _with_columns(self, version: dict, rows: DataFrame) -> dict:
+        schema, has_rows = rows.schema.toNullable(), version["folders"] or version["amendments"]
+        if has_rows and schema.simpleString() != StructType.fromJson(version["schema"]).simpleString():
             raise ValueError(f"{self._folder.uri} has other columns; rebuild it as a whole")
-        version = {
-            "number": current["number"] + 1,
-            "batch": max(batch, current["batch"]),
-            "folders": kept + self._write_files(rows),
-            "schema": schema.jsonValue(),
+        return version | {"schema": schema.jsonValue()}
+
+    def _with_rows(self, version: dict, rows: DataFrame, files: Mapping[int, int] | None = None) -> dict:
+        return self._with_columns(version, rows) | {"folders": version["folders"] + self._write_files(rows, files)}
+
+    def _record(self, version: dict, batch: int, notes: dict) -> StoredTable:
+        number = version["number"] + 1
+        recorded = version | {
+            "number": number, "batch": max(batch, version["batch"]), "notes": version["notes"] | notes
         }
-        self._folder.create_text(_version_file(version["number"]), json.dumps(version))
+        self._folder.create_text(_version_file(number), json.dumps(recorded))
         return self
 
-    def _write_files(self, rows: DataFrame) -> list[str]:
-        write = f"data/{uuid4().hex}"
-        writer = rows.write
+    def _write_files(self, rows: DataFrame, files: Mapping[int, int] | None = None) -> list[str]:
+        """Write to a new folder; if ``files`` is given, at most so many for each partition."""
+        write = self._folder.new_subfolder("data/")
+        divided_by, partition = [], F.lit(0)
         if self.partitioning:
-            name = self.partitioning.name
-            divided = rows.withColumn(name, self.partitioning.column())
-            if self.partitioning.gathered:
-                divided = divided.hint("rebalance", name)
-            writer = divided.write.partitionBy(name)
-        writer.save(f"{self._folder.uri}/{write}", self._format.name, **self._format.write_options)
+            divided_by, partition = [self.partitioning.name], self.partitioning.column()
+            rows = rows.withColumn(self.partitioning.name, partition)
+        if files:
+            share = F.pmod(F.xxhash64(*rows.columns), lookup(partition, files, "int"))
+            rows = rows.repartition(sum(files.values()), partition, share)
+        elif self.partitioning and self.partitioning.gathered:
+            rows = rows.hint("rebalance", *divided_by)
+        if self._by_station:
+            rows = rows.sortWithinPartitions(*divided_by, "station_id")
+        rows.write.parquet(f"{self._folder.uri}/{write}", partitionBy=divided_by or None)
         return self._folders_of(write)
 
+    def _writes(self) -> list[str]:
+        return [f"data/{name}" for name in self._folder.names("data")]
+
+    def _unused(self) -> list[str]:
+        """Each write of which nothing is used, and the unused partitions of the others."""
+        current, unused = self._current(), []
+        used = {*current["folders"], *current["amendments"]}
+        for write in self._writes():
+            names = set(self._folders_of(write))
+            unused += sorted(names - used) if names & used else [write]
+        return unused
+
     def _folders_of(self, write: str) -> list[str]:
         if self.partitioning is None:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
+    def _sizes(self, names: Iterable[str]) -> list[int]:
+        return [size for name in names for size in self._folder.part_sizes(name)]
+
+    def _has_small_files(self, name: str) -> bool:
+        sizes = self._folder.part_sizes(name)
+        return sum(sizes) < SMALL_FILE_BYTES * len(sizes)
+
     def _current(self) -> dict:
         """Versions are numbered without gaps, so the last of a long stream's is found by halving."""
 
@@ -161,18 +268,35 @@ class StoredTable:
         beyond = 1
         while not absent(beyond):
             beyond *= 2
+        empty = {"number": 0, "batch": -1, "notes": {}, "schema": None, "folders": [], "key": None, "amendments": []}
         if beyond == 1:
-            return {"number": 0, "batch": -1, "folders": [], "schema": None}
+            return empty
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
-        return json.loads(self._folder.read_text(_version_file(last)))
+        return empty | json.loads(self._folder.read_text(_version_file(last)))
 
 
 def _version_file(number: int) -> str:
     return f"versions/{number:010d}.json"
 
 
+def _partition_of(folder: str) -> int:
+    """An undivided table is its own partition 0."""
+    return int(folder.partition("=")[2] or 0)
+
+
 def _lies_in(folder: str, partitions: Collection[int] | None) -> bool:
-    return partitions is None or int(folder.rpartition("=")[2]) in partitions
+    return partitions is None or _partition_of(folder) in partitions
+
+
+def _by_partition(folders: Iterable[str]) -> dict[int, list[str]]:
+    grouped = defaultdict(list)
+    for folder in folders:
+        grouped[_partition_of(folder)].append(folder)
+    return grouped
+
+
+def _only(version: dict, wanted: Callable[[str], bool]) -> dict:
+    return version | {kind: list(filter(wanted, version[kind])) for kind in ("folders", "amendments")}
 
 
 # Tables that are read or changed by date range. All others are undivided.
@@ -182,6 +306,8 @@ _PARTITIONING = {
     "distinct_observations": BY_MONTH,
     "typed_observations": BY_YEAR,
 }
+# Tables in which the rows of a few stations are looked up. Their files are sorted, so that the rest is skipped.
+_BY_STATION = {"daily_weather", "current_observations", "distinct_observations", "narratives"}
 
 
 class Warehouse:
@@ -192,12 +318,10 @@ class Warehouse:
         self.path = str(path).rstrip("/") if path else fresh_folder(spark, "warehouse")
 
     def table(self, name: str) -> StoredTable:
-        """The named table, which need not exist yet. A name that ends in ``_csv`` is an export."""
-        file_format = LOSSLESS_CSV if name.endswith("_csv") else PARQUET
-        return StoredTable(self.spark, f"{self.path}/{name}", _PARTITIONING.get(name), file_format)
-
-    def register_views(self) -> None:
-        """Make every stored table, as it is now, available to ``spark.sql`` by its name."""
-        for name in Folder(self.spark, self.path).names("."):
-            if self.table(name).exists():
-                self.table(name).read().createOrReplaceTempView(name)
+        """The named table, which need not exist yet."""
+        return StoredTable(self.spark, f"{self.path}/{name}", _PARTITIONING.get(name), name in _BY_STATION)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Every stored table as it is now, by name."""
+        found = {name: self.table(name) for name in Folder(self.spark, self.path).names(".")}
+        return {name: table.read() for name, table in found.items() if table.exists()}

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,3 +36,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, into the shared folder, and forget how they were made."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as Parquet in the shared folder, for the length of a block. A filter on it reads little."""
+    spark = rows.sparkSession
+    shared = Folder(spark, shared_folder(spark))
+    name = shared.new_subfolder("copy-")
+    try:
+        rows.write.parquet(f"{shared.uri}/{name}")
+        yield spark.read.schema(rows.schema).parquet(f"{shared.uri}/{name}")
+    finally:
+        shared.remove_own(name)

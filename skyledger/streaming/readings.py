@@ -46,7 +46,7 @@ def stream_daily_weather(
     window: DateWindow = DEFAULT_WINDOW,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep ``daily_weather`` current, rewriting only the months that a micro-batch touches."""
+    """Keep ``daily_weather`` current, writing only the days that a micro-batch changes."""
     layers = Layers(spark, data, window)
 
     def store(table: StoredTable, batch: DataFrame, _: int) -> None:
@@ -63,21 +63,18 @@ def stream_quality_summary(
     window: DateWindow = DEFAULT_WINDOW,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the counts in ``quality_summary`` current, with the time each group last grew.
+    """Keep the counts in ``running_quality_summary`` current, with the time each group last grew.
 
-    The stream hands on running totals, not increments, so storing one twice does no harm.
-    A new stream counts from the first file, and so replaces a summary that a build has stored.
+    The stream hands on running totals, not increments, so storing one twice does no harm. Only the
+    groups that grew are written. The table is the stream's own, so builds may come in between.
     """
 
-    def store(table: StoredTable, changed: DataFrame, number: int) -> None:
-        if number == 0:
-            table.replace(changed)
-        else:
-            merging.upsert(table, changed, daily.QUALITY_KEY)
+    def store(table: StoredTable, changed: DataFrame, _: int) -> None:
+        table.amend(changed, daily.QUALITY_KEY)
 
     staged = staging.stage_observations(watch_table(spark, data, "observations", pace), window)
     summary = daily.quality_summary(staged, F.max("landed_at").alias("last_landed_at"))
-    return stream_into(Warehouse(spark, warehouse_dir), "quality_summary", summary, store, pace, "update")
+    return stream_into(Warehouse(spark, warehouse_dir), "running_quality_summary", summary, store, pace, "update")
 
 
 def stream_load_report(

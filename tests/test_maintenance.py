@@ -17,18 +17,18 @@ JANUARY, FEBRUARY, MARCH = (date(2023, month, 15) for month in (1, 2, 3))
 
 def test_loads_merge_to_the_rebuilt_table_across_a_stop(spark, messy, warehouse, stop_at):
     readings = read_table(spark, messy, "observations")
-    loads = [readings.where(F.pmod(F.hash(*readings.columns), F.lit(3)) == part) for part in range(3)]
+    loads = {name: readings.where(F.pmod(F.hash(*readings.columns), F.lit(3)) == n) for n, name in enumerate("abc")}
     stop_at("daily_weather", writes_before=1)
     with pytest.raises(Stopped):
         maintenance.merge_loads(spark, messy, loads, warehouse.path)
     assert set(rows_of(warehouse.table("daily_weather").read(), "last_load")) == {(1,)}
 
-    unreadable = loads[0].where(F.raise_error("a merged load was read again").isNull())
-    merged = maintenance.merge_loads(spark, messy, [unreadable, *loads[1:]], warehouse.path)
+    unreadable = loads["a"].where(F.raise_error("a merged load was read again").isNull())
+    merged = maintenance.merge_loads(spark, messy, loads | {"a": unreadable}, warehouse.path)
     assert_same_rows(merged.drop("first_load", "last_load"), run_sql(crosscheck_sql("build_daily_weather"), messy))
 
 
-def test_a_late_load_adds_fills_and_raises_but_never_lowers(spark, tmp_path, warehouse):
+def test_late_loads_in_separate_calls_add_fill_and_raise_but_never_lower(spark, tmp_path, warehouse):
     loads = [
         [reading(ALDER, FEBRUARY, "TMAX", 50), reading(BIRCH, FEBRUARY, "TMAX", 50), reading(ALDER, MARCH, "TMAX", 1)],
         [],
@@ -39,8 +39,10 @@ def test_a_late_load_adds_fills_and_raises_but_never_lowers(spark, tmp_path, war
             reading(BIRCH, FEBRUARY, "TMAX", 60),
         ],
     ]
-    frames = [constant_table(spark, rows, SCHEMAS["observations"]) for rows in loads]
-    merged = maintenance.merge_loads(spark, write_tables(tmp_path / "data"), frames, warehouse.path)
+    data = write_tables(tmp_path / "data")
+    for number in (0, 1, 2, 0):
+        load = {f"load {number}": constant_table(spark, loads[number], SCHEMAS["observations"])}
+        merged = maintenance.merge_loads(spark, data, load, warehouse.path)
     assert rows_of(merged, "station_id", "obs_date", "tmax", "prcp", "first_load", "last_load") == [
         (ALDER, JANUARY, 0.7, None, 3, 3),
         (ALDER, FEBRUARY, 5.0, 0.3, 1, 3),
@@ -55,16 +57,16 @@ def test_a_built_table_takes_loads_and_a_loaded_one_takes_a_backfill(spark, tmp_
     built, loaded = str(tmp_path / "built"), str(tmp_path / "loaded")
 
     publish.build_daily_weather(spark, data, built)
-    merged = maintenance.merge_loads(spark, data, [load], built)
+    merged = maintenance.merge_loads(spark, data, {"march": load}, built)
     assert rows_of(merged, "obs_date", "tmax") == [(JANUARY, 1.0), (MARCH, 3.0)]
 
-    maintenance.merge_loads(spark, data, [load], loaded)
+    maintenance.merge_loads(spark, data, {"march": load}, loaded)
     filled = maintenance.backfill(spark, data, loaded, DateWindow(JANUARY, FEBRUARY))
     assert rows_of(filled, "obs_date", "tmax", "last_load") == [(JANUARY, 1.0, None), (MARCH, 3.0, 1)]
 
     fewer = write_tables(tmp_path / "fewer", inventory_lines=[inventory_line(ALDER, "TMAX")])
     with pytest.raises(ValueError, match="other columns"):
-        maintenance.merge_loads(spark, fewer, [load], loaded, first_number=2)
+        maintenance.merge_loads(spark, fewer, {"again": load}, loaded)
 
 
 def test_backfill_changes_only_its_days(spark, tmp_path, warehouse):

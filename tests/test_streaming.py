@@ -22,7 +22,7 @@ FILE_BY_FILE = Pace(max_files=1)
     [
         (readings.stream_land_observations, "distinct_observations"),
         (readings.stream_daily_weather, "daily_weather"),
-        (readings.stream_quality_summary, "quality_summary"),
+        (readings.stream_quality_summary, "running_quality_summary"),
         (readings.stream_load_report, "load_report"),
         (readings.stream_station_silences, "station_silences"),
     ],
@@ -83,10 +83,14 @@ def test_a_silence_opens_survives_a_restart_and_closes(spark, tmp_path, warehous
     assert after_landings("c", (ALDER, start + 2 * limit)) == [(ALDER, start, start + 2 * limit)]
 
 
-def test_a_stream_takes_over_a_summary_that_a_build_stored(spark, tmp_path, warehouse):
-    data = write_tables(tmp_path / "data", observations=[reading(ALDER, "20230105", "TMAX", 1, q_flag="X")] * 2)
-    build_quality_summary(spark, data, warehouse.path)
-    assert rows_of(readings.stream_quality_summary(spark, data, warehouse.path), "flagged_rows") == [(2,)]
+def test_builds_before_and_between_runs_of_the_stream_disturb_neither(spark, tmp_path, warehouse):
+    data = write_tables(tmp_path / "data", observations=None)
+    for number, stations in enumerate([[ALDER, ALDER, BIRCH], [ALDER]]):
+        flagged = [reading(station, "20230105", "TMAX", 1, q_flag="X") for station in stations]
+        write_rows(tmp_path / f"data/observations.parquet/{number}.parquet", "observations", flagged)
+        built = build_quality_summary(spark, data, warehouse.path)
+        streamed = readings.stream_quality_summary(spark, data, warehouse.path)
+        assert rows_of(streamed, "flagged_rows") == rows_of(built, "flagged_rows") == [(1,), (2 + number,)]
 
 
 def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path):

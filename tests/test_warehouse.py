@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import DateWindow
+from skyledger.keys import STATION_DAY
 from skyledger.operators import merging
-from skyledger.plans.maintenance import compact_table
+from skyledger.plans.maintenance import compact_stored_tables, compact_table
+from skyledger.sources import warehouse as storage
 from skyledger.sources import workspace
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.tables import constant_table
-from tests.builders import Stopped, rows_of
+from tests.builders import Stopped, files_in, rows_of
+from tests.comparison import plan_of
 
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 15) for month in (1, 2, 3))
 
@@ -67,10 +70,10 @@ def test_a_window_reads_only_its_own_partitions(table, days):
     assert all("obs_month=202302" in path for path in inside.inputFiles())
 
 
-def test_upsert_rewrites_only_the_months_that_it_touches(table, days):
+def test_amending_rewrites_at_most_the_months_that_it_touches(table, days):
     january, _ = table.replace(days(("a", JANUARY, 1), ("a", FEBRUARY, 2), (None, FEBRUARY, 3))).folders()
     for _ in range(2):
-        merging.upsert(table, days((None, FEBRUARY, None), ("a", MARCH, 5)), ["station_id", "obs_date"])
+        table.amend(days((None, FEBRUARY, None), ("a", MARCH, 5)), ["station_id", "obs_date"])
     assert rows_of(table.read()) == [(None, FEBRUARY, None), ("a", JANUARY, 1), ("a", FEBRUARY, 2), ("a", MARCH, 5)]
     assert january in table.folders()
 
@@ -120,3 +123,84 @@ def test_compaction_keeps_the_rows_and_the_batch_number_of_many_appends(spark, w
     assert rows_of(compact_table(spark, warehouse.path, "notes")) == [(folder,) for folder in sorted(before)]
     assert (len(table.read().inputFiles()), table.last_batch()) == (1, 8)
     assert rows_of(table.read(), "tmax") == [(number,) for number in range(9)]
+
+
+@pytest.fixture
+def large(spark, table):
+    """Two thousand stations on each day of a quarter."""
+    days = "date_add(date '2023-01-01', int(id div 2000)) obs_date"
+    return table.replace(
+        spark.range(180_000).selectExpr("concat('s', id % 2000) station_id", days, "hash(id) % 999 tmax")
+    )
+
+
+def bytes_in(warehouse) -> int:
+    return sum(map(len, files_in(Path(warehouse.path)).values()))
+
+
+def test_late_rows_of_one_station_write_a_small_share_of_the_table(warehouse, large, days):
+    folders, size = large.folders(), bytes_in(warehouse)
+    late = [("s7", day, 1000) for day in (JANUARY, FEBRUARY, MARCH)] + [("t", MARCH, 1001)]
+    merging.merge_days(large, days(*late, ("s8", MARCH, -1000)))
+    assert set(folders) < set(large.folders()) and bytes_in(warehouse) < 1.05 * size
+    assert (rows_of(large.read().where("abs(tmax) >= 1000")), large.read().count()) == (late, 180_001)
+    assert large.held()[0].count() == 180_000 + len(late)
+
+
+def test_the_stored_side_of_a_merge_is_narrowed_in_its_scan_and_never_shuffled(large, days, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    _, stored = merging.with_stored(large, days(("s7", MARCH, 0)), STATION_DAY)
+    assert "EqualTo(station_id,s7)" in plan_of(stored) and "hashpartitioning" not in plan_of(stored)
+    assert stored.count() == len(stored.inputFiles()) == 1
+
+
+def test_a_table_of_many_metrics_is_merged_without_endless_planning(spark, table):
+    def day(value):
+        metrics = (f"id + {value} AS metric_{number}" for number in range(60))
+        return spark.range(1).selectExpr("'a' station_id", "date '2023-01-01' obs_date", *metrics)
+
+    table.replace(day(1))
+    assert rows_of(merging.merge_days(table, day(2)).read()) == rows_of(day(2))
+
+
+def test_the_latest_amendment_holds_and_many_are_worked_in(large, days, monkeypatch):
+    monkeypatch.setattr(storage, "MOST_AMENDMENTS", 2)
+    counts = []
+    for value in (1002, 1000, 1001):
+        large.amend(days(("s7", MARCH, value), (None, MARCH, value)), STATION_DAY)
+        assert rows_of(large.read().where("tmax >= 1000"), "station_id", "tmax") == [(None, value), ("s7", value)]
+        counts.append(len(large.folders()))
+    assert counts == [4, 5, 3]
+
+
+def test_compaction_frees_superseded_rows_across_a_stop_and_then_rests(spark, warehouse, large, days, stop_at):
+    january, february, _ = large.folders()
+    large.amend(days(("s7", MARCH, 1000)), STATION_DAY)
+    for station in "abc":
+        warehouse.table("narratives").append(days((station, JANUARY, 0)))
+    stop_at("daily_weather")
+    with pytest.raises(Stopped):
+        compact_stored_tables(spark, warehouse.path)
+    assert large.read().count() == 180_000
+
+    report = compact_stored_tables(spark, warehouse.path)
+    assert rows_of(report, "table_name", "row_count", "stations", "held_before", "held_after", "files_after") == [
+        ("daily_weather", 56_000, 2000, 56_000, 56_000, 3),
+        ("daily_weather", 62_000, 2000, 62_000, 62_000, 3),
+        ("daily_weather", 62_000, 2000, 124_001, 62_000, 3),
+        ("narratives", 3, 3, 3, 3, 1),
+    ]
+    assert {january, february} < set(large.folders()) and rows_of(
+        large.read().where("tmax = 1000")
+    ) == [("s7", MARCH, 1000)]
+    files = files_in(Path(warehouse.path))
+    compact_stored_tables(spark, warehouse.path)
+    assert files_in(Path(warehouse.path)) == files
+
+
+def test_folders_of_other_runs_are_listed_but_never_removed(spark, warehouse, days):
+    table = warehouse.table("notes").replace(days()).replace(days(("a", JANUARY, 1)))
+    foreign = Path(warehouse.path, "notes/data/earlier")
+    foreign.mkdir()
+    assert table.remove_superseded() == table.unused_folders() == [f"file:{foreign}"]
+    assert not Folder(spark, warehouse.path).remove_own("notes") and table.read().count() == 1
