@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
+_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
 
 
 def split_fields(line: Column) -> Column:
@@ -39,3 +40,17 @@ def join_fields(fields: Sequence[Column]) -> Column:
 
 def _quote(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def escape_breaks(record: Column) -> Column:
+    """A record as a single line, even if its fields hold line breaks."""
+    for plain, escaped in _ESCAPES.items():
+        record = F.replace(record, F.lit(plain), F.lit(escaped))
+    return record
+
+
+def restore_breaks(line: Column) -> Column:
+    """The record that :func:`escape_breaks` made a line of."""
+    for plain, escaped in reversed(_ESCAPES.items()):
+        line = F.replace(line, F.lit(escaped), F.lit(plain))
+    return line

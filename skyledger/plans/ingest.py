@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.audits import column_fill
@@ -16,6 +17,7 @@ from skyledger.sources import text_files
 from skyledger.sources.inputs import Data
 from skyledger.sources.layouts import CsvLayout, FixedWidthLayout, Layouts, load_layouts
 from skyledger.sources.warehouse import Warehouse
+from skyledger.sources.workspace import scratch_copy
 
 log = logging.getLogger(__name__)
 
@@ -27,11 +29,13 @@ def load_raw_tables(
     warehouse = Warehouse(spark, warehouse_dir)
 
     def load(name: str, layout: CsvLayout | FixedWidthLayout) -> DataFrame:
+        table = warehouse.table(f"raw_{name}")
         if isinstance(layout, CsvLayout):
-            rows = _read_sound_files(landing_dir, layout, warehouse, name).drop("file_path")
+            with _sound_files(landing_dir, layout, warehouse, name) as rows:
+                table.replace(rows.drop("file_path"))
         else:
-            rows = text_files.read_fixed_width(spark, landing_dir, layout)
-        return column_fill(warehouse.table(f"raw_{name}").replace(rows).read(), name)
+            table.replace(text_files.read_fixed_width(spark, landing_dir, layout))
+        return column_fill(table.read(), name)
 
     loads = (partial(load, name, layout) for name, layout in (layouts or load_layouts()).items())
     return union_all(side_by_side(spark, *loads))
@@ -40,21 +44,17 @@ def load_raw_tables(
 def load_observation_files(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, layouts: Layouts | None = None
 ) -> DataFrame:
-    """Read landed gzip CSV files into raw text rows, refusing any file that has a ragged line."""
-    layout = (layouts or load_layouts())["observations"]
-    return _read_sound_files(landing_dir, layout, Warehouse(spark, warehouse_dir), "observations")
-
-
-def _read_sound_files(landing_dir: str, layout: CsvLayout, warehouse: Warehouse, name: str) -> DataFrame:
-    """If a line has more fields than the parser has room for, start again with enough room."""
-    spark = warehouse.spark
-    try:
-        return refuse_ragged_files(text_files.read_csv_records(spark, landing_dir, layout), warehouse, name)
-    except Py4JJavaError:
-        needed = text_files.most_fields(spark, landing_dir, layout)
-        if needed <= text_files.USUAL_FIELDS:
-            raise
-    return refuse_ragged_files(text_files.read_csv_records(spark, landing_dir, layout, needed), warehouse, name)
+    """Read landed gzip CSV files into ``loaded_observations``, refusing any file that has a ragged line."""
+    layout, warehouse = (layouts or load_layouts())["observations"], Warehouse(spark, warehouse_dir)
+    with _sound_files(landing_dir, layout, warehouse, "observations") as rows:
+        return warehouse.table("loaded_observations").replace(rows).read()
+
+
+@contextmanager
+def _sound_files(landing_dir: str, layout: CsvLayout, warehouse: Warehouse, name: str) -> Iterator[DataFrame]:
+    """Each file is unpacked and parsed once. Refusals and rows both come from that copy."""
+    with scratch_copy(text_files.read_csv_records(warehouse.spark, landing_dir, layout)) as records:
+        yield refuse_ragged_files(records, warehouse, name)
 
 
 def refuse_ragged_files(records: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.delimited import join_fields
+from skyledger.functions.delimited import escape_breaks, join_fields
 from skyledger.operators.joins import readings_of, union_all
 from skyledger.plans.layers import Layers
 from skyledger.sources import named_files
@@ -73,9 +73,10 @@ def land_files(archive: Layers, landing_dir: str, layouts: Layouts, listed: Data
         archive.source(layout.lines_table).withColumn("file_path", F.lit(layout.files)) for layout in _metadata(layouts)
     )
     readings = layouts["observations"]
+    record = join_fields([F.col(name) for name in readings.fields])
     reading_lines = readings_of(archive.source("observations"), missing).select(
         _station_file(readings.files, _as_file_name("station_id")).alias("file_path"),
-        join_fields([F.col(name) for name in readings.fields]).alias("line"),
+        (escape_breaks(record) if readings.escaped_breaks else record).alias("line"),
     )
     pieces = named_files.ordered_pieces(metadata_lines.join(missing, "file_path", "left_semi"))
     pieces = pieces.union(named_files.unordered_pieces(reading_lines))

@@ -27,11 +27,15 @@ class FixedWidthLayout:
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """Headerless comma-separated fields, in order."""
+    """Headerless comma-separated fields, in order, with one record on each line.
+
+    With ``escaped_breaks``, a line has ``%0A``, ``%0D`` and ``%25`` for the line feeds, carriage returns
+    and percent signs of its fields. Files landed that way load back whatever their fields hold.
+    """
 
     files: str
     fields: Sequence[str]
-    line_end: str = "\n"
+    escaped_breaks: bool = False
     remote: str | None = None
 
 

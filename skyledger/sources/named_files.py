@@ -8,6 +8,7 @@ piece at a time. Executors reach the folder through ``pyarrow.fs``.
 from __future__ import annotations
 
 import gzip
+import os
 import posixpath
 import shutil
 import sys
@@ -38,6 +39,7 @@ _PIECES = "file_path string, position bigint, record_count bigint, content binar
 
 def with_presence(files: DataFrame, folder_uri: str) -> DataFrame:
     """Add ``present``: whether the folder has a file at ``file_path``. The tasks do the looking."""
+    _prepare(folder_uri)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder_uri)
@@ -68,6 +70,7 @@ def write_files(files: DataFrame, pieces: DataFrame, folder_uri: str) -> DataFra
     A file without pieces is written empty. Each appears under its name only when complete, and
     one that is there already is left alone, so a task may be run again at any point.
     """
+    _prepare(folder_uri)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder_uri)
@@ -88,6 +91,7 @@ def download_files(files: DataFrame, folder_uri: str, connections: int) -> DataF
 
     One that fails leaves no file under its name and doesn't stop the others.
     """
+    _prepare(folder_uri)
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder_uri)
@@ -100,9 +104,18 @@ def download_files(files: DataFrame, folder_uri: str, connections: int) -> DataF
     return dealt.mapInArrow(download, "file_path string, size_bytes bigint, error_text string")
 
 
+def _prepare(folder_uri: str) -> None:
+    """Create a ``file:`` folder before the tasks start. One that they then cannot see is no shared mount."""
+    scheme, _, location = folder_uri.partition(":")
+    if scheme == "file":
+        os.makedirs(location, exist_ok=True)
+
+
 def _open(folder_uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     scheme, _, location = folder_uri.partition(":")
     if scheme == "file":
+        if not os.path.isdir(location):
+            raise FileNotFoundError(f"{folder_uri} is not shared with the executors")
         return pyarrow.fs.LocalFileSystem(), location
     return pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(location, '/:@')}")
 

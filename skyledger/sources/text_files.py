@@ -2,27 +2,25 @@
 
 CSV becomes *records*: ``file_path``, the layout's fields, and whether the line was ``ragged``,
 that is, had another number of fields. Empty lines give no record and empty fields are null.
+Files, streams and tables of lines share one parser, in which a line is always one record.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from skyledger.functions.delimited import split_fields
+from skyledger.functions.delimited import restore_breaks, split_fields
 from skyledger.functions.parsing import blank_to_null
 from skyledger.sources.filesystem import Folder
-from skyledger.sources.formats import CSV_QUOTING
 from skyledger.sources.layouts import CsvLayout, FixedWidthLayout
 from skyledger.sources.tables import constant_table
 
 _PADDING = " \t"
-# The CSV parser allocates room for this much anew for every file, so both are kept modest.
-USUAL_FIELDS = 1 << 15
-_BUFFER_CHARACTERS = 1 << 15
+# One task must unpack a gzip file. The lines of a larger one than this are dealt out before they are parsed.
+LARGE_FILE_BYTES = 16 << 20
 
 
 def read_fixed_width(spark: SparkSession, folder: str, layout: FixedWidthLayout) -> DataFrame:
@@ -41,60 +39,36 @@ def cut_fixed_width(lines: DataFrame, layout: FixedWidthLayout) -> DataFrame:
     return lines.where(F.col("line").rlike(f"[^{_PADDING}]")).select(*fields)
 
 
-def read_csv_records(spark: SparkSession, folder: str, layout: CsvLayout, max_fields: int = USUAL_FIELDS) -> DataFrame:
-    """The records of the layout's plain or gzip files under a landing folder.
+def read_csv_records(spark: SparkSession, folder: str, layout: CsvLayout) -> DataFrame:
+    """The records of the layout's plain or gzip files under a landing folder, with any kind of line end.
 
     For ``observations/*.csv.gz``, folders below ``observations`` are searched too, and
-    ``file_path`` is relative to it. Reading a line of more than ``max_fields`` fields is an error.
+    ``file_path`` is relative to it.
     """
     root, search = _files_of(spark, folder, layout)
     if not root.exists("."):
-        return constant_table(spark, [], f"file_path string, {_text_columns(layout)}, ragged boolean")
-    return _parse_records(spark.read.options(**search), root, layout, max_fields)
+        return cut_csv_records(constant_table(spark, [], "file_path string, line string"), layout)
+    files, large = spark.read.options(**search).text(root.uri), F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    usual, spread = (files.where(chosen).select(*_line_columns(root)) for chosen in (~large, large))
+    return cut_csv_records(usual.union(spread.hint("rebalance")), layout)
 
 
-def watch_csv_records(
-    spark: SparkSession, folder: str, layout: CsvLayout, max_fields: int = USUAL_FIELDS, **options: str
-) -> DataFrame:
-    """As :func:`read_csv_records`, as a stream, with each file's time of change as ``landed_at``."""
+def watch_csv_lines(spark: SparkSession, folder: str, layout: CsvLayout, **options: str) -> DataFrame:
+    """The (file_path, line) of the same files as a stream, with each file's time of change as ``landed_at``."""
     root, search = _files_of(spark, folder, layout)
     changed = F.unix_micros("_metadata.file_modification_time")
     landed_at = F.timestamp_add("microsecond", changed, F.lit("1970-01-01").cast("timestamp_ntz"))
-    reader = spark.readStream.options(**search, **options)
-    return _parse_records(reader, root, layout, max_fields, landed_at.alias("landed_at"))
-
-
-def _parse_records(
-    reader: DataFrameReader | DataStreamReader, root: Folder, layout: CsvLayout, max_fields: int, *carried: Column
-) -> DataFrame:
-    rows = reader.options(
-        **CSV_QUOTING,
-        columnNameOfCorruptRecord="ragged",
-        multiLine=True,
-        lineSep=layout.line_end,
-        maxColumns=max_fields,
-        inputBufferSize=_BUFFER_CHARACTERS,
-    ).csv(root.uri, f"{_text_columns(layout)}, ragged string")
+    # Given as a pattern, the folder need not exist before the first delivery.
+    parent, name = posixpath.split(root.uri)
+    files = spark.readStream.options(**search, **options).text(f"{parent}/{{{name}}}")
+    return files.select(*_line_columns(root), landed_at.alias("landed_at"))
+
+
+def _line_columns(root: Folder) -> tuple[Column, Column]:
     # Spark reports a URI, in which '+' stands for itself and not for a space.
     uri = F.col("_metadata.file_path")
     path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    return rows.select(
-        F.substr(path, F.lit(len(root.uri) + 2)).alias("file_path"),
-        *layout.fields,
-        *carried,
-        F.isnotnull("ragged").alias("ragged"),
-    )
-
-
-def _text_columns(layout: CsvLayout) -> str:
-    return ", ".join(f"`{name}` string" for name in layout.fields)
-
-
-def most_fields(spark: SparkSession, folder: str, layout: CsvLayout) -> int:
-    """A number of fields that no line of the layout's files exceeds."""
-    root, search = _files_of(spark, folder, layout)
-    commas = F.regexp_count("value", F.lit(","))
-    return 1 + (spark.read.options(**search).text(root.uri).agg(F.max(commas)).first()[0] or 0)
+    return F.substr(path, F.lit(len(root.uri) + 2)).alias("file_path"), F.col("value").alias("line")
 
 
 def _files_of(spark: SparkSession, folder: str, layout: CsvLayout) -> tuple[Folder, dict]:
@@ -103,10 +77,12 @@ def _files_of(spark: SparkSession, folder: str, layout: CsvLayout) -> tuple[Fold
 
 
 def cut_csv_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The records of (file_path, line) rows."""
-    split = lines.where(F.col("line") != "").select("file_path", split_fields(F.col("line")).alias("fields"))
+    """The records of (file_path, line) rows, with their ``landed_at`` if they have one."""
+    line = restore_breaks(F.col("line")) if layout.escaped_breaks else F.col("line")
+    split = lines.where(F.col("line") != "").withColumn("fields", split_fields(line))
     fields = (F.nullif(F.get("fields", index), F.lit("")).alias(name) for index, name in enumerate(layout.fields))
-    return split.select("file_path", *fields, (F.size("fields") != len(layout.fields)).alias("ragged"))
+    ragged = F.size("fields") != len(layout.fields)
+    return split.select("file_path", *fields, *({"landed_at"} & set(lines.columns)), ragged.alias("ragged"))
 
 
 def ragged_files(records: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import pytest
 
 from skyledger.crosscheck import crosscheck_sql
 from skyledger.plans import ingest
+from skyledger.sources import text_files
 from skyledger.sources.layouts import FixedWidthLayout, load_layouts
 from skyledger.sources.tables import constant_table
-from skyledger.sources.text_files import USUAL_FIELDS, cut_fixed_width
-from tests.builders import ALDER, put, rows_of, station_line
+from skyledger.sources.text_files import cut_fixed_width
+from skyledger.streaming.deliveries import stream_load_observation_files
+from tests.builders import ALDER, put, rows_of, station_line, write_tables
 from tests.comparison import assert_same_rows, run_sql
 from tests.messy import messy_tables
 
@@ -29,7 +31,7 @@ def test_delivered_files_load_like_their_lines(spark, messy, tmp_path, warehouse
     ]
 
 
-@pytest.mark.parametrize("fields", [USUAL_FIELDS, USUAL_FIELDS + 1, 1_100_000])
+@pytest.mark.parametrize("fields", [9, 40_000, 1_100_000])
 def test_a_line_of_any_width_only_gets_its_own_file_refused(spark, tmp_path, warehouse, fields):
     put(tmp_path / "observations/good.csv.gz", [f"{ALDER},20230105,TMAX,1,,,,"])
     put(tmp_path / "observations/wide.csv.gz", [f"{ALDER},20230105,TMAX,2,,,,", "," * (fields - 1)])
@@ -37,6 +39,27 @@ def test_a_line_of_any_width_only_gets_its_own_file_refused(spark, tmp_path, war
     assert rows_of(warehouse.table("refused_observations").read(), "file_path") == [("wide.csv.gz",)]
 
 
+@pytest.mark.parametrize("carriage_return", ["", "\r"], ids=["LF", "CRLF"])
+def test_loader_stream_and_validator_agree_on_damaged_files(spark, tmp_path, monkeypatch, carriage_return):
+    # These files are deliberately damaged.
+    sound, stray = f"{ALDER},20230105,TMAX,1,,,,0700", f'{ALDER},20230105,TMAX,1,,,,"0700'
+    files = {
+        "sound.csv.gz": [sound],
+        "stray.csv.gz": [stray, *[sound] * 5],
+        "hidden.csv.gz": [stray, *[sound] * 5, "short,line"],
+        "wide.csv.gz": [sound, "," * 39_999],
+    }
+    for name, lines in files.items():
+        put(tmp_path / "observations" / name, [line + carriage_return for line in lines])
+    monkeypatch.setattr(text_files, "LARGE_FILE_BYTES", (tmp_path / "observations/sound.csv.gz").stat().st_size)
+    expected = [("sound.csv.gz", "0700"), ("stray.csv.gz", '"0700'), *[("stray.csv.gz", "0700")] * 5]
+    for load in (ingest.load_observation_files, stream_load_observation_files):
+        assert rows_of(load(spark, str(tmp_path)), "file_path", "observation_time") == expected
+    table = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines)]
+    verdicts = ingest.validate_observation_files(spark, write_tables(tmp_path / "data", observation_lines=table))
+    assert rows_of(verdicts.where("status = 'accepted'"), "line_count") == [(1,), (6,)]
+
+
 def test_loading_twice_replaces_the_raw_tables(spark, tmp_path, warehouse):
     put(tmp_path / "metadata/stations.txt", [station_line(ALDER, state="NA"), " \t", ALDER])
     put(tmp_path / "metadata/inventory.txt", [])
