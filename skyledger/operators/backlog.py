@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import filled
 from skyledger.keys import STATION_DAY
 from skyledger.operators.ordering import with_position
+from skyledger.sources.workspace import materialize
 
 BATCH_SIZE = 25
 
@@ -24,13 +25,30 @@ def first_batch(days: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 def with_batches(days: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Add ``batch_id``, from 0, and ``batch_position``, from 1, in order of station and date."""
+    return _cut_into_batches(with_position(days, STATION_DAY), size)
+
+
+def described_batches(days: DataFrame, stations: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """As :func:`with_batches` for the days of ``stations``, whose columns are added.
+
+    Only the stations are sorted. The days are shuffled once, to meet their station's row, which
+    says how many days come before its own.
+    """
+    days = materialize(days)
+    counted = stations.join(days.groupBy("station_id").count(), "station_id")
+    starts = with_position(counted, ["station_id"], "start", width="count").drop("count")
+    position = F.col("start") + F.row_number().over(Window.partitionBy("station_id").orderBy("obs_date")) - 1
+    return _cut_into_batches(days.join(starts, "station_id").withColumn("position", position).drop("start"), size)
+
+
+def _cut_into_batches(placed: DataFrame, size: int) -> DataFrame:
     if size < 1:
         raise ValueError("a batch must hold at least one row")
     place = {
         "batch_id": F.call_function("div", F.col("position"), F.lit(size)),
         "batch_position": (F.col("position") % size + 1).cast("int"),
     }
-    return with_position(days, STATION_DAY).withColumns(place).drop("position")
+    return placed.withColumns(place).drop("position")
 
 
 def parity(days: DataFrame, narratives: DataFrame | None) -> DataFrame:

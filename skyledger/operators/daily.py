@@ -11,6 +11,7 @@ from skyledger.functions.calendar import month_of
 from skyledger.functions.columns import lookup
 from skyledger.keys import READING, STATION_DAY
 from skyledger.operators.elements import Element, is_listed
+from skyledger.operators.joins import Lookup
 from skyledger.operators.staging import TRACE_FLAG
 from skyledger.operators.stations import STATION_DETAILS
 
@@ -53,10 +54,14 @@ def pivot_days(converted: DataFrame, columns: Sequence[Element]) -> DataFrame:
     return converted.groupBy(*STATION_DAY).agg(*cells)
 
 
-def describe_days(days: DataFrame, targets: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The daily table: the targets' pivoted days, led by their city and catalogue details."""
-    described = days.join(targets, "station_id").join(catalogue, "station_id", "left")
-    return described.select(*DAY_HEADER, *metric_columns(days))
+def station_headers(targets: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each target with its city and catalogue details."""
+    return targets.join(catalogue, "station_id", "left").select("station_id", "city", *STATION_DETAILS)
+
+
+def describe_days(days: DataFrame, headers: Lookup) -> DataFrame:
+    """The daily table: the pivoted days of the stations that have :func:`station_headers`, led by those."""
+    return headers.join(days, "station_id", "inner").select(*DAY_HEADER, *metric_columns(days))
 
 
 def metric_columns(days: DataFrame) -> list[str]:

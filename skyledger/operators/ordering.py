@@ -14,8 +14,10 @@ from skyledger.sources.workspace import materialize
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 0 in ``order``, which should have no ties.
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "position", width: str | None = None
+) -> DataFrame:
+    """Number all rows from 0 in ``order``, which should have no ties. A row takes ``width`` numbers, or one.
 
     The rows are sorted into ranges and numbered within each. Only the sizes of the ranges, one
     number per partition, are collected to turn that into a position in the whole. The ranges are
@@ -23,10 +25,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     """
     placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     part = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
+    size, within = F.count("*"), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    if width:
+        size, within = F.sum(width), F.sum(width).over(Window.partitionBy(part).orderBy(name)) - F.col(width)
+    sizes = dict(placed.groupBy(part).agg(size).collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     rows_before = F.from_json(F.lit(str(list(offsets))), "array<bigint>")[part]
-    return placed.withColumn(name, rows_before + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1))
+    return placed.withColumn(name, rows_before + within)
 
 
 def with_adjacent(placed: DataFrame, value: Column, step: int, name: str) -> DataFrame:

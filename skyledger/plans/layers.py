@@ -8,9 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.keys import STATION_DAY
-from skyledger.operators import daily, staging, stations
+from skyledger.operators import backlog, daily, staging, stations
 from skyledger.operators.elements import Element, collect_elements, column_names
-from skyledger.operators.joins import only_stations, readings_of
+from skyledger.operators.joins import Lookup, join_lookup, only_stations, readings_of, station_ids
+from skyledger.session import side_by_side
+from skyledger.sources.filesystem import Folder
 from skyledger.sources.inputs import HAND_KEPT_LISTS, Data, Inputs
 from skyledger.sources.layouts import load_layouts
 from skyledger.sources.tables import SCHEMAS, constant_table, read_headed_csv, read_table, table_exists
@@ -18,6 +20,9 @@ from skyledger.sources.text_files import cut_fixed_width
 from skyledger.sources.warehouse import Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
+# No published table needs the countries, so a build may be without any of these.
+_COUNTRY_SOURCES = ("countries", "raw_countries", "country_lines")
+
 
 class Layers:
     """Lazy DataFrames over one set of inputs and one window.
@@ -52,8 +57,8 @@ class Layers:
         """An input by name."""
         if name in self._given:
             return self._given[name]
-        if table := self._stored.get(name) or self._stored.get(f"raw_{name}"):
-            return table.read()
+        for stored in filter(self._stored.get, (name, f"raw_{name}", f"delivered_{name}")):
+            return self._stored[stored].read()
         if name in HAND_KEPT_LISTS and self.inputs.lists_dir:
             return read_headed_csv(self.spark, f"{self.inputs.lists_dir}/{name}.csv", name)
         if name in SCHEMAS:
@@ -86,6 +91,11 @@ class Layers:
         """Each catalogued station once."""
         return stations.distinct_stations(self.stations)
 
+    @cached_property
+    def headers(self) -> DataFrame:
+        """Each target once, with the columns that describe it in the daily table."""
+        return daily.station_headers(self.targets, self.catalogue)
+
     @cached_property
     def inventory(self) -> DataFrame:
         """The typed inventory."""
@@ -150,6 +160,21 @@ class Layers:
         wanted = [element for element in self.columns if element.column in metrics]
         return daily.with_metrics(self._days(wanted, wanted), *metrics)
 
+    def history_of(self, *metrics: str) -> DataFrame:
+        """As :meth:`day_values_of` for every readable date, whatever the window and the inventory."""
+        wanted = [element for element in self.elements if element.column in metrics]
+        days = _pivot(self.history.where("obs_date IS NOT NULL"), wanted, wanted)
+        return daily.with_metrics(only_stations(days, self.target_list), *metrics)
+
+    def unnarrated(self, columns: Sequence[Element]) -> DataFrame:
+        """The days of any station that lack a narrative, found while they are still divided by station and day."""
+        return backlog.pending(self._days_of_any_station(self.elements, columns), self.narratives)
+
+    @cached_property
+    def pending_keys(self) -> DataFrame:
+        """The ``day_keys`` that lack a narrative."""
+        return only_stations(self.unnarrated([]), self.target_list)
+
     @cached_property
     def daily(self) -> DataFrame:
         """The daily table."""
@@ -159,8 +184,8 @@ class Layers:
 
     def daily_of(self, staged: DataFrame) -> DataFrame:
         """The daily rows that some staged readings give under these lists."""
-        days = self._pivot(staged, self.elements, self.columns)
-        return daily.describe_days(days, self.targets, self.catalogue)
+        columns, headers = side_by_side(self.spark, lambda: self.columns, lambda: self._measured_headers)
+        return daily.describe_days(_pivot(staged, self.elements, columns), headers)
 
     @cached_property
     def narratives(self) -> DataFrame:
@@ -174,22 +199,43 @@ class Layers:
         """The log of calls to a text model."""
         return self.source("narrative_calls")
 
-    def register_views(self) -> None:
-        """Make the unstored layers available to ``spark.sql`` by name."""
-        views = {
-            "staged_observations": self.staged,
-            "staged_stations": self.stations,
-            "staged_inventory": self.inventory,
-            "expected_elements": self.expected,
-            "converted_observations": self.converted,
+    def views(self) -> dict[str, DataFrame]:
+        """The unstored layers, named after the jobs that return them. Nothing is measured or read for this."""
+        return {
+            "stage_observations": self.staged,
+            "stage_stations": self.stations,
+            "stage_inventory": self.inventory,
+            **({"stage_countries": self.countries} if any(map(self.has, _COUNTRY_SOURCES)) else {}),
+            "station_elements": self.expected,
+            "convert_units": join_lookup(self.usable, station_ids(self.target_list), ["station_id"], "left_semi"),
+            "daily_pivot": self.day_values,
         }
-        for name, rows in views.items():
-            rows.createOrReplaceTempView(name)
+
+    def recipe(self) -> dict | None:
+        """What :meth:`from_recipe` needs to make these layers again; None if some input is a DataFrame."""
+        stored = [name for name in self.inputs.stored if name != "daily_weather"]
+        folders = {name: getattr(self.inputs, name) for name in ("data_dir", "lists_dir", "warehouse_dir")}
+        absolute = {name: folder and Folder(self.spark, folder).uri for name, folder in folders.items()}
+        return None if self._given else {"window": str(self.window), "inputs": absolute | {"stored": stored}}
+
+    @classmethod
+    def from_recipe(cls, spark: SparkSession, recipe: dict) -> Layers:
+        """The layers of an earlier build, with its window, over its inputs as they are now."""
+        return cls(spark, Inputs(**recipe["inputs"]), DateWindow.parse(recipe["window"]))
+
+    @cached_property
+    def _measured_headers(self) -> Lookup:
+        return Lookup(self.headers)
 
     def _days(self, elements: Sequence[Element], columns: Sequence[Element]) -> DataFrame:
+        days = self._days_of_any_station(elements, columns)
+        return days if "daily_weather" in self._stored else only_stations(days, self.target_list)
+
+    def _days_of_any_station(self, elements: Sequence[Element], columns: Sequence[Element]) -> DataFrame:
         if "daily_weather" in self._stored:
             return self.daily.select(*STATION_DAY, *column_names(columns))
-        return self._pivot(self.staged, elements, columns)
+        return _pivot(self.staged, elements, columns)
+
 
-    def _pivot(self, staged: DataFrame, elements: Sequence[Element], columns: Sequence[Element]) -> DataFrame:
-        return only_stations(daily.pivot_days(daily.convert_units(staged, elements), columns), self.target_list)
+def _pivot(staged: DataFrame, elements: Sequence[Element], columns: Sequence[Element]) -> DataFrame:
+    return daily.pivot_days(daily.convert_units(staged, elements), columns)

@@ -2,41 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.keys import STATION_DAY
 from skyledger.operators import backlog, prompts, responses, writing
 from skyledger.operators.backlog import BATCH_SIZE
+from skyledger.operators.daily import DAY_HEADER, metric_columns
 from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
 from skyledger.plans.layers import Layers
 from skyledger.session import side_by_side
+from skyledger.sources.exports import write_export
+from skyledger.sources.formats import LOSSLESS_CSV, PARQUET
 from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import StoredTable, Warehouse
+from skyledger.sources.workspace import materialize
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
 def pending_station_days(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """List the published station-days that have no narrative yet."""
     layers = Layers(spark, data, window)
-    return backlog.pending(layers.day_keys, layers.narratives).join(layers.targets, "station_id")
+    return layers.unnarrated([]).join(layers.targets, "station_id")
 
 
 def next_batch(
     spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """Fetch the next pending station-days with all their daily values."""
+    """Fetch the next pending station-days with all their daily values.
+
+    The batch is chosen among keys alone. Only the readings of its few stations are then pivoted.
+    """
     layers = Layers(spark, data, window)
-    return backlog.first_batch(backlog.pending(layers.daily, layers.narratives), batch_size)
+    first = backlog.first_batch(layers.pending_keys, batch_size)
+    keys, columns = side_by_side(spark, first.collect, lambda: layers.columns)
+    days = layers.unnarrated(columns).where(F.col("station_id").isin(sorted({key.station_id for key in keys})))
+    described = days.join(layers.headers, "station_id").select(*DAY_HEADER, *metric_columns(days))
+    return backlog.first_batch(described, batch_size)
 
 
 def batch_plan(
     spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """Split the whole backlog into consecutive batches, in the order in which it would be sent."""
-    layers = Layers(spark, data, window)
-    return backlog.with_batches(backlog.pending(layers.day_keys, layers.narratives), batch_size)
+    return backlog.with_batches(Layers(spark, data, window).pending_keys, batch_size)
 
 
 def expected_element_sets(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -55,7 +65,8 @@ def absence_classes(spark: SparkSession, data: Data, window: DateWindow = DEFAUL
 def pruned_records(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Turn each pending day into a JSON record without the metrics that its station never reports."""
     layers = Layers(spark, data, window)
-    return writing.pruned_records(days_to_narrate(layers, layers.daily, layers.narratives), layers.columns)
+    stations = with_expected_elements(layers.headers, layers.expected)
+    return writing.pruned_records(layers.unnarrated(layers.columns).join(stations, "station_id"), layers.columns)
 
 
 def prompt_batches(
@@ -65,12 +76,15 @@ def prompt_batches(
     window: DateWindow = DEFAULT_WINDOW,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Store one ready request per batch of the backlog in ``prompt_batches``, for any sender."""
+    """Export one ready request per batch of the backlog to the folder ``prompt_batches``, for any sender."""
     layers = Layers(spark, data, window)
-    requests = writing_requests(layers, days_to_narrate(layers, layers.daily, layers.narratives), batch_size)
+    stations = with_expected_elements(layers.headers, layers.expected)
+    requests = writing_requests(
+        layers, backlog.described_batches(layers.unnarrated(layers.columns), stations, batch_size)
+    )
     keys = F.transform("sent_keys", lambda key: prompts.key_text(key["station_id"], key["obs_date"]))
-    table = Warehouse(spark, warehouse_dir).table("prompt_batches")
-    return table.replace(requests.withColumn("sent_keys", keys)).read()
+    folder = f"{Warehouse(spark, warehouse_dir).path}/prompt_batches"
+    return write_export(requests.withColumn("sent_keys", keys), folder, PARQUET)
 
 
 def render_narratives(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -93,9 +107,9 @@ def generate_narratives(
 
 
 def export_narratives_csv(spark: SparkSession, data: Data, warehouse_dir: str | None = None) -> DataFrame:
-    """Export the narratives to ``narratives_csv`` as headed CSV, and return what the files hold."""
-    export = Warehouse(spark, warehouse_dir).table("narratives_csv")
-    return export.replace(Layers(spark, data).narratives).read()
+    """Export the narratives to the folder ``narratives_csv`` as headed CSV, and return what the files hold."""
+    folder = f"{Warehouse(spark, warehouse_dir).path}/narratives_csv"
+    return write_export(Layers(spark, data).narratives, folder, LOSSLESS_CSV)
 
 
 def days_to_narrate(layers: Layers, days: DataFrame, narratives: DataFrame) -> DataFrame:
@@ -103,9 +117,8 @@ def days_to_narrate(layers: Layers, days: DataFrame, narratives: DataFrame) -> D
     return with_expected_elements(backlog.pending(days, narratives), layers.expected)
 
 
-def writing_requests(layers: Layers, days: DataFrame, batch_size: int) -> DataFrame:
-    """The requests that ask for a narrative about each of :func:`days_to_narrate`."""
-    batched = backlog.with_batches(days, batch_size)
+def writing_requests(layers: Layers, batched: DataFrame) -> DataFrame:
+    """The requests that ask for a narrative about each of :func:`days_to_narrate`, once those are in batches."""
     return prompts.build_requests(batched, writing.record(layers.columns), layers.elements, prompts.WRITING_RULES)
 
 
@@ -122,8 +135,7 @@ def narrative_table(layers: Layers, warehouse: Warehouse) -> StoredTable:
 
 def add_narratives(table: StoredTable, texts: DataFrame, batch: int = -1) -> DataFrame:
     """Append the texts whose station-day has none yet, stamped with the time. Returns the table."""
-    rows = texts.select(*STATION_DAY, "narrative", "model_name", _now().alias("generated_at"), "call_id")
-    return append_absent(table, rows, STATION_DAY, batch).read()
+    return append_absent(table, stamped(texts), STATION_DAY, batch).read()
 
 
 def store_answers(
@@ -133,12 +145,10 @@ def store_answers(
 
     Items that are incomplete or have an unknown key go to ``rejected_items``.
     """
-    items = responses.response_items(calls)
-    table, _ = side_by_side(
-        layers.spark,
-        lambda: narrative_table(layers, warehouse),
-        lambda: append_absent(warehouse.table("rejected_items"), responses.rejected_items(items), responses.ITEM),
+    table, items = side_by_side(
+        layers.spark, lambda: narrative_table(layers, warehouse), lambda: materialize(responses.response_items(calls))
     )
+    append_absent(warehouse.table("rejected_items"), responses.rejected_items(items), responses.ITEM)
     answers = responses.accepted_by_day(items)
     if days is not None:
         answers = answers.join(days, STATION_DAY, "left_semi")
@@ -148,10 +158,16 @@ def store_answers(
 def store_templates(layers: Layers, days: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the template text for each of ``days`` that is pending, and return the narrative table."""
     table = narrative_table(layers, warehouse)
-    texts = writing.render_narratives(days_to_narrate(layers, days, table.read()), layers.columns)
-    origin = {"model_name": F.lit(writing.TEMPLATE_MODEL), "call_id": F.lit(None).cast("bigint")}
-    return add_narratives(table, texts.withColumns(origin))
+    return add_narratives(table, template_texts(layers, backlog.pending(days, table.read())))
+
+
+def template_texts(layers: Layers, days: DataFrame) -> DataFrame:
+    """The template's text for each daily row, with its origin."""
+    texts = writing.render_narratives(with_expected_elements(days, layers.expected), layers.columns)
+    return texts.withColumns({"model_name": F.lit(writing.TEMPLATE_MODEL), "call_id": F.lit(None).cast("bigint")})
 
 
-def _now() -> Column:
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+def stamped(texts: DataFrame) -> DataFrame:
+    """Texts as rows of the narrative table, generated just now."""
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return texts.select(*STATION_DAY, "narrative", "model_name", now.alias("generated_at"), "call_id")

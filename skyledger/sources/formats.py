@@ -1,4 +1,4 @@
-"""The file formats of stored tables, exports and hand-kept lists."""
+"""The file formats of exports and hand-kept lists."""
 
 from __future__ import annotations
 

@@ -20,6 +20,9 @@ class DateWindow:
         if self.end < self.start:
             raise ValueError(f"the window ends on {self.end}, before its start on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
+
     @classmethod
     def parse(cls, text: str) -> DateWindow:
         """Read ``YYYY-MM-DD..YYYY-MM-DD``."""

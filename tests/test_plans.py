@@ -6,9 +6,10 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.operators import revisions
-from skyledger.operators.joins import join_lookup, readings_of
-from skyledger.plans import maintenance, narration, quality, staging, verification
+from skyledger.keys import STATION_DAY
+from skyledger.operators import backlog, revisions
+from skyledger.operators.joins import BROADCAST_SETTING, join_lookup, readings_of
+from skyledger.plans import calls, maintenance, narration, quality, staging, verification
 from skyledger.plans.layers import Layers
 from skyledger.session import SQL_DEFAULTS, build_session, side_by_side
 from tests.builders import rows_of
@@ -30,8 +31,33 @@ def test_the_window_reaches_the_scan_of_raw_readings(spark, messy):
     assert "GreaterThanOrEqual(observation_date,20220401)" in pushed
 
 
-def test_readings_are_reduced_to_days_before_their_only_shuffle(spark, messy, settings):
+def test_days_are_described_by_one_join_that_shuffles_them_only_if_the_stations_are_many(spark, messy, settings):
+    settings(NO_BROADCAST)
+    assert shuffle_keys(plan_of(Layers(spark, messy).daily)) == [STATION_DAY]
+    settings({BROADCAST_SETTING: "0"})
+    assert shuffle_keys(plan_of(Layers(spark, messy).daily)) == [STATION_DAY, ["station_id"], ["station_id"]]
+
+
+def test_pending_days_are_found_and_put_in_batches_with_one_shuffle_each(spark, messy, settings):
     settings(NO_BROADCAST)
+    layers = Layers(spark, messy)
+    batched = backlog.described_batches(layers.unnarrated(layers.columns), layers.headers)
+    for step in (layers.unnarrated(layers.columns), batched):
+        assert len(re.findall(r"\) Exchange\nInput.*max#", plan_of(step))) == 1
+    assert rows_of(batched, *STATION_DAY, "batch_id", "batch_position") == rows_of(narration.batch_plan(spark, messy))
+
+
+@pytest.mark.parametrize("job", [calls.classify_response_items, calls.batch_metrics])
+def test_answers_are_not_parsed_again_for_the_result(spark, messy, job):
+    assert "from_json" not in plan_of(job(spark, messy))
+
+
+def test_a_narrative_is_searched_for_numbers_once(spark, messy):
+    assert plan_of(verification.validate_narrative_numbers(spark, messy)).count("regexp_extract_all(narrative") == 1
+
+
+def test_readings_are_reduced_to_days_before_their_only_shuffle(spark, messy, settings):
+    settings(NO_BROADCAST | {BROADCAST_SETTING: "0"})
     plan = plan_of(Layers(spark, messy).daily)
     assert "Broadcast" not in plan
     assert shuffle_keys(plan)[0] == ["station_id", "obs_date"]
@@ -57,6 +83,7 @@ def test_a_check_of_one_element_reads_only_its_rows_and_columns(spark, messy):
 def test_the_next_batch_is_found_without_sorting_the_backlog(spark, messy):
     plan = plan_of(narration.next_batch(spark, messy))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(station_id.*\nReadSchema: .*observation_date", plan)
 
 
 @pytest.mark.parametrize("job", [maintenance.latest_observations, verification.sample_narratives])
