@@ -31,6 +31,17 @@ def parse_object_array(text: Column, fields: Sequence[str]) -> Column:
     return with_value(parsed, unseal)
 
 
+def parse_value(text: Column) -> Column:
+    """The text as a variant; null unless it is wholly one JSON value. It is sealed as in :func:`parse_object_array`."""
+    checksum = F.xxhash64(text).cast("string")
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]')))
+
+    def unseal(outer: Column) -> Column:
+        return F.when(F.try_variant_get(outer, "$[1]", "string") == checksum, F.variant_get(outer, "$[0]", "variant"))
+
+    return with_value(sealed, unseal)
+
+
 def json_members(*columns: Column | str) -> Column:
     """The columns as comma-separated ``"name":value`` pairs, with nulls written out."""
     whole = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -12,16 +12,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import all_of, filled, with_computed_once
-from skyledger.functions.json_text import parse_object_array
+from skyledger.functions.json_text import parse_object_array, parse_value
 from skyledger.functions.parsing import parse_iso_date
 from skyledger.keys import STATION_DAY
 from skyledger.operators.ordering import first_per_group, with_position
+from skyledger.sources.workspace import materialize
 
 NARRATIVE = ("narrative",)
 ITEM = ["call_id", "item_no"]
 QUOTA_ERROR_PREFIX = "429"
 
 
+def answer_schema(content: Sequence[str] = NARRATIVE) -> dict:
+    """The JSON Schema that requests bind a model to: an array of items with their key and ``content`` as text."""
+    fields = [*STATION_DAY, *content]
+    item = {"type": "object", "properties": {name: {"type": "string"} for name in fields}, "required": fields}
+    return {"type": "array", "items": item}
+
+
+def schema_verdicts(calls: DataFrame, schema: dict) -> DataFrame:
+    """For each call, whether its answer keeps an :func:`answer_schema`, or the first way in which it does not."""
+
+    def breaks(item: Column) -> Column:
+        values = (F.try_variant_get(item, f"$.{name}", "variant") for name in schema["items"]["required"])
+        return ~all_of(F.schema_of_variant(value).eqNullSafe("STRING") for value in values)
+
+    parsed = with_computed_once(calls, "answer", parse_value(F.when(F.isnull("error_text"), F.col("response_text"))))
+    listed = with_computed_once(parsed, "items", F.try_variant_get("answer", "$", "array<variant>"))
+    counted = listed.withColumns(
+        {"item_count": F.array_size("items"), "bad_item_count": F.array_size(F.filter("items", breaks))}
+    )
+    verdict = (
+        F.when(filled("error_text"), "failed")
+        .when(F.isnull("answer"), "not_json")
+        .when(F.isnull("items"), "not_array")
+        .when(F.col("bad_item_count") > 0, "bad_items")
+        .otherwise("conforms")
+    )
+    return counted.select("call_id", "model_name", verdict.alias("verdict"), "item_count", "bad_item_count")
+
+
 def _items(content: Sequence[str]) -> Column:
     answer = F.when(F.isnull("error_text"), F.col("response_text"))
     return parse_object_array(answer, [*STATION_DAY, *content])
@@ -64,27 +94,35 @@ def rejected_items(items: DataFrame) -> DataFrame:
 
 def classify_items(items: DataFrame) -> DataFrame:
     """Every item with its verdict. Winners are matched by item, so a much-answered key is not hot."""
+    items = materialize(items)
     winners = accepted_items(items).select(*ITEM, F.lit("accepted").alias("won"))
     verdict = F.coalesce("defect", "won", F.lit("duplicate"))
     return items.join(winners, ITEM, "left").select(*ITEM, *STATION_DAY, *NARRATIVE, verdict.alias("verdict"))
 
 
 def call_outcomes(calls: DataFrame) -> DataFrame:
-    """Each call with its items counted, and its outcome: 'failed', 'stalled' or 'ok'."""
+    """Each call with its items counted, its distinct ``usable_keys`` and its outcome: 'failed', 'stalled' or 'ok'."""
     parsed = with_computed_once(calls, "items", F.coalesce(_items(NARRATIVE), F.array()))
-    defective = F.filter("items", lambda item: _defect(item, NARRATIVE).isNotNull())
-    counted = parsed.withColumns(
-        {"sent": F.size("sent_keys"), "received": F.size("items"), "discarded": F.size(defective)}
+    sifted = parsed.withColumn("usable", F.filter("items", lambda item: _defect(item, NARRATIVE).isNull()))
+    counted = sifted.withColumns(
+        {
+            "sent": F.size("sent_keys"),
+            "received": F.size("items"),
+            "discarded": F.size("items") - F.size("usable"),
+            "usable_keys": F.array_distinct(F.transform("usable", lambda item: item.dropFields(*NARRATIVE))),
+        }
     )
     outcome = F.when(filled("error_text"), "failed").when(F.col("received") == F.col("discarded"), "stalled")
-    return counted.withColumn("outcome", outcome.otherwise("ok")).drop("sent_keys", "response_text", "items")
+    return counted.withColumn("outcome", outcome.otherwise("ok")).drop("sent_keys", "response_text", "items", "usable")
 
 
 def batch_metrics(calls: DataFrame, narratives: DataFrame) -> DataFrame:
     """For each call, what became of its items given the narratives that are stored already."""
     stored = narratives.select("station_id", F.col("obs_date").cast("string"), F.lit(True).alias("stored"))
+    outcomes = materialize(call_outcomes(calls))
+    answered = outcomes.select("call_id", "called_at", F.inline("usable_keys"))
     wins = (
-        accepted_items(response_items(calls))
+        first_per_group(answered, STATION_DAY, ["called_at", "call_id"])
         .join(stored, STATION_DAY, "left")
         .groupBy("call_id")
         .agg(
@@ -93,7 +131,7 @@ def batch_metrics(calls: DataFrame, narratives: DataFrame) -> DataFrame:
         )
     )
     duplicates = F.col("received") - F.col("discarded") - F.col("already_stored") - F.col("inserted")
-    accounts = call_outcomes(calls).join(wins, "call_id", "left").fillna(0)
+    accounts = outcomes.join(wins, "call_id", "left").fillna(0)
     return accounts.withColumn("duplicates", duplicates).select(
         "call_id", "sent", "received", "discarded", "duplicates", "already_stored", "inserted", "outcome"
     )
@@ -162,21 +200,22 @@ def daily_usage(calls: DataFrame) -> DataFrame:
 def backlog_forecast(calls: DataFrame, pending: DataFrame) -> DataFrame:
     """Per text model, the requests and days that it would need for all of ``pending``.
 
-    Requests follow from the usable items that its answered calls have yielded. Its quota is the
-    most calls that it answered on a day when it ran out, and is null if it never did.
+    Requests follow from the keys that its answered calls have settled, each once per call however
+    often it came back. Its quota is the most calls that it answered on a day when it ran out, and
+    is null if it never did.
     """
     days = call_outcomes(calls).groupBy("model_name", F.to_date("called_at"))
     usage = days.agg(
         F.count_if(F.isnull("error_text")).alias("answered"),
-        F.sum(F.col("received") - F.col("discarded")).alias("usable"),
+        F.sum(F.size("usable_keys")).alias("usable"),
         F.bool_or(_out_of_quota()).alias("ran_out"),
     )
     models = usage.groupBy("model_name").agg(
         F.sum("answered").alias("answered_calls"),
-        F.sum("usable").alias("usable_items"),
+        F.sum("usable").alias("usable_keys"),
         F.max(F.when(F.col("ran_out"), F.col("answered"))).alias("daily_quota"),
     )
-    calls_for_backlog = F.try_divide(F.col("pending_days").cast("double") * F.col("answered_calls"), "usable_items")
+    calls_for_backlog = F.try_divide(F.col("pending_days").cast("double") * F.col("answered_calls"), "usable_keys")
     return (
         models.withColumn("pending_days", pending.agg(F.count("*")).scalar())
         .withColumn("requests_needed", F.ceil(calls_for_backlog))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import backlog, responses
+from skyledger.operators import responses
 from skyledger.plans.layers import Layers
 from skyledger.sources.inputs import Data
 from skyledger.window import DEFAULT_WINDOW, DateWindow
@@ -15,6 +15,11 @@ def classify_response_items(spark: SparkSession, data: Data) -> DataFrame:
     return responses.classify_items(responses.response_items(Layers(spark, data).calls))
 
 
+def enforce_answer_schema(spark: SparkSession, data: Data) -> DataFrame:
+    """Tell for every call whether its answer keeps the schema that requests bind the model to."""
+    return responses.schema_verdicts(Layers(spark, data).calls, responses.answer_schema())
+
+
 def batch_metrics(spark: SparkSession, data: Data) -> DataFrame:
     """Account for every request: records sent, items received and discarded, narratives added."""
     layers = Layers(spark, data)
@@ -39,4 +44,4 @@ def model_daily_usage(spark: SparkSession, data: Data) -> DataFrame:
 def backlog_forecast(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Estimate for each text model the requests, and the days of its quota, that the backlog needs."""
     layers = Layers(spark, data, window)
-    return responses.backlog_forecast(layers.calls, backlog.pending(layers.day_keys, layers.narratives))
+    return responses.backlog_forecast(layers.calls, layers.pending_keys)

@@ -1,10 +1,16 @@
-WITH yields AS (
+WITH settled AS (
+    SELECT call_id, count(DISTINCT (station_id, obs_date)) AS usable_keys
+    FROM classify_response_items
+    WHERE verdict IN ('accepted', 'duplicate')
+    GROUP BY call_id
+),
+yields AS (
     SELECT
         model_name,
         count(*) FILTER (error_text IS NULL) AS answered_calls,
-        sum(received - discarded)::BIGINT AS usable_items
+        coalesce(sum(usable_keys), 0)::BIGINT AS usable_keys
     FROM narrative_calls
-    JOIN batch_metrics USING (call_id)
+    LEFT JOIN settled USING (call_id)
     GROUP BY model_name
 ),
 known AS (
@@ -20,6 +26,6 @@ known AS (
 )
 SELECT
     *,
-    (pending_days * answered_calls + usable_items - 1) // nullif(usable_items, 0) AS requests_needed,
+    (pending_days * answered_calls + usable_keys - 1) // nullif(usable_keys, 0) AS requests_needed,
     (requests_needed + daily_quota - 1) // nullif(daily_quota, 0) AS days_needed
 FROM known

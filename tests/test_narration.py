@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import duckdb
 import pytest
 
 from skyledger import Inputs
@@ -14,6 +15,8 @@ from skyledger.operators import backlog, prompts
 from skyledger.operators.daily import DAY_HEADER
 from skyledger.plans import calls, narration, verification
 from skyledger.plans.layers import Layers
+from skyledger.sources.exports import write_export
+from skyledger.sources.formats import LOSSLESS_CSV, PARQUET
 from tests.builders import ALDER, BIRCH, Stopped, call, inventory_line, item, reading, rows_of, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -172,10 +175,35 @@ def test_export_is_lossless_readable_by_others_and_replaces_the_last(spark, mess
     assert set(map(tuple, exported.collect())) == set(rows) and exported.count() == len(rows)
 
     csv.field_size_limit(1 << 20)
-    (folder,) = warehouse.table("narratives_csv").folders()
     read = []
-    for path in Path(folder.removeprefix("file:")).glob("*.csv"):
+    for path in Path(warehouse.path, "narratives_csv").rglob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             read += csv.DictReader(file)
     assert sorted(row["narrative"] for row in read) == sorted(texts)
     assert {row["generated_at"] for row in read} == {"", "2024-05-01 00:00:00.000007"}
+
+
+@pytest.mark.parametrize("file_format", [LOSSLESS_CSV, PARQUET], ids=lambda file_format: file_format.name)
+def test_a_smaller_export_leaves_no_old_row_and_touches_no_other_file(spark, tmp_path, file_format):
+    (tmp_path / "_notes.txt").write_text("mine")
+    write_export(spark.range(100, numPartitions=4), str(tmp_path), file_format)
+    assert rows_of(write_export(spark.range(2, numPartitions=1), str(tmp_path), file_format)) == [(0,), (1,)]
+    assert duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/**/*.{file_format.name}'").fetchall() == [(2,)]
+    assert [path.read_text() for path in tmp_path.glob("_*")] == ["mine"]
+
+
+def test_answers_keep_or_break_the_schema(spark, tmp_path):
+    good = json.dumps(item(ALDER, "", "") | {"extra": [1]})
+    bad = [good.replace('""', value, 1) for value in ("null", "5", '["x"]')] + [good.upper(), "null", "7", f"[{good}]"]
+    expected = {
+        f" [{good}, {good}]\n": ("conforms", 2, 0),
+        "[]": ("conforms", 0, 0),
+        f"[{','.join([good, *bad])}]": ("bad_items", 8, 7),
+        **dict.fromkeys([good, "null", '"[]"', "1"], ("not_array", None, None)),
+        **dict.fromkeys(
+            [None, "", "[", "[] []", "[],[]", "[]]", "['a']", "[NaN]", "```[]```"], ("not_json", None, None)
+        ),
+    }
+    log = [*(call(number, [], text) for number, text in enumerate(expected)), call(99, [], "[]", error="")]
+    verdicts = calls.enforce_answer_schema(spark, write_tables(tmp_path, narrative_calls=log))
+    assert [row[2:] for row in rows_of(verdicts)] == [*expected.values(), ("failed", None, None)]
