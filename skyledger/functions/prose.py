@@ -9,9 +9,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import with_value
+
 _MINUS_SIGN = "−"
 # A search never starts again inside a run of digits that has failed, which keeps it linear.
 _NUMBER = rf"(?=[-0-9{_MINUS_SIGN}])(?:[-{_MINUS_SIGN}]|\G|(?<![0-9]))[0-9]++(?:\.[0-9]++)?"
+_CLAUSE_END = r"[;!?\r\n]|[.,](?![0-9])|\b(?:and|but|whereas|while|with)\b"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -25,24 +28,38 @@ def mentions(text: Column, units: Iterable[str]) -> Column:
 
     The unit may be glued on or follow one space, in any ASCII case; it is returned in lower case.
     """
-    pattern = _mention_pattern(units)
-    return F.zip_with(
-        F.regexp_extract_all(text, pattern, 1),
-        F.regexp_extract_all(text, pattern, 2),
-        lambda number, unit: F.struct(
-            F.translate(number, _MINUS_SIGN, "-").cast("double").alias("number"),
-            ascii_lower(unit).alias("unit"),
-        ),
-    )
 
+    def parsed(found: Column) -> Column:
+        number = F.regexp_extract(found, _NUMBER, 0)
+        unit = F.regexp_replace(found, f"^{_NUMBER} ?", "")
+        signed = F.replace(number, F.lit(_MINUS_SIGN), F.lit("-"))
+        return F.struct(signed.cast("double").alias("number"), ascii_lower(unit).alias("unit"))
+
+    return F.transform(F.regexp_extract_all(text, _mention_pattern(units), 0), parsed)
+
+
+def clauses(text: Column, units: Iterable[str]) -> Column:
+    """The clause of each of the :func:`mentions`, however long, as structs (wording, words) in lower case.
+
+    ``words`` are those on both sides of the number, as far as the clause's ends or the next number. The
+    ``wording`` has ``#`` in the number's place, and starts at an earlier number's words if the clause has one.
+    """
+
+    def parts(stretch: Column) -> Column:
+        pieces = F.split(F.lower(stretch), _CLAUSE_END)
+        return F.transform(pieces, lambda piece: F.regexp_extract_all(piece, F.lit(r"\p{L}+"), 0))
 
-def wordings(text: Column, units: Iterable[str], words: int = 3) -> Column:
-    """The last few words, in lower case, before each of the :func:`mentions` and before the text's end."""
+    def around(stretches: Column) -> Column:
+        def clause(after: Column, index: Column) -> Column:
+            before, following = F.element_at(stretches[index], -1), after[0]
+            continued = (index > 0) & (F.size(stretches[index]) == 1)
+            earlier = F.when(continued, F.concat_ws(" ", F.element_at(F.get(stretches, index - 1), -1), F.lit("_")))
+            wording = F.concat_ws(" ", earlier, before, F.lit("#"), following)
+            return F.struct(wording.alias("wording"), F.array_union(before, following).alias("words"))
 
-    def last_words(stretch: Column) -> Column:
-        return F.lower(F.substring_index(F.trim(F.regexp_replace(stretch, r"\P{L}+", " ")), " ", -words))
+        return F.transform(F.slice(stretches, 2, F.size(stretches)), clause)
 
-    return F.transform(F.split(text, _mention_pattern(units)), last_words)
+    return with_value(F.transform(F.split(text, _mention_pattern(units)), parts), around)
 
 
 def _mention_pattern(units: Iterable[str]) -> Column:

@@ -11,7 +11,6 @@ from skyledger.functions import prose
 from skyledger.functions.columns import any_of, filled, labels_that_apply
 from skyledger.keys import READING, STATION_DAY
 from skyledger.operators.elements import Element
-from skyledger.operators.joins import join_lookup
 from skyledger.operators.ordering import top_per_group
 from skyledger.operators.prompts import key_text
 from skyledger.operators.writing import is_expected
@@ -20,7 +19,7 @@ from skyledger.operators.writing import is_expected
 TOLERANCE = 0.051
 
 
-def _states(mention: Column, element: Element, tolerance: float) -> Column:
+def states(mention: Column, element: Element, tolerance: float) -> Column:
     """Whether a mention gives the day's value of the element, in its unit."""
     same_unit = mention["unit"] == prose.ascii_lower(F.lit(element.unit))
     close = F.abs(mention["number"] - F.col(element.column)) < tolerance
@@ -36,12 +35,12 @@ def check_numbers(
 ) -> DataFrame:
     """Add to each narrative its count of ``mentions``, the ``unmatched`` numbers and a ``status``.
 
-    A number matches any of the day's values with its unit, since prose has too many ways of
-    naming a metric for a pattern to tell which one is meant.
+    A number matches any of the day's values with its unit. Which of them it is said of is
+    left to :mod:`skyledger.operators.attribution`.
     """
     columns = [element for element in elements if element.column in days.columns]
     narrated = narratives.join(days.withColumn("published", F.lit(True)), STATION_DAY, "left")
-    unmatched = F.filter("found", lambda mention: ~any_of(_states(mention, each, tolerance) for each in columns))
+    unmatched = F.filter("found", lambda mention: ~any_of(states(mention, each, tolerance) for each in columns))
     checked = _with_mentions(narrated, elements).withColumns(
         {"mentions": F.size("found"), "unmatched": unmatched["number"]}
     )
@@ -65,7 +64,7 @@ def rule_violations(
         return F.col(element.trace_column).eqNullSafe(True)
 
     def omitted(element: Element) -> Column:
-        stated = F.exists("found", lambda mention: _states(mention, element, tolerance))
+        stated = F.exists("found", lambda mention: states(mention, element, tolerance))
         return filled(element.column) & ~is_trace(element) & ~stated
 
     has_trace = any_of(is_expected(each) & is_trace(each) for each in columns)
@@ -85,42 +84,31 @@ def rule_violations(
     return narrated.select(*STATION_DAY, F.explode(violations).alias("violation"))
 
 
-def matched_mentions(
-    narratives: DataFrame, days: DataFrame, elements: Sequence[Element], tolerance: float = TOLERANCE
-) -> DataFrame:
-    """Each number that is a value of its day, with the ``wording`` before it and the elements it ``fits``."""
-    columns = [element for element in elements if element.column in days.columns]
-    narrated = _with_mentions(narratives.join(days, STATION_DAY), elements)
-    worded = narrated.withColumn("wording", prose.wordings(F.col("narrative"), (each.unit for each in elements)))
-    spread = worded.select(*days.columns, F.posexplode(F.arrays_zip("found", "wording")).alias("index", "mention"))
-    fits = labels_that_apply({each.name: _states(F.col("mention.found"), each, tolerance) for each in columns})
-    mentions = spread.select(
-        *STATION_DAY, (F.col("index") + 1).alias("mention_no"), "mention.wording", "mention.found.*", fits.alias("fits")
+def judge(checked: DataFrame, attributed: DataFrame, violations: DataFrame) -> DataFrame:
+    """A ``judgement`` of each text and its first ``reason``, from its numbers, their metrics and the writing rules."""
+    mix_up = F.format_string(
+        "%s %s is said of %s, but is the value of %s.", "number", "unit", "said_of", F.col("fits")[0]
     )
-    return mentions.where(F.size("fits") > 0)
-
-
-def wording_meanings(mentions: DataFrame, min_uses: int = 20, min_share: float = 0.9) -> DataFrame:
-    """The element that each wording and unit is ``said_of``, learned from :func:`matched_mentions`.
-
-    Only numbers that fit a single element are evidence. A wording has a meaning if it has
-    ``min_uses`` of those, and ``min_share`` of them fit the same element.
-    """
-    evidence = mentions.where(F.size("fits") == 1).groupBy("wording", "unit", F.col("fits")[0].alias("element")).count()
-    usual = F.max(F.struct("count", "element"))
-    wordings = evidence.groupBy("wording", "unit").agg(
-        usual["element"].alias("said_of"),
-        F.sum("count").alias("wording_uses"),
-        (usual["count"] / F.sum("count")).alias("confidence"),
+    findings = attributed.where(filled("said_of")).select(*STATION_DAY, mix_up.alias("mix_up"))
+    summary = (
+        findings.unionByName(violations, allowMissingColumns=True)
+        .groupBy(*STATION_DAY)
+        .agg(
+            F.min("mix_up").alias("mix_up"),
+            F.array_join(F.sort_array(F.collect_set("violation")), ", ").alias("broken"),
+        )
+    )
+    fault = F.coalesce(
+        F.concat(F.lit("No metric with that unit is "), F.get("unmatched", 0).cast("string"), F.lit(".")),
+        "mix_up",
+        F.concat(F.lit("It breaks the writing rules: "), "broken", F.lit(".")),
+    )
+    orphan = F.col("status") == "no_source"
+    judgement = F.when(orphan, "no_source").when(fault.isNull(), "faithful").otherwise("unfaithful")
+    reason = F.when(~orphan, F.coalesce(fault, F.lit("No check finds a fault.")))
+    return checked.join(summary, STATION_DAY, "left").select(
+        *STATION_DAY, judgement.alias("judgement"), reason.alias("reason")
     )
-    return wordings.where((F.col("wording_uses") >= min_uses) & (F.col("confidence") >= min_share))
-
-
-def misattributed(mentions: DataFrame, meanings: DataFrame) -> DataFrame:
-    """The mentions whose wording means one element while their number fits only others."""
-    understood = join_lookup(mentions, meanings, ["wording", "unit"], "inner")
-    wrong = understood.where(~F.array_contains("fits", F.col("said_of")))
-    return wrong.select(*mentions.columns, "said_of", "wording_uses", "confidence")
 
 
 def stale_values(narratives: DataFrame, converted: DataFrame) -> DataFrame:

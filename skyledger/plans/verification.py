@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.keys import STATION_DAY
-from skyledger.operators import backlog, fact_checks
+from skyledger.operators import attribution, backlog, fact_checks
 from skyledger.operators.daily import convert_units
-from skyledger.operators.joins import only_stations
+from skyledger.operators.joins import only_stations, union_all
 from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
 from skyledger.plans.layers import Layers
@@ -17,6 +18,8 @@ from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import materialize
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
+BUILT_IN_JUDGE = "built-in checks"
+
 
 def verify_parity(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Check that there are as many narratives as published station-days."""
@@ -45,12 +48,29 @@ def narrative_rule_audit(spark: SparkSession, data: Data, window: DateWindow = D
 def misattributed_numbers(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find numbers that are right for the day but said of the wrong metric, such as a low given as the high.
 
-    What a wording like 'topped out at' means is learned from all narratives, most of which are
-    right. So this needs neither a list of phrases nor a second text model.
+    Covers the narratives and any drafts, as ``origin`` says. A number whose clause does not show which
+    metric is meant is listed too, as 'unjudged', so that no doubt passes for a clean result.
     """
     layers = Layers(spark, data, window)
-    mentions = materialize(fact_checks.matched_mentions(layers.narratives, layers.day_values, layers.elements))
-    return fact_checks.misattributed(mentions, fact_checks.wording_meanings(mentions))
+    return _attributed(layers, layers.day_values).where(F.col("verdict") != "confirmed")
+
+
+def judge_drafts(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Judge each text of a trial in ``narrative_drafts`` by the built-in checks, before that style is adopted."""
+    return judge_by_checks(Layers(spark, data, window), "narrative_drafts")
+
+
+def judge_by_checks(layers: Layers, origin: str) -> DataFrame:
+    """Whether each text of that table is faithful in its numbers, their metrics and the writing rules."""
+    days = materialize(layers.day_values)
+    own = F.col("origin") == origin
+    texts = _texts(layers).where(own)
+    judged = fact_checks.judge(
+        fact_checks.check_numbers(texts, days, layers.elements),
+        _attributed(layers, days).where(own),
+        fact_checks.rule_violations(texts, with_expected_elements(days, layers.expected), layers.elements),
+    )
+    return judged.withColumn("judge_name", F.when(F.col("judgement") != "no_source", BUILT_IN_JUDGE))
 
 
 def stale_narratives(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -86,6 +106,20 @@ def requeue_bad_narratives(
     return audit.read()
 
 
+def _texts(layers: Layers) -> DataFrame:
+    tables = {"narratives": layers.narratives}
+    if layers.has("narrative_drafts"):
+        tables["narrative_drafts"] = layers.source("narrative_drafts")
+    return union_all(
+        rows.select(F.lit(name).alias("origin"), *STATION_DAY, "narrative") for name, rows in tables.items()
+    )
+
+
+def _attributed(layers: Layers, days: DataFrame) -> DataFrame:
+    mentions = materialize(attribution.matched_mentions(_texts(layers), days, layers.elements))
+    return attribution.attribute(mentions, layers.elements)
+
+
 def _checked(layers: Layers) -> DataFrame:
     return fact_checks.check_numbers(layers.narratives, layers.day_values, layers.elements)
 

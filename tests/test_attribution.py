@@ -2,39 +2,90 @@
 
 from datetime import date, timedelta
 
-from skyledger.plans import verification
+from skyledger.plans import live, verification
 from tests.builders import ALDER, inventory_line, reading, rows_of, write_tables
+from tests.comparison import sample_data
 
+START = date(2023, 1, 1)
+TEMPERATURES = {"TMAX": 200, "TMIN": 50}
 
-def test_planted_mix_ups_are_found_and_nothing_else(spark, tmp_path):
-    usual = "It topped out at {high} celsius, and bottomed out at {low} celsius."
-    vague = ["We saw about {high} celsius.", "We saw about {low} celsius."]
-    mixed_up = [
-        "It topped out at {low} celsius, and bottomed out at {high} celsius.",
-        "{high} celsius? " + "Später. " * 3000 + "It TOPPED\nout at: {low}Celsius",
-    ]
-    harmless = ["It topped out at 99 celsius.", "A rare wording: {low} celsius.", "{low} celsius", "No numbers.", ""]
-    texts = [*mixed_up, *harmless, *[usual] * 30, *vague * 15]
-    days = [date(2023, 1, 1) + timedelta(number) for number in range(len(texts))]
-    readings = [
-        reading(ALDER, day, element, 10 * value)
-        for number, day in enumerate(days)
-        for element, value in (("TMAX", number), ("TMIN", number - 5))
+
+def narrated(folder, texts, values=TEMPERATURES, drafts=(), more_readings=()):
+    """One day with the given raw values for each text or draft."""
+    days = [START + timedelta(number) for number in range(max(len(texts), len(drafts)))]
+    return write_tables(
+        folder,
+        observations=[*(reading(ALDER, day, *value) for day in days for value in values.items()), *more_readings] * 2,
+        narratives=[
+            (ALDER, day, text, None, None) for day, text in zip([*days, START - timedelta(1)], [*texts, "1 mm"])
+        ],
+        narrative_drafts=[(ALDER, day, text) for day, text in zip(days, drafts)],
+        inventory_lines=[inventory_line(ALDER, element) for element in {*values, *(row[2] for row in more_readings)}],
+    )
+
+
+def doubts(spark, data):
+    found = rows_of(verification.misattributed_numbers(spark, data), "obs_date", "mention_no", "said_of", "verdict")
+    return [((day - START).days, number, said_of or verdict) for day, number, said_of, verdict in found]
+
+
+def test_wordings_before_after_and_far_from_the_number_are_learned(spark, tmp_path):
+    styles = [
+        "It topped out at {} celsius, and bottomed out at {} celsius.",
+        "{} celsius was the afternoon's figure while {} celsius was the dawn's figure.",
+        "The noon value that the observer wrote in the book was {}celsius; "
+        "the night value that the observer wrote in the book was {}celsius.",
+        "The air cooled from {} celsius down to {} celsius.",
     ]
-    narratives = [
-        (ALDER, day, text.format(high=number, low=number - 5), None, None)
-        for number, (day, text) in enumerate(zip(days, texts))
+    swapped, true = ([style.format(*pair) for style in styles] for pair in ((5, 20), (20, 5)))
+    odd = [
+        "20 celsius? " + "Später. " * 3000 + "It TOPPED out at: 5Celsius",
+        "It topped out at 99 celsius.",
+        "No numbers.",
+        "",
     ]
-    even_day, unpublished = date(2023, 6, 1), date(2023, 6, 2)
-    narratives += [(ALDER, day, usual.format(high=7, low=7), "", None) for day in (even_day, unpublished)]
-    data = write_tables(
-        tmp_path,
-        observations=readings * 2 + [reading(ALDER, even_day, element, 70) for element in ("TMAX", "TMIN")],
-        narratives=narratives,
-        inventory_lines=[inventory_line(ALDER, element) for element in ("TMAX", "TMIN")],
-    )
-    assert rows_of(verification.misattributed_numbers(spark, data)) == [
-        (ALDER, days[0], 1, "topped out at", -5.0, "celsius", ["TMIN"], "TMAX", 32, 30 / 32),
-        (ALDER, days[0], 2, "bottomed out at", 0.0, "celsius", ["TMAX"], "TMIN", 31, 30 / 31),
-        (ALDER, days[1], 2, "topped out at", -4.0, "celsius", ["TMIN"], "TMAX", 32, 30 / 32),
+    data = narrated(tmp_path, [*swapped, *odd, "A rare wording: 5 celsius.", *true * 25])
+    planted = [(day, number, metric) for day in range(4) for number, metric in ((1, "TMAX"), (2, "TMIN"))]
+    assert doubts(spark, data) == [*planted, (4, 1, "unjudged"), (4, 2, "TMAX"), (8, 1, "unjudged")]
+
+
+def test_a_metric_named_after_its_number_outweighs_a_common_opening(spark, tmp_path):
+    recorded = "The city recorded {} mm of {}.".format
+    rare = [recorded(30, "snow"), recorded(3, "snow"), recorded(30, "precipitation"), recorded(30, "flakes")]
+    data = narrated(tmp_path, [*rare, *[recorded(3, "precipitation")] * 40], {"PRCP": 30, "SNOW": 30})
+    assert doubts(spark, data) == [(1, 1, "SNOW"), (2, 1, "PRCP"), (3, 1, "unjudged")]
+
+
+def test_nothing_is_learned_from_connectives_or_from_a_metric_being_common(spark, tmp_path):
+    texts = ["A gauge showed 30 mm.", "It was 30 mm.", *["It was 3 mm."] * 28, *["A gauge showed 3 mm."] * 40]
+    snow = [reading(ALDER, START + timedelta(number), "SNOW", 30) for number in range(30)]
+    assert {
+        verdict for *_, verdict in doubts(spark, narrated(tmp_path, texts, {"PRCP": 30}, more_readings=snow))
+    } == {"unjudged"}
+
+
+def test_equal_values_cannot_be_mixed_up(spark, tmp_path):
+    assert doubts(spark, narrated(tmp_path, ["The high was 7 celsius."], {"TMAX": 70, "TMIN": 70})) == []
+
+
+def test_true_sample_sentences_about_lying_snow_or_about_nothing_pass(spark):
+    found = verification.misattributed_numbers(spark, sample_data("sf0.01")).where("verdict = 'misattributed'")
+    assert found.where("wording LIKE '%lay on the ground' AND array_contains(fits, 'SNWD')").isEmpty()
+    assert found.where("wording = 'one instrument showed #'").isEmpty()
+    assert found.where("origin = 'narrative_drafts'").count() > 50
+
+
+def test_without_a_model_the_built_in_checks_judge(spark, tmp_path):
+    said = "The high was {} celsius and the low was {} celsius.".format
+    texts = [said(20.0, 5.0), said(5.0, 20.0), said(20.0, 6.0), "The high was 20.0 celsius."]
+    data = narrated(tmp_path, texts, drafts=texts[::-1])
+    judged = rows_of(live.judge_narratives(spark, data), "obs_date", "judgement", "reason", "judge_name")
+    assert [row[1:] for row in judged] == [
+        ("no_source", None, None),
+        ("faithful", "No check finds a fault.", "built-in checks"),
+        ("unfaithful", "20.0 celsius is said of TMIN, but is the value of TMAX.", "built-in checks"),
+        ("unfaithful", "No metric with that unit is 6.0.", "built-in checks"),
+        ("unfaithful", "It breaks the writing rules: value_omitted.", "built-in checks"),
     ]
+    drafts = rows_of(verification.judge_drafts(spark, data), "obs_date", "reason")
+    assert [reason for _, reason in drafts] == [row[2] for row in judged[:0:-1]]
