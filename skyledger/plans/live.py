@@ -1,15 +1,15 @@
 """Jobs that ask a remote text model: one to write narratives, one to judge them.
 
 Both work the same way. What is open is derived from the stored table and sent in waves. Each
-wave's calls are logged before anything else happens to them, so an answer that was paid for is
-not lost to a stop. Keys that come back unusable are simply still open on the next pass.
+wave's calls are logged before anything else happens to them, so a stop loses at most the answers
+of one short wave. Keys that come back unusable are simply still open on the next pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count, takewhile
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,13 @@ from skyledger.operators import backlog, prompts, responses, writing
 from skyledger.operators.backlog import BATCH_SIZE
 from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
-from skyledger.plans import narration
+from skyledger.plans import narration, verification
 from skyledger.plans.layers import Layers
-from skyledger.sources.filesystem import Folder
 from skyledger.sources.inputs import Data
 from skyledger.sources.tables import constant_table
-from skyledger.sources.text_model import CallPolicy, TextModel, send_requests
+from skyledger.sources.text_model import TURN_BITS, CallPolicy, TextModel, Throttle, send_wave
 from skyledger.sources.warehouse import StoredTable, Warehouse
-from skyledger.sources.workspace import fresh_folder, materialize
+from skyledger.sources.workspace import materialize, scratch_copy
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 JUDGEMENTS = ("faithful", "unfaithful")
@@ -75,7 +74,7 @@ def store_model_texts(
     table = narration.narrative_table(layers, warehouse)
     errand = _Errand(
         open_rows=lambda: narration.days_to_narrate(layers, days, table.read()),
-        requests_for=lambda rows: narration.writing_requests(layers, rows, batch_size),
+        requests_for=lambda rows: narration.writing_requests(layers, backlog.with_batches(rows, batch_size)),
         content=responses.NARRATIVE,
         store=lambda calls, last_run: narration.store_answers(layers, days, calls, warehouse, last_run),
         results=table,
@@ -88,18 +87,21 @@ def store_model_texts(
 def judge_narratives(
     spark: SparkSession,
     data: Data,
-    model: TextModel,
+    model: TextModel | None = None,
     warehouse_dir: str | None = None,
     window: DateWindow = DEFAULT_WINDOW,
     policy: CallPolicy = CallPolicy(),
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """Have a second text model judge whether each narrative is faithful to its daily row.
+    """Judge whether each narrative is faithful to its daily row, down to which metric each number is said of.
 
-    Unlike the check of numbers, it can tell which metric a number is said of. A text is judged
-    once; one without a daily row is not sent, and its judgement is 'no_source'.
+    A second text model judges each text once. Without one, the built-in checks of numbers, metrics and
+    writing rules decide, as ``judge_name`` says. A text without a daily row is judged 'no_source'.
     """
-    layers, warehouse = Layers(spark, data, window), Warehouse(spark, warehouse_dir)
+    layers = Layers(spark, data, window)
+    if model is None:
+        return verification.judge_by_checks(layers, "narratives")
+    warehouse = Warehouse(spark, warehouse_dir)
     texts = layers.narratives.select(*STATION_DAY, "narrative", F.sha2("narrative", 256).alias("text_digest"))
     cases = materialize(with_expected_elements(layers.daily.join(texts, STATION_DAY), layers.expected))
     table = warehouse.table("narrative_judgements")
@@ -127,41 +129,36 @@ def judge_narratives(
 def _ask(model: TextModel, policy: CallPolicy, errand: _Errand) -> None:
     """Send what is open until nothing is, or until the model gives up or stops making progress."""
     _store_logged_answers(errand)
+    throttle, run_id = Throttle(policy), errand.call_log.last_batch() + 1
     open_before, idle_passes = None, 0
     while open_now := errand.open_rows().count():
         idle_passes = idle_passes + 1 if open_now == open_before else 0
         if idle_passes >= policy.max_stalls:
             raise ModelGaveUp(f"{model.name} left {open_now} records unanswered {idle_passes} times")
         open_before = open_now
-        completed = _send_in_waves(errand.requests_for(errand.open_rows()), model, policy, errand)
+        requests = errand.requests_for(errand.open_rows()).select("batch_id", "sent_keys", "prompt")
+        with scratch_copy(requests.sortWithinPartitions("batch_id")) as stored:
+            _send_in_waves(stored, model, throttle, run_id, errand)
         _store_logged_answers(errand)
-        if not completed:
+        if throttle.gave_up():
             raise ModelGaveUp(f"{model.name} keeps failing or stalling; see the log of its calls")
 
 
-def _send_in_waves(requests: DataFrame, model: TextModel, policy: CallPolicy, errand: _Errand) -> bool:
-    """Log each wave as one run. Returns whether all were sent."""
-    for wave in _waves(requests, policy.wave_size):
-        run_id = errand.call_log.last_batch() + 1
-        calls = materialize(send_requests(wave, model, policy, run_id, errand.content))
-        errand.call_log.append(calls.drop("gave_up"), run_id)
-        if not calls.where("gave_up").isEmpty():
-            return False
-    return True
-
-
-def _waves(requests: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The requests in order, ``size`` at a time. Each wave has a folder, and reads only that."""
-    spark, folder = requests.sparkSession, fresh_folder(requests.sparkSession, "requests")
-    needed = requests.select("batch_id", "sent_keys", "prompt")
-    numbered = needed.withColumn("wave", F.floor(F.col("batch_id") / size))
-    numbered.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder)
-    written = takewhile(Folder(spark, folder).exists, (f"wave={number}" for number in count()))
-    return (spark.read.schema(needed.schema).parquet(f"{folder}/{name}") for name in written)
+def _send_in_waves(requests: DataFrame, model: TextModel, throttle: Throttle, run_id: int, errand: _Errand) -> None:
+    """Send requests 0, 1, ... until each is answered or the throttle gives up. Failed and unsent ones go first."""
+    unsent, postponed = iter(range(requests.count())), []
+    while not throttle.gave_up() and (wave := list(islice(chain(postponed, unsent), throttle.wave_size))):
+        number = errand.call_log.last_batch() + 1
+        calls = materialize(send_wave(requests, wave, model, throttle, responses.answer_schema(errand.content)))
+        ids = f"bigint({number << TURN_BITS}) + turn AS call_id", f"bigint({run_id}) AS run_id"
+        errand.call_log.append(calls.selectExpr(*ids, "*").drop("turn", "started", "batch_id", "outcome"), number)
+        outcomes = calls.select("started", "batch_id", "outcome").collect()
+        throttle.record(outcomes)
+        postponed = sorted({*postponed, *wave} - {call.batch_id for call in outcomes if call.outcome != "failed"})
 
 
 def _store_logged_answers(errand: _Errand) -> None:
-    """Store the answers of runs that the results don't record. A withdrawn one so stays out."""
+    """Store the answers of waves that the results don't record. A withdrawn one so stays out."""
     logged, stored = errand.call_log.last_batch(), errand.results.last_batch()
     if logged > stored:
-        errand.store(errand.call_log.read().where(F.col("run_id") > stored), logged)
+        errand.store(errand.call_log.read().where(F.col("call_id") >= (stored + 1) << TURN_BITS), logged)

@@ -1,44 +1,49 @@
 """Calling a remote text model from Spark tasks, within its quota.
 
-Requests are dealt out to a few lanes that share the allowed pace. A lane only sends and logs.
-What the answers are worth is decided afterwards, by Spark, from that log.
+Requests go out in waves, each dealt to a few lanes that take turns on one timetable. A lane only sends
+and logs, and stops at its first failed or useless answer. Whether to retry, slow down or give up is
+decided between waves, from all calls in order, so none of it depends on the size of the cluster.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import os
 import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skyledger.sources.tables import SCHEMAS
+from skyledger.sources.tables import SCHEMAS, constant_table
 
 # Tasks carry this module's functions with them, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A call's id holds its run in the bits above these.
-_CALL_BITS = 44
+# A call's id is its wave's number above these bits, and its turn within the wave in them.
+TURN_BITS = 24
+# A wave without trouble lets the next be this many times as large.
+_GROWTH = 10
 
 
 class TextModel(Protocol):
-    """Anything picklable that turns a prompt into an answer, and raises if it cannot."""
+    """Anything picklable that answers a prompt with JSON of the given JSON Schema, and raises if it cannot."""
 
     name: str
 
-    def __call__(self, prompt: str) -> str: ...
+    def __call__(self, prompt: str, schema: Mapping) -> str: ...
 
 
 @dataclass(frozen=True)
@@ -46,7 +51,8 @@ class ChatEndpoint:
     """A model behind the widespread chat-completions HTTP interface.
 
     The key is read from the executors' environment, so it is in no plan, log or configuration.
-    ``request_options`` are sent with every request, such as a service's switch for JSON output.
+    Every request binds the answer to its schema. ``request_options`` are sent as well, and may
+    replace that ``response_format`` for a service that words it differently.
     """
 
     name: str
@@ -55,8 +61,13 @@ class ChatEndpoint:
     timeout_seconds: float = 120
     request_options: Mapping[str, object] = field(default_factory=dict)
 
-    def __call__(self, prompt: str) -> str:
-        body = {**self.request_options, "model": self.name, "messages": [{"role": "user", "content": prompt}]}
+    def __call__(self, prompt: str, schema: Mapping) -> str:
+        body = {
+            "response_format": {"type": "json_schema", "json_schema": {"name": "answer", "schema": schema}},
+            **self.request_options,
+            "model": self.name,
+            "messages": [{"role": "user", "content": prompt}],
+        }
         headers = {"Content-Type": "application/json"}
         if key := os.environ.get(self.key_variable):
             headers["Authorization"] = f"Bearer {key}"
@@ -72,85 +83,115 @@ class ChatEndpoint:
 class CallPolicy:
     """How hard to press a model.
 
-    ``pause_seconds`` is the mean time between requests over all ``lanes``, which default to the
-    cluster's cores. A failed call is repeated after ``retry_seconds``. A lane gives up when a
-    request has failed ``max_attempts`` times, or when ``max_stalls`` answers in a row had nothing
-    usable. Answers are stored after every ``wave_size`` requests.
+    Requests start at least ``pause_seconds`` apart. Unless ``lanes`` says otherwise, as many are under
+    way at once as keep that pace when an answer takes ``answer_seconds``, up to ``max_lanes``. After a
+    failure nothing is sent for ``retry_seconds``. The job gives up when a request has failed
+    ``max_attempts`` times, or when ``max_stalls`` answers in a row had nothing usable. Calls are
+    logged after ``wave_seconds`` or ``wave_size`` requests, which is the most that a stop can lose.
     """
 
     pause_seconds: float = 5
     retry_seconds: float = 30
     max_attempts: int = 5
     max_stalls: int = 3
+    answer_seconds: float = 15
     lanes: int | None = None
+    max_lanes: int = 8
+    wave_seconds: float = 300
     wave_size: int = 10_000
 
-
-def send_requests(
-    requests: DataFrame, model: TextModel, policy: CallPolicy, run_id: int, content: tuple[str, ...]
+    def lane_count(self) -> int:
+        """How many requests may be under way at once."""
+        needed = math.ceil(self.answer_seconds / self.pause_seconds) if self.pause_seconds else self.max_lanes
+        return self.lanes or max(1, min(needed, self.max_lanes))
+
+
+class Throttle:
+    """What a policy allows next, given all calls so far. It starts with one request, and again after any trouble."""
+
+    def __init__(self, policy: CallPolicy) -> None:
+        self.policy = policy
+        self.wave_size = 1
+        self.not_before = 0.0
+        self._stalls = 0
+        self._failures: Counter[int] = Counter()
+
+    def record(self, calls: Sequence[Row]) -> None:
+        """Take in a wave's (started, batch_id, outcome) rows."""
+        policy = self.policy
+        for started, batch_id, outcome in sorted(calls):
+            self.not_before = max(self.not_before, started + policy.pause_seconds)
+            if outcome == "failed":
+                self._failures[batch_id] += 1
+                self.not_before = max(self.not_before, time.time() + policy.retry_seconds)
+            else:
+                del self._failures[batch_id]
+                self._stalls = self._stalls + 1 if outcome == "stalled" else 0
+        smooth = all(call.outcome == "ok" for call in calls)
+        self.wave_size = min(len(calls) * _GROWTH, policy.wave_size) if smooth else 1
+
+    def gave_up(self) -> bool:
+        """Whether nothing more should be sent."""
+        attempts = max(self._failures.values(), default=0)
+        return self._stalls >= self.policy.max_stalls or attempts >= self.policy.max_attempts
+
+
+def send_wave(
+    requests: DataFrame, wave: Sequence[int], model: TextModel, throttle: Throttle, schema: Mapping
 ) -> DataFrame:
-    """The call log of (batch_id, sent_keys, prompt) rows; computing it sends them.
+    """The calls for those (batch_id, sent_keys, prompt) rows that the wave lists; computing them sends them.
 
-    Write the result before using it, or it sends them again. ``gave_up`` marks the call at which
-    a lane stopped. ``content`` names the fields that an item needs besides its key.
+    Write the result before using it, or it sends them again. Besides the log's columns a call has its
+    ``turn``, when it ``started``, its ``batch_id`` and its ``outcome``. Requests behind a lane's stop have no row.
     """
-    lanes = policy.lanes or requests.sparkSession.sparkContext.defaultParallelism
-    schema = StructType.fromDDL(f"{SCHEMAS['narrative_calls']}, gave_up boolean")
-    arrow_schema = to_arrow_schema(schema)
+    policy, lanes = throttle.policy, min(throttle.policy.lane_count(), len(wave))
+    opening = max(time.time(), throttle.not_before)
+    logged = [each for each in StructType.fromDDL(SCHEMAS["narrative_calls"]) if not each.name.endswith("_id")]
+    columns = StructType([*logged, *StructType.fromDDL("turn int, started double, batch_id long, outcome string")])
+    arrow_columns = to_arrow_schema(columns)
 
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = (request for batch in batches for request in batch.to_pylist())
-        for call in _work_through(waiting, model, policy, lanes, content):
-            call.update(run_id=run_id, call_id=(run_id << _CALL_BITS) + call["call_id"])
-            yield pa.RecordBatch.from_pylist([call], arrow_schema)
-
-    dealt = requests.select("batch_id", "sent_keys", "prompt").repartitionById(
-        lanes, (F.col("batch_id") % lanes).cast("int")
-    )
-    return dealt.sortWithinPartitions("batch_id").mapInArrow(run_lane, schema)
-
-
-def _work_through(
-    requests: Iterator[dict], model: TextModel, policy: CallPolicy, lanes: int, content: tuple[str, ...]
-) -> Iterator[dict]:
-    stalls, wait = 0, 0.0
-    for request in requests:
-        for attempt in range(1, policy.max_attempts + 1):
-            time.sleep(wait)
-            call = _call(model, request)
-            failed = call["error_text"] is not None
-            if not failed:
-                stalls = 0 if _has_usable_item(call, content) else stalls + 1
-            gave_up = stalls >= policy.max_stalls or (failed and attempt == policy.max_attempts)
-            yield {**call, "call_id": request["batch_id"] * policy.max_attempts + attempt, "gave_up": gave_up}
-            if gave_up:
-                return
-            wait = policy.retry_seconds if failed else policy.pause_seconds * lanes
-            if not failed:
-                break
-
-
-def _call(model: TextModel, request: dict) -> dict:
-    call = {
-        "model_name": model.name,
-        "called_at": datetime.now(UTC).replace(tzinfo=None),
-        "sent_keys": request["sent_keys"],
-    }
+        stopped = False
+        for request in (request for batch in batches for request in batch.to_pylist() if not stopped):
+            _await_slot(opening + request["turn"] % lanes * policy.pause_seconds, lanes * policy.pause_seconds)
+            call = _call(model, request, schema)
+            yield pa.RecordBatch.from_pylist([call], arrow_columns)
+            stopped = call["outcome"] != "ok" or time.time() >= opening + policy.wave_seconds
+
+    turns = constant_table(requests.sparkSession, list(enumerate(wave)), "turn int, batch_id long")
+    chosen = requests.where(F.col("batch_id").between(min(wave), max(wave))).join(F.broadcast(turns), "batch_id")
+    return chosen.repartitionById(
+        lanes, F.col("turn") % lanes
+    ).sortWithinPartitions("turn").mapInArrow(run_lane, columns)
+
+
+def _await_slot(first: float, period: float) -> None:
+    """Sleep until the next of the moments ``first``, ``first + period``, ..."""
+    early = first - time.time()
+    time.sleep(max(early, early % period if period else 0))
+
+
+def _call(model: TextModel, request: dict, schema: Mapping) -> dict:
+    started = time.time()
+    called_at = datetime.fromtimestamp(started, UTC).replace(tzinfo=None)
+    call = request | {"model_name": model.name, "started": started, "called_at": called_at}
     try:
-        return {**call, "error_text": None, "response_text": model(request["prompt"])}
+        answer = model(request["prompt"], schema)
     except Exception as error:
-        return {**call, "error_text": str(error) or type(error).__name__, "response_text": None}
+        return call | {"error_text": str(error) or type(error).__name__, "outcome": "failed"}
+    usable = _has_usable_item(answer, request["sent_keys"], schema["items"]["required"])
+    return call | {"response_text": answer, "outcome": "ok" if usable else "stalled"}
 
 
-def _has_usable_item(call: dict, content: tuple[str, ...]) -> bool:
+def _has_usable_item(answer: str | None, sent_keys: list[dict], fields: Sequence[str]) -> bool:
     try:
-        items = json.loads(call["response_text"] or "")
+        items = json.loads(answer or "")
     except (ValueError, RecursionError):
         return False
     if not isinstance(items, list) or not all(isinstance(item, dict) for item in items):
         return False
     return any(
-        {name: item.get(name) for name in ("station_id", "obs_date")} in call["sent_keys"]
-        and all(item.get(name) is not None for name in content)
+        {name: item.get(name) for name in ("station_id", "obs_date")} in sent_keys
+        and all(item.get(name) is not None for name in fields)
         for item in items
     )

@@ -3,17 +3,22 @@
 import io
 import json
 import sys
+import time
 import urllib.error
 import urllib.request
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import Row
 
 from skyledger.operators.prompts import RECORDS_HEADING
+from skyledger.operators.responses import answer_schema
 from skyledger.plans import live, verification
-from skyledger.sources.text_model import CallPolicy, ChatEndpoint
+from skyledger.sources.text_model import CallPolicy, ChatEndpoint, Throttle
 from tests.builders import ALDER, BIRCH, Stopped, item, reading, rows_of, write_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,13 +29,17 @@ QUICK = CallPolicy(pause_seconds=0, retry_seconds=0, lanes=1)
 
 @dataclass
 class Scripted:
-    """Takes its moods in turn, and keeps to the last one."""
+    """Takes its moods in turn, and keeps to the last one. A file counts its calls, whichever task makes them."""
 
-    moods: list[str]
+    moods: tuple[str, ...]
+    tally: Path
     name: str = "scripted"
 
-    def __call__(self, prompt: str) -> str:
-        mood = self.moods.pop(0) if len(self.moods) > 1 else self.moods[0]
+    def __call__(self, prompt: str, schema: dict) -> str:
+        with self.tally.open("ab", buffering=0) as tally:
+            tally.write(b".")
+            mood = self.moods[min(tally.tell(), len(self.moods)) - 1]
+        assert ("judgement" if mood == "judge" else "narrative") in schema["items"]["required"]
         if mood == "fail":
             raise RuntimeError("429 no quota")
         records = json.loads(prompt.partition(RECORDS_HEADING)[2])
@@ -51,9 +60,9 @@ def data(spark, tmp_path):
 
 
 @pytest.fixture
-def generate(spark, data, warehouse):
+def generate(spark, data, warehouse, tmp_path_factory):
     def run(*moods, policy=QUICK, batch_size=2):
-        model = Scripted(list(moods))
+        model = Scripted(moods, tmp_path_factory.mktemp("model") / "calls")
         return live.generate_narratives_live(spark, data, model, warehouse.path, policy=policy, batch_size=batch_size)
 
     return run
@@ -90,6 +99,36 @@ def test_three_stalls_in_a_row_stop_the_run_and_the_next_one_resumes(generate, w
     assert len(call_log(warehouse)) == 9
 
 
+def gaps_between(calls):
+    return [(later.called_at - earlier.called_at).total_seconds() for earlier, later in pairwise(calls)]
+
+
+def test_a_mute_model_gets_three_spaced_calls_with_the_default_lanes(generate, warehouse):
+    with pytest.raises(live.ModelGaveUp):
+        generate("stall", policy=CallPolicy(pause_seconds=0.6), batch_size=1)
+    assert len(gaps := gaps_between(call_log(warehouse))) == 2 and min(gaps) >= 0.6
+
+
+def test_lanes_follow_the_pace_and_take_turns_instead_of_sending_in_bursts(generate, warehouse):
+    assert [CallPolicy(pause_seconds=pause).lane_count() for pause in (60, 5, 0.01, 0)] == [1, 3, 8, 8]
+    assert_complete(generate("good", policy=CallPolicy(pause_seconds=0.3, answer_seconds=0.8), batch_size=1))
+    assert min(gaps_between(call_log(warehouse))) > 0.15
+
+
+def test_a_failure_never_shortens_the_pause():
+    throttle, now = Throttle(CallPolicy(pause_seconds=60, retry_seconds=30)), time.time()
+    throttle.record([Row(started=now, batch_id=0, outcome="failed")])
+    assert (throttle.not_before, throttle.wave_size) == (now + 60, 1)
+
+
+def test_a_stop_loses_at_most_one_short_wave(spark, data, tmp_path, warehouse, stop_at):
+    model, policy = Scripted(("good",), tmp_path / "calls"), replace(QUICK, pause_seconds=0.5, wave_seconds=0.9)
+    stop_at("narrative_calls", writes_before=1)
+    with pytest.raises(Stopped):
+        live.generate_narratives_live(spark, data, model, warehouse.path, policy=policy, batch_size=1)
+    assert 1 <= len(model.tally.read_bytes()) - len(call_log(warehouse)) <= 3
+
+
 def test_a_model_that_only_fails_is_not_tried_for_ever(generate, warehouse):
     with pytest.raises(live.ModelGaveUp):
         generate("fail")
@@ -115,7 +154,9 @@ def test_a_text_is_judged_once_and_again_when_it_changes(spark, tmp_path, wareho
         narratives = [(ALDER, day, text, None, datetime(2024, 5, 1)) for day, text in zip(DAYS, texts)]
         readings = [reading(ALDER, day, "TMAX", 10) for day in DAYS[:2]]
         data = write_tables(tmp_path / folder, observations=readings, narratives=narratives)
-        judged = live.judge_narratives(spark, data, Scripted(["judge"]), warehouse.path, policy=QUICK)
+        judged = live.judge_narratives(
+            spark, data, Scripted(("judge",), tmp_path / "calls"), warehouse.path, policy=QUICK
+        )
         return [judgement for _, judgement in rows_of(judged, "obs_date", "judgement")]
 
     assert judge("first", "1.0 celsius", "2.0 celsius", "?") == ["faithful", "unfaithful", "no_source"]
@@ -127,12 +168,15 @@ def test_the_endpoint_posts_the_prompt_with_the_key_from_the_environment(monkeyp
     def answer(request, timeout):
         assert request.get_header("Authorization") == "Bearer not-a-real-key"
         messages = [{"role": "user", "content": "Hello"}]
-        assert json.loads(request.data) == {"model": "small", "messages": messages, "temperature": 0}
+        bound = {"type": "json_schema", "json_schema": {"name": "answer", "schema": answer_schema()}}
+        sent = json.loads(request.data)
+        assert sent == {"model": "small", "messages": messages, "temperature": 0, "response_format": bound}
         return io.StringIO('{"choices": [{"message": {"content": "[]"}}]}')
 
     monkeypatch.setenv("TEXT_MODEL_API_KEY", "not-a-real-key")
     monkeypatch.setattr(urllib.request, "urlopen", answer)
-    assert ChatEndpoint("small", "https://model.example/chat", request_options={"temperature": 0})("Hello") == "[]"
+    endpoint = ChatEndpoint("small", "https://model.example/chat", request_options={"temperature": 0})
+    assert endpoint("Hello", answer_schema()) == "[]"
 
 
 def test_an_endpoint_error_starts_with_its_status(monkeypatch):
@@ -141,4 +185,4 @@ def test_an_endpoint_error_starts_with_its_status(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     with pytest.raises(RuntimeError, match="^429"):
-        ChatEndpoint("small", "https://model.example/chat")("Hello")
+        ChatEndpoint("small", "https://model.example/chat")("Hello", answer_schema())
