@@ -44,6 +44,7 @@ def yearly_indices(days: DataFrame) -> DataFrame:
     """Counts of cold and warm days, degree days and the longest spells, per station and year.
 
     A spell is a run of consecutive days within the year, which a day without a value ends.
+    Completeness is the share of the year's days that have both temperatures, or precipitation.
     """
     year = Window.partitionBy("station_id", "obs_year").orderBy("obs_date")
     wet = F.col("prcp") >= WET_DAY
@@ -61,6 +62,7 @@ def yearly_indices(days: DataFrame) -> DataFrame:
         "summer_days": F.col("tmax") > SUMMER_DAY,
         "tropical_nights": F.col("tmin") > TROPICAL_NIGHT,
     }
+    year_days = F.dayofyear(F.make_date("obs_year", F.lit(12), F.lit(31)))
     measured = spells.where(F.coalesce("tmax", "tmin", "prcp").isNotNull())
     return measured.groupBy("station_id", "obs_year").agg(
         *(F.count_if(holds).cast("int").alias(name) for name, holds in counted.items()),
@@ -68,6 +70,8 @@ def yearly_indices(days: DataFrame) -> DataFrame:
         F.sum(_positive_part(warmth)).alias("cooling_degree_days"),
         F.max(F.when(~wet, F.col("spell"))).alias("longest_dry_spell"),
         F.max(F.when(wet, F.col("spell"))).alias("longest_wet_spell"),
+        (F.count(warmth) / year_days).alias("temperature_completeness"),
+        (F.count(wet) / year_days).alias("prcp_completeness"),
     )
 
 

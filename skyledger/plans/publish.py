@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import daily, summaries
+from skyledger.operators.audits import column_fill
+from skyledger.operators.joins import union_all
 from skyledger.plans.layers import Layers
 from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import Warehouse
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
+log = logging.getLogger(__name__)
+
 
 def build_daily_weather(
     spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
@@ -23,9 +31,40 @@ def publish_daily(layers: Layers, warehouse: Warehouse) -> DataFrame:
     """Create or replace ``daily_weather``, and name the layers beneath it for ``spark.sql``.
 
     The columns are worked out from the lists in the same call, so a changed list settles at once.
+    The table notes its inputs and window, by which :func:`register_views` finds the layers later.
+    """
+    table = warehouse.table("daily_weather").replace(layers.daily_of(layers.staged), layers=layers.recipe(), loads=[])
+    _register(layers.views())
+    return table.read()
+
+
+def register_views(warehouse: Warehouse) -> list[str]:
+    """Name every stored table for ``spark.sql``, and the layers of the last build, whose names are returned.
+
+    Staged and intermediate layers follow their inputs as they are now, within the window of the build.
     """
-    layers.register_views()
-    return warehouse.table("daily_weather").replace(layers.daily_of(layers.staged)).read()
+    views, layers = warehouse.tables(), {}
+    if recipe := warehouse.table("daily_weather").notes().get("layers"):
+        try:
+            layers = Layers.from_recipe(warehouse.spark, recipe).views()
+        except (AnalysisException, FileNotFoundError) as error:
+            log.warning("only stored tables can be queried, since the inputs of the build are gone: %s", error)
+    layers |= {f"build_{name}": views[name] for name in ("daily_weather", "quality_summary") if name in views}
+    _register(views | layers)
+    return list(layers)
+
+
+def profile_layers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Count the rows of every staged, intermediate and published layer, and how full each column is."""
+    names = register_views(Warehouse(spark, warehouse_dir))
+    if not names:
+        raise FileNotFoundError(f"nothing has been built in {warehouse_dir}")
+    return union_all(column_fill(spark.table(name), name) for name in names).withColumnRenamed("table_name", "layer")
+
+
+def _register(views: Mapping[str, DataFrame]) -> None:
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
 
 
 def build_quality_summary(
@@ -46,9 +85,12 @@ def monthly_weather(spark: SparkSession, data: Data, window: DateWindow = DEFAUL
     return summaries.monthly_weather(Layers(spark, data, window).day_values)
 
 
-def yearly_indices(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Give each station and year its frost and summer days, degree days and longest spells."""
-    return summaries.yearly_indices(Layers(spark, data, window).day_values_of("tmax", "tmin", "prcp"))
+def yearly_indices(spark: SparkSession, data: Data) -> DataFrame:
+    """Give each target and calendar year its frost and summer days, degree days and longest spells.
+
+    All readable dates count, not just a window's. The completeness of each year is given beside its figures.
+    """
+    return summaries.yearly_indices(Layers(spark, data).history_of("tmax", "tmin", "prcp"))
 
 
 def city_weather(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -1,6 +1,18 @@
-WITH days AS (
+WITH history AS (
+    SELECT
+        station_id,
+        obs_date,
+        max(value::DOUBLE / scale_divisor) FILTER (element = 'TMAX') AS tmax,
+        max(value::DOUBLE / scale_divisor) FILTER (element = 'TMIN') AS tmin,
+        max(value::DOUBLE / scale_divisor) FILTER (element = 'PRCP') AS prcp
+    FROM typed_observations
+    JOIN element_config USING (element)
+    WHERE passed_qa AND obs_date IS NOT NULL AND station_id IN (SELECT station_id FROM target_stations)
+    GROUP BY ALL
+),
+days AS (
     SELECT *, year(obs_date)::INTEGER AS obs_year, (tmax + tmin) / 2 AS middle, prcp >= 1 AS wet
-    FROM build_daily_weather
+    FROM history
     WHERE coalesce(tmax, tmin, prcp) IS NOT NULL
 ),
 numbered AS (
@@ -20,6 +32,8 @@ SELECT
     sum(greatest(18 - middle, 0)) FILTER (middle IS NOT NULL) AS heating_degree_days,
     sum(greatest(middle - 18, 0)) FILTER (middle IS NOT NULL) AS cooling_degree_days,
     max(spell) FILTER (NOT wet) AS longest_dry_spell,
-    max(spell) FILTER (wet) AS longest_wet_spell
+    max(spell) FILTER (wet) AS longest_wet_spell,
+    count(middle) / max(dayofyear(make_date(obs_year, 12, 31))) AS temperature_completeness,
+    count(prcp) / max(dayofyear(make_date(obs_year, 12, 31))) AS prcp_completeness
 FROM spells
 GROUP BY ALL

@@ -37,8 +37,8 @@ def test_which_readings_make_a_day_and_which_fill_it(spark, tmp_path):
         ("Alderton", DAYS[2], None, None, None, None),
         ("Birchwood", DAYS[0], 21.8, None, None, None),
     ]
-    assert spark.sql("SELECT value_converted FROM converted_observations WHERE element = 'SNOW'").first() == (218.0,)
-    assert spark.table("staged_observations").count() == len(readings)
+    assert spark.sql("SELECT value_converted FROM convert_units WHERE element = 'SNOW'").first() == (218.0,)
+    assert spark.table("stage_observations").count() == len(readings)
 
 
 def test_a_changed_list_or_window_settles_in_one_run(spark, tmp_path, warehouse):
