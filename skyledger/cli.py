@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -50,11 +51,10 @@ _PLAIN_OPTIONS = {
     "connections": {"type": int, "help": "downloads at once"},
     "landing_dir": {"help": "folder of landed source files"},
     "layouts": {"type": load_layouts, "metavar": "TOML", "help": "file layouts in place of the packaged ones"},
-    "max_fields": {"type": int, "help": "the most fields of a line that the CSV parser has room for"},
+    "suite_file": {"metavar": "TOML", "help": "data tests in place of the packaged ones"},
     "window": {"type": DateWindow.parse, "metavar": "FIRST..LAST", "help": "the days to publish"},
     "days": {"type": DateWindow.parse, "metavar": "FIRST..LAST", "help": "the days to rebuild"},
     "batch_size": {"type": int, "help": "records in one request"},
-    "first_number": {"type": int, "help": "number of the first of the loads"},
     "score_from": {"type": date.fromisoformat, "metavar": "DAY", "help": "first day to score; earlier ones train"},
     "quiet_days": {"type": int, "help": "the longest pause that is not yet a silence"},
     "table_name": {"help": "name of a stored table"},
@@ -70,7 +70,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         return arguments.command(spark or build_session(), arguments)
     except quality.DataTestsFailed as failure:
-        failure.report.show(len(quality.DATA_TESTS), truncate=False)
+        failure.report.show(failure.report.count(), truncate=False)
         log.error("%s", failure)
     except landing.DownloadsFailed as failure:
         failure.failures.show(truncate=False)
@@ -132,8 +132,8 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Run a Spark SQL statement on the tables stored in a warehouse."""
-    Warehouse(spark, arguments.warehouse_dir).register_views()
+    """Run a Spark SQL statement on the tables stored in a warehouse and the layers of its last build."""
+    publish.register_views(Warehouse(spark, arguments.warehouse_dir))
     return _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -156,8 +156,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument("--max-files", type=int, help="files in one micro-batch")
         parser.add_argument("--interval", help="keep running, and look for files this often, e.g. '1 minute'")
     if "model" in parameters:
-        parser.add_argument("--model-name", required=True)
-        parser.add_argument("--model-url", required=True, help="address of a chat-completions endpoint")
+        parser.add_argument("--model-name", required="model" in required)
+        parser.add_argument("--model-url", required="model" in required, help="address of a chat-completions endpoint")
+        parser.add_argument(
+            "--request-options", type=json.loads, default={}, metavar="JSON", help="sent with each call"
+        )
         parser.add_argument("--pause-seconds", type=float, default=CallPolicy.pause_seconds)
     _add_output_options(parser)
 
@@ -165,9 +168,9 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
 def _job(spark: SparkSession, given: argparse.Namespace) -> int:
     composed = {
         "data": lambda: Inputs(given.data_dir, given.lists_dir, given.warehouse_dir, given.stored),
-        "loads": lambda: [spark.read.schema(SCHEMAS["observations"]).parquet(path) for path in given.loads],
+        "loads": lambda: {path: spark.read.schema(SCHEMAS["observations"]).parquet(path) for path in given.loads},
         "pace": lambda: Pace(given.max_files, given.interval),
-        "model": lambda: ChatEndpoint(given.model_name, given.model_url),
+        "model": lambda: _endpoint(given),
         "policy": lambda: CallPolicy(given.pause_seconds),
     }
     values = {
@@ -177,6 +180,12 @@ def _job(spark: SparkSession, given: argparse.Namespace) -> int:
     return _deliver(given.job(spark, **{name: value for name, value in values.items() if value is not None}), given)
 
 
+def _endpoint(given: argparse.Namespace) -> ChatEndpoint | None:
+    if bool(given.model_name) != bool(given.model_url):
+        raise SystemExit("--model-name and --model-url go together")
+    return given.model_url and ChatEndpoint(given.model_name, given.model_url, request_options=given.request_options)
+
+
 def _add_output_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise print this many rows")

@@ -19,8 +19,8 @@ class RunConfig:
 
     Source files come from ``archive_url``, and the station and element lists from the CSV files
     in ``lists_dir``. The input tables in ``data_dir`` stand in for whichever is not given.
-    ``layouts_file`` replaces the packaged file layouts. Without a ``text_model``, narratives come
-    from the template.
+    ``layouts_file`` replaces the packaged file layouts, and ``suite_file`` the standard data
+    tests. Without a ``text_model``, narratives come from the template.
     """
 
     landing_dir: str
@@ -30,6 +30,7 @@ class RunConfig:
     lists_dir: str | None = None
     window: DateWindow = DEFAULT_WINDOW
     layouts_file: str | None = None
+    suite_file: str | None = None
     stop_on_failed_tests: bool = False
     text_model: TextModel | None = None
     call_policy: CallPolicy = CallPolicy()

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,26 +18,29 @@ from skyledger.sources.tables import constant_table
 
 @dataclass(frozen=True)
 class DataTest:
-    """A named test of some columns of one table.
+    """A named test of some columns of one table, or a ``sql`` query whose rows are failures.
 
     ``fails_when`` is a SQL condition that is true for a failing row; a null result passes.
-    Without one, the test is that no value of ``columns`` occurs twice.
+    Without one, the test is that no value of ``columns`` occurs twice among the rows that are ``counted``.
     """
 
     name: str
-    table: str
-    columns: tuple[str, ...]
+    table: str | None = None
+    columns: tuple[str, ...] = ()
     fails_when: str | None = None
+    counted: str = "TRUE"
+    sql: str | None = None
 
 
-def not_null(name: str, table: str, column: str) -> DataTest:
-    """Fails once for each row in which the column is null."""
-    return DataTest(name, table, (column,), f"`{column}` IS NULL")
+def not_null(name: str, table: str, column: str, scope: str = "TRUE") -> DataTest:
+    """Fails once for each row within ``scope`` in which the column is null."""
+    return DataTest(name, table, (column,), f"({scope}) AND `{column}` IS NULL")
 
 
-def unique(name: str, table: str, *columns: str) -> DataTest:
-    """Fails once for each non-null value, or combination of values, that occurs more than once."""
-    return DataTest(name, table, columns)
+def unique(name: str, table: str, *columns: str, nulls_equal: bool = False, scope: str = "TRUE") -> DataTest:
+    """Fails once for each combination of values that ``scope`` has more than once. Nulls pass unless they are equal."""
+    present = [] if nulls_equal else [f"`{column}` IS NOT NULL" for column in columns]
+    return DataTest(name, table, columns, counted=" AND ".join([f"({scope})", *present]))
 
 
 def in_range(
@@ -48,9 +54,26 @@ def in_range(
     return DataTest(name, table, (column,), f"({scope}) AND ({' OR '.join(outside)})")
 
 
-def at_least(name: str, table: str, column: str, other: str) -> DataTest:
-    """Fails for each row in which the column is below the other one."""
-    return DataTest(name, table, (column, other), f"`{column}` < `{other}`")
+def at_least(name: str, table: str, column: str, other: str, scope: str = "TRUE") -> DataTest:
+    """Fails for each row within ``scope`` in which the column is below the other one."""
+    return DataTest(name, table, (column, other), f"({scope}) AND `{column}` < `{other}`")
+
+
+def query(name: str, sql: str) -> DataTest:
+    """Fails once for each row of a Spark SQL query, which may select from any of the tables by name."""
+    return DataTest(name, sql=sql)
+
+
+def load_suite(path: str | Path) -> dict[str, DataTest]:
+    """The tests of a TOML file by name. Each section has a ``kind`` from above, and that function's parameters."""
+    kinds = {kind.__name__: kind for kind in (not_null, unique, in_range, at_least, query)}
+    suite = {}
+    for name, entry in tomllib.loads(Path(path).read_text(encoding="utf-8")).items():
+        if (kind := entry.pop("kind", None)) not in kinds:
+            raise ValueError(f"the kind of {name} must be one of {sorted(kinds)}")
+        leading = [entry.pop("table"), *entry.pop("columns")] if kind == "unique" else []
+        suite[name] = kinds[kind](name, *leading, **entry)
+    return suite
 
 
 def failing_rows(rows: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
@@ -69,22 +92,41 @@ def repeated_keys(rows: DataFrame, columns: Sequence[str], *measures: Column) ->
 
 def run_tests(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per test: its failures, and 'pass', 'fail' or, if a column is absent, 'skipped'."""
-    runnable = [test for test in tests if set(test.columns) <= set(tables[test.table].columns)]
-    skipped = [(test.name, None) for test in tests if test not in runnable]
+    if unknown := {test.table for test in tests} - {None, *tables}:
+        raise ValueError(f"no table is called {sorted(unknown)}; choose from {sorted(tables)}")
     spark = next(iter(tables.values())).sparkSession
+    queried = {test.name: _query_rows(test.sql, tables) for test in tests if test.sql}
+    runnable = [test for test in tests if not test.sql and set(test.columns) <= set(tables[test.table].columns)]
+    skipped = [(test.name, None) for test in tests if test not in runnable and queried.get(test.name) is None]
     parts = [constant_table(spark, skipped, "test_name string, failures bigint")]
+    for name, rows in queried.items():
+        if rows is not None:
+            parts.append(rows.agg(F.lit(name).alias("test_name"), F.count("*").alias("failures")))
     for table, rows in tables.items():
         parts += _count_failures(rows, [test for test in runnable if test.table == table])
     status = F.when(F.isnull("failures"), "skipped").when(F.col("failures") > 0, "fail")
     return union_all(parts).withColumn("status", status.otherwise("pass"))
 
 
+def _query_rows(sql: str, tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    """The query's rows, or None if it names an absent column. The tables' names hold for this query only."""
+    used = {name: rows for name, rows in tables.items() if name in sql.lower()} or tables
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
+    literal = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    try:
+        return next(iter(used.values())).sparkSession.sql(f"WITH {named} SELECT * FROM ({literal}\n)", **used)
+    except AnalysisException as error:
+        if (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            return None
+        raise
+
+
 def _count_failures(rows: DataFrame, tests: Sequence[DataTest]) -> list[DataFrame]:
     """The row-level tests of a table share one scan, with its first uniqueness test if any."""
     by_row = {test.name: F.count_if(F.expr(test.fails_when)) for test in tests if test.fails_when}
     totals = []
     for test in (test for test in tests if not test.fails_when):
-        repeated = (F.count("*") > 1) & filled(*test.columns)
+        repeated = F.count_if(F.expr(test.counted)) > 1
         counts, by_row = {test.name: repeated.cast("bigint"), **by_row}, {}
         groups = rows.groupBy(*test.columns).agg(*(count.alias(name) for name, count in counts.items()))
         totals.append(groups.agg(*(total(name).alias(name) for name in counts)))

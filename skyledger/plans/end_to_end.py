@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from skyledger.operators import backlog, coverage
 from skyledger.plans import ingest, landing, live, narration, publish, quality
 from skyledger.plans.layers import Layers
 from skyledger.session import side_by_side
-from skyledger.sources.inputs import Inputs
+from skyledger.sources.inputs import HAND_KEPT_LISTS, RAW_TABLES, Inputs
 from skyledger.sources.layouts import load_layouts
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import fresh_folder
@@ -52,6 +53,9 @@ class Run:
         self.config = config
         self.warehouse = Warehouse(spark, config.warehouse_dir)
         self._layouts = load_layouts(config.layouts_file)
+        if not config.archive_url:
+            # These files are written from table rows, whose fields may hold line breaks.
+            self._layouts["observations"] = replace(self._layouts["observations"], escaped_breaks=True)
         self._archive = Layers(spark, Inputs(config.data_dir or config.lists_dir, config.lists_dir), config.window)
 
     def execute(self, stages: Sequence[str] = STAGES) -> None:
@@ -76,7 +80,13 @@ class Run:
         vars(self).pop("_layers", None)
 
     def build(self) -> None:
-        """Replace the daily table and the quality summary."""
+        """Store the two lists as they are now, and replace the daily table and the quality summary.
+
+        The warehouse then holds all that its layers are made of.
+        """
+        lists = (partial(self.warehouse.table(name).replace, self._archive.source(name)) for name in HAND_KEPT_LISTS)
+        side_by_side(self.spark, *lists)
+        self._layers = self._layers_from(*RAW_TABLES, *HAND_KEPT_LISTS)
         side_by_side(
             self.spark,
             lambda: publish.publish_daily(self._layers, self.warehouse),
@@ -85,8 +95,8 @@ class Run:
 
     def test(self) -> None:
         """Record the data tests, and raise on failures if the run is set to stop on them."""
-        daily = self._stored("daily_weather")
-        quality.record_data_tests(self._layers, daily, self.warehouse, self.config.stop_on_failed_tests)
+        daily, suite = self._stored("daily_weather"), self.config.suite_file or quality.STANDARD_SUITE
+        quality.record_data_tests(self._layers, daily, self.warehouse, self.config.stop_on_failed_tests, suite)
 
     def narrate(self) -> None:
         """Add a narrative for each pending day."""
@@ -124,7 +134,11 @@ class Run:
 
     @cached_property
     def _layers(self) -> Layers:
-        return self._archive.using(**{name: self._stored(f"raw_{name}") for name in self._layouts})
+        return self._layers_from(*RAW_TABLES)
+
+    def _layers_from(self, *stored: str) -> Layers:
+        inputs = replace(self._archive.inputs, warehouse_dir=self.warehouse.path, stored=stored)
+        return Layers(self.spark, inputs, self.config.window)
 
     def _stored(self, name: str) -> DataFrame:
         return self.warehouse.table(name).read()

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from skyledger.operators import climates, consistency, distributions, faults, neighbours, plausibility, seasons
 from skyledger.operators.joins import only_stations
 from skyledger.plans.layers import Layers
-from skyledger.plans.quality import TMAX_RANGE
 from skyledger.sources.inputs import Data
 from skyledger.sources.warehouse import Warehouse
 from skyledger.sources.workspace import materialize
 from skyledger.window import DEFAULT_WINDOW, DateWindow
 
+# The daily maximum temperatures, in degrees celsius, that are possible enough to learn from.
+TMAX_RANGE = (-60, 50)
+
 
 def unit_profile(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Profile each station's values per element, to reveal wrong units and reporting floors."""

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.keys import READING, STATION_DAY
 from skyledger.operators import assertions, audits
-from skyledger.operators.assertions import DataTest, at_least, in_range, not_null, unique
-from skyledger.operators.staging import MISSING_VALUE, stage_observations, type_observations
+from skyledger.operators.staging import stage_observations, type_observations
 from skyledger.operators.stations import target_list_problems
 from skyledger.plans.layers import Layers
 from skyledger.sources.inputs import Data
@@ -20,25 +20,8 @@ from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 log = logging.getLogger(__name__)
 
-# The accepted daily maximum temperature, in degrees celsius.
-TMAX_RANGE = (-60, 50)
-
-TMAX_IN_RANGE = in_range("daily_tmax_range", "daily", "tmax", *TMAX_RANGE)
-TMAX_AT_LEAST_TMIN = at_least("daily_tmax_gte_tmin", "daily", "tmax", "tmin")
-DATA_TESTS = (
-    not_null("obs_id_not_null", "observations", "station_id"),
-    not_null("obs_date_not_null", "observations", "obs_date"),
-    not_null("obs_element_not_null", "observations", "element"),
-    in_range("obs_value_range", "observations", "value", MISSING_VALUE + 1, scope="element IN ('TMAX', 'TMIN')"),
-    not_null("stations_id_not_null", "stations", "station_id"),
-    unique("stations_id_unique", "stations", "station_id"),
-    not_null("inventory_id_not_null", "inventory", "station_id"),
-    not_null("daily_id_not_null", "daily", "station_id"),
-    not_null("daily_date_not_null", "daily", "obs_date"),
-    unique("daily_key_unique", "daily", *STATION_DAY),
-    TMAX_IN_RANGE,
-    TMAX_AT_LEAST_TMIN,
-)
+STANDARD_SUITE = Path(__file__).parent / "suites" / "standard.toml"
+EXTENDED_SUITE = STANDARD_SUITE.with_stem("extended")
 
 
 class DataTestsFailed(Exception):
@@ -57,16 +40,32 @@ def run_data_tests(
     window: DateWindow = DEFAULT_WINDOW,
     strict: bool = False,
 ) -> DataFrame:
-    """Run every declared test on the staged and daily tables, and report each one's failures."""
+    """Run the standard tests on the staged and daily tables, and report each one's failures."""
+    return run_configured_tests(spark, data, warehouse_dir, window, strict, STANDARD_SUITE)
+
+
+def run_configured_tests(
+    spark: SparkSession,
+    data: Data,
+    warehouse_dir: str | None = None,
+    window: DateWindow = DEFAULT_WINDOW,
+    strict: bool = False,
+    suite_file: str | Path = EXTENDED_SUITE,
+) -> DataFrame:
+    """Run the data tests that a TOML file declares, and report each one's failures.
+
+    The packaged suite is stricter than the standard one, and shows every kind of test.
+    """
     layers = Layers(spark, data, window)
-    return record_data_tests(layers, layers.daily, Warehouse(spark, warehouse_dir), strict)
+    return record_data_tests(layers, layers.daily, Warehouse(spark, warehouse_dir), strict, suite_file)
 
 
 def record_data_tests(
-    layers: Layers, daily: DataFrame, warehouse: Warehouse, strict: bool, tests: Sequence[DataTest] = DATA_TESTS
+    layers: Layers, daily: DataFrame, warehouse: Warehouse, strict: bool, suite_file: str | Path
 ) -> DataFrame:
     """Store the report as ``data_tests``. Failures are logged, or raised if ``strict``."""
-    tables = {"observations": layers.staged, "stations": layers.stations, "inventory": layers.inventory, "daily": daily}
+    tables = layers.views() | {"target_stations": layers.target_list, "daily_weather": daily}
+    tests = list(assertions.load_suite(suite_file).values())
     report = warehouse.table("data_tests").replace(assertions.run_tests(tests, tables)).read()
     if failed := sorted(row.test_name for row in report.where(F.col("status") == "fail").collect()):
         failure = DataTestsFailed(failed, report)
@@ -76,24 +75,28 @@ def record_data_tests(
     return report
 
 
-def failing_observation_rows(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def failing_observation_rows(
+    spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, suite_file: str | Path = STANDARD_SUITE
+) -> DataFrame:
     """Return the staged readings that fail a declared test, once for each test."""
-    tests = [test for test in DATA_TESTS if test.table == "observations"]
+    tests = [test for test in assertions.load_suite(suite_file).values() if test.table == "stage_observations"]
     failing = assertions.failing_rows(Layers(spark, data, window).staged, tests)
     return failing.select("test_name", *READING, "value")
 
 
-def tmax_out_of_range(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
+def tmax_out_of_range(
+    spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW, suite_file: str | Path = STANDARD_SUITE
+) -> DataFrame:
     """Return the published days whose maximum temperature is outside the accepted range."""
     layers = Layers(spark, data, window)
-    failing = layers.day_values_of("tmax").where(TMAX_IN_RANGE.fails_when)
+    failing = layers.day_values_of("tmax").where(assertions.load_suite(suite_file)["daily_tmax_range"].fails_when)
     return failing.join(layers.targets, "station_id").select(*STATION_DAY, "city", "tmax")
 
 
 def tmax_below_tmin(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Return the published days whose maximum temperature is below their minimum."""
     days = Layers(spark, data, window).day_values_of("tmax", "tmin")
-    return days.where(TMAX_AT_LEAST_TMIN.fails_when).select(*STATION_DAY, "tmax", "tmin")
+    return days.where(F.col("tmax") < F.col("tmin")).select(*STATION_DAY, "tmax", "tmin")
 
 
 def check_target_list(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,7 +18,9 @@ from skyledger.sources.tables import SCHEMAS
 
 
 def sample_data(size: str) -> str:
-    """The folder of the sample tables of one size."""
+    """The folder of the sample tables of one size. Without such tables the calling test is skipped."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 

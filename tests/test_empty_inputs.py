@@ -8,7 +8,7 @@ from skyledger.cli import jobs
 from skyledger.sources.tables import SCHEMAS
 from tests.builders import write_tables
 
-ROWS_FROM_NOTHING = {"land_source_files": 3, "run_data_tests": 12, "verify_parity": 1}
+ROWS_FROM_NOTHING = {"land_source_files": 3, "run_data_tests": 12, "run_configured_tests": 17, "verify_parity": 1}
 
 
 def needs_only_data(job) -> bool:

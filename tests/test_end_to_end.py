@@ -5,10 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from skyledger import cli
+from skyledger import DateWindow, cli
 from skyledger.config import RunConfig, load_config
 from skyledger.crosscheck import crosscheck_sql
+from skyledger.plans import publish
 from skyledger.plans.end_to_end import Run, run_end_to_end
+from skyledger.plans.quality import STANDARD_SUITE
+from skyledger.sources.tables import SCHEMAS, constant_table
 from tests.builders import ALDER, BIRCH, Stopped, inventory_line, put, reading, rows_of, station_line, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -55,19 +58,62 @@ def test_failed_tests_stop_a_strict_run_and_a_stage_can_be_run_alone(spark, data
 
 def test_a_run_from_an_archive_and_the_example_lists_needs_no_input_table(spark, tmp_path, warehouse):
     archive = tmp_path / "archive"
-    put(archive / "metadata/stations.txt", [station_line(ALDER, name="ALDER FIELD")])
-    put(archive / "metadata/inventory.txt", [inventory_line(ALDER, "SNOW"), inventory_line(ALDER, "PRCP")])
-    put(archive / "metadata/countries.txt", ["XA Andia"])
-    put(archive / f"observations/{ALDER}.csv.gz", [f"{ALDER},20230125,{name},218,,,C," for name in ("PRCP", "SNOW")])
-    put(archive / f"observations/{BIRCH}.csv.gz", [])
+    put(archive / "index/all-stations.txt", [station_line(ALDER, name="ALDER FIELD")])
+    put(archive / "index/all-inventory.txt", [inventory_line(ALDER, "SNOW"), inventory_line(ALDER, "PRCP")])
+    put(archive / "index/all-countries.txt", ["XA Andia"])
+    put(archive / f"by_station/{ALDER}.csv.gz", [f"{ALDER},20230125,{name},218,,,C," for name in ("PRCP", "SNOW")])
+    put(archive / f"by_station/{BIRCH}.csv.gz", [])
     folders = {"landing_dir": str(tmp_path / "landing"), "warehouse_dir": warehouse.path}
-    run = Run(spark, RunConfig(archive_url=archive.as_uri(), lists_dir=str(EXAMPLES / "lists"), **folders))
+    examples = {"lists_dir": str(EXAMPLES / "lists"), "layouts_file": str(EXAMPLES / "archive_layouts.toml")}
+    run = Run(spark, RunConfig(archive_url=archive.as_uri(), **examples, **folders))
     run.execute()
     daily = warehouse.table("daily_weather").read()
     assert rows_of(daily, "station_name", "prcp", "snow") == [("ALDER FIELD", 21.8, 218.0)]
     assert rows_of(run.parity()) == [(1, 1, "OK")]
 
 
+def test_a_new_session_queries_layers_that_follow_the_raw_tables_within_the_builds_window(
+    spark, data, tmp_path, warehouse, capsys
+):
+    run_end_to_end(spark, data, str(tmp_path / "landing"), warehouse.path, DateWindow.parse("2020-01-01..2020-01-31"))
+    Path(data).rename(tmp_path / "moved")
+    later = [reading(ALDER, day, "TMAX", 5) for day in ("20200106", "20200107", "20200108", "20230105")]
+    warehouse.table("raw_observations").replace(constant_table(spark, later, SCHEMAS["observations"]))
+
+    assert cli.main(["sql", warehouse.path, "SELECT sum(value_converted) FROM convert_units"], spark.newSession()) == 0
+    assert "1.5|" in capsys.readouterr().out
+    profile = publish.profile_layers(spark.newSession(), warehouse.path)
+    assert dict(rows_of(profile, "layer", "row_count")) == {
+        **{"stage_observations": 3, "stage_stations": 2, "stage_inventory": 3, "stage_countries": 0},
+        **{"station_elements": 3, "convert_units": 3, "daily_pivot": 3},
+        **{"build_daily_weather": 2, "build_quality_summary": 0},
+    }
+    filled = dict(rows_of(profile.where("layer = 'daily_pivot'"), "column_name", "filled_count"))
+    assert filled == {"station_id": 3, "obs_date": 3, "prcp": 0, "prcp_is_trace": 0, "tmax": 3, "tmax_is_trace": 0}
+
+
+def test_a_suite_file_changes_bounds_and_adds_tests_without_code(spark, data, tmp_path, warehouse):
+    def report(suite: str) -> tuple[int, dict]:
+        (tmp_path / "suite.toml").write_text(suite)
+        options = ["--window", "2020-01-01..2020-01-31", "--strict", "--suite-file", str(tmp_path / "suite.toml")]
+        code = cli.main(["run_configured_tests", data, "--warehouse-dir", warehouse.path, *options], spark)
+        return code, dict(
+            rows_of(warehouse.table("data_tests").read().where("status != 'pass'"), "test_name", "failures")
+        )
+
+    standard = STANDARD_SUITE.read_text()
+    assert report(standard) == (1, {"daily_tmax_range": 1, "daily_tmax_gte_tmin": None})
+    assert report(standard.replace("high = 50", "high = 70")) == (0, {"daily_tmax_gte_tmin": None})
+    own = """
+        both = {kind = "query", sql = "SELECT 1 FROM daily_weather JOIN target_stations USING (station_id);"}
+        braces = {kind = "query", sql = "WITH a AS (FROM daily_pivot) SELECT * FROM a WHERE station_id RLIKE '0{7}1'"}
+        absent = {kind = "query", sql = "SELECT gust FROM daily_weather"}
+        scoped = {kind = "not_null", table = "daily_weather", column = "prcp", scope = "city = 'Alderton'"}
+        nulls = {kind = "unique", table = "daily_weather", columns = ["prcp"], nulls_equal = true}
+    """
+    assert report(own) == (1, {"both": 2, "braces": 1, "absent": None, "scoped": 1, "nulls": 1})
+
+
 def test_a_single_job_takes_its_parameters_as_options(spark, data, tmp_path):
     output = str(tmp_path / "result")
     options = ["--window", "2020-01-01..2020-01-31", "--batch-size", "1", "--output", output]
