@@ -1,13 +1,32 @@
-"""A stream over the source's own files as they land."""
+"""Streams over the source's own files as they land.
+
+A name is read once, so a mended file needs a new one. Every table notes the last micro-batch that reached it,
+in the same step as its rows, so one that comes again after a stop does only what was left undone.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skyledger.functions.columns import labels_that_apply
+from skyledger.keys import STATION_DAY
+from skyledger.operators import daily, merging
+from skyledger.operators.elements import Element
+from skyledger.operators.staging import stage_observations
+from skyledger.plans import narration, publish
+from skyledger.plans.layers import Layers
+from skyledger.session import side_by_side
 from skyledger.sources import text_files
-from skyledger.sources.layouts import Layouts, load_layouts
+from skyledger.sources.inputs import Data
+from skyledger.sources.layouts import CsvLayout, Layouts, load_layouts
 from skyledger.sources.warehouse import StoredTable, Warehouse
+from skyledger.sources.workspace import scratch_copy
 from skyledger.streaming.files import Pace, stream_into
+from skyledger.window import DEFAULT_WINDOW, DateWindow
 
 
 def stream_load_observation_files(
@@ -16,29 +35,118 @@ def stream_load_observation_files(
     warehouse_dir: str | None = None,
     layouts: Layouts | None = None,
     pace: Pace = Pace(),
-    max_fields: int = text_files.USUAL_FIELDS,
 ) -> DataFrame:
-    """Append each newly landed gzip CSV file to ``raw_observations``, without reading the earlier ones.
+    """Append each newly landed gzip CSV file to ``delivered_observations``, without reading the earlier ones.
 
     Rows keep their ``file_path``, and the file's time as ``landed_at``, so the jobs on corrections
     can start from this table too. A file with a ragged line is refused whole and listed in
-    ``refused_observations``. A name is read once, so a mended file needs a new one. A line of more
-    than ``max_fields`` fields stops the stream, until it is started again with room for it.
+    ``refused_deliveries``. Both tables are the stream's own, so whole loads may come in between.
     """
     warehouse, layout = Warehouse(spark, warehouse_dir), (layouts or load_layouts())["observations"]
-    refused = warehouse.table("refused_observations")
 
-    def store(table: StoredTable, records: DataFrame, number: int) -> None:
-        _add_once(refused, text_files.ragged_files(records), number)
-        _add_once(table, records.join(refused.read(), "file_path", "left_anti").drop("ragged"), number)
+    def store(table: StoredTable, lines: DataFrame, number: int) -> None:
+        with _sound_readings(lines, layout, warehouse.table("refused_deliveries"), number) as readings:
+            if _awaits(table, number):
+                table.append(readings, delivery=number)
+
+    lines = text_files.watch_csv_lines(spark, landing_dir, layout, **pace.source_options())
+    return stream_into(warehouse, "delivered_observations", lines, store, pace)
+
+
+def publish_deliveries(
+    spark: SparkSession,
+    data: Data,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    window: DateWindow = DEFAULT_WINDOW,
+    layouts: Layouts | None = None,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Carry newly delivered files through the raw readings, the published tables and the narratives.
+
+    ``landing_dir`` holds only files that no whole load has read. Tables that the warehouse lacks are first
+    made from the inputs. Each day that changes is logged in ``day_changes`` and gets the template's text;
+    ragged files are listed in ``unpublished_files``. Finish a stopped run before building anew.
+
+    Returns every day that deliveries have 'added' or 'revised' so far, with its changed elements, the
+    narrative that it had before and the one that it has now.
+    """
+    layers, warehouse = Layers(spark, data, window), Warehouse(spark, warehouse_dir)
+    layout = (layouts or load_layouts())["observations"]
+    beginnings = {
+        "raw_observations": lambda: warehouse.table("raw_observations").replace(layers.source("observations")),
+        "daily_weather": lambda: publish.publish_daily(layers, warehouse),
+        "quality_summary": lambda: publish.publish_quality(layers, warehouse),
+        "narratives": lambda: narration.narrative_table(layers, warehouse),
+    }
+    side_by_side(spark, *(begin for name, begin in beginnings.items() if not warehouse.table(name).exists()))
+
+    def store(_: StoredTable, lines: DataFrame, number: int) -> None:
+        with _sound_readings(lines, layout, warehouse.table("unpublished_files"), number) as readings:
+            delivery = _Delivery(layers, warehouse, readings, number)
+            side_by_side(spark, delivery.add_readings, delivery.add_flags, delivery.change_days)
+
+    lines = text_files.watch_csv_lines(spark, landing_dir, layout, **pace.source_options())
+    # Values only ever rise, so no delivery undoes the change of another.
+    days = stream_into(warehouse, "day_changes", lines, store, pace).groupBy(*STATION_DAY)
+    changes = days.agg(
+        F.min_by("change", "delivery").alias("change"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("changed_elements")))).alias("changed_elements"),
+        F.min_by("old_narrative", "delivery").alias("old_narrative"),
+    )
+    return changes.join(warehouse.table("narratives").read().select(*STATION_DAY, "narrative"), STATION_DAY, "left")
+
+
+class _Delivery:
+    """The three independent effects of one micro-batch of raw readings on the warehouse."""
+
+    def __init__(self, layers: Layers, warehouse: Warehouse, readings: DataFrame, number: int) -> None:
+        self._layers, self._warehouse, self._readings, self._number = layers, warehouse, readings, number
+        self._staged = stage_observations(readings, layers.window)
+
+    def add_readings(self) -> None:
+        if _awaits(raw := self._warehouse.table("raw_observations"), self._number):
+            raw.append(self._readings.select(*raw.read().columns), delivery=self._number)
+
+    def add_flags(self) -> None:
+        if _awaits(summary := self._warehouse.table("quality_summary"), self._number):
+            merging.add_counts(summary, daily.quality_summary(self._staged), daily.QUALITY_KEY, delivery=self._number)
+
+    def change_days(self) -> None:
+        """The daily table comes last, so after a stop it still shows the same days to be changed."""
+        log, texts, days = map(self._warehouse.table, ("day_changes", "narratives", "daily_weather"))
+        changed = merging.changed_days(days, self._layers.daily_of(self._staged))
+        changed, old_texts = merging.with_stored(texts, changed, STATION_DAY)
+        if _awaits(log, self._number):
+            log.append(self._described(changed, old_texts), delivery=self._number)
+        if not changed.isEmpty():
+            texts.amend(narration.stamped(narration.template_texts(self._layers, changed)), STATION_DAY)
+            days.amend(changed.drop("before"), STATION_DAY)
+
+    def _described(self, changed: DataFrame, old_texts: DataFrame) -> DataFrame:
+        def differs(element: Element) -> Column:
+            value, trace = (
+                F.col(name).eqNullSafe(F.col("before")[name]) for name in (element.column, element.trace_column)
+            )
+            return ~(value & trace)
+
+        return changed.join(old_texts, STATION_DAY, "left").select(
+            *STATION_DAY,
+            F.lit(self._number).alias("delivery"),
+            F.when(F.isnull("before"), "added").otherwise("revised").alias("change"),
+            labels_that_apply({each.name: differs(each) for each in self._layers.columns}).alias("changed_elements"),
+            F.col("narrative").alias("old_narrative"),
+        )
+
 
-    records = text_files.watch_csv_records(spark, landing_dir, layout, max_fields, **pace.source_options())
-    return stream_into(warehouse, "raw_observations", records, store, pace)
+@contextmanager
+def _sound_readings(lines: DataFrame, layout: CsvLayout, refused: StoredTable, number: int) -> Iterator[DataFrame]:
+    """The records of a micro-batch's files that have no ragged line. The lines are dealt out and parsed once."""
+    with scratch_copy(text_files.cut_csv_records(lines.hint("rebalance"), layout)) as records:
+        if _awaits(refused, number):
+            refused.append(text_files.ragged_files(records), delivery=number)
+        yield records.join(refused.read(), "file_path", "left_anti").drop("ragged")
 
 
-def _add_once(table: StoredTable, rows: DataFrame, number: int) -> None:
-    """A new stream begins with the first file, and so replaces what a whole load has stored."""
-    if number <= 0:
-        table.replace(rows, batch=number)
-    elif number > table.last_batch():
-        table.append(rows, number)
+def _awaits(table: StoredTable, number: int) -> bool:
+    return table.notes().get("delivery", number - 1) < number

@@ -1,15 +1,16 @@
-"""Streaming landed gzip CSV files into the raw table."""
+"""Streaming landed gzip CSV files into a raw table, and on through the published ones."""
 
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
 from skyledger import Inputs
-from skyledger.plans import maintenance
-from skyledger.streaming.deliveries import stream_load_observation_files
+from skyledger.plans import ingest, maintenance
+from skyledger.sources.layouts import load_layouts
+from skyledger.streaming.deliveries import publish_deliveries, stream_load_observation_files
 from skyledger.streaming.files import Pace
-from tests.builders import ALDER, Stopped, put, rows_of
+from tests.builders import ALDER, CEDAR, Stopped, put, reading, rows_of, write_tables
 
 
 @pytest.fixture
@@ -34,11 +35,11 @@ def test_each_sound_file_is_loaded_once_despite_a_stop(warehouse, deliver, load,
     deliver("second/a.csv.gz", 2, "3", "")
     deliver("ragged.csv.gz", 3, "4", "5,6")
     deliver("unfinished.csv.gz.tmp", 4, "7")
-    stop_at("raw_observations", writes_before=1, recorded=recorded)
+    stop_at("delivered_observations", writes_before=1, recorded=recorded)
     with pytest.raises(Exception, match=Stopped.__name__):
         load()
     assert rows_of(load(), "value") == [(None,), ("1",), ("1",), ("2,5",), ("3",)]
-    assert rows_of(warehouse.table("refused_observations").read(), "file_path") == [("ragged.csv.gz",)]
+    assert rows_of(warehouse.table("refused_deliveries").read(), "file_path") == [("ragged.csv.gz",)]
 
 
 def test_a_restored_old_file_is_loaded_but_overrules_no_correction(spark, warehouse, deliver, load, settings):
@@ -47,13 +48,69 @@ def test_a_restored_old_file_is_loaded_but_overrules_no_correction(spark, wareho
     load()
     deliver("restored.csv.gz", 1, "99")
     assert rows_of(load(), "value") == [("10",), ("99",)]
-    stored = Inputs(warehouse.path, warehouse_dir=warehouse.path, stored=["raw_observations"])
+    stored = Inputs(warehouse.path, warehouse_dir=warehouse.path, stored=["delivered_observations"])
     latest = maintenance.latest_observations(spark, stored)
     assert rows_of(latest, "value", "landed_at") == [(10, datetime(2024, 9, 1, 6))]
 
 
-def test_the_stream_may_start_before_the_first_delivery(tmp_path, deliver, load):
-    (tmp_path / "observations").mkdir()
+def test_the_stream_may_start_before_the_first_delivery(deliver, load):
     assert load().isEmpty()
     deliver("a.csv.gz", 1, "1")
     assert rows_of(load(), "file_path", "value") == [("a.csv.gz", "1")]
+
+
+def test_a_whole_load_between_runs_of_the_stream_disturbs_neither(spark, tmp_path, warehouse, deliver, load):
+    deliver("a.csv.gz", 1, "1")
+    load()
+    deliver("b.csv.gz", 2, "2")
+    ingest.load_raw_tables(spark, str(tmp_path), warehouse.path, {"observations": load_layouts()["observations"]})
+    assert rows_of(load(), "value") == rows_of(warehouse.table("raw_observations").read(), "value") == [("1",), ("2",)]
+
+
+def test_deliveries_reach_every_table_once_despite_stops(spark, tmp_path, warehouse, stop_at):
+    first, second, third = (date(2023, 1, day) for day in (1, 2, 3))
+    data = write_tables(
+        tmp_path / "data",
+        observations=[
+            reading(ALDER, first, "TMAX", 10),
+            reading(ALDER, second, "TMAX", 10),
+            reading(None, first, "TMAX", 1, q_flag="X"),
+        ],
+        narratives=[(ALDER, day, "Mild.", "writer", None) for day in (first, second)],
+    )
+
+    def publish():
+        return publish_deliveries(spark, data, str(tmp_path), warehouse.path)
+
+    def stored(name, *columns):
+        return rows_of(warehouse.table(name).read(), *columns)
+
+    assert publish().isEmpty()
+    put(tmp_path / "observations/1.csv.gz", [f"{ALDER},20230101,TMAX,20,,,,", f"{ALDER},20230102,TMAX,5,,,,"])
+    assert rows_of(publish(), "obs_date", "changed_elements") == [(first, ["TMAX"])]
+    later = [
+        f"{ALDER},20230101,PRCP,0,T,,,",
+        f"{ALDER},20230103,TMAX,,,,,",
+        f"{CEDAR},20230101,TMAX,1,,,,",
+        ",20230109,TMAX,1,,X,,",
+    ]
+    put(tmp_path / "observations/2.csv.gz", later)
+    put(tmp_path / "observations/3.csv.gz", [f"{ALDER},20230102,TMAX,99,,,,", "cut off"])
+    for table, recorded in (("narratives", False), ("daily_weather", False), ("daily_weather", True)):
+        stop_at(table, recorded=recorded)
+        with pytest.raises(Exception, match=Stopped.__name__):
+            publish()
+
+    assert rows_of(publish().drop("station_id")) == [
+        (first, "revised", ["PRCP", "TMAX"], "Mild.", f"{ALDER} on {first}. Rain: 0.0 mm (trace). High: 2.0 celsius."),
+        (third, "added", [], None, f"{ALDER} on {third}. Rain: unavailable. High: unavailable."),
+    ]
+    assert stored("daily_weather", "obs_date", "tmax") == [(first, 2.0), (second, 1.0), (third, None)]
+    assert stored("narratives", "obs_date", "model_name") == [
+        (first, "template"), (second, "writer"), (third, "template")
+    ]
+    assert (len(stored("raw_observations")), stored("quality_summary", "flagged_rows")) == (9, [(2,)])
+    assert stored("unpublished_files", "file_path") == [("3.csv.gz",)]
+    versions = sorted(tmp_path.glob("warehouse/*/versions/*"))
+    publish()
+    assert sorted(tmp_path.glob("warehouse/*/versions/*")) == versions
