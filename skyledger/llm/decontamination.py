@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import with_value
 from skyledger.llm.expressions import common_prefix_length, document_key, span, words_of
-from skyledger.llm.lookups import Lookup, without_ids
+from skyledger.llm.filtering import without_ids
 from skyledger.llm.tasks import lists_by_row, piecewise, records
 from skyledger.llm.word_arrays import Words, scramble
+from skyledger.operators.joins import Lookup
 
 Sieve = Callable[[np.ndarray], np.ndarray]
 

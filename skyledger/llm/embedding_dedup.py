@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import array_sum, with_value
 from skyledger.llm.cross_polytope import CrossPolytope, unit_vectors
-from skyledger.llm.lookups import Lookup
 from skyledger.llm.spanning import lowest_reachable
 from skyledger.llm.tasks import piecewise
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import Lookup, join_lookup
 from skyledger.sources.workspace import materialize
 
 # A core reaches this share of the largest linking angle from its centre.

@@ -23,11 +23,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.lookups import Lookup, without_ids
+from skyledger.llm.filtering import without_ids
 from skyledger.llm.spanning import lowest_reachable
 from skyledger.llm.tasks import piecewise
 from skyledger.operators.components import connected_components
-from skyledger.operators.joins import join_lookup, union_all
+from skyledger.operators.joins import Lookup, join_lookup, union_all
 from skyledger.sources.workspace import materialize
 
 BITS = 64

@@ -4,7 +4,7 @@ import pytest
 
 from skyledger.llm import decontamination, jobs
 from skyledger.llm.decontamination import drop_contaminated, find_contamination
-from skyledger.llm.lookups import BROADCAST_SETTING
+from skyledger.operators.joins import BROADCAST_SETTING
 from skyledger.sources.tables import constant_table
 from tests.comparison import assert_same_rows, sample_data
 from tests.llm.corpus import ODD_TEXTS, documents_of, plain_words, prose, stated_rows, with_clashing_columns

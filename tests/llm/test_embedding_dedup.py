@@ -5,8 +5,8 @@ import pytest
 
 from skyledger.llm import embedding_dedup, jobs
 from skyledger.llm.cross_polytope import CrossPolytope, hadamard, unit_vectors
-from skyledger.llm.lookups import BROADCAST_SETTING
 from skyledger.llm.tables import read_corpus_table
+from skyledger.operators.joins import BROADCAST_SETTING
 from skyledger.sources.tables import constant_table
 from tests.comparison import sample_data
 from tests.llm.corpus import smallest_reachable, with_clashing_columns

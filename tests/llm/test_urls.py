@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from skyledger.llm import jobs
-from skyledger.llm.lookups import BROADCAST_SETTING
 from skyledger.llm.urls import Rule, fit_url_model, judge_urls
+from skyledger.operators.joins import BROADCAST_SETTING
 from skyledger.sources.tables import constant_table
 from tests.comparison import assert_same_rows, plan_of, sample_data
 from tests.llm.corpus import prose, stated_rows, with_clashing_columns
