@@ -39,7 +39,7 @@ def near_duplicate_groups(
     documents: DataFrame,
     shingle_words: int = 4,
     radius: int = 4,
-    bucket_limit: int = 1024,
+    bucket_limit: int = 8192,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -139,8 +139,12 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for buckets, fingerprints in _whole_buckets(batches):
         distinct, nodes = np.unique(fingerprints, return_inverse=True)
-        one, other = _close_rows(buckets, fingerprints.view(np.uint64), radius)
-        roots = distinct[lowest_reachable(len(distinct), nodes[one], nodes[other])]
+        lowest = np.arange(len(distinct))
+        for rows in _close_rows(buckets, fingerprints.view(np.uint64), radius):
+            one, other = lowest[nodes[rows]]
+            if (one != other).any():
+                lowest = lowest_reachable(len(distinct), one, other)[lowest]
+        roots = distinct[lowest]
         yield pa.record_batch({"one": distinct[roots != distinct], "other": roots[roots != distinct]})
 
 
@@ -154,13 +158,11 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield rows
 
 
-def _close_rows(buckets: np.ndarray, fingerprints: np.ndarray, radius: int) -> np.ndarray:
+def _close_rows(buckets: np.ndarray, fingerprints: np.ndarray, radius: int) -> Iterator[np.ndarray]:
     """Compare each row with the next one of its bucket, then with the one after, in all buckets at once."""
     ends = np.searchsorted(buckets, buckets, side="right")
-    rows, found = np.arange(len(buckets)), []
-    for distance in count(1):
-        rows = rows[rows + distance < ends[rows]]
+    rows, distance = np.arange(len(buckets)), 1
+    while len(rows := rows[rows + distance < ends[rows]]):
         close = rows[np.bitwise_count(fingerprints[rows] ^ fingerprints[rows + distance]) <= radius]
-        found.append([close, close + distance])
-        if not len(rows):
-            return np.hstack(found)
+        yield np.stack([close, close + distance])
+        distance += 1
