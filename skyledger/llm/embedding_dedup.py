@@ -155,12 +155,15 @@ def _blocks(points: DataFrame, hashing: CrossPolytope, angle: float, block_rows:
 
 def _candidate_cells(blocks: DataFrame, hashing: CrossPolytope) -> DataFrame:
     """Each pair of cells that meets in a bucket, the lower as ``one``, and each cell of several with itself."""
-    members = blocks.select("cell", "space", F.inline("members"))
-    probed = members.select("cell", "space", F.posexplode_outer(_buckets(members, hashing)))
-    own = F.bool_or(F.col("pos") % hashing.probes == 0).alias("own")
-    visits = materialize(probed.groupBy(F.xxhash64("space", "col").alias("bucket"), "cell").agg(own))
-    hosts = visits.where("own").select("bucket", F.col("cell").alias("host"))
-    met = visits.join(hosts, "bucket").where(F.col("cell") != F.col("host"))
+    alone = ((F.size("members") == 1) & (F.col("block") == 0)).alias("alone")
+    members = blocks.select("cell", "space", alone, F.inline("members"))
+    probed = materialize(members.select("cell", "space", "alone", _buckets(members, hashing).alias("buckets")))
+    spread = probed.select("cell", "space", "alone", F.posexplode("buckets"))
+    probes = spread.select(F.xxhash64("space", "col").alias("bucket"), "cell", "alone", "pos")
+    hosts = probes.where(F.col("pos") % hashing.probes == 0).select("bucket", F.col("cell").alias("host")).distinct()
+    # Only vectors that share a cell repeat each other's probes, so the others are spared that shuffle.
+    single, shared = (probes.where(chosen).select("bucket", "cell") for chosen in ("alone", "NOT alone"))
+    met = join_lookup(single.union(shared.distinct()), hosts, ["bucket"], "inner").where("cell != host")
     several = blocks.groupBy("cell").agg(F.sum(F.size("members")).alias("size")).where("size > 1")
     pairs = met.select(F.least("cell", "host"), F.greatest("cell", "host")).union(several.select("cell", "cell"))
     return pairs.toDF("one", "other").distinct()
