@@ -211,17 +211,23 @@ class Layers:
             "daily_pivot": self.day_values,
         }
 
-    def recipe(self) -> dict | None:
-        """What :meth:`from_recipe` needs to make these layers again; None if some input is a DataFrame."""
+    def recipe(self, warehouse: Warehouse) -> dict | None:
+        """What :meth:`from_recipe` needs to make these layers again; None if some input is a DataFrame.
+
+        The warehouse that keeps the recipe is not named in it, so it may be moved.
+        """
         stored = [name for name in self.inputs.stored if name != "daily_weather"]
         folders = {name: getattr(self.inputs, name) for name in ("data_dir", "lists_dir", "warehouse_dir")}
         absolute = {name: folder and Folder(self.spark, folder).uri for name, folder in folders.items()}
+        if absolute["warehouse_dir"] == Folder(self.spark, warehouse.path).uri:
+            del absolute["warehouse_dir"]
         return None if self._given else {"window": str(self.window), "inputs": absolute | {"stored": stored}}
 
     @classmethod
-    def from_recipe(cls, spark: SparkSession, recipe: dict) -> Layers:
+    def from_recipe(cls, warehouse: Warehouse, recipe: dict) -> Layers:
         """The layers of an earlier build, with its window, over its inputs as they are now."""
-        return cls(spark, Inputs(**recipe["inputs"]), DateWindow.parse(recipe["window"]))
+        inputs = Inputs(**{"warehouse_dir": warehouse.path} | recipe["inputs"])
+        return cls(warehouse.spark, inputs, DateWindow.parse(recipe["window"]))
 
     @cached_property
     def _measured_headers(self) -> Lookup:

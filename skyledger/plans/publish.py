@@ -33,7 +33,8 @@ def publish_daily(layers: Layers, warehouse: Warehouse) -> DataFrame:
     The columns are worked out from the lists in the same call, so a changed list settles at once.
     The table notes its inputs and window, by which :func:`register_views` finds the layers later.
     """
-    table = warehouse.table("daily_weather").replace(layers.daily_of(layers.staged), layers=layers.recipe(), loads=[])
+    table = warehouse.table("daily_weather")
+    table.replace(layers.daily_of(layers.staged), layers=layers.recipe(warehouse), loads=[])
     _register(layers.views())
     return table.read()
 
@@ -46,7 +47,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
     views, layers = warehouse.tables(), {}
     if recipe := warehouse.table("daily_weather").notes().get("layers"):
         try:
-            layers = Layers.from_recipe(warehouse.spark, recipe).views()
+            layers = Layers.from_recipe(warehouse, recipe).views()
         except (AnalysisException, FileNotFoundError) as error:
             log.warning("only stored tables can be queried, since the inputs of the build are gone: %s", error)
     layers |= {f"build_{name}": views[name] for name in ("daily_weather", "quality_summary") if name in views}

@@ -1,5 +1,6 @@
 """The whole run and the command line."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -75,8 +76,9 @@ def test_a_run_from_an_archive_and_the_example_lists_needs_no_input_table(spark,
 def test_a_new_session_queries_layers_that_follow_the_raw_tables_within_the_builds_window(
     spark, data, tmp_path, warehouse, capsys
 ):
-    run_end_to_end(spark, data, str(tmp_path / "landing"), warehouse.path, DateWindow.parse("2020-01-01..2020-01-31"))
-    Path(data).rename(tmp_path / "moved")
+    january = DateWindow.parse("2020-01-01..2020-01-31")
+    run_end_to_end(spark, data, str(tmp_path / "landing"), str(tmp_path / "built"), january)
+    shutil.copytree(tmp_path / "built", warehouse.path)
     later = [reading(ALDER, day, "TMAX", 5) for day in ("20200106", "20200107", "20200108", "20230105")]
     warehouse.table("raw_observations").replace(constant_table(spark, later, SCHEMAS["observations"]))
 
