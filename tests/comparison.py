@@ -14,8 +14,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.sources.tables import SCHEMAS
-
 
 def sample_data(size: str) -> str:
     """The folder of the sample tables of one size. Without such tables the calling test is skipped."""
@@ -27,11 +25,9 @@ def sample_data(size: str) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement over the input tables of a folder."""
     database = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return pa.table(database.sql(sql))
 
 
