@@ -7,7 +7,7 @@ operations whether the piece is many short texts or one very long one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +30,8 @@ class Crf:
 
     def marginals(self, words: Words) -> np.ndarray:
         """For each word, the probability of tag 1 over all taggings of its text."""
-        return Chain(
-            self.bias + self.weights[word_features(words)].sum(axis=0), self.transitions, words.firsts()
-        ).tags()
+        scores = self.bias + sum(self.weights[places] for places in word_features(words))
+        return Chain(scores, self.transitions, words.firsts()).tags()
 
 
 class Chain:
@@ -59,15 +58,20 @@ class Chain:
         return (pairs / pairs.sum(axis=(0, 1)))[:, :, ~self._firsts].sum(axis=2)
 
 
-def word_features(words: Words) -> np.ndarray:
-    """The weights that apply to each word: those of the word, of its beginnings, and of it with each neighbour."""
-    whole = words.hashes(words.starts, words.ends)
-    stems = [words.hashes(words.starts, np.minimum(words.starts + size, words.ends)) for size in _STEM_BYTES]
-    firsts = words.firsts()
-    previous, following = np.roll(whole, 1) * ~firsts, np.roll(whole * ~firsts, -1)
-    features = np.stack([whole, *stems, scramble(whole) + previous, scramble(whole) + following])
-    kinds = np.arange(len(features), dtype=np.uint64)[:, None]
-    return (scramble(features + kinds) & np.uint64(WEIGHTS - 1)).view(np.int64)
+def word_features(words: Words) -> Iterator[np.ndarray]:
+    """For one kind of feature after another, the weight that applies to each word."""
+    for kind, hashes in enumerate(_feature_hashes(words)):
+        yield (scramble(hashes + np.uint64(kind)) & np.uint64(WEIGHTS - 1)).view(np.int64)
+
+
+def _feature_hashes(words: Words) -> Iterator[np.ndarray]:
+    """The word, its beginnings, and the word with each of its neighbours."""
+    whole, inner = words.hashes(words.starts, words.ends), ~words.firsts()
+    yield whole
+    for size in _STEM_BYTES:
+        yield words.hashes(words.starts, np.minimum(words.starts + size, words.ends))
+    yield scramble(whole) + np.roll(whole, 1) * inner
+    yield scramble(whole) + np.roll(whole * inner, -1)
 
 
 def fit_crf(
@@ -75,7 +79,7 @@ def fit_crf(
 ) -> Crf:
     """Maximize the conditional likelihood of each batch's tags, less an L2 ``penalty``, by AdaGrad."""
     prepared = [
-        (*np.unique(word_features(words), return_inverse=True), words.firsts(), tags) for words, tags in batches
+        (*np.unique([*word_features(words)], return_inverse=True), words.firsts(), tags) for words, tags in batches
     ]
     # The weights come first, then the bias, then the four transitions.
     shared = WEIGHTS + np.arange(5)

@@ -8,7 +8,6 @@ import re
 from collections.abc import Hashable, Iterable
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +15,8 @@ from pyspark.sql import functions as F
 
 from skyledger.crosscheck import crosscheck_sql
 from skyledger.llm import jobs
-from skyledger.llm.tables import SCHEMAS
 from skyledger.sources.tables import constant_table
-from tests.comparison import plan_of
+from tests.comparison import plan_of, run_sql
 
 ODD_TEXTS = [
     None,
@@ -69,10 +67,7 @@ def shuffles(rows: DataFrame) -> int:
 
 def stated_rows(name: str, data_dir: str) -> pa.Table:
     """The rows of one of the package's SQL statements."""
-    database = duckdb.connect()
-    for table in SCHEMAS:
-        database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
-    return pa.table(database.sql(crosscheck_sql(name, jobs.SQL_FOLDER)))
+    return run_sql(crosscheck_sql(name, jobs.SQL_FOLDER), data_dir)
 
 
 def vocabulary_file(name: str) -> Path:
