@@ -73,7 +73,7 @@ class _FindingMaker:
         return self._choice(
             [
                 (prefix + self._drawn(alphabet, length, length), [SECRET_WORDS, [""], [""], ["id"]]),
-                (self._drawn(self._choice([_HEX, _HEX.upper()]), 20, 64), [SECRET_WORDS]),
+                (self._drawn(self._choice([_HEX, _HEX.upper()]), 12, 64), [SECRET_WORDS]),
                 (self._drawn(self._choice([_MIXED, _MIXED + "+/"]), 24, 80), [SECRET_WORDS, [""]]),
                 (
                     self._drawn(self._choice([_MIXED + "!#$%*", _CAPITALS, _MIXED.lower()]), 8, 32),
