@@ -110,7 +110,9 @@ def common_words(documents: DataFrame, size: int = 3000, text_column: str = "tex
 def _scan(forest: SecretForest, threshold: float, text_column: str, path_column: str | None) -> Column:
     """A text's ``findings`` and its ``redacted`` form. Only a text with candidates is matched a second time."""
     text, path = f"`{text_column}`", f"coalesce(string(`{path_column}`), '')" if path_column else "''"
-    score = forest.score_sql("candidate", "gaps[place]", "gaps[place + 1]", "given.path")
+    # A long name is a candidate itself, and must still count as the neighbour of its value.
+    before = "concat_ws('', get(candidates, place - 1), gaps[place])"
+    score = forest.score_sql("candidate", before, "gaps[place + 1]", "given.path")
     judged = F.expr(f"""
         transform(array(struct({text} AS text, {path} AS path)), given ->
         transform(array(regexp_extract_all(coalesce(given.text, ''), r'{CANDIDATE}', 0)), candidates ->

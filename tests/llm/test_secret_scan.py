@@ -26,6 +26,7 @@ SECRETS = [
     ("use {} to log in", "ghp_" + drawn(MIXED, 36)),
     ('token = "{}"', drawn(HEX, 40)),
     ('API_KEY="{0}" and far from that name, once more {0}', drawn(HEX, 32).upper()),
+    ("export SERVICE_ACCESS_TOKEN={}", drawn(HEX, 48)),
     ("password: {}\nnext line", drawn(MIXED + "!#$", 14)),
     ("postgres://admin:{}@db.example.com/weather", drawn(MIXED, 12)),
     (
@@ -59,7 +60,8 @@ def scanned(spark, forest, texts):
 def test_secrets_are_located_and_redacted(spark, forest):
     rows = scanned(spark, forest, [frame.format(value) for frame, value in SECRETS])
     assert [row.redacted for row in rows] == [frame.format(REDACTED) for frame, _ in SECRETS]
-    assert [{row.text[found.start : found.end] for found in row.findings} for row in rows] == [{v} for _, v in SECRETS]
+    located = [{row.text[found.start : found.end] for found in row.findings if found.is_secret} for row in rows]
+    assert located == [{value} for _, value in SECRETS]
 
 
 def test_lookalikes_are_proposed_and_then_dismissed(spark, forest):
