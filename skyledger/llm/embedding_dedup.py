@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ _CORE_REACH = 0.4
 # Radians by which a bound must hold, so that rounding never decides a link.
 _MARGIN = 1e-6
 _VECTORS_AT_ONCE = 256
+_TILES_AT_ONCE = 2000
 _FOUND = "id long, links long, partner long"
 
 
@@ -58,8 +60,8 @@ def near_duplicate_vectors(
     link with nothing. Equal vectors link. A repeated row counts once, and other rows with one id pool their links.
     No rows give no rows.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1 and block_rows > 0):
-        raise ValueError("threshold must be in (0, 1], recall in (0, 1) and block_rows positive")
+    if not (0 < threshold < 1 and 0 < recall < 1 and block_rows > 0):
+        raise ValueError("threshold and recall must lie between 0 and 1, and block_rows be positive")
     label = F.col(label_column) if label_column else F.lit(0)
     rows = embeddings.select(
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), label.alias("label")
@@ -83,9 +85,9 @@ def near_duplicate_vectors(
     )
     totals = facts.groupBy("id").agg(F.sum("links").alias("links"), F.min("root").alias("root"))
     return totals.select(
-        F.col("id").alias(id_column), F.zeroifnull("links").alias("n_links"), F.coalesce("root", "id").alias(
-            "component_id"
-        )
+        F.col("id").alias(id_column),
+        F.zeroifnull("links").alias("n_links"),
+        F.coalesce("root", "id").alias("component_id"),
     )
 
 
@@ -123,9 +125,8 @@ def _hash_vectors(vectors: pa.Array, hashing: CrossPolytope) -> pa.Array:
         alike = np.flatnonzero(lengths == length)
         for some in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
             buckets[some] = hashing.buckets(_units_of(vectors.take(some)))
-    return pa.FixedSizeListArray.from_arrays(
-        buckets.ravel(), hashing.tables * hashing.probes
-    ).cast(pa.list_(pa.int64()))
+    by_vector = pa.FixedSizeListArray.from_arrays(buckets.ravel(), hashing.tables * hashing.probes)
+    return by_vector.cast(pa.list_(pa.int64()))
 
 
 def _units_of(vectors: pa.Array) -> np.ndarray:
@@ -215,11 +216,14 @@ def _compared(pairs: DataFrame, blocks: DataFrame, threshold: float) -> DataFram
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [
-            _verify_tile(one.values, other.values, same.as_py(), threshold) for one, other, same in zip(*batch.columns)
-        ]
-        yield pa.record_batch(list(np.hstack(found)), ["id", "links", "partner"])
+    """The findings of many pairs of blocks are merged to one row per id before they leave the task."""
+    tiles = (tile for batch in batches for tile in zip(*batch.columns))
+    verified = (_verify_tile(one.values, other.values, same.as_py(), threshold) for one, other, same in tiles)
+    while found := list(islice(verified, _TILES_AT_ONCE)):
+        ids, links, partners = np.hstack(found)
+        distinct, nodes = np.unique(ids, return_inverse=True)
+        lowest = distinct[lowest_reachable(len(distinct), nodes, np.searchsorted(distinct, partners))]
+        yield pa.record_batch({"id": distinct, "links": np.bincount(nodes, links).astype(np.int64), "partner": lowest})
 
 
 def _verify_tile(one: pa.StructArray, other: pa.StructArray, same: bool, threshold: float) -> np.ndarray:

@@ -57,9 +57,8 @@ def test_urls_that_no_rule_fits_are_judged_by_those_that_rules_fit(spark):
         pages_of(spark, [*unruled, exception, *GOOD, *BAD]), [Rule("allow", "edu"), Rule("block", "biz")]
     )
     library, casino, ruled = sorted(judged.collect())[:3]
-    assert [
-        (row.rule, row.verdict) for row in (library, casino, ruled)
-    ] == [(None, "allow"), (None, "block"), ("edu/", "allow")]
+    assert [row.rule for row in (library, casino, ruled)] == [None, None, "edu/"]
+    assert [row.verdict for row in (library, casino, ruled)] == ["allow", "block", "allow"]
     assert library.p_allow > 0.9 and casino.p_allow < 0.1
 
 
