@@ -173,9 +173,8 @@ def compact_stored_tables(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         held, files_after = table.held()
         after = held.groupBy(month).agg(F.count("*").alias("held_after"))
         sizes = F.count("*").alias("row_count"), F.count_distinct("station_id").alias("stations")
-        months = table.read().groupBy(month).agg(*sizes).join(
-            before, "observation_month"
-        ).join(after, "observation_month")
+        counts = before.join(after, "observation_month")
+        months = table.read().groupBy(month).agg(*sizes).join(counts, "observation_month")
         files = {"files_before": F.lit(files_before).cast("long"), "files_after": F.lit(files_after).cast("long")}
         return months.select(F.lit(name).alias("table_name"), "*").withColumns(files)
 

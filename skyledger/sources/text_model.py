@@ -160,9 +160,8 @@ def send_wave(
 
     turns = constant_table(requests.sparkSession, list(enumerate(wave)), "turn int, batch_id long")
     chosen = requests.where(F.col("batch_id").between(min(wave), max(wave))).join(F.broadcast(turns), "batch_id")
-    return chosen.repartitionById(
-        lanes, F.col("turn") % lanes
-    ).sortWithinPartitions("turn").mapInArrow(run_lane, columns)
+    dealt = chosen.repartitionById(lanes, F.col("turn") % lanes)
+    return dealt.sortWithinPartitions("turn").mapInArrow(run_lane, columns)
 
 
 def _await_slot(first: float, period: float) -> None:

@@ -59,9 +59,8 @@ def test_a_metric_named_after_its_number_outweighs_a_common_opening(spark, tmp_p
 def test_nothing_is_learned_from_connectives_or_from_a_metric_being_common(spark, tmp_path):
     texts = ["A gauge showed 30 mm.", "It was 30 mm.", *["It was 3 mm."] * 28, *["A gauge showed 3 mm."] * 40]
     snow = [reading(ALDER, START + timedelta(number), "SNOW", 30) for number in range(30)]
-    assert {
-        verdict for *_, verdict in doubts(spark, narrated(tmp_path, texts, {"PRCP": 30}, more_readings=snow))
-    } == {"unjudged"}
+    data = narrated(tmp_path, texts, {"PRCP": 30}, more_readings=snow)
+    assert {verdict for *_, verdict in doubts(spark, data)} == {"unjudged"}
 
 
 def test_equal_values_cannot_be_mixed_up(spark, tmp_path):

@@ -120,3 +120,10 @@ def test_a_transfer_that_breaks_off_leaves_no_file_under_its_name(tmp_path, monk
     outcome = named_files._download(pyarrow.fs.LocalFileSystem(), "https://archive.example/a", str(tmp_path / "a"))
     assert outcome == {"error_text": "the transfer broke off after 4 bytes"}
     assert not (tmp_path / "a").exists()
+
+
+def test_a_local_folder_that_the_tasks_cannot_see_is_an_error(spark, tmp_path):
+    looked = named_files.with_presence(spark.sql("SELECT 'a.txt' AS file_path"), f"file:{tmp_path}/landing")
+    (tmp_path / "landing").rmdir()
+    with pytest.raises(Exception, match="not shared with the executors"):
+        looked.collect()

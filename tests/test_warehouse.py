@@ -190,9 +190,8 @@ def test_compaction_frees_superseded_rows_across_a_stop_and_then_rests(spark, wa
         ("daily_weather", 62_000, 2000, 124_001, 62_000, 3),
         ("narratives", 3, 3, 3, 3, 1),
     ]
-    assert {january, february} < set(large.folders()) and rows_of(
-        large.read().where("tmax = 1000")
-    ) == [("s7", MARCH, 1000)]
+    assert {january, february} < set(large.folders())
+    assert rows_of(large.read().where("tmax = 1000")) == [("s7", MARCH, 1000)]
     files = files_in(Path(warehouse.path))
     compact_stored_tables(spark, warehouse.path)
     assert files_in(Path(warehouse.path)) == files
