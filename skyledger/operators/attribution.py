@@ -48,7 +48,10 @@ _SIDES = ["won", "lost"]
 def matched_mentions(
     texts: DataFrame, days: DataFrame, elements: Sequence[Element], tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Each number that its day has, with its clause, its ``fits``, and its ``rivals`` and ``valued`` ones."""
+    """Each number that is a value of its day, with its clause, the metrics that it ``fits`` and its ``rivals``.
+
+    ``valued`` lists those rivals that have a value that day.
+    """
     columns, units = [each for each in elements if each.column in days.columns], [each.unit for each in elements]
     text, found = F.col("narrative"), F.col("mention.found")
     mentions = F.arrays_zip(prose.mentions(text, units).alias("found"), prose.clauses(text, units).alias("clause"))

@@ -34,6 +34,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(params=[0, 10**6], ids=["rewritten", "amended"])
+def either_upkeep(request, monkeypatch) -> None:
+    """Run a test with every change worked in at once, as in tiny tables, and with none, as in large ones."""
+    monkeypatch.setattr("skyledger.sources.warehouse.AMENDED_SHARE", request.param)
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """Make a job die once, just before a write to a table is recorded or just after."""

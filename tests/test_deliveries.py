@@ -67,6 +67,7 @@ def test_a_whole_load_between_runs_of_the_stream_disturbs_neither(spark, tmp_pat
     assert rows_of(load(), "value") == rows_of(warehouse.table("raw_observations").read(), "value") == [("1",), ("2",)]
 
 
+@pytest.mark.usefixtures("either_upkeep")
 def test_deliveries_reach_every_table_once_despite_stops(spark, tmp_path, warehouse, stop_at):
     first, second, third = (date(2023, 1, day) for day in (1, 2, 3))
     data = write_tables(

@@ -15,6 +15,7 @@ from tests.comparison import assert_same_rows, run_sql
 JANUARY, FEBRUARY, MARCH = (date(2023, month, 15) for month in (1, 2, 3))
 
 
+@pytest.mark.usefixtures("either_upkeep")
 def test_loads_merge_to_the_rebuilt_table_across_a_stop(spark, messy, warehouse, stop_at):
     readings = read_table(spark, messy, "observations")
     loads = {name: readings.where(F.pmod(F.hash(*readings.columns), F.lit(3)) == n) for n, name in enumerate("abc")}
@@ -28,6 +29,7 @@ def test_loads_merge_to_the_rebuilt_table_across_a_stop(spark, messy, warehouse,
     assert_same_rows(merged.drop("first_load", "last_load"), run_sql(crosscheck_sql("build_daily_weather"), messy))
 
 
+@pytest.mark.usefixtures("either_upkeep")
 def test_late_loads_in_separate_calls_add_fill_and_raise_but_never_lower(spark, tmp_path, warehouse):
     loads = [
         [reading(ALDER, FEBRUARY, "TMAX", 50), reading(BIRCH, FEBRUARY, "TMAX", 50), reading(ALDER, MARCH, "TMAX", 1)],
@@ -79,6 +81,17 @@ def test_backfill_changes_only_its_days(spark, tmp_path, warehouse):
         assert rows_of(table, "obs_date", "tmax") == [(JANUARY, 9.0), (FEBRUARY, 1.0)]
 
 
+@pytest.mark.usefixtures("either_upkeep")
+def test_a_backfill_overrules_merged_days_in_its_range_and_keeps_the_others(spark, tmp_path, warehouse):
+    days = [JANUARY, JANUARY.replace(day=20), MARCH]
+    data = write_tables(tmp_path / "data", observations=[reading(ALDER, day, "TMAX", 10) for day in days])
+    publish.build_daily_weather(spark, data, warehouse.path)
+    late = constant_table(spark, [reading(ALDER, day, "TMAX", 90) for day in days], SCHEMAS["observations"])
+    maintenance.merge_loads(spark, data, {"late": late}, warehouse.path)
+    table = maintenance.backfill(spark, data, warehouse.path, DateWindow(JANUARY, JANUARY))
+    assert rows_of(table, "obs_date", "tmax") == list(zip(days, (1.0, 9.0, 9.0)))
+
+
 @pytest.mark.parametrize("element", ["TMAX", "SNOW"], ids=["same columns", "new column"])
 def test_onboarding(spark, tmp_path, warehouse, stop_at, element):
     stations = (ALDER, CEDAR, "NOT LISTED")
@@ -98,6 +111,7 @@ def test_onboarding(spark, tmp_path, warehouse, stop_at, element):
     assert rows_of(warehouse.table("target_stations").read(), "station_id") == [(ALDER,), (BIRCH,), (CEDAR,)]
 
 
+@pytest.mark.usefixtures("either_upkeep")
 def test_updates_survive_a_stop_and_change_nothing_the_second_time(spark, messy, warehouse, stop_at):
     stop_at("current_observations", writes_before=1)
     with pytest.raises(Stopped):

@@ -83,6 +83,7 @@ def test_a_silence_opens_survives_a_restart_and_closes(spark, tmp_path, warehous
     assert after_landings("c", (ALDER, start + 2 * limit)) == [(ALDER, start, start + 2 * limit)]
 
 
+@pytest.mark.usefixtures("either_upkeep")
 def test_builds_before_and_between_runs_of_the_stream_disturb_neither(spark, tmp_path, warehouse):
     data = write_tables(tmp_path / "data", observations=None)
     for number, stations in enumerate([[ALDER, ALDER, BIRCH], [ALDER]]):
