@@ -4,7 +4,7 @@ The turns with which both begin are rendered once, as the prompt. What follows o
 with a mask of the characters that the loss is taken on: what the assistant says, and the mark that ends it.
 
 Texts are shuffled once. A row holds a bounded range of turns, so even an endless conversation is spread over
-tasks, and where its sides part is found from digests of the turns.
+tasks. Only for pairs of several such parts are digests of the turns compared, to find where their sides part.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import any_of
 from skyledger.llm.expressions import common_prefix_length, or_empty, running_totals, span
+from skyledger.operators.joins import Lookup
 
 SIDES = ("chosen", "rejected")
 
@@ -79,7 +80,8 @@ def format_preferences(
     turns = one.union(other)
 
     gathered = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES)
-    parts = turns.groupBy("key").agg(*gathered).join(_partings(turns), "key")
+    parted = Lookup(_parts_after_parting(turns, turns_per_part).withColumn("parted_earlier", F.lit(True)))
+    parts = parted.join(turns.groupBy("key").agg(*gathered), "key").fillna(False, "parted_earlier")
     shared = F.when(F.col("parted_earlier"), 0).otherwise(common_prefix_length(F.col("chosen"), F.col("rejected")))
     divided = parts.withColumn("shared", shared).select(
         "key",
@@ -99,10 +101,12 @@ def format_preferences(
     )
 
 
-def _partings(turns: DataFrame) -> DataFrame:
-    """For each part of a pair, whether an earlier part has a turn that only one side has."""
-    digests = turns.groupBy("key", F.unhex(F.md5(F.to_json("turn"))))
+def _parts_after_parting(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The ``key`` of each part that comes after a part with a turn that only one side has."""
+    paired = turns.withColumn("pair", F.struct("key.id"))
+    lengthy = Lookup(paired.where(F.col("turn.turn") >= turns_per_part).select("pair").distinct())
+    digests = lengthy.join(paired, "pair", "left_semi").groupBy("key", F.unhex(F.md5(F.to_json("turn"))))
     sides = digests.agg((F.bool_or(F.col("side") == SIDES[0]) & F.bool_or(F.col("side") == SIDES[1])).alias("both"))
     parts = sides.groupBy("key").agg(F.bool_and("both").alias("equal"))
     first_unequal = F.min(F.when(~F.col("equal"), F.col("key.part"))).over(Window.partitionBy("key.id"))
-    return parts.select("key", F.coalesce(first_unequal < F.col("key.part"), F.lit(False)).alias("parted_earlier"))
+    return parts.withColumn("parting", first_unequal).where(F.col("parting") < F.col("key.part")).select("key")
