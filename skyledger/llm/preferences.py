@@ -14,11 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import any_of
+from skyledger.functions.columns import all_of, any_of
 from skyledger.llm.expressions import common_prefix_length, or_empty, running_totals, span
 from skyledger.operators.joins import Lookup
 
 SIDES = ("chosen", "rejected")
+FORMATTED = (
+    *("prompt", "chosen", "rejected", "prompt_turns", "chosen_turns", "rejected_turns"),
+    *("chosen_mask", "rejected_mask", "has_marks", "usable"),
+)
 
 
 @dataclass(frozen=True)
@@ -82,22 +86,40 @@ def format_preferences(
     gathered = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in SIDES)
     parted = Lookup(_parts_after_parting(turns, turns_per_part).withColumn("parted_earlier", F.lit(True)))
     parts = parted.join(turns.groupBy("key").agg(*gathered), "key").fillna(False, "parted_earlier")
-    shared = F.when(F.col("parted_earlier"), 0).otherwise(common_prefix_length(F.col("chosen"), F.col("rejected")))
-    divided = parts.withColumn("shared", shared).select(
-        "key",
-        "parted_earlier",
-        F.slice("chosen", 1, F.col("shared")).alias("prompt"),
-        *(F.slice(side, F.col("shared") + 1, F.size(side)).alias(side) for side in SIDES),
-    )
-    answers = [F.get(side, 0).role.eqNullSafe(template.trained_role) for side in SIDES]
-    return divided.select(
-        F.col("key.id").alias(id_column),
-        "key.part",
-        *(template.render(F.col(name)).alias(name) for name in ("prompt", *SIDES)),
-        *(F.size(name).alias(f"{name}_turns") for name in ("prompt", *SIDES)),
-        *(template.mask(F.col(side)).alias(f"{side}_mask") for side in SIDES),
-        template.is_imitated(F.concat("prompt", *SIDES)).alias("has_marks"),
-        (answers[0] & answers[1] & ~F.col("parted_earlier")).alias("usable"),
+    rendered = _rendered(parts, template, F.col("parted_earlier"))
+    return rendered.select(F.col("key.id").alias(id_column), "key.part", *FORMATTED)
+
+
+def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate(), text_field: str = "text") -> DataFrame:
+    """As :func:`format_preferences` for rows that hold a whole pair, which needs no shuffle.
+
+    ``chosen`` and ``rejected`` are arrays of turns in order, each with a ``role`` and a ``text_field``. They are
+    replaced by the columns in ``FORMATTED``; all others stay. A null array has no turns, and a null turn, role or
+    text is empty. Every row gives one, repeated or not.
+    """
+
+    def plain(turn: Column) -> Column:
+        return F.struct(or_empty(turn["role"]).alias("role"), or_empty(turn[text_field]).alias("text"))
+
+    sides = {side: F.transform(F.coalesce(side, F.array()), plain) for side in SIDES}
+    return _rendered(pairs.withColumns(sides), template, F.lit(False))
+
+
+def _rendered(pairs: DataFrame, template: ChatTemplate, parted_earlier: Column) -> DataFrame:
+    """Divide the two arrays of turns where they first differ, and put the ``FORMATTED`` columns in their place."""
+    shared = F.when(parted_earlier, 0).otherwise(common_prefix_length(F.col("chosen"), F.col("rejected")))
+    rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in SIDES}
+    prompt = F.slice("chosen", 1, F.col("prompt_turns"))
+    divided = pairs.withColumn("prompt_turns", shared).withColumns({"prompt": prompt, **rests})
+    answered = all_of(F.get(side, 0).role.eqNullSafe(template.trained_role) for side in SIDES)
+    return divided.withColumns(
+        {
+            **{name: template.render(F.col(name)) for name in ("prompt", *SIDES)},
+            **{f"{side}_turns": F.size(side) for side in SIDES},
+            **{f"{side}_mask": template.mask(F.col(side)) for side in SIDES},
+            "has_marks": template.is_imitated(F.concat("prompt", *SIDES)),
+            "usable": answered & ~parted_earlier,
+        }
     )
 
 

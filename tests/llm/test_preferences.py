@@ -3,10 +3,10 @@
 import os.path
 import random
 
-from skyledger.llm.preferences import ChatTemplate, format_preferences
+from skyledger.llm.preferences import FORMATTED, ChatTemplate, format_pairs, format_preferences
 from skyledger.llm.tables import SCHEMAS
 from skyledger.sources.tables import constant_table
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import shuffles, with_clashing_columns
 
 SHORT = ChatTemplate(opening="<", after_role=":", closing=">", separator="\n")
 
@@ -69,5 +69,34 @@ def test_odd_pairs(spark):
     ]
 
 
+def test_a_pair_without_id_parts_for_good_in_its_first_part(spark):
+    chosen, rejected = ([(None, 0, "assistant", first), (None, 1, "user", "same")] for first in "ab")
+    rows = formatted(spark, chosen, rejected, template=SHORT, turns_per_part=1)
+    assert [(row.prompt, row.chosen) for row in rows] == [("", "<assistant:a>\n"), ("", "<user:same>\n")]
+
+
+def test_rows_of_whole_pairs_are_formatted_alike_without_a_shuffle(spark):
+    asked = ("user", "Rain? 🌧")
+    pairs = [
+        ([asked, ("assistant", "Yes"), asked], [asked, ("assistant", "x" * 100_000), asked]),
+        ([asked], [asked]),
+        ([asked, ("assistant", "<")], None),
+        ([None, (None, "a")], [("", None), ("user", None)]),
+    ]
+    turns = "array<struct<role string, content string>>"
+    schema = f"conv_id long, chosen {turns}, rejected {turns}"
+    table = constant_table(spark, [(number, *pair) for number, pair in enumerate(pairs)], schema)
+    found = format_pairs(with_clashing_columns(table, "prompt prompt_turns shared"), SHORT, text_field="content")
+    sides = (
+        [(n, turn, *(said or ("", ""))) for n, pair in enumerate(pairs) for turn, said in enumerate(pair[side] or [])]
+        for side in (0, 1)
+    )
+    expected = [row[2:] for row in formatted(spark, *sides, template=SHORT)]
+    assert list(map(tuple, found.select(*FORMATTED).collect())) == expected
+    assert {row.shared for row in found.collect()} == {"extra"}
+    assert shuffles(found) == 0
+    assert format_pairs(table.limit(0), text_field="content").collect() == []
+
+
 def test_no_turns_give_no_rows(spark):
     assert formatted(spark, [], []) == []
