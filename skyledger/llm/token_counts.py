@@ -1,10 +1,10 @@
-"""Counting the tokens of a byte-level BPE tokenizer without producing any.
+"""Counting the tokens of a BPE tokenizer without producing any.
 
-A word starts as one symbol per byte, in a linked list. A heap holds the adjacent pairs by rank; the lowest is
-merged, and the two pairs that this creates are added. The count is the first symbols less the merges, and a
-word of n bytes takes n log n steps.
+A word starts as one symbol per byte, or for SentencePiece per character, in a linked list. A heap holds the
+adjacent pairs by rank; the lowest is merged, and the two pairs that this creates are added. The count is the first
+symbols less the merges, and a word of n symbols takes n log n steps.
 
-The ``tokenizers`` library only normalizes the text and cuts it into words, so that Unicode is treated exactly
+The tokenizer's own library only normalizes the text and cuts it into words, so that Unicode is treated exactly
 as in training. Each worker remembers the counts of the words that it has met. Nothing is shuffled.
 """
 
@@ -19,6 +19,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -28,18 +29,25 @@ from skyledger.llm.tasks import per_worker, piecewise
 REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 48
 _PROBE = "It's 1234.\n\n  Two  words,\tand more!\r\n"
+# SentencePiece writes a space as this mark, which stays with the word that follows it.
+_MARKED_WORD = re.compile("▁*+[^▁]+|▁+")
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str | Path, text_column: str = "text") -> DataFrame:
-    """Add ``n_tokens``, as the tokenizer in a ``tokenizers`` JSON file gives them without added special tokens.
+    """Add ``n_tokens``, as a ``tokenizers`` JSON file or a SentencePiece ``.model`` gives them, adding no specials.
 
-    A special token's string inside a text is one token. Null and empty texts have none, and nothing is
-    truncated. Of pairs with equal rank the leftmost is merged first. No rows give no rows. A file that is no
-    plain byte-level BPE is refused with a ``ValueError``.
+    A special token's string inside a text is one token for the former and ordinary text for the latter. Null and
+    empty texts have none, and nothing is truncated. Of pairs with equal rank the leftmost is merged first. No rows
+    give no rows. A file that is no plain BPE, or cannot spell every byte, is refused with a ``ValueError``.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _refuse_unsupported(definition)
-    counter = per_worker(documents.sparkSession, token_counter, definition)
+    path = Path(tokenizer_file)
+    if path.suffix == ".model":
+        build, definition = piece_counter, path.read_bytes()
+        _refuse_unsupported_pieces(definition)
+    else:
+        build, definition = token_counter, path.read_text(encoding="utf-8")
+        _refuse_unsupported(definition)
+    counter = per_worker(documents.sparkSession, build, definition)
 
     def counts(texts: pa.Array) -> pa.Array:
         return pa.array(map(counter(), strings_of(texts)), pa.int64())
@@ -47,7 +55,7 @@ def count_tokens(documents: DataFrame, tokenizer_file: str | Path, text_column:
     return documents.withColumn("n_tokens", piecewise(documents.sparkSession, counts, "long")(text_column))
 
 
-def count_merges(word: Sequence[str], ranks: Mapping[tuple[str, str], int]) -> int:
+def count_merges(word: Sequence[str], ranks: Mapping[tuple[str, str], float]) -> int:
     """How often adjacent symbols are merged before no ranked pair is left."""
     rank_of = ranks.get
     heap = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(word)), 1) if rank is not None]
@@ -97,6 +105,29 @@ def token_counter(definition: str) -> Callable[[str], int]:
     return count
 
 
+def piece_counter(model: bytes) -> Callable[[str], int]:
+    """A function that counts a text's tokens, from the content of a SentencePiece model.
+
+    Any two symbols merge that spell a piece, the best score first. A character that is no piece counts as its bytes.
+    """
+    library = SentencePieceProcessor(model_proto=model)
+    scores = _piece_scores(library)
+    ranks = {(piece[:cut], piece[cut:]): -score for piece, score in scores.items() for cut in range(1, len(piece))}
+
+    def first_symbols(word: str) -> int:
+        return sum(1 if character in scores else len(character.encode()) for character in word)
+
+    count_word = _remembering(lambda word: first_symbols(word) - count_merges(word, ranks))
+    return lambda text: sum(count_word(word[0]) for word in _MARKED_WORD.finditer(library.normalize(text)))
+
+
+def _piece_scores(library: SentencePieceProcessor) -> dict[str, float]:
+    """The pieces that text can be merged into."""
+    reserved = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
+    ordinary = (number for number in range(len(library)) if not any(test(number) for test in reserved))
+    return {library.id_to_piece(number): library.get_score(number) for number in ordinary}
+
+
 class _Counts(dict):
     """Counts by text, computed when missing. A hit runs no Python, and a full store starts afresh."""
 
@@ -128,3 +159,16 @@ def _refuse_unsupported(definition: str) -> None:
     expected = Tokenizer.from_str(definition).encode(_PROBE, add_special_tokens=False)
     if token_counter(definition)(_PROBE) != sum(expected.attention_mask):
         raise ValueError("the tokenizer's words must end where white space begins")
+
+
+def _refuse_unsupported_pieces(model: bytes) -> None:
+    """The library does not tell a model's kind, so the counts are tried on a text of all its pieces."""
+    library = SentencePieceProcessor(model_proto=model)
+    pieces = _piece_scores(library).keys()
+    if not library.is_byte(library.piece_to_id("<0x00>")) or not set("".join(pieces)) <= pieces:
+        raise ValueError("only SentencePiece models with byte fallback can be counted")
+    if not all(map(_MARKED_WORD.fullmatch, pieces)):
+        raise ValueError("the tokenizer's words must end where white space begins")
+    probe = _PROBE + "".join(pieces)
+    if piece_counter(model)(probe) != len(library.encode(probe)):
+        raise ValueError("only SentencePiece models of plain BPE can be counted")

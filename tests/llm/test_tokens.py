@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pytest
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from skyledger.llm import byte_bpe, jobs, token_counts
@@ -15,6 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, documents_of, prose, shuffles, vocabular
 PIECES = [
     *"  \n\r\t\x1c\x85\xa0\u3000\u200b\u0301'.!ΣİßЖ中😀½7e", "'s", "'LL", "the", "Rain", "<|endoftext|>", "<|ENDOFTEXT|>"
 ]
+PIECE_MODEL = "piece_bpe_32k.model"
 LONG_TEXTS = [prose(0, 60_000), "ab" * 60_000, "." * 100_000, f"a{' ' * 70_000}b"]
 
 
@@ -58,6 +60,22 @@ def test_counts_of_odd_and_long_texts(spark):
     assert token_counts.count_tokens(documents_of(spark, []), path).collect() == []
 
 
+def test_sentencepiece_counts_equal_the_librarys(spark):
+    path = vocabulary_file(PIECE_MODEL)
+    library = SentencePieceProcessor(model_file=str(path))
+    texts = [*ODD_TEXTS, *LONG_TEXTS, *jumbles(3000), "<s>a</s> <unk> <0x41> ▁ b▁▁c", *(" " * n for n in range(40))]
+    counted = token_counts.count_tokens(documents_of(spark, texts), path)
+    assert [row.n_tokens for row in counted.collect()] == [len(library.encode(text or "")) for text in texts]
+
+
+def test_a_sentencepiece_model_of_another_kind_is_refused(spark, tmp_path):
+    # Appended to a model, this protobuf field sets its trainer's model type to unigram.
+    as_unigram = bytes([0x12, 0x02, 0x18, 0x01])
+    (tmp_path / "unigram.model").write_bytes(vocabulary_file(PIECE_MODEL).read_bytes() + as_unigram)
+    with pytest.raises(ValueError, match="plain BPE"):
+        token_counts.count_tokens(documents_of(spark, []), tmp_path / "unigram.model")
+
+
 def test_a_tokenizer_that_cannot_be_counted_exactly_is_refused(spark, tmp_path):
     definition = json.loads(vocabulary_file(jobs.COUNTING_TOKENIZER).read_text(encoding="utf-8"))
     definition["model"]["dropout"] = 0.1
