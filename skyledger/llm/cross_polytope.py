@@ -46,11 +46,8 @@ class CrossPolytope:
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """For each vector and table, the buckets to probe, its own first."""
         rotated = self._rotated(units).reshape(len(units), self.tables, self.hashes, AXES)
-        sizes = np.abs(rotated)
-        axes = np.argsort(-sizes, axis=3)[..., : self.probes]
-        nearest = np.take_along_axis(rotated, axes, axis=3)
-        corners = (2 * axes + (nearest < 0)).astype(np.uint64)
-        misses = (np.abs(nearest[..., :1]) - np.abs(nearest)) ** 2
+        corners, sizes = _nearest_corners(rotated, self.probes)
+        misses = (sizes[..., :1] - sizes) ** 2
 
         shape = (len(units), self.tables, -1)
         keys = np.broadcast_to(scramble(np.arange(1, self.tables + 1, dtype=np.uint64))[:, None], (*shape[:2], 1))
@@ -77,10 +74,25 @@ class CrossPolytope:
 
 def hadamard(values: np.ndarray) -> np.ndarray:
     """The Walsh-Hadamard transform along the first axis, whose length is a power of two, in n log n steps."""
+    source, target = values.copy(), np.empty(values.shape, values.dtype)
     for level in range(len(values).bit_length() - 1):
-        halves = values.reshape(1 << level, 2, -1)
-        values = np.stack([halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]], axis=1).reshape(values.shape)
-    return values
+        halves, results = source.reshape(1 << level, 2, -1), target.reshape(1 << level, 2, -1)
+        np.add(halves[:, 0], halves[:, 1], out=results[:, 0])
+        np.subtract(halves[:, 0], halves[:, 1], out=results[:, 1])
+        source, target = target, source
+    return source
+
+
+def _nearest_corners(rotated: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The corners of the largest coordinates along the last axis, and the sizes of those.
+
+    Positive floats sort as their bits do. With the corner in place of the lowest bits, one plain sort finds both.
+    """
+    corner_bits = np.uint32(2 * AXES - 1)
+    corners = 2 * np.arange(AXES, dtype=np.uint32) + (rotated < 0)
+    packed = np.ascontiguousarray(np.abs(rotated).view(np.uint32) & ~corner_bits | corners)
+    largest = np.sort(packed)[..., : -count - 1 : -1]
+    return (largest & corner_bits).astype(np.uint64), (largest & ~corner_bits).view(np.float32)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import array_sum, with_value
+from skyledger.functions.columns import array_sum, total, with_value
 from skyledger.llm.cross_polytope import CrossPolytope, unit_vectors
 from skyledger.llm.spanning import lowest_reachable
 from skyledger.llm.tasks import piecewise
@@ -34,9 +34,11 @@ from skyledger.sources.workspace import materialize
 
 # A core reaches this share of the largest linking angle from its centre.
 _CORE_REACH = 0.4
-# Radians by which a bound must hold, so that rounding never decides a link.
+# How clearly a bound on an angle or a cosine must hold, so that rounding never decides a link.
 _MARGIN = 1e-6
-_VECTORS_AT_ONCE = 256
+# Bucket keys are only so wide that about one vector in this many meets another by an equal key alone.
+_VECTORS_PER_CLASH = 64
+_VECTORS_AT_ONCE = 64
 _TILES_AT_ONCE = 2000
 _FOUND = "id long, links long, partner long"
 
@@ -68,11 +70,12 @@ def near_duplicate_vectors(
     )
     points = rows.dropna().where(_has_direction(F.col("vector")))
     points = points.select("id", "vector", F.xxhash64("label", F.size("vector")).alias("space"))
-    largest = points.groupBy("space").count().agg(F.max("count")).first()[0]
+    largest, vector_count = points.groupBy("space").count().agg(F.max("count"), total("count")).first()
     hashing = CrossPolytope.tuned(largest or 0, threshold, recall)
 
     blocks = materialize(_blocks(points, hashing, math.acos(threshold), block_rows))
-    pairs = materialize(_with_certainty(_candidate_cells(blocks, hashing), blocks, math.acos(threshold)))
+    candidates = _candidate_cells(blocks, hashing, _key_bits(vector_count, hashing))
+    pairs = materialize(_with_certainty(candidates, blocks, math.acos(threshold)))
     found = materialize(
         _compared(pairs.where("NOT certain"), blocks, threshold).union(_implied(pairs.where("certain"), blocks))
     )
@@ -119,16 +122,21 @@ def _buckets(rows: DataFrame, hashing: CrossPolytope) -> Column:
 
 
 def _hash_vectors(vectors: pa.Array, hashing: CrossPolytope) -> pa.Array:
-    lengths = vectors.value_lengths().to_numpy()
     buckets = np.empty((len(vectors), hashing.tables, hashing.probes), np.int64)
-    for length in np.unique(lengths):
-        alike = np.flatnonzero(lengths == length)
-        for some in np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE)):
-            buckets[some] = hashing.buckets(_units_of(vectors.take(some)))
+    for some in _of_one_length(vectors):
+        buckets[some] = hashing.buckets(_units_of(vectors.take(some)))
     by_vector = pa.FixedSizeListArray.from_arrays(buckets.ravel(), hashing.tables * hashing.probes)
     return by_vector.cast(pa.list_(pa.int64()))
 
 
+def _of_one_length(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """The places of all vectors, in small groups that each form a matrix."""
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        yield from np.array_split(alike, math.ceil(len(alike) / _VECTORS_AT_ONCE))
+
+
 def _units_of(vectors: pa.Array) -> np.ndarray:
     return unit_vectors(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
 
@@ -154,17 +162,27 @@ def _blocks(points: DataFrame, hashing: CrossPolytope, angle: float, block_rows:
     )
 
 
-def _candidate_cells(blocks: DataFrame, hashing: CrossPolytope) -> DataFrame:
+def _key_bits(vector_count: int, hashing: CrossPolytope) -> int:
+    """Keys are most of what is shuffled, and their unused bits compress away. A clash only adds a candidate."""
+    homes, probes = vector_count * hashing.tables, hashing.tables * hashing.probes
+    return min(63, (homes * probes * _VECTORS_PER_CLASH).bit_length())
+
+
+def _candidate_cells(blocks: DataFrame, hashing: CrossPolytope, key_bits: int) -> DataFrame:
     """Each pair of cells that meets in a bucket, the lower as ``one``, and each cell of several with itself."""
     alone = ((F.size("members") == 1) & (F.col("block") == 0)).alias("alone")
     members = blocks.select("cell", "space", alone, F.inline("members"))
     probed = materialize(members.select("cell", "space", "alone", _buckets(members, hashing).alias("buckets")))
     spread = probed.select("cell", "space", "alone", F.posexplode("buckets"))
-    probes = spread.select(F.xxhash64("space", "col").alias("bucket"), "cell", "alone", "pos")
-    hosts = probes.where(F.col("pos") % hashing.probes == 0).select("bucket", F.col("cell").alias("host")).distinct()
-    # Only vectors that share a cell repeat each other's probes, so the others are spared that shuffle.
-    single, shared = (probes.where(chosen).select("bucket", "cell") for chosen in ("alone", "NOT alone"))
-    met = join_lookup(single.union(shared.distinct()), hosts, ["bucket"], "inner").where("cell != host")
+    bucket = F.xxhash64("space", "col").bitwiseAND((1 << key_bits) - 1).alias("bucket")
+
+    def visits(probes: DataFrame) -> DataFrame:
+        # Only vectors that share a cell repeat each other's probes, so the others are spared that shuffle.
+        single, shared = (probes.where(chosen).select("cell", bucket) for chosen in ("alone", "NOT alone"))
+        return single.union(shared.distinct())
+
+    hosts = visits(spread.where(F.col("pos") % hashing.probes == 0)).withColumnRenamed("cell", "host")
+    met = visits(spread).join(hosts.hint("merge"), "bucket").where("cell != host")
     several = blocks.groupBy("cell").agg(F.sum(F.size("members")).alias("size")).where("size > 1")
     pairs = met.select(F.least("cell", "host"), F.greatest("cell", "host")).union(several.select("cell", "cell"))
     return pairs.toDF("one", "other").distinct()
@@ -173,6 +191,7 @@ def _candidate_cells(blocks: DataFrame, hashing: CrossPolytope) -> DataFrame:
 def _with_certainty(pairs: DataFrame, blocks: DataFrame, angle: float) -> DataFrame:
     """Mark as ``certain`` the pairs of cores that cannot have two vectors further apart than the angle."""
     core = F.struct(
+        F.first("space").alias("space"),
         F.first("centre").alias("centre"),
         F.max("radius").alias("radius"),
         F.sum(F.size("members")).alias("size"),
@@ -182,7 +201,8 @@ def _with_certainty(pairs: DataFrame, blocks: DataFrame, angle: float) -> DataFr
     for side in ("one", "other"):
         pairs = cores.join(pairs.withColumn("cell", F.col(side)), "cell").withColumnRenamed("core", f"{side}_core")
     one, other = F.col("one_core"), F.col("other_core")
-    certain = _angle(one.centre, other.centre) + one.radius + other.radius < angle - _MARGIN
+    widest = _angle(one.centre, other.centre) + one.radius + other.radius
+    certain = (one.space == other.space) & (widest < angle - _MARGIN)
     return pairs.select(
         "one",
         "other",
@@ -209,15 +229,16 @@ def _compared(pairs: DataFrame, blocks: DataFrame, threshold: float) -> DataFram
         pairs = pairs.join(blocks.select("cell", "block").toDF(side, f"{side}_block"), side).hint("rebalance")
     tiles = pairs.where("one != other OR one_block <= other_block").select("one", "one_block", "other", "other_block")
     for side in ("one", "other"):
-        stored = blocks.select("cell", "block", "members").toDF(side, f"{side}_block", f"{side}_members")
-        tiles = tiles.join(stored, [side, f"{side}_block"])
+        named = (F.col(name).alias(f"{side}_{name}") for name in ("block", "space", "members"))
+        tiles = tiles.join(blocks.select(F.col("cell").alias(side), *named), [side, f"{side}_block"])
     same = F.expr("one = other AND one_block = other_block").alias("same")
-    return tiles.select("one_members", "other_members", same).mapInArrow(partial(_verify, threshold=threshold), _FOUND)
+    comparable = tiles.where("one_space = other_space").select("one_members", "other_members", same)
+    return comparable.mapInArrow(partial(_verify, threshold=threshold), _FOUND)
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """The findings of many pairs of blocks are merged to one row per id before they leave the task."""
-    tiles = (tile for batch in batches for tile in zip(*batch.columns))
+    tiles = (tile for batch in batches for tile in zip(*_without_strangers(batch, threshold).columns))
     verified = (_verify_tile(one.values, other.values, same.as_py(), threshold) for one, other, same in tiles)
     while found := list(islice(verified, _TILES_AT_ONCE)):
         ids, links, partners = np.hstack(found)
@@ -226,6 +247,17 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
         yield pa.record_batch({"id": distinct, "links": np.bincount(nodes, links).astype(np.int64), "partner": lowest})
 
 
+def _without_strangers(tiles: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """Most tiles are two lone vectors that met by chance. Those far apart are dismissed all at once."""
+    lone = np.flatnonzero(np.maximum(tiles[0].value_lengths(), tiles[1].value_lengths()) == 1)
+    one, other = (members.take(lone).flatten().field("vector") for members in tiles.columns[:2])
+    kept = np.ones(len(tiles), bool)
+    for some in _of_one_length(one):
+        cosines = (_units_of(one.take(some)) * _units_of(other.take(some))).sum(axis=1)
+        kept[lone[some]] = cosines >= threshold - _MARGIN
+    return tiles.filter(kept)
+
+
 def _verify_tile(one: pa.StructArray, other: pa.StructArray, same: bool, threshold: float) -> np.ndarray:
     """The ids that have links in two blocks, how many each has, and a partner that keeps them connected."""
     linked = _units_of(one.field("vector")) @ _units_of(other.field("vector")).T >= threshold

@@ -69,6 +69,14 @@ def test_a_crowd_of_copies_is_counted_without_comparing_its_pairs(spark, monkeyp
     assert grouped(spark, rows) == dict.fromkeys(range(3000), (2999, 0))
 
 
+def test_clashing_bucket_keys_never_link_other_labels_or_lengths(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_key_bits", lambda vector_count, hashing: 1)
+    crowds = [(vec_id, [1.0, 2.0], vec_id // 20) for vec_id in range(40)]
+    lonely = [(40, [1.0, 2.0], 2), (41, [1.0, 2.0, 0.0], 0), (42, [2.0, -1.0], 0), (43, [-2.0, 1.0], 0)]
+    expected = {row[0]: (19, row[2] * 20) for row in crowds} | {row[0]: (0, row[0]) for row in lonely}
+    assert grouped(spark, crowds + lonely, block_rows=8) == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     lonely = [*((n, vector, 1) for n, vector in enumerate(odd)), (20, [1.0, 1.0], None), (21, [1.0, 1.0], None)]
