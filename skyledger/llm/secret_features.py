@@ -26,14 +26,17 @@ _KNOWN_PREFIX = r"A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|hf_|sk-|[sr]k_live_
 
 _TOKEN = r"[\w+/-]"
 _ASSIGNED = r"[^\s\x22\x27,;<>(){}\[\]]"
+_ENDS_PASSWORD = r"\s\x22\x27@/:"
 CANDIDATE = (
     rf"(?<!{_TOKEN})(?:"
     # A private key with its frame.
     r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----|\s*+[\w+/=\r\n]*+)"
     # A web token in three parts.
     r"|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+"
-    # A password in a URL, and any other assigned value.
-    rf"|(?<=[=:] ?[\x22\x27]?)(?:[^\s\x22\x27@/:]{{6,}}+(?=@)|(?!//){_ASSIGNED}{{8,}}+)"
+    # A password in a URL, and any other assigned value. The search for the @ stops at the next equals sign unless
+    # it began at a colon, or else minified code would be read to its end from every assignment.
+    r"|(?<=[=:] ?[\x22\x27]?)"
+    rf"(?:(?:(?<=:)[^{_ENDS_PASSWORD}]{{6,}}+|[^={_ENDS_PASSWORD}]{{6,}}+)(?=@)|(?!//){_ASSIGNED}{{8,}}+)"
     # A long run that is no plain word.
     rf"|(?={_TOKEN}{{16}})(?![A-Za-z][a-z]*+(?!{_TOKEN})){_TOKEN}++={{0,2}})"
 )

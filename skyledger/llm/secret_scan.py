@@ -122,14 +122,19 @@ def _scan(forest: SecretForest, threshold: float, text_column: str, path_column:
             ))[0])[0])[0]""")
 
     def outcome(parts: Column) -> Column:
-        def among(known: Column) -> Column:
-            return F.transform(parts.candidates, lambda value: F.array_contains(known, value))
+        def confirmed(place: Column) -> Column:
+            return parts.scores[place] >= threshold
+
+        def verdicts(disputed: Column) -> Column:
+            return F.transform(parts.candidates, lambda value, at: confirmed(at) | F.array_contains(disputed, value))
 
         def reported(secret: Column) -> Column:
             return F.struct(_findings(parts, secret).alias("findings"), _redacted(parts, secret).alias("redacted"))
 
-        confirmed = F.filter(parts.candidates, lambda _, place: parts.scores[place] >= threshold)
-        return with_value(with_value(F.array_distinct(confirmed), among), reported)
+        # Only values that are judged both ways are searched for, so a dump of keys takes linear time.
+        secrets = F.filter(parts.candidates, lambda _, place: confirmed(place))
+        harmless = F.filter(parts.candidates, lambda _, place: ~confirmed(place))
+        return with_value(with_value(F.array_intersect(secrets, harmless), verdicts), reported)
 
     return with_value(judged, outcome)
 

@@ -29,6 +29,7 @@ SECRETS = [
     ("export SERVICE_ACCESS_TOKEN={}", drawn(HEX, 48)),
     ("password: {}\nnext line", drawn(MIXED + "!#$", 14)),
     ("postgres://admin:{}@db.example.com/weather", drawn(MIXED, 12)),
+    ("amqp://relay:{}@queue.example.com/readings", f"{drawn(MIXED, 9)}={drawn(MIXED, 10)}"),
     (
         "key:\n{}\nend",
         f"-----BEGIN RSA PRIVATE KEY-----\n{drawn(MIXED, 64)}\n{drawn(MIXED, 600)}\n-----END RSA PRIVATE KEY-----",
@@ -90,7 +91,7 @@ def test_a_teams_own_findings_teach_it_which_paths_matter(spark):
 
 
 def test_odd_long_and_crowded_texts(spark, forest):
-    plain = [*ODD_TEXTS, *ODD_TEXTS, "a" * 300_000, "=:" * 20_000]
+    plain = [*ODD_TEXTS, *ODD_TEXTS, "a" * 300_000, "=:" * 20_000, "x=1," * 250_000]
     frame = prose(1, 50_000) + " token={}" * 2000
     rows = scanned(spark, forest, [*plain, frame.format(*(f"ghp_{drawn(MIXED, 36, seed)}" for seed in range(2000)))])
     assert [row.redacted for row in rows] == [*plain, frame.format(*[REDACTED] * 2000)]
