@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.llm import byte_bpe, decontamination, jobs, secret_scan, simhash, toxicity
 from skyledger.llm.expressions import or_empty
 from skyledger.llm.tables import read_corpus_table
+from skyledger.sources.filesystem import Folder
 from skyledger.sources.workspace import fresh_folder
 
 
@@ -54,14 +55,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply all stages to ``documents``, each reading the Parquet that the one before it wrote.
 
-    The stages are written below ``output_dir``, which must not hold them yet, or else in the shared folder.
+    The stages are written below ``output_dir``, which must not hold them yet, or else in the shared folder. With
+    ``resume``, the leading stages that an earlier run completed there are read instead of being computed again.
+    Nothing is ever overwritten, so the folder of a stage that stopped while writing must be taken away first.
     """
     folder = output_dir or fresh_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        resume = resume and Folder(spark, folder).exists(f"{name}/_SUCCESS")
+        if not resume:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

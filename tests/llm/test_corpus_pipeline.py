@@ -1,6 +1,7 @@
 """The planted insults and the credential are made up for the tests."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -9,6 +10,7 @@ from skyledger.llm.secret_scan import REDACTED
 from skyledger.llm.tables import SCHEMAS, read_corpus_table
 from skyledger.sources.tables import constant_table
 from skyledger.sources.workspace import materialize
+from tests.builders import Stopped
 from tests.comparison import sample_data
 from tests.llm.corpus import prose, vocabulary_file, with_clashing_columns
 
@@ -60,3 +62,21 @@ def test_a_run_stores_every_stage(spark, data, tmp_path):
     )
     assert read_corpus_table(spark, data, "documents").count() > clean > single > unseen == redacted == last
     assert encoded.agg(F.count_if("lossless")).first()[0] == last
+
+
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, data, tmp_path, monkeypatch):
+    calls = []
+
+    def fewer(spark, docs, sf_dir):
+        calls.append(docs.count())
+        if len(calls) == 2:
+            raise Stopped("second")
+        return docs.limit(calls[-1] - 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", fewer), ("second", fewer), ("third", fewer)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, data, str(tmp_path))
+    left = corpus_pipeline.run(spark, data, str(tmp_path), resume=True).count()
+    assert [calls[0] - count for count in (*calls, left)] == [0, 1, 1, 2, 3]
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, data, str(tmp_path))
