@@ -7,6 +7,9 @@ it then spans a whole window. Hashes only propose, so the result is exact.
 
 Documents are read once and never shuffled. A fingerprint takes along the few words that its windows cover,
 and a Bloom filter of bounded size drops, in the scan, nearly all that the benchmark does not have.
+
+Items often share a stock phrase, whose fingerprint then has other surroundings in each of them. Such a crowded
+fingerprint is joined window by window, so that a document with the phrase meets a few rows and not one per item.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from skyledger.llm.filtering import without_ids
 from skyledger.llm.tasks import lists_by_row, piecewise, records
 from skyledger.llm.word_arrays import Words, scramble
 from skyledger.operators.joins import Lookup
+from skyledger.sources.workspace import materialize
 
 Sieve = Callable[[np.ndarray], np.ndarray]
 
@@ -44,13 +48,15 @@ def find_contamination(
     benchmark: DataFrame,
     window: int = 10,
     gram: int = 5,
+    crowd: int = 8,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Tell for each document which of its words repeat the ``text`` of a benchmark ``item_id``.
 
     A word is hit if it lies in ``window`` consecutive words that an item has too, or in the whole of a shorter
-    item. ``gram`` is the number of words hashed together, which changes the work and never the result.
+    item. ``gram`` is the number of words hashed together, and a fingerprint with more than ``crowd`` different
+    surroundings in the benchmark is crowded. Both change the work and never the result.
 
     Returns the id, ``n_words``, ``n_hit``, the sorted ``item_ids``, and the ``spans`` of hit words. Null and
     empty texts have no words, on either side, and long ones are read whole. Rows equal in id and text give one
@@ -60,17 +66,19 @@ def find_contamination(
         raise ValueError("window and gram must be positive")
     items = benchmark.select("item_id", "text", F.least(F.size(words_of("text")), F.lit(window)).alias("needed"))
     windows = [row[0] for row in items.select("needed").where("needed > 0").distinct().collect()]
+    places = materialize(_anchors(items, windows, gram).where(F.col("window") == F.col("needed")))
+    crowded = _crowded(places, crowd)
     known = Lookup(
-        _anchors(items, windows, gram)
-        .where(F.col("window") == F.col("needed"))
-        .groupBy("fingerprint", "needed", F.col("before").alias("item_before"), F.col("onward").alias("item_onward"))
+        _keyed(places, crowded)
+        .withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
+        .groupBy("key", "fingerprint", "needed", "item_before", "item_onward")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
     texts = documents.select(document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
     anchors = _anchors(texts, windows, gram, _sieve(known))
     # The one row of a clean document gets a key of its own, so that those rows do not meet in a shuffle.
     spread = anchors.withColumn("fingerprint", F.coalesce("fingerprint", F.xxhash64("document")))
-    hits = _extended(known.join(spread, "fingerprint"))
+    hits = _extended(known.join(_keyed(spread, crowded).drop("fingerprint"), "key"))
     gathered = hits.groupBy("document", "n_words").agg(_union("hit").alias("hit"), _union("item_ids").alias("item_ids"))
     return gathered.select(
         F.col("document.id").alias(id_column),
@@ -134,6 +142,28 @@ def _winnow_texts(texts: pa.Array, windows: Sequence[int], gram: int, sieve: Sie
     return records(n_words=words.counts, anchors=lists_by_row(owners, anchors, len(texts)))
 
 
+def _crowded(places: DataFrame, crowd: int) -> Lookup:
+    """The fingerprints that have more than ``crowd`` different surroundings."""
+    surroundings = places.groupBy("fingerprint").agg(F.count_distinct(F.xxhash64("before", "onward")).alias("kinds"))
+    return Lookup(surroundings.where(F.col("kinds") > crowd))
+
+
+def _keyed(anchors: DataFrame, crowded: Lookup) -> DataFrame:
+    """Add the ``key`` to join by. A crowded fingerprint gives a row for each window over it, keyed by its words."""
+    if not crowded.count:
+        return anchors.withColumn("key", F.col("fingerprint"))
+
+    def window_from(back: Column) -> Column:
+        before, onward = F.slice("before", 1, back), F.slice("onward", 1, (F.col("window") - back).cast("int"))
+        key = F.xxhash64("fingerprint", before, onward)
+        return F.struct(key.alias("key"), before.alias("before"), onward.alias("onward"))
+
+    backs = F.filter(F.sequence(F.lit(0), F.size("before")), lambda back: back + F.size("onward") >= F.col("window"))
+    undivided = F.array(F.struct(F.col("fingerprint").alias("key"), "before", "onward"))
+    parts = F.when(F.isnull("kinds"), undivided).otherwise(F.transform(backs, window_from))
+    return crowded.join(anchors, "fingerprint").select(*anchors.drop("before", "onward").columns, F.inline_outer(parts))
+
+
 def _sieve(known: Lookup) -> Sieve:
     """A test that every known fingerprint passes, and few others."""
     size = min(SIEVE_CELLS, 4 << known.count.bit_length())

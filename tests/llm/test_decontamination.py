@@ -37,11 +37,27 @@ def test_sample_documents_agree_with_sql(spark):
     assert_same_rows(jobs.benchmark_overlap(spark, data), stated_rows("benchmark_overlap", data))
 
 
-@pytest.mark.parametrize("gram", [1, 5, 12])
-def test_texts_of_two_words_are_full_of_ties_and_near_misses(spark, gram):
+@pytest.mark.parametrize(("gram", "crowd"), [(1, 8), (1, 1000), (5, 0), (5, 8), (12, 0), (12, 8)])
+def test_texts_of_two_words_are_full_of_ties_and_near_misses(spark, gram, crowd):
     draw = random.Random(gram)
     texts = [" ".join(draw.choices("ab", k=draw.randrange(80))) for _ in range(60)]
-    assert_exact(spark, texts, [" ".join(draw.choices("ab", k=size)) for size in (4, 7, 9, 10, 11, 25)], gram=gram)
+    items = [" ".join(draw.choices("ab", k=size)) for size in (4, 7, 9, 10, 11, 25)]
+    assert_exact(spark, texts, items, gram=gram, crowd=crowd)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["0", "100000000"])
+def test_a_phrase_that_all_items_share_does_not_pair_each_document_with_each_item(
+    spark, settings, monkeypatch, broadcast_bytes
+):
+    settings({BROADCAST_SETTING: broadcast_bytes})
+    joined, extended = [], decontamination._extended
+    monkeypatch.setattr(decontamination, "_extended", lambda rows: joined.append(rows) or extended(rows))
+    phrase = prose(0, 14).split()
+    items = [f"{prose(number, 3)} {' '.join(phrase)} {prose(number + 500, 3)}" for number in range(1, 301)]
+    texts = [f"{prose(900 + size, 4)} {' '.join(phrase[:size])} {prose(950 + size, 4)}" for size in range(15)]
+    texts += [None, items[7], " ".join(items[9].split()[10:])]
+    assert_exact(spark, texts, items)
+    assert joined[0].count() < 30 * len(texts)
 
 
 def test_nine_words_do_not_hit_nor_do_ten_across_two_documents(spark):
