@@ -27,16 +27,22 @@ _KNOWN_PREFIX = r"A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|hf_|sk-|[sr]k_live_
 _TOKEN = r"[\w+/-]"
 _ASSIGNED = r"[^\s\x22\x27,;<>(){}\[\]]"
 _ENDS_PASSWORD = r"\s\x22\x27@/:"
+_KEY_FRAME = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = r"(?:\s|\\[rn]){1,32}+(?:Comment|DEK-Info|Proc-Type|Version): [^\r\n\\]{0,100}+"
+# What a value follows: an assignment sign, or an XML tag or command option that is named like a credential.
+_NAMED = r"(?i:key|passwd|password|secret|token)"
+_LEADS_TO_VALUE = rf"(?:[=:]|=>|{_NAMED}>|--{_NAMED} )[ \t]{{0,12}}\\?[\x22\x27]?"
 CANDIDATE = (
-    rf"(?<!{_TOKEN})(?:"
-    # A private key with its frame.
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s\\]*+-----END [A-Z ]{0,20}PRIVATE KEY-----|\s*+[\w+/=\r\n]*+)"
+    rf"(?<!{_TOKEN})(?=\S{{6}})(?:"
+    # A private key with its frame and headers.
+    rf"-----BEGIN {_KEY_FRAME}(?:{_KEY_HEADER}){{0,8}}+(?:[\w+/=\s\\]*+-----END {_KEY_FRAME}|\s*+[\w+/=\r\n]*+)"
     # A web token in three parts.
     r"|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+"
     # A password in a URL, and any other assigned value. The search for the @ stops at the next equals sign unless
     # it began at a colon, or else minified code would be read to its end from every assignment.
-    r"|(?<=[=:] ?[\x22\x27]?)"
-    rf"(?:(?:(?<=:)[^{_ENDS_PASSWORD}]{{6,}}+|[^={_ENDS_PASSWORD}]{{6,}}+)(?=@)|(?!//){_ASSIGNED}{{8,}}+)"
+    rf"|(?<={_LEADS_TO_VALUE})(?:(?:(?<=:)[^{_ENDS_PASSWORD}]{{6,}}+|[^={_ENDS_PASSWORD}]{{6,}}+)(?=@)"
+    # The backslash of an escaped closing quote is no part of the value.
+    rf"|(?!//){_ASSIGNED}{{8,}}(?!(?<=\\)[\x22\x27]))"
     # A long run that is no plain word.
     rf"|(?={_TOKEN}{{16}})(?![A-Za-z][a-z]*+(?!{_TOKEN})){_TOKEN}++={{0,2}})"
 )

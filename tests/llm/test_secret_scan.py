@@ -34,6 +34,22 @@ SECRETS = [
         "key:\n{}\nend",
         f"-----BEGIN RSA PRIVATE KEY-----\n{drawn(MIXED, 64)}\n{drawn(MIXED, 600)}\n-----END RSA PRIVATE KEY-----",
     ),
+    (
+        "before {} after",
+        f"-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{drawn(HEX, 32)}\n\n"
+        f"{drawn(MIXED, 600)}\n{drawn(MIXED, 6)}==\n-----END RSA PRIVATE KEY-----",
+    ),
+    (
+        "before {} after",
+        "-----BEGIN PGP PRIVATE KEY BLOCK-----\nComment: made up (2.1)\n\n"
+        f"{drawn(MIXED, 600)}\n={drawn(MIXED, 4)}\n-----END PGP PRIVATE KEY BLOCK-----",
+    ),
+    ('password    =    "{}"', drawn(MIXED, 11)),
+    ("password:\t{}", drawn(MIXED, 12)),
+    ("'password' => '{}',", drawn(MIXED, 13)),
+    (r'"body": "\"password\": \"{}\""', drawn(MIXED, 14)),
+    ("<Password>{}</Password>", drawn(MIXED, 11)),
+    ("connect --password {} --user root", drawn(MIXED, 12)),
 ]
 HARMLESS = [
     f"fixed in commit {drawn(HEX, 40)}",
@@ -43,6 +59,8 @@ HARMLESS = [
     "token = ghp_" + "x" * 36,
     "class DefaultSessionManagerFactory2 extends",
     "password = settings.database_password",
+    "<password>changeme_password</password>",
+    "'provider'  =>  'database'",
 ]
 
 
