@@ -6,6 +6,8 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +62,21 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume:
 
     The stages are written below ``output_dir``, which must not hold them yet, or else in the shared folder. With
     ``resume``, the leading stages that an earlier run completed there are read instead of being computed again.
-    Nothing is ever overwritten, so the folder of a stage that stopped while writing must be taken away first.
+    Nothing is ever overwritten: a stage that stopped while writing is written again to ``<name>-2``, and so on.
     """
-    folder = output_dir or fresh_folder(spark, "corpus")
+    folder = Folder(spark, output_dir or fresh_folder(spark, "corpus"))
     docs = read_corpus_table(spark, sf_dir, "documents")
+    complete = resume
     for name, stage in STAGES:
-        resume = resume and Folder(spark, folder).exists(f"{name}/_SUCCESS")
-        if not resume:
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        place = _latest_attempt(folder, name) if resume else name
+        complete = complete and folder.exists(f"{place}/_SUCCESS")
+        if not complete:
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.uri}/{place}")
+        docs = spark.read.parquet(f"{folder.uri}/{place}")
     return docs
+
+
+def _latest_attempt(folder: Folder, name: str) -> str:
+    """The first of a stage's subfolders that is not half written."""
+    places = chain([name], (f"{name}-{attempt}" for attempt in count(2)))
+    return next(place for place in places if folder.exists(f"{place}/_SUCCESS") or not folder.exists(place))

@@ -80,3 +80,15 @@ def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, data, tmp_pa
     assert [calls[0] - count for count in (*calls, left)] == [0, 1, 1, 2, 3]
     with pytest.raises(AnalysisException, match="already exists"):
         corpus_pipeline.run(spark, data, str(tmp_path))
+
+
+def test_a_half_written_stage_is_left_alone_and_written_again(spark, data, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: calls.append(1) or docs)])
+    # A deliberately broken file, as a stopped write leaves one.
+    (tmp_path / "only").mkdir()
+    (tmp_path / "only" / "part-0.parquet").write_text("cut off")
+    counts = [corpus_pipeline.run(spark, data, str(tmp_path), resume=True).count() for _ in range(2)]
+    assert counts == [read_corpus_table(spark, data, "documents").count()] * 2 and len(calls) == 1
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["only", "only-2"]
+    assert (tmp_path / "only" / "part-0.parquet").read_text() == "cut off"
