@@ -32,6 +32,8 @@ _KEY_HEADER = r"(?:\s|\\[rn]){1,32}+(?:Comment|DEK-Info|Proc-Type|Version): [^\r
 # What a value follows: an assignment sign, or an XML tag or command option that is named like a credential.
 _NAMED = r"(?i:key|passwd|password|secret|token)"
 _LEADS_TO_VALUE = rf"(?:[=:]|=>|{_NAMED}>|--{_NAMED} )[ \t]{{0,12}}\\?[\x22\x27]?"
+# Looking that far back is dear, and a word that follows another can only be the value of an option.
+_AT_VALUE = rf"(?:(?<!\w )(?<={_LEADS_TO_VALUE})|(?<=--{_NAMED} ))"
 CANDIDATE = (
     rf"(?<!{_TOKEN})(?=\S{{6}})(?:"
     # A private key with its frame and headers.
@@ -40,7 +42,7 @@ CANDIDATE = (
     r"|eyJ[\w-]{8,}+\.[\w-]{8,}+\.[\w-]*+"
     # A password in a URL, and any other assigned value. The search for the @ stops at the next equals sign unless
     # it began at a colon, or else minified code would be read to its end from every assignment.
-    rf"|(?<={_LEADS_TO_VALUE})(?:(?:(?<=:)[^{_ENDS_PASSWORD}]{{6,}}+|[^={_ENDS_PASSWORD}]{{6,}}+)(?=@)"
+    rf"|{_AT_VALUE}(?:(?:(?<=:)[^{_ENDS_PASSWORD}]{{6,}}+|[^={_ENDS_PASSWORD}]{{6,}}+)(?=@)"
     # The backslash of an escaped closing quote is no part of the value.
     rf"|(?!//){_ASSIGNED}{{8,}}(?!(?<=\\)[\x22\x27]))"
     # A long run that is no plain word.
