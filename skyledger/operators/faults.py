@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.calendar import month_of
 from skyledger.functions.columns import filled
 from skyledger.keys import READING, STATION_DAY, STATION_ELEMENT
+from skyledger.operators.sizing import task_count
 from skyledger.sources.tables import constant_table
 from skyledger.sources.workspace import materialize
 
@@ -27,17 +28,23 @@ _RAW_PER_DEGREE = 10
 _MODEL_SCHEMA = "term string, weight double"
 
 
-def fault_examples(staged: DataFrame) -> DataFrame:
-    """One row per station, day and temperature: its largest value, its label and its signs."""
+def fault_examples(staged: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per station, day and temperature: its largest value, its label and its signs.
+
+    Readings are dealt to ``tasks`` by their whole key, which spreads a station that re-sends its record.
+    Only once its repeats are gone is a station brought together.
+    """
+    tasks = tasks or task_count(staged)
     readings = (
         staged.where(F.col("element").isin(*TEMPERATURES) & filled("station_id", "value"))
+        .repartition(tasks, *READING)
         .groupBy(*READING)
         .agg(
             F.max("value").alias("value"),
             F.min("value").alias("lowest"),
             F.bool_or(~F.col("passed_qa")).alias("flagged"),
         )
-        .repartition("station_id")
+        .repartition(tasks, "station_id")
     )
     degrees = F.col("value") / _RAW_PER_DEGREE
     series = Window.partitionBy(*STATION_ELEMENT).orderBy("obs_date")

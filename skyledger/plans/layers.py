@@ -11,6 +11,7 @@ from skyledger.keys import STATION_DAY
 from skyledger.operators import backlog, daily, staging, stations
 from skyledger.operators.elements import Element, collect_elements, column_names
 from skyledger.operators.joins import Lookup, join_lookup, only_stations, readings_of, station_ids
+from skyledger.operators.sizing import task_count
 from skyledger.session import side_by_side
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.inputs import HAND_KEPT_LISTS, Data, Inputs
@@ -135,6 +136,12 @@ class Layers:
         """The typed readings of the window."""
         return self.landings.drop("landed_at")
 
+    @cached_property
+    def reading_tasks(self) -> int:
+        """How many tasks should share the readings. They are counted unparsed, which reads next to nothing."""
+        typed = self._stored.get("typed_observations")
+        return task_count(typed.read_window(self.window) if typed else self.source("observations"))
+
     @cached_property
     def usable(self) -> DataFrame:
         """Passed readings of listed elements in real units, of targets and other stations alike."""

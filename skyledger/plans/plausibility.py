@@ -102,7 +102,8 @@ def predict_qa_failures(
     score_from: date = date(2023, 10, 1),
 ) -> DataFrame:
     """Learn from the flags before ``score_from``, store ``fault_model``, and score later readings."""
-    examples = materialize(faults.fault_examples(Layers(spark, data, window).staged))
+    layers = Layers(spark, data, window)
+    examples = materialize(faults.fault_examples(layers.staged, layers.reading_tasks))
     later = F.col("obs_date") >= score_from
     model = Warehouse(spark, warehouse_dir).table("fault_model")
     model.replace(faults.train_fault_model(examples.where(~later)))
