@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.columns import any_of
+
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D"}
@@ -30,12 +32,11 @@ def _unquote(field: Column) -> Column:
 def join_fields(fields: Sequence[Column]) -> Column:
     """One CSV line, in which null and empty text are both an empty field.
 
-    Nearly no line needs quotes, and one pattern over the whole line shows that.
+    Nearly no line needs quotes, and a search of its text for four characters shows that.
     """
     texts = [F.coalesce(field, F.lit("")) for field in fields]
-    plain = F.concat_ws(",", *texts)
-    needs_no_quotes = plain.rlike("^" + ",".join([r'[^",\r\n]*+'] * len(texts)) + r"\z")
-    return F.when(needs_no_quotes, plain).otherwise(F.concat_ws(",", *map(_quote, texts)))
+    needs_quotes = any_of(map(F.concat(*texts).contains, '",\r\n'))
+    return F.when(needs_quotes, F.concat_ws(",", *map(_quote, texts))).otherwise(F.concat_ws(",", *texts))
 
 
 def _quote(text: Column) -> Column:
@@ -51,6 +52,7 @@ def escape_breaks(record: Column) -> Column:
 
 def restore_breaks(line: Column) -> Column:
     """The record that :func:`escape_breaks` made a line of."""
+    record = line
     for plain, escaped in reversed(_ESCAPES.items()):
-        line = F.replace(line, F.lit(escaped), F.lit(plain))
-    return line
+        record = F.replace(record, F.lit(escaped), F.lit(plain))
+    return F.when(line.contains("%"), record).otherwise(line)

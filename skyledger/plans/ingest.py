@@ -31,8 +31,7 @@ def load_raw_tables(
     def load(name: str, layout: CsvLayout | FixedWidthLayout) -> DataFrame:
         table = warehouse.table(f"raw_{name}")
         if isinstance(layout, CsvLayout):
-            with _sound_files(landing_dir, layout, warehouse, name) as rows:
-                table.replace(rows.drop("file_path"))
+            _load_csv(text_files.read_csv_records(spark, landing_dir, layout), warehouse, name)
         else:
             table.replace(text_files.read_fixed_width(spark, landing_dir, layout))
         return column_fill(table.read(), name)
@@ -46,15 +45,25 @@ def load_observation_files(
 ) -> DataFrame:
     """Read landed gzip CSV files into ``loaded_observations``, refusing any file that has a ragged line."""
     layout, warehouse = (layouts or load_layouts())["observations"], Warehouse(spark, warehouse_dir)
-    with _sound_files(landing_dir, layout, warehouse, "observations") as rows:
+    with _sound_files(text_files.read_csv_records(spark, landing_dir, layout), warehouse, "observations") as rows:
         return warehouse.table("loaded_observations").replace(rows).read()
 
 
+def _load_csv(records: DataFrame, warehouse: Warehouse, name: str) -> None:
+    """Records go straight into ``raw_<name>``. Only if a line is ragged are the files read again and sifted."""
+    table = warehouse.table(f"raw_{name}")
+    if table.replace_unless(records.drop("file_path"), "ragged"):
+        warehouse.table(f"refused_{name}").replace(text_files.ragged_files(records.limit(0)))
+        return
+    with _sound_files(records, warehouse, name) as rows:
+        table.replace(rows.drop("file_path"))
+
+
 @contextmanager
-def _sound_files(landing_dir: str, layout: CsvLayout, warehouse: Warehouse, name: str) -> Iterator[DataFrame]:
+def _sound_files(records: DataFrame, warehouse: Warehouse, name: str) -> Iterator[DataFrame]:
     """Each file is unpacked and parsed once. Refusals and rows both come from that copy."""
-    with scratch_copy(text_files.read_csv_records(warehouse.spark, landing_dir, layout)) as records:
-        yield refuse_ragged_files(records, warehouse, name)
+    with scratch_copy(records) as copied:
+        yield refuse_ragged_files(copied, warehouse, name)
 
 
 def refuse_ragged_files(records: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:

@@ -75,11 +75,12 @@ def land_files(archive: Layers, landing_dir: str, layouts: Layouts, listed: Data
     readings = layouts["observations"]
     record = join_fields([F.col(name) for name in readings.fields])
     reading_lines = readings_of(archive.source("observations"), missing).select(
-        _station_file(readings.files, _as_file_name("station_id")).alias("file_path"),
+        F.col("station_id").alias("file_path"),
         (escape_breaks(record) if readings.escaped_breaks else record).alias("line"),
     )
+    by_station = named_files.unordered_pieces(reading_lines, suffix=readings.files.rpartition("*")[2])
     pieces = named_files.ordered_pieces(metadata_lines.join(missing, "file_path", "left_semi"))
-    pieces = pieces.union(named_files.unordered_pieces(reading_lines))
+    pieces = pieces.union(by_station.withColumn("file_path", _station_file(readings.files, _as_file_name("file_path"))))
     return _report(wanted, materialize(named_files.write_files(missing, pieces, folder)), "record_count")
 
 

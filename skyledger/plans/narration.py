@@ -158,7 +158,7 @@ def store_answers(
 def store_templates(layers: Layers, days: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add the template text for each of ``days`` that is pending, and return the narrative table."""
     table = narrative_table(layers, warehouse)
-    return add_narratives(table, template_texts(layers, backlog.pending(days, table.read())))
+    return table.append(stamped(template_texts(layers, backlog.pending(days, table.read())))).read()
 
 
 def template_texts(layers: Layers, days: DataFrame) -> DataFrame:

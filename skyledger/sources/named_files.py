@@ -15,6 +15,7 @@ import sys
 import urllib.request
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from http.client import HTTPException
 from itertools import groupby
 from operator import itemgetter
@@ -54,14 +55,17 @@ def ordered_pieces(lines: DataFrame) -> DataFrame:
     """Pieces of the files that (file_path, line_no, line) rows make up, keeping their order."""
     blocks = lines.withColumn("block", F.floor(F.col("line_no") / _LINES_PER_BLOCK))
     in_order = blocks.repartition("file_path", "block").sortWithinPartitions("file_path", "line_no")
-    return in_order.mapInArrow(_pack, _PIECES)
+    return in_order.mapInArrow(partial(_pack, ""), _PIECES)
 
 
-def unordered_pieces(lines: DataFrame) -> DataFrame:
-    """Pieces of the files that (file_path, line) rows make up, in any order."""
+def unordered_pieces(lines: DataFrame, suffix: str = "") -> DataFrame:
+    """Pieces of the files that (file_path, line) rows make up, in any order.
+
+    Short paths are cheaper to shuffle and sort. A caller that completes them later names the ``suffix`` they will get.
+    """
     gathered = lines.hint("rebalance", "file_path").sortWithinPartitions("file_path")
     anywhere = F.lit(0).cast("bigint")
-    return gathered.withColumns({"block": anywhere, "line_no": anywhere}).mapInArrow(_pack, _PIECES)
+    return gathered.withColumns({"block": anywhere, "line_no": anywhere}).mapInArrow(partial(_pack, suffix), _PIECES)
 
 
 def write_files(files: DataFrame, pieces: DataFrame, folder_uri: str) -> DataFrame:
@@ -120,7 +124,7 @@ def _open(folder_uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(location, '/:@')}")
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One piece for each stretch of a batch that belongs to one file and block."""
     for batch in batches:
         changes = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in ("file_path", "block"))
@@ -133,7 +137,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "file_path": [name],
                 "position": [batch["line_no"][start].as_py()],
                 "record_count": [end - start],
-                "content": [gzip.compress(text, _GZIP_LEVEL, mtime=0) if name.endswith(".gz") else text],
+                "content": [gzip.compress(text, _GZIP_LEVEL, mtime=0) if (name + suffix).endswith(".gz") else text],
             }
             yield pa.record_batch(piece)
             start = end

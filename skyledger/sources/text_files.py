@@ -21,6 +21,7 @@ from skyledger.sources.tables import constant_table
 _PADDING = " \t"
 # One task must unpack a gzip file. The lines of a larger one than this are dealt out before they are parsed.
 LARGE_FILE_BYTES = 16 << 20
+_LINES_PER_STRETCH = 1000
 
 
 def read_fixed_width(spark: SparkSession, folder: str, layout: FixedWidthLayout) -> DataFrame:
@@ -50,7 +51,9 @@ def read_csv_records(spark: SparkSession, folder: str, layout: CsvLayout) -> Dat
         return cut_csv_records(constant_table(spark, [], "file_path string, line string"), layout)
     files, large = spark.read.options(**search).text(root.uri), F.col("_metadata.file_size") > LARGE_FILE_BYTES
     usual, spread = (files.where(chosen).select(*_line_columns(root)) for chosen in (~large, large))
-    return cut_csv_records(usual.union(spread.hint("rebalance")), layout)
+    # Without a key to deal them by, Spark would first sort all of a file's lines in the one task that unpacks it.
+    stretches = spread.withColumn("stretch", F.floor(F.monotonically_increasing_id() / _LINES_PER_STRETCH))
+    return cut_csv_records(usual.union(stretches.hint("rebalance", "stretch").drop("stretch")), layout)
 
 
 def watch_csv_lines(spark: SparkSession, folder: str, layout: CsvLayout, **options: str) -> DataFrame:

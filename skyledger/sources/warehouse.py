@@ -136,6 +136,20 @@ class StoredTable:
         kept = _only(self._current(), lambda name: not _lies_in(name, partitions))
         return self._record(self._with_rows(kept, rows), batch, notes)
 
+    def replace_unless(self, rows: DataFrame, flaw: str) -> bool:
+        """Replace the table unless the column ``flaw`` is true in some row, and tell whether that was done.
+
+        The rows are computed once and checked as written. So the files have that column, but the table does not.
+        """
+        written = self._write_files(rows)
+        if not self._load(written, rows.schema).where(F.col(flaw)).isEmpty():
+            for name in written:
+                self._folder.remove_own(name)
+            return False
+        emptied = _only(self._current(), lambda name: False)
+        self._record(self._with_columns(emptied, rows.drop(flaw)) | {"folders": written}, -1, {})
+        return True
+
     def append(self, rows: DataFrame, batch: int = -1, **notes: object) -> StoredTable:
         """Add rows, creating the table if it is absent. None may have the key of an amended row."""
         return self._record(self._with_rows(self._current(), rows), batch, notes)

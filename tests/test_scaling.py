@@ -1,10 +1,14 @@
 """Tasks stay the same size as tables grow, and large tables are not moved more often than they must be."""
 
-from pyspark.sql import DataFrame
+import gzip
+
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.operators import faults
 from skyledger.operators.sizing import ROWS_SETTING
+from skyledger.plans import ingest
+from skyledger.sources.layouts import load_layouts
 from tests.builders import rows_of
 
 
@@ -28,3 +32,26 @@ def test_more_readings_make_more_tasks_of_fault_examples_and_not_larger_ones(spa
     examples = faults.fault_examples(steady_readings(spark, 3000))
     assert max(rows_by_task(examples)) < 1500
     assert rows_of(examples.groupBy("stuck").count()) == [(1.0, 6000), (2.0, 24_000)]
+
+
+def test_sound_files_are_written_once_and_a_ragged_one_is_still_refused(spark, warehouse, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        written.append(path)
+        write(writer, path, **options)
+
+    def deliver(name: str, text: bytes) -> None:
+        (tmp_path / "observations" / name).write_bytes(gzip.compress(text))
+        ingest.load_raw_tables(spark, str(tmp_path), warehouse.path, {"observations": load_layouts()["observations"]})
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    (tmp_path / "observations").mkdir()
+    raw, refused = warehouse.table("raw_observations"), warehouse.table("refused_observations")
+    sound = [("A", "20230105", "TMAX", "70", None, None, "7", None)]
+    deliver("A.csv.gz", b"A,20230105,TMAX,70,,,7,\n")
+    assert [path.split("/")[-3] for path in written] == ["raw_observations", "refused_observations"]
+    assert rows_of(raw.read()) == sound and refused.read().isEmpty()
+    # The broken line is made up for the test.
+    deliver("B.csv.gz", b"B,20230105,TMAX,70,,,7,\nB,20230106\n")
+    assert rows_of(raw.read()) == sound and rows_of(refused.read()) == [("B.csv.gz", 1, "B")]
