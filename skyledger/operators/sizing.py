@@ -7,11 +7,17 @@ as much in a sort or a hash table, so the steps that hold them are sized by rows
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.columns import lookup
 
 ROWS_SETTING = "spark.skyledger.rowsPerTask"
 ROWS_PER_TASK = 1_500_000
+TASK = "_task"
 
 
 def task_count(rows: DataFrame) -> int:
@@ -20,5 +26,17 @@ def task_count(rows: DataFrame) -> int:
     return max(_tasks_for(spark, rows.count()), spark.sparkContext.defaultParallelism)
 
 
+def deal(rows: DataFrame, part: Column, tasks: Mapping[int, int], key: Sequence[str]) -> DataFrame:
+    """Give each ``part`` so many ``tasks`` of its own, and spread its rows over them by ``key``.
+
+    Tasks are assigned by number, since hashing would give some of them several shares and others none.
+    That number is added as the column ``TASK``; a grouping that includes it needs no further shuffle.
+    """
+    firsts = dict(zip(tasks, accumulate(tasks.values(), initial=0), strict=False))
+    first, count = (lookup(F.col(TASK), numbers, "int") for numbers in (firsts, tasks))
+    numbered = rows.withColumn(TASK, part).withColumn(TASK, first + F.pmod(F.xxhash64(*key), count).cast("int"))
+    return numbered.repartitionById(max(1, sum(tasks.values())), F.col(TASK))
+
+
 def _tasks_for(spark: SparkSession, row_count: int) -> int:
     return math.ceil(row_count / int(spark.conf.get(ROWS_SETTING, str(ROWS_PER_TASK))))

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.functions.columns import lookup
 from skyledger.operators.joins import absent_from, union_all
 from skyledger.operators.ordering import first_per_group
+from skyledger.operators.sizing import TASK, deal
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.tables import constant_table
 from skyledger.sources.workspace import fresh_folder
@@ -35,7 +35,8 @@ from skyledger.window import DateWindow
 AMENDED_SHARE = 0.25
 MOST_AMENDMENTS = 48
 # Compaction aims at files of the first size, and leaves alone folders whose files average the second.
-FILE_BYTES = 256 << 20
+# One task reads and sorts a file's rows, which are many times as large as the file.
+FILE_BYTES = 64 << 20
 SMALL_FILE_BYTES = 32 << 20
 _AMENDED_IN = "_amended_in_version"
 
@@ -183,13 +184,14 @@ class StoredTable:
             loose = names if partition in amended else list(filter(self._has_small_files, names))
             sizes = self._sizes(loose)
             needed = max(1, math.ceil(sum(sizes) / FILE_BYTES))
-            if partition in amended or len(sizes) > needed:
+            if partition in amended or (len(sizes) > needed and not set(loose) <= set(current["compacted"])):
                 chosen.update(loose)
                 files[partition] = min(needed, len(sizes))
         if not chosen:
             return self
         rows = self._rows(_only(current, lambda name: name in chosen))
-        return self._record(self._with_rows(_only(current, lambda name: name not in chosen), rows, files), -1, {})
+        version = self._with_rows(_only(current, lambda name: name not in chosen), rows, files)
+        return self._record(version | {"compacted": version["folders"]}, -1, {})
 
     def remove_superseded(self) -> list[str]:
         """Remove the unused folders that this process wrote, and list those that other runs have left.
@@ -240,8 +242,7 @@ class StoredTable:
             divided_by, partition = [self.partitioning.name], self.partitioning.column()
             rows = rows.withColumn(self.partitioning.name, partition)
         if files:
-            share = F.pmod(F.xxhash64(*rows.columns), lookup(partition, files, "int"))
-            rows = rows.repartition(sum(files.values()), partition, share)
+            rows = deal(rows, partition, files, rows.columns).drop(TASK)
         elif self.partitioning and self.partitioning.gathered:
             rows = rows.hint("rebalance", *divided_by)
         if self._by_station:
@@ -282,7 +283,8 @@ class StoredTable:
         beyond = 1
         while not absent(beyond):
             beyond *= 2
-        empty = {"number": 0, "batch": -1, "notes": {}, "schema": None, "folders": [], "key": None, "amendments": []}
+        empty = {"number": 0, "batch": -1, "notes": {}, "schema": None, "key": None}
+        empty |= {"folders": [], "amendments": [], "compacted": []}
         if beyond == 1:
             return empty
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1

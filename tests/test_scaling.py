@@ -1,6 +1,7 @@
 """Tasks stay the same size as tables grow, and large tables are not moved more often than they must be."""
 
 import gzip
+from pathlib import Path
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -55,3 +56,18 @@ def test_sound_files_are_written_once_and_a_ragged_one_is_still_refused(spark, w
     # The broken line is made up for the test.
     deliver("B.csv.gz", b"B,20230105,TMAX,70,,,7,\nB,20230106\n")
     assert rows_of(raw.read()) == sound and rows_of(refused.read()) == [("B.csv.gz", 1, "B")]
+
+
+def test_compaction_gives_each_file_an_equal_share_and_a_task_of_its_own(spark, warehouse, monkeypatch):
+    table = warehouse.table("numbers").replace(spark.range(24_000, numPartitions=24).selectExpr("xxhash64(id) number"))
+    size = sum(file.stat().st_size for file in Path(warehouse.path).rglob("part-*"))
+    monkeypatch.setattr("skyledger.sources.warehouse.FILE_BYTES", size // 8 + 1)
+    files = [row["count"] for row in table.compact().read().groupBy("_metadata.file_path").count().collect()]
+    assert len(files) == 8 and sum(files) == 24_000 and max(files) < 3300
+
+
+def test_files_that_shrink_in_compaction_are_not_compacted_again(spark, warehouse, monkeypatch):
+    table = warehouse.table("numbers").replace(spark.range(24, numPartitions=24))
+    size = sum(file.stat().st_size for file in Path(warehouse.path).rglob("part-*"))
+    monkeypatch.setattr("skyledger.sources.warehouse.FILE_BYTES", size // 4 + 1)
+    assert table.compact().folders() == table.compact().folders()
