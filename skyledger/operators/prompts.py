@@ -33,6 +33,8 @@ obs_date, judgement ("faithful" or "unfaithful") and reason (one sentence). Echo
 obs_date exactly as the record has them."""
 
 RECORDS_HEADING = "\n\nRecords:\n"
+# So many consecutive requests are built by one task, and can be stored together.
+BUNDLE_SIZE = 1000
 
 
 def units_legend(elements: Sequence[Element]) -> str:
@@ -40,12 +42,17 @@ def units_legend(elements: Sequence[Element]) -> str:
     return "\n".join(f"- {element.column}: {element.unit}" for element in sorted(elements))
 
 
+def with_bundle(batched: DataFrame) -> DataFrame:
+    """Add the ``bundle`` of consecutive requests that each ``batch_id`` belongs to."""
+    return batched.withColumn("bundle", F.expr(f"batch_id div {BUNDLE_SIZE}"))
+
+
 def build_requests(batched: DataFrame, record: Column, elements: Sequence[Element], rules: str) -> DataFrame:
     """One row per ``batch_id`` with its ``sent_keys``, its records in order and its whole prompt."""
     key = F.struct("station_id", F.col("obs_date").cast("string").alias("obs_date"))
     entry = F.struct("batch_position", key.alias("key"), record.alias("record"))
-    entries = batched.select("batch_id", entry.alias("entry"))
-    batches = entries.groupBy("batch_id").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    entries = with_bundle(batched.select("batch_id", entry.alias("entry"))).repartition("bundle")
+    batches = entries.groupBy("batch_id", "bundle").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     legend = units_legend(elements)
     requests = batches.select(
         "batch_id",

@@ -81,12 +81,20 @@ def accepted_items(items: DataFrame) -> DataFrame:
     return first_per_group(items.where(F.isnull("defect")), STATION_DAY, ["called_at", *ITEM])
 
 
-def accepted_by_day(items: DataFrame) -> DataFrame:
-    """The accepted items whose ``obs_date`` is a real date, with that column typed."""
-    dated = accepted_items(items).withColumn("obs_date", parse_iso_date(F.col("obs_date")))
+def usable_by_day(items: DataFrame) -> DataFrame:
+    """The usable items whose ``obs_date`` is a real date, with that column typed."""
+    dated = with_computed_once(items.where(F.isnull("defect")), "obs_date", parse_iso_date(F.col("obs_date")))
     return dated.where(filled("obs_date"))
 
 
+def accepted_by_day(items: DataFrame) -> DataFrame:
+    """The accepted ones of :func:`usable_by_day`.
+
+    A date has one spelling, so it can be typed first. Joins by station and day then share this step's shuffle.
+    """
+    return accepted_items(usable_by_day(items))
+
+
 def rejected_items(items: DataFrame) -> DataFrame:
     """The items that are incomplete or answer something that was not asked."""
     return items.where(filled("defect"))

@@ -137,7 +137,8 @@ def _ask(model: TextModel, policy: CallPolicy, errand: _Errand) -> None:
             raise ModelGaveUp(f"{model.name} left {open_now} records unanswered {idle_passes} times")
         open_before = open_now
         requests = errand.requests_for(errand.open_rows()).select("batch_id", "sent_keys", "prompt")
-        with scratch_copy(requests.sortWithinPartitions("batch_id")) as stored:
+        bundled = prompts.with_bundle(requests).sortWithinPartitions("bundle", "batch_id")
+        with scratch_copy(bundled, "bundle") as stored:
             _send_in_waves(stored, model, throttle, run_id, errand)
         _store_logged_answers(errand)
         if throttle.gave_up():
@@ -145,11 +146,15 @@ def _ask(model: TextModel, policy: CallPolicy, errand: _Errand) -> None:
 
 
 def _send_in_waves(requests: DataFrame, model: TextModel, throttle: Throttle, run_id: int, errand: _Errand) -> None:
-    """Send requests 0, 1, ... until each is answered or the throttle gives up. Failed and unsent ones go first."""
+    """Send requests 0, 1, ... until each is answered or the throttle gives up. Failed and unsent ones go first.
+
+    A wave opens only the files of its own bundles, so it costs the same however long the backlog is.
+    """
     unsent, postponed = iter(range(requests.count())), []
     while not throttle.gave_up() and (wave := list(islice(chain(postponed, unsent), throttle.wave_size))):
         number = errand.call_log.last_batch() + 1
-        calls = materialize(send_wave(requests, wave, model, throttle, responses.answer_schema(errand.content)))
+        near = requests.where(F.col("bundle").isin(sorted({batch_id // prompts.BUNDLE_SIZE for batch_id in wave})))
+        calls = materialize(send_wave(near, wave, model, throttle, responses.answer_schema(errand.content)))
         ids = f"bigint({number << TURN_BITS}) + turn AS call_id", f"bigint({run_id}) AS run_id"
         errand.call_log.append(calls.selectExpr(*ids, "*").drop("turn", "started", "batch_id", "outcome"), number)
         outcomes = calls.select("started", "batch_id", "outcome").collect()

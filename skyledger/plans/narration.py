@@ -9,6 +9,7 @@ from skyledger.keys import STATION_DAY
 from skyledger.operators import backlog, prompts, responses, writing
 from skyledger.operators.backlog import BATCH_SIZE
 from skyledger.operators.daily import DAY_HEADER, metric_columns
+from skyledger.operators.joins import narrowing_to
 from skyledger.operators.merging import append_absent
 from skyledger.operators.stations import with_expected_elements
 from skyledger.plans.layers import Layers
@@ -133,11 +134,6 @@ def narrative_table(layers: Layers, warehouse: Warehouse) -> StoredTable:
     return table
 
 
-def add_narratives(table: StoredTable, texts: DataFrame, batch: int = -1) -> DataFrame:
-    """Append the texts whose station-day has none yet, stamped with the time. Returns the table."""
-    return append_absent(table, stamped(texts), STATION_DAY, batch).read()
-
-
 def store_answers(
     layers: Layers, days: DataFrame | None, calls: DataFrame, warehouse: Warehouse, batch: int = -1
 ) -> DataFrame:
@@ -152,7 +148,8 @@ def store_answers(
     answers = responses.accepted_by_day(items)
     if days is not None:
         answers = answers.join(days, STATION_DAY, "left_semi")
-    return add_narratives(table, answers, batch)
+    stored = table.read(narrow=narrowing_to(responses.usable_by_day(items), STATION_DAY))
+    return table.append(stamped(backlog.pending(answers, stored)), batch).read()
 
 
 def store_templates(layers: Layers, days: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
@@ -36,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TURN_BITS = 24
 # A wave without trouble lets the next be this many times as large.
 _GROWTH = 10
+# A lane hands its calls back to Spark so many at a time.
+_CALLS_PER_BATCH = 100
 
 
 class TextModel(Protocol):
@@ -150,15 +153,21 @@ def send_wave(
     columns = StructType([*logged, *StructType.fromDDL("turn int, started double, batch_id long, outcome string")])
     arrow_columns = to_arrow_schema(columns)
 
-    def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         stopped = False
         for request in (request for batch in batches for request in batch.to_pylist() if not stopped):
             _await_slot(opening + request["turn"] % lanes * policy.pause_seconds, lanes * policy.pause_seconds)
             call = _call(model, request, schema)
-            yield pa.RecordBatch.from_pylist([call], arrow_columns)
+            yield call
             stopped = call["outcome"] != "ok" or time.time() >= opening + policy.wave_seconds
 
-    turns = constant_table(requests.sparkSession, list(enumerate(wave)), "turn int, batch_id long")
+    def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        calls = send(batches)
+        while made := list(islice(calls, _CALLS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(made, arrow_columns)
+
+    listed = constant_table(requests.sparkSession, [(list(wave),)], "wave array<long>")
+    turns = listed.select(F.posexplode("wave").alias("turn", "batch_id"))
     chosen = requests.where(F.col("batch_id").between(min(wave), max(wave))).join(F.broadcast(turns), "batch_id")
     dealt = chosen.repartitionById(lanes, F.col("turn") % lanes)
     return dealt.sortWithinPartitions("turn").mapInArrow(run_lane, columns)

@@ -39,13 +39,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_copy(rows: DataFrame, divided_by: str | None = None) -> Iterator[DataFrame]:
     """The rows as Parquet in the shared folder, for the length of a block. A filter on it reads little."""
     spark = rows.sparkSession
     shared = Folder(spark, shared_folder(spark))
     name = shared.new_subfolder("copy-")
     try:
-        rows.write.parquet(f"{shared.uri}/{name}")
+        rows.write.parquet(f"{shared.uri}/{name}", partitionBy=divided_by)
         yield spark.read.schema(rows.schema).parquet(f"{shared.uri}/{name}")
     finally:
         shared.remove_own(name)

@@ -1,16 +1,23 @@
 """Tasks stay the same size as tables grow, and large tables are not moved more often than they must be."""
 
 import gzip
+import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from skyledger.operators import faults
+from skyledger.keys import STATION_DAY
+from skyledger.operators import faults, prompts, responses
 from skyledger.operators.sizing import ROWS_SETTING
-from skyledger.plans import ingest
+from skyledger.plans import ingest, live
 from skyledger.sources.layouts import load_layouts
-from tests.builders import rows_of
+from skyledger.sources.text_model import CallPolicy
+from tests.builders import Stopped, rows_of
+from tests.comparison import plan_of
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def steady_readings(spark, stations: int) -> DataFrame:
@@ -71,3 +78,34 @@ def test_files_that_shrink_in_compaction_are_not_compacted_again(spark, warehous
     size = sum(file.stat().st_size for file in Path(warehouse.path).rglob("part-*"))
     monkeypatch.setattr("skyledger.sources.warehouse.FILE_BYTES", size // 4 + 1)
     assert table.compact().folders() == table.compact().folders()
+
+
+def test_a_wave_reads_only_its_own_bundle_of_requests(spark, messy, monkeypatch):
+    offered = []
+
+    def stop(requests, *_):
+        offered.extend(row.batch_id for row in requests.collect())
+        raise Stopped("wave")
+
+    monkeypatch.setattr(prompts, "BUNDLE_SIZE", 3)
+    monkeypatch.setattr(live, "send_wave", stop)
+    with pytest.raises(Stopped):
+        live.generate_narratives_live(spark, messy, None, policy=CallPolicy(pause_seconds=0), batch_size=5)
+    assert sorted(offered) == [0, 1, 2]
+
+
+def test_answers_are_chosen_and_matched_with_their_days_in_one_shuffle(spark, settings):
+    settings(NO_BROADCAST)
+    days = steady_readings(spark, 3).select(*STATION_DAY)
+    items = days.crossJoin(spark.range(2).hint("broadcast")).selectExpr(
+        "station_id",
+        "string(obs_date) obs_date",
+        "id call_id",
+        "1 item_no",
+        "timestamp_seconds(id) called_at",
+        "concat('text ', id) narrative",
+        "string(null) defect",
+    )
+    answers = responses.accepted_by_day(items).join(days, STATION_DAY, "left_semi")
+    assert len(re.findall(r"\) Exchange\nInput.*narrative#", plan_of(answers))) == 1
+    assert [row.narrative for row in answers.collect()] == ["text 0"] * 30
