@@ -11,6 +11,7 @@ from skyledger.functions.columns import array_sum, filled, lookup, with_value
 from skyledger.keys import READING, STATION_DAY, STATION_ELEMENT
 from skyledger.operators.elements import Element
 from skyledger.operators.ordering import with_position
+from skyledger.operators.sizing import task_count
 
 # Fresh snow is about ten times its melted depth. Beyond these ratios, a tenfold error is nearer.
 SNOW_RATIO_RANGE = (3.162, 31.62)
@@ -86,18 +87,22 @@ def snow_ratios(days: DataFrame) -> DataFrame:
 
 
 def flatline_runs(
-    converted: DataFrame, elements: Sequence[str] = ("TMAX", "TMIN"), min_days: int = 7
+    converted: DataFrame, elements: Sequence[str] = ("TMAX", "TMIN"), min_days: int = 7, tasks: int | None = None
 ) -> DataFrame:
     """Runs of at least ``min_days`` consecutive days with one and the same value.
 
-    Among the days that share a value, date minus rank is constant exactly along such a run.
+    Among the days that share a value, date minus rank is constant exactly along such a run. Readings are
+    dealt to ``tasks`` by their whole key first, so that a series comes together only without its repeats.
     """
+    tasks = tasks or task_count(converted)
     same_value = [*STATION_ELEMENT, "stuck_value"]
     days = (
         converted.where(F.col("element").isin(*elements))
+        .repartition(tasks, *READING)
         .groupBy(*READING)
         .agg(F.max("value_converted").alias("stuck_value"))
         .where(filled("stuck_value"))
+        .repartition(tasks, *STATION_ELEMENT)
     )
     rank = F.row_number().over(Window.partitionBy(*same_value).orderBy("obs_date"))
     runs = (

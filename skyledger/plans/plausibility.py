@@ -38,7 +38,7 @@ def snow_ratio_check(spark: SparkSession, data: Data, window: DateWindow = DEFAU
 def flatline_runs(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Find stuck thermometers: the same temperature for a week or more."""
     layers = Layers(spark, data, window)
-    return only_stations(plausibility.flatline_runs(layers.usable), layers.target_list)
+    return only_stations(plausibility.flatline_runs(layers.usable, tasks=layers.reading_tasks), layers.target_list)
 
 
 def temperature_spikes(spark: SparkSession, data: Data, window: DateWindow = DEFAULT_WINDOW) -> DataFrame:

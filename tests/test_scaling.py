@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.keys import STATION_DAY
-from skyledger.operators import faults, prompts, responses
+from skyledger.operators import faults, plausibility, prompts, responses
 from skyledger.operators.sizing import ROWS_SETTING
 from skyledger.plans import ingest, live
 from skyledger.sources.layouts import load_layouts
@@ -109,3 +109,10 @@ def test_answers_are_chosen_and_matched_with_their_days_in_one_shuffle(spark, se
     answers = responses.accepted_by_day(items).join(days, STATION_DAY, "left_semi")
     assert len(re.findall(r"\) Exchange\nInput.*narrative#", plan_of(answers))) == 1
     assert [row.narrative for row in answers.collect()] == ["text 0"] * 30
+
+
+def test_more_readings_make_more_tasks_of_flatline_runs_and_not_larger_ones(spark, settings):
+    settings({ROWS_SETTING: "1000"})
+    runs = plausibility.flatline_runs(steady_readings(spark, 3000).withColumn("value_converted", F.col("value") / 10))
+    assert max(rows_by_task(runs)) < 150
+    assert rows_of(runs.groupBy("run_days", "stuck_value").count()) == [(10, 7.0, 3000)]
