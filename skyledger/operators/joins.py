@@ -91,16 +91,19 @@ def narrowing_to(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     """A filter that needs no shuffle and keeps at least those stored rows whose ``keys`` the batch has.
 
     The ids of a few stations reach the scan, which skips the rest of files that are sorted by station.
-    Keys that are measured to be small enough are broadcast as well.
+    Keys that are measured to be small enough are broadcast as well; of more keys, a bitmap of their hashes is.
     """
     wanted = batch.select(*keys)
     small = wanted.agg(_key_bytes(keys)).first()[0] <= _broadcast_limit(batch)
+    words = _broadcast_limit(batch) // _BYTES_PER_ENTRY
     ids = [row[0] for row in station_ids(batch).take(_PUSHED_STATIONS + 1)] if "station_id" in keys else [None]
 
     def narrow(stored: DataFrame) -> DataFrame:
         if len(ids) <= _PUSHED_STATIONS and None not in ids:
             stored = stored.where(F.col("station_id").isin(ids))
-        return _filter_by_keys(stored, F.broadcast(wanted), keys, "left_semi") if small else stored
+        if small:
+            return _filter_by_keys(stored, F.broadcast(wanted), keys, "left_semi")
+        return _filter_by_hashes(stored, wanted, keys, words) if words > 0 else stored
 
     return narrow
 
@@ -115,6 +118,21 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how
     return rows.alias("rows").join(others.alias("others"), same, how)
 
 
+def _filter_by_hashes(rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
+    """The rows whose ``keys`` the others have, and some more. Each key sets two bits in one of so many ``words``."""
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(words))
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(hashed, start)) for start in (0, 6))
+    bits = one.bitwiseOR(other)
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+
+
+def _six_bits(number: Column, start: int) -> Column:
+    return F.shiftright(number, start).bitwiseAND(63).cast("int")
+
+
 def _key_bytes(keys: Sequence[str]) -> Column:
     return total(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,13 @@ def _tie_order() -> list[Column]:
     return [F.desc_nulls_last("value"), *map(F.asc_nulls_first, ("qflag", "mflag", "sflag"))]
 
 
-def latest_readings(staged: DataFrame, arrival: str = "landed_at") -> DataFrame:
-    """The row that arrived last for each station, day and element, even if flagged or empty."""
-    keyed = staged.where(filled("station_id", "element")).select(*READING, *CONTENT, arrival)
-    return first_per_group(keyed, READING, [F.desc(arrival), *_tie_order()])
+def latest_readings(staged: DataFrame, arrival: str = "landed_at", divided_by: Sequence[str] = ()) -> DataFrame:
+    """The row that arrived last for each station, day and element, even if flagged or empty.
+
+    Rows that are already ``divided_by`` columns that follow from their key are not shuffled again.
+    """
+    keyed = staged.where(filled("station_id", "element")).select(*READING, *CONTENT, arrival, *divided_by)
+    return first_per_group(keyed, [*READING, *divided_by], [F.desc(arrival), *_tie_order()]).drop(*divided_by)
 
 
 def unmerged(readings: DataFrame) -> DataFrame:

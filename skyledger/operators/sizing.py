@@ -26,6 +26,12 @@ def task_count(rows: DataFrame) -> int:
     return max(_tasks_for(spark, rows.count()), spark.sparkContext.defaultParallelism)
 
 
+def tasks_by_part(rows: DataFrame, part: Column) -> dict[int, int]:
+    """How many tasks the rows of each of a few parts need, such as the months of a table."""
+    sizes = rows.groupBy(part).count().collect()
+    return {number: _tasks_for(rows.sparkSession, size) for number, size in sorted(sizes)}
+
+
 def deal(rows: DataFrame, part: Column, tasks: Mapping[int, int], key: Sequence[str]) -> DataFrame:
     """Give each ``part`` so many ``tasks`` of its own, and spread its rows over them by ``key``.
 

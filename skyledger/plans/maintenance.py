@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import month_of
-from skyledger.keys import READING
+from skyledger.keys import READING, STATION_DAY
 from skyledger.operators import merging, revisions
 from skyledger.operators.daily import convert_units
 from skyledger.operators.elements import is_listed
 from skyledger.operators.joins import only_stations, other_stations, union_all
+from skyledger.operators.sizing import TASK
 from skyledger.operators.staging import stage_observations
 from skyledger.plans.ingest import refuse_ragged_files
 from skyledger.plans.layers import Layers
@@ -112,7 +113,11 @@ def merge_observation_updates(
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table("current_observations")
     if not table.exists():
-        table.replace(revisions.unmerged(latest_observations(spark, data, window)))
+        table.replace_reduced(
+            Layers(spark, data, window).landings,
+            STATION_DAY,
+            lambda readings: revisions.unmerged(revisions.latest_readings(readings, divided_by=[TASK])),
+        )
     lines = Layers(spark, data).source("observation_lines")
     delivered = refuse_ragged_files(cut_csv_records(lines, load_layouts()["observations"]), warehouse, "updates")
     newest = revisions.latest_readings(stage_observations(delivered, window, "file_path"), "file_path")

@@ -16,8 +16,8 @@ import json
 import math
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import absent_from, union_all
 from skyledger.operators.ordering import first_per_group
-from skyledger.operators.sizing import TASK, deal
+from skyledger.operators.sizing import TASK, deal, tasks_by_part
 from skyledger.sources.filesystem import Folder
 from skyledger.sources.tables import constant_table
 from skyledger.sources.workspace import fresh_folder
@@ -137,6 +137,19 @@ class StoredTable:
         kept = _only(self._current(), lambda name: not _lies_in(name, partitions))
         return self._record(self._with_rows(kept, rows), batch, notes)
 
+    def replace_reduced(
+        self, rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]
+    ) -> StoredTable:
+        """Replace a divided table with ``reduce(rows)``, by one shuffle that serves both the reducing and the files.
+
+        ``reduce`` gets rows that are together if equal in ``key``. It should group by ``sizing.TASK`` too, and drop it.
+        """
+        partition = self.partitioning.column()
+        dealt = deal(rows, partition, tasks_by_part(rows, partition), key)
+        in_place = replace(self.partitioning, gathered=False)
+        StoredTable(self.spark, self._folder.uri, in_place, self._by_station).replace(reduce(dealt))
+        return self
+
     def replace_unless(self, rows: DataFrame, flaw: str) -> bool:
         """Replace the table unless the column ``flaw`` is true in some row, and tell whether that was done.
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from skyledger.keys import STATION_DAY
-from skyledger.operators import faults, plausibility, prompts, responses
-from skyledger.operators.sizing import ROWS_SETTING
+from skyledger.keys import READING, STATION_DAY
+from skyledger.operators import faults, plausibility, prompts, responses, revisions
+from skyledger.operators.joins import BROADCAST_SETTING, narrowing_to
+from skyledger.operators.sizing import ROWS_SETTING, TASK
 from skyledger.plans import ingest, live
 from skyledger.sources.layouts import load_layouts
 from skyledger.sources.text_model import CallPolicy
@@ -116,3 +117,31 @@ def test_more_readings_make_more_tasks_of_flatline_runs_and_not_larger_ones(spar
     runs = plausibility.flatline_runs(steady_readings(spark, 3000).withColumn("value_converted", F.col("value") / 10))
     assert max(rows_by_task(runs)) < 150
     assert rows_of(runs.groupBy("run_days", "stuck_value").count()) == [(10, 7.0, 3000)]
+
+
+def test_current_readings_are_chosen_and_stored_by_one_shuffle(spark, warehouse, settings, monkeypatch):
+    settings({ROWS_SETTING: "1000"})
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    flags = dict.fromkeys(("mflag", "qflag", "sflag"), F.lit(None).cast("string"))
+    sent = steady_readings(spark, 300).withColumns(flags).withColumn("landed_at", F.explode(F.lit([1, 2])))
+    table = warehouse.table("current_observations").replace_reduced(
+        sent, STATION_DAY, lambda readings: revisions.latest_readings(readings, divided_by=[TASK])
+    )
+    assert [plan.count(") Exchange") for plan in plans] == [1]
+    assert len(table.read().inputFiles()) == 6
+    assert rows_of(table.read().groupBy("landed_at").count()) == [(2, 3000)]
+
+
+def test_keys_too_many_to_broadcast_still_narrow_the_stored_rows(spark, settings):
+    settings({BROADCAST_SETTING: "50000"})
+    stored = steady_readings(spark, 1000).withColumn("station_id", F.nullif(F.col("station_id"), F.lit("S0")))
+    batch = stored.where("obs_date = '2023-02-01'")
+    narrowed = narrowing_to(batch, READING)(stored)
+    assert batch.exceptAll(narrowed).isEmpty()
+    assert narrowed.count() < 1500
