@@ -13,6 +13,7 @@ from skyledger.keys import READING, STATION_ELEMENT
 from skyledger.operators.assertions import repeated_keys
 from skyledger.operators.elements import Element, is_listed
 from skyledger.operators.joins import join_lookup, only_stations
+from skyledger.operators.sizing import task_count
 from skyledger.operators.staging import MISSING_VALUE, TRACE_FLAG
 from skyledger.window import DateWindow
 
@@ -37,11 +38,16 @@ def duplicate_readings(staged: DataFrame) -> DataFrame:
     return repeated.withColumn("conflicting", F.col("distinct_values") > 1)
 
 
-def with_substitutes(flagged: DataFrame, passed: DataFrame) -> DataFrame:
-    """Add ``passed_value``: the largest passed value of the same station, day and element."""
-    best = passed.groupBy(*READING).agg(F.max("value").alias("passed_value"))
-    wanted = best.join(flagged.select(*READING).distinct(), READING, "left_semi")
-    return join_lookup(flagged, wanted, READING)
+def with_substitutes(flagged: DataFrame, passed: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add ``passed_value``: the largest passed value of the same station, day and element.
+
+    Each of the ``tasks`` holds its share of the flagged keys. The far more passed rows only stream past those.
+    """
+    tasks = tasks or task_count(flagged.select(*READING).union(passed.select(*READING)))
+    wanted = flagged.select(*READING).repartition(tasks, *READING).distinct()
+    candidates = passed.repartition(tasks, *READING).join(wanted.hint("shuffle_hash"), READING)
+    best = candidates.groupBy(*READING).agg(F.max("value").alias("passed_value"))
+    return join_lookup(flagged, best, READING)
 
 
 def missing_value_audit(staged: DataFrame) -> DataFrame:

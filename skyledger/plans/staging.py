@@ -70,10 +70,11 @@ def quarantine_observations(
     spark: SparkSession, data: Data, warehouse_dir: str | None = None, window: DateWindow = DEFAULT_WINDOW
 ) -> DataFrame:
     """Store flagged readings apart from passed ones, and show which have a passed substitute."""
-    staged, warehouse = Layers(spark, data, window).staged, Warehouse(spark, warehouse_dir)
+    layers, warehouse = Layers(spark, data, window), Warehouse(spark, warehouse_dir)
+    staged = layers.staged
     passed, flagged = side_by_side(
         spark,
         lambda: warehouse.table("passed_observations").replace(staged.where("passed_qa")),
         lambda: warehouse.table("quarantined_observations").replace(staged.where(~F.col("passed_qa"))),
     )
-    return audits.with_substitutes(flagged.read().drop("passed_qa"), passed.read())
+    return audits.with_substitutes(flagged.read().drop("passed_qa"), passed.read(), layers.reading_tasks)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.keys import READING, STATION_DAY
-from skyledger.operators import faults, plausibility, prompts, responses, revisions
+from skyledger.operators import audits, faults, plausibility, prompts, responses, revisions
 from skyledger.operators.joins import BROADCAST_SETTING, narrowing_to
 from skyledger.operators.sizing import ROWS_SETTING, TASK
 from skyledger.plans import ingest, live
@@ -145,3 +145,14 @@ def test_keys_too_many_to_broadcast_still_narrow_the_stored_rows(spark, settings
     narrowed = narrowing_to(batch, READING)(stored)
     assert batch.exceptAll(narrowed).isEmpty()
     assert narrowed.count() < 1500
+
+
+def test_passed_readings_are_neither_sorted_nor_grouped_until_they_match_a_flagged_one(spark, settings):
+    settings(NO_BROADCAST | {ROWS_SETTING: "100"})
+    passed = steady_readings(spark, 300).withColumn("value", F.explode(F.lit([70, 80])))
+    flagged = steady_readings(spark, 302).where("obs_date = '2023-02-01'")
+    found = audits.with_substitutes(flagged, passed)
+    beneath_the_match = plan_of(found).partition("\n\n")[0].partition("ShuffledHashJoin")[2]
+    assert beneath_the_match and "Sort" not in beneath_the_match
+    assert "Aggregate" not in beneath_the_match.partition("Range")[0]
+    assert dict(found.groupBy("passed_value").count().collect()) == {80: 300, None: 2}
